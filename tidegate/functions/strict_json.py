@@ -6,40 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_whole(payload: Column) -> Column:
-    """The payload as a variant; null unless all of its text is exactly one JSON value.
+def extract(payload: Column, shape: str, *keys: str) -> Column:
+    """The value under ``keys`` as the type ``shape``, with null for each part that does not fit.
 
-    Spark's parsers stop after the first value and ignore what follows. Here the payload is parsed
-    as the first element of an array that is closed by the payload's own hash, so the hash is found
-    in second place only if the parser has accepted everything before it.
+    It is null unless all of the payload's text is exactly one JSON value. Spark's parsers stop
+    after the first value and ignore what follows. So the payload is parsed as the first element of
+    an array whose second is the payload's own hash, which the parser finds there only if it has
+    accepted everything before.
     """
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]')))
+    seal = F.xxhash64(payload)
+    sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.filter(
-        F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == seal
+        F.array(F.try_parse_json(sealed)),
+        lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == seal,
     )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return F.try_variant_get(F.get(intact, 0), ".".join(["$[0]", *keys]), shape)
 
 
-def array_at(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``; null if something else is there."""
-    return F.try_variant_get(value, path, "array<variant>")
+def as_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for numbers and all other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def member_at(value: Column, path: str, key: Column) -> Column:
-    """The member ``key`` of the JSON object at ``path``. The key may hold any character."""
-    return F.try_element_at(F.try_variant_get(value, path, "map<string,variant>"), key)
-
-
-def string_at(value: Column, path: str = "$") -> Column:
-    """The JSON string at ``path``; null for numbers, objects and all other types."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
-
-
-def whole_number_at(value: Column, path: str) -> Column:
-    """The JSON integer or string of digits at ``path``; null if it is neither or over 64 bits."""
-    found = F.try_variant_get(value, path, "variant")
-    kind, text = F.schema_of_variant(found), found.cast("string")
+def as_whole_number(value: Column) -> Column:
+    """A variant that is a JSON integer or a string of digits; null if neither, or over 64 bits."""
+    kind, text = F.schema_of_variant(value), value.cast("string")
     is_whole = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A[0-9]+\z"))
     return F.when(is_whole, text.try_cast("long"))

@@ -17,7 +17,7 @@ from tidegate.operators.history import Calendar, usage_series
 from tidegate.operators.usage import item_usage, list_of
 from tidegate.storage import materialize
 
-# The number of lists, up to and including an example's own, that describe it.
+# The number of an item's counts, up to and including an example's own, that describe it.
 _MEMORY = 8
 
 
@@ -72,42 +72,49 @@ def as_vector(features: Sequence[Column]) -> Column:
 def _describe(series: DataFrame) -> DataFrame:
     """One row per item and list in which it has usage, described by that list and earlier ones.
 
-    ``level`` is the usage now and ``peak`` the highest. ``trend`` is the usual step from list to
-    list and ``noise`` the usual departure from it. ``jump`` and ``offset`` are how far the level
-    lies from the median of the last three and of all recent levels. ``spread`` is a rough size of
-    the next step's uncertainty.
+    ``level`` is the usage now and ``peak`` the highest. ``trend`` is the median step from count to
+    count, and ``noise`` half the range of the middle steps. ``jump`` and ``offset`` are how far the
+    level lies from the median of the last three and of all recent levels. ``spread`` is a rough
+    size of the next step's uncertainty.
     """
-    slot, seen, level = F.col("slot"), F.size("levels"), F.element_at("levels", -1)
-    window = F.slice("series", F.greatest(slot + 2 - _MEMORY, F.lit(1)), F.least(slot + 1, F.lit(_MEMORY)))
-    steps = F.transform(F.slice("levels", 2, _MEMORY), lambda x, i: x - F.get("levels", i))
-    departures = F.transform("steps", lambda step: F.abs(step - F.col("trend")))
-    unusual = F.abs(F.col("jump") - F.col("trend"))
-    spread = 0.01 + F.col("noise") + unusual / 4 + F.when(F.col("seen") < 4, 0.1).otherwise(0.0)
-    return (
-        series.select("*", F.posexplode("series").alias("slot", "usage_count"))
-        .where(F.col("usage_count").isNotNull())
-        .withColumn("levels", F.transform(F.array_compact(window), log_usage))
-        .withColumns(
-            {
-                "steps": F.sort_array(steps),
-                "ranked": F.sort_array("levels"),
-                "last_three": F.sort_array(F.slice("levels", -F.least(seen, F.lit(3)), 3)),
-            }
-        )
-        .withColumn("trend", F.ifnull(median_of(F.col("steps")), F.lit(0.0)))
-        .withColumn("departures", F.sort_array(departures))
-        .select(
-            "qid",
-            slot,
-            "usage_count",
-            F.get("series", slot + 1).alias("next_usage"),
-            seen.alias("seen"),
-            level.alias("level"),
-            F.element_at("ranked", -1).alias("peak"),
-            "trend",
-            F.ifnull(median_of(F.col("departures")), F.lit(0.0)).alias("noise"),
-            (level - median_of(F.col("last_three"))).alias("jump"),
-            (level - median_of(F.col("ranked"))).alias("offset"),
-        )
-        .withColumn("spread", spread)
+    per_item = series.select(
+        "*",
+        F.transform(F.array_compact("series"), log_usage).alias("levels"),
+        F.transform("series", lambda usage, slot: F.when(usage.isNotNull(), slot)).alias("slots"),
+    )
+    later_levels = F.slice("levels", 2, F.size("levels"))
+    per_item = per_item.withColumn(
+        "steps", F.transform(later_levels, lambda level, index: level - F.get("levels", index))
+    )
+
+    def last_sorted(values: str, end: Column, count: int) -> Column:
+        length = F.least(end, F.lit(count))
+        return F.sort_array(F.slice(values, end - length + 1, length))
+
+    index, slot = F.col("index"), F.col("slot")
+    listed = F.posexplode(F.array_compact("slots")).alias("index", "slot")
+    windows = per_item.select("*", listed).withColumns(
+        {
+            "recent": last_sorted("levels", index + 1, _MEMORY),
+            "last_three": last_sorted("levels", index + 1, 3),
+            "steps": last_sorted("steps", index, _MEMORY - 1),
+        }
+    )
+    level, quarter = F.get("levels", index), F.shiftright(F.size("steps"), 2)
+    middle_range = F.get("steps", F.size("steps") - 1 - quarter) - F.get("steps", quarter)
+    described = windows.select(
+        "qid",
+        slot,
+        F.get("series", slot).alias("usage_count"),
+        F.get("series", slot + 1).alias("next_usage"),
+        F.size("recent").alias("seen"),
+        level.alias("level"),
+        F.element_at("recent", -1).alias("peak"),
+        F.ifnull(median_of(F.col("steps")), F.lit(0.0)).alias("trend"),
+        F.ifnull(middle_range / 2, F.lit(0.0)).alias("noise"),
+        (level - median_of(F.col("last_three"))).alias("jump"),
+        (level - median_of(F.col("recent"))).alias("offset"),
     )
+    unusual = F.abs(F.col("jump") - F.col("trend"))
+    unproven = F.when(F.col("seen") < 4, 0.1).otherwise(0.0)
+    return described.withColumn("spread", 0.01 + F.col("noise") + unusual / 4 + unproven)

@@ -67,5 +67,6 @@ def _clues() -> Column:
         "year": quotient(F.col("log_ts"), 10**10),
         "usage": F.floor(log_usage(F.col("usage_count")) * 2),
     }
-    tokens = [F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in facts.items()]
-    return F.concat(F.regexp_extract_all(comment, F.lit(r"\p{L}+"), 0), F.array(*tokens)).alias("clues")
+    tokens = [F.format_string(f"{name}=%s", value) for name, value in facts.items()]
+    words = F.regexp_extract_all(comment, F.lit(r"\p{L}+"), 0)
+    return F.concat(words, F.array(*tokens)).alias("clues")

@@ -75,7 +75,8 @@ def forecast_usage(
         is_zero,
         is_zero * offset,
     ]
-    columns = {"features": as_vector(features), "step": log_usage(F.col("next_usage")) - F.col("level")}
+    step = log_usage(F.col("next_usage")) - F.col("level")
+    columns = {"features": as_vector(features), "step": step}
     past, recent, present = (
         rows.withColumns(columns) for rows in (examples.past, examples.recent, examples.present)
     )
@@ -105,7 +106,7 @@ def forecast_usage(
 
 
 def _restlessness() -> Column:
-    """From 0 for an item that follows its trend, towards 1 for one that strays far over 5 percent."""
+    """From 0 for an item that follows its trend, towards 1 as it strays far over 5 percent."""
     return F.col("noise") / (F.col("noise") + 0.05)
 
 

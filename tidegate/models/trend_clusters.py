@@ -37,7 +37,9 @@ def cluster_trends(snapshots: DataFrame, clusters: int = 6, seed: int = 1) -> Da
     """Each item's k-means ``cluster_id``, and the ``distance`` to that cluster's mean shape."""
     shapes = materialize(usage_shapes(snapshots), "shapes")
     shapes = shapes.withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
+    first = shapes.select("shape").first()
+    if first is None or shapes.where(F.col("shape") != F.lit(first["shape"])).isEmpty():
+        # K-means fails unless there are at least two different shapes.
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         learner = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=30, tol=1e-3)

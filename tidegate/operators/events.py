@@ -15,7 +15,7 @@ from tidegate.functions.log_fields import (
     stamp_seconds,
     time_of,
 )
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import lookup, measured
 
 ITEM_NAMESPACE = 0
 PROTECTION_LOG = "protect"
@@ -58,10 +58,12 @@ def newest_event_time(audit_log: DataFrame) -> datetime | None:
     return None if newest is None else time_of(newest)
 
 
-def with_username(events: DataFrame, actors: DataFrame, how: str = "inner") -> DataFrame:
+def with_username(
+    events: DataFrame, actors: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``username``, null if hidden. Unless ``how`` is "left", unknown actors' rows go."""
     names = actors.select("actor_id", decode_text(F.col("actor_name")).alias("username"))
-    return lookup(events, names, "actor_id", how)
+    return lookup(events, names, "actor_id", how, skewed_like=skewed_like)
 
 
 def account_ids(actors: DataFrame, account: str) -> DataFrame:
@@ -71,7 +73,7 @@ def account_ids(actors: DataFrame, account: str) -> DataFrame:
 
 def with_bot_flag(events: DataFrame, actors: DataFrame, account: str) -> DataFrame:
     """Add ``by_bot``: whether ``account`` acted. Unknown and nameless actors count as people."""
-    marks = account_ids(actors, account).withColumn("by_bot", F.lit(True))
+    marks = measured(account_ids(actors, account)).withColumn("by_bot", F.lit(True))
     marked = lookup(events, marks, "actor_id", "left")
     return marked.withColumn("by_bot", F.col("by_bot").isNotNull())
 

@@ -7,19 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.storage import materialize
+
 # A key with more than this share of the rows is hot. At most 1 / share keys can be.
 _HOT_SHARE = 0.002
+
+# Salts fall into partitions at random, so it takes several each to fill them evenly.
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with distinct keys.
 
     A dimension within Spark's broadcast threshold leaves the facts where they are. Beyond it, a
     fixed-size summary finds the hot keys. Their facts are spread over all shuffle partitions and
-    their dimension rows copied to each; the other keys are joined as usual.
+    their dimension rows copied to each; the other keys are joined as usual. If the facts are costly
+    to compute, ``skewed_like`` names a cheaper superset in which to look for the hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -28,15 +39,21 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    hashes = (facts if skewed_like is None else skewed_like).select(key_hash.alias("key"))
+    hot_hashes = hashes.freqItems(["key"], _HOT_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    ways = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
     # The salt depends on the row alone, so a repeated task sends each row to the same place.
     spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), ways))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """A few rows picked from a large table, stored if need be so that their real size is known."""
+    return dimension if _fits_broadcast(dimension) else materialize(dimension, "dimension")
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

@@ -29,10 +29,10 @@ def latest_protect_events(
     audit_log: DataFrame, actors: DataFrame, items: DataFrame | None = None
 ) -> DataFrame:
     """The event by a known actor that last protected each item afresh; of ``items``, if given."""
-    events = protection_events(audit_log, [PROTECT])
+    wanted = protects = protection_events(audit_log, [PROTECT]).drop("page_id", "log_action")
     if items is not None:
-        events = lookup(events, items.select("qid").distinct(), "qid", "left_semi")
-    named = with_username(events, actors).select("qid", "log_id", "log_ts", "username")
+        wanted = lookup(protects, items.select("qid").distinct(), "qid", "left_semi")
+    named = with_username(wanted, actors, skewed_like=protects).drop("actor_id")
     return greatest_per(named, ["qid"], EVENT_ORDER)
 
 

@@ -41,8 +41,10 @@ def restriction_history(
 ) -> DataFrame:
     """Every protect and modify event by a known actor on a page that has the target now."""
     pages = restrictions.where(is_target(policy.target)).select(F.col("pr_page").alias("page_id"))
-    touches = lookup(protection_events(audit_log, TOUCHES), pages, "page_id", "left_semi")
-    return with_username(touches, actors).select("log_id", "page_id", "qid", "log_ts", "username")
+    touches = protection_events(audit_log, TOUCHES)
+    standing = lookup(touches, pages, "page_id", "left_semi")
+    named = with_username(standing, actors, skewed_like=touches)
+    return named.select("log_id", "page_id", "qid", "log_ts", "username")
 
 
 def protected_items(

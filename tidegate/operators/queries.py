@@ -58,7 +58,7 @@ def subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every listed item, which check would stop its protection, given a minimum of two sites."""
+    """For every listed item, which check would stop an add, given a minimum of two sites."""
     tables = Tables(spark, tables_dir)
     evidence = checks.Evidence(
         tables.item_pages,

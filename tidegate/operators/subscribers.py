@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.policy import STANDARD, Policy
-from tidegate.sources.payloads import site_of, subscriber_list
+from tidegate.sources.payloads import subscriber_count, subscriber_sites
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
 
 def count_subscribers(responses: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per item asked for, its number of ``subscribers`` up to the cap; 0 without an answer."""
-    entries = F.array_size(subscriber_list(responses))
-    newest = newest_answers(responses.withColumn("entries", entries), "entries")
+    newest = newest_answers(responses.withColumn("entries", subscriber_count(responses)), "entries")
     subscribers = F.least(F.ifnull("entries", F.lit(0)), F.lit(policy.subscriber_cap))
     return newest.select("qid", "response_id", subscribers.cast("long").alias("subscribers"))
 
 
 def current_sites(responses: DataFrame) -> DataFrame:
     """Per item asked for, its distinct ``sites`` as an array; null without an answer."""
-    sites = F.array_distinct(F.array_compact(F.transform(subscriber_list(responses), site_of)))
+    sites = F.array_distinct(F.array_compact(subscriber_sites(responses)))
     return newest_answers(responses.withColumn("sites", sites), "sites")
 
 

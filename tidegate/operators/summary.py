@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.literals import literal_table
-from tidegate.functions.log_fields import quotient
+from tidegate.functions.log_fields import in_utc, quotient
 from tidegate.operators.checks import OUTCOMES, SAVE_FAILED, SUCCESSFUL
 from tidegate.operators.classify import ITEM_SETS, most_used_first
 from tidegate.operators.gates import HELD
 from tidegate.operators.ordering import number_rows
 from tidegate.policy import ADD, LIFT
 
-# How a report page links to an item, and what stands between two links.
+# How a report page shows a time and links to an item, and what stands between two links.
+_TIME_FORMAT = "%Y-%m-%d, %H:%M:%S"
 _ITEM_LINK = "{{Q|%s}}"
 _LINK_SEPARATOR = ", "
 
@@ -98,6 +101,11 @@ def newest_total(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("total_items").isNotNull()).select(newest)
 
 
+def time_text(moment: datetime) -> Column:
+    """A run time as reports show it, in UTC."""
+    return F.lit(in_utc(moment).strftime(_TIME_FORMAT))
+
+
 def percent_of(part: Column, total: Column) -> Column:
     """``part`` as a percentage of ``total``; null without a positive total."""
     return F.when(total > 0, part * 100.0 / total)

@@ -32,6 +32,13 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("qid").isNull() | F.col("usage_count").isNull())
 
 
+def in_band(rows: DataFrame, at_least: int | None = None, below: int | None = None) -> DataFrame:
+    """The rows with usage from ``at_least`` up to, but without, ``below``."""
+    usage = F.col("usage_count")
+    rows = rows if at_least is None else rows.where(usage >= at_least)
+    return rows if below is None else rows.where(usage < below)
+
+
 def item_usage(rows: DataFrame) -> DataFrame:
     """``qid`` and ``usage_count`` of every item in one list."""
     return complete_rows(rows).groupBy("qid").agg(F.max("usage_count").alias("usage_count"))

@@ -16,7 +16,6 @@ from tidegate.sources import payloads, usage_files
 from tidegate.sources.database import Database
 from tidegate.sources.tables import Tables
 from tidegate.sources.tsv import read_legacy_list
-from tidegate.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -29,6 +28,7 @@ class DeliveredFiles:
         blacklist: Saved blacklist documents as JSON Lines.
         subscribers: Saved subscriber responses as JSON Lines.
         site_stats: Saved statistics responses as JSON Lines.
+        bare_blacklist: Each blacklist file is the JSON array itself, as the site serves it.
     """
 
     usage: str
@@ -36,6 +36,7 @@ class DeliveredFiles:
     blacklist: str
     subscribers: str | None = None
     site_stats: str | None = None
+    bare_blacklist: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,12 +84,16 @@ class RunInputs:
         def saved(path: str | None, schema: StructType) -> DataFrame | None:
             return None if path is None else payloads.read_saved_answers(spark, path, schema)
 
+        if files.bare_blacklist:
+            blacklist_docs = payloads.read_blacklist_files(spark, files.blacklist)
+        else:
+            blacklist_docs = saved(files.blacklist, schemas.BLACKLIST_DOCS)
         lines = usage_files.read_latest_delivery(spark, files.usage)
         return cls(
             **_site_tables(tables, database),
             usage=usage_files.good_lines(lines),
             legacy=read_legacy_list(spark, files.legacy),
-            blacklist_docs=saved(files.blacklist, schemas.BLACKLIST_DOCS),
+            blacklist_docs=blacklist_docs,
             subscriber_responses=saved(files.subscribers, schemas.SUBSCRIBER_RESPONSES),
             site_stats=saved(files.site_stats, schemas.SITE_STATS_RESPONSES),
             bad_usage_lines=usage_files.bad_lines(lines),
@@ -137,9 +142,7 @@ def _site_tables(tables: Tables, database: Database | None) -> dict[str, DataFra
     if database is None:
         audit_log, restrictions, actors = tables.audit_log, tables.page_restrictions, tables.actors
     else:
-        # A run reads each table several times, and a live database would answer differently.
-        live = database.protection_log(), database.page_restrictions(), database.actors()
-        audit_log, restrictions, actors = (materialize(table, "database") for table in live)
+        audit_log, restrictions, actors = database.run_tables()
     return {
         "audit_log": audit_log,
         "restrictions": restrictions,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 from operator import or_
 
@@ -72,7 +73,12 @@ def usage_history(spark: SparkSession, folder: str) -> PartitionedTable:
 
 
 def import_usage_lists(snapshots: DataFrame, folder: str) -> None:
-    """Start the history in ``folder`` from unchecked lists, setting their incomplete rows aside."""
+    """Add the unchecked lists that the history in ``folder`` lacks, setting incomplete rows aside.
+
+    A stored list stays, so an import never undoes a later delivery.
+    """
+    stored = usage_history(snapshots.sparkSession, folder).stored_values()
+    snapshots = snapshots.where(~F.col("snapshot_date").isin(list(map(date.fromisoformat, stored))))
     rejected = incomplete_rows(snapshots)
     run_together(
         snapshots.sparkSession,

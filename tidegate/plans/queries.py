@@ -78,7 +78,8 @@ def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = max(DEFAULT_RUN_TIME, newest_event_time(inputs.audit_log) or DEFAULT_RUN_TIME)
     stamps, published = [], set()
     for hours, policy in enumerate([_REHEARSAL, UNGATED, UNGATED]):
-        run = Run(inputs.carried_over(outputs.state), outputs, start + timedelta(hours=hours), policy)
+        run_time = start + timedelta(hours=hours)
+        run = Run(inputs.carried_over(outputs.state), outputs, run_time, policy)
         run.execute()
         stamps.append(run.run_ts)
         published.update(row["run_ts"] for row in outputs.published().select("run_ts").take(1))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.log_fields import in_utc, stamp_of
+from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
 from tidegate.operators.checks import Evidence, check_items
 from tidegate.operators.classify import candidates, classify, set_sizes
@@ -66,7 +66,7 @@ class Reconciliation:
         known = {**{name: getattr(policy, name) for name in _REPORTED_SETTINGS}, **self.sizes}
         numbers = {name: F.lit(value).cast("long").alias(name) for name, value in known.items()}
         return summary.outcome_totals(self.decisions).select(
-            F.lit(f"{in_utc(run_time):%Y-%m-%d, %H:%M:%S}").alias("run_time"),
+            summary.time_text(run_time).alias("run_time"),
             F.lit(inputs.usage_source).alias("usage_source"),
             F.lit(inputs.blacklist_source).alias("blacklist_source"),
             *(number for name, number in numbers.items() if not name.startswith("n_")),

@@ -64,6 +64,8 @@ class Run:
                 raise ValueError(f"Run {self.run_ts} was started under a different policy")
             return
         inputs = self.inputs
+        if not self.policy.dry_run:
+            self.outputs.state.require_next(self._version(0))
         if self.policy.strict:
             require_clean_usage(inputs.usage)
         find_author = partial(LogAuthor.find, inputs.audit_log, inputs.actors, self.policy.account)

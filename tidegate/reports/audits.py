@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.log_fields import stamp_of
+from tidegate.operators.checks import SAVE_FAILED
 from tidegate.operators.classify import UNPROTECTED
 from tidegate.operators.events import EVENT_ORDER, UNPROTECT, protection_events
 from tidegate.operators.joins import flag_listed
 from tidegate.operators.ordering import first_rows, greatest_per
+from tidegate.operators.usage import in_band
 from tidegate.policy import STANDARD, Policy
 from tidegate.storage import materialize
 
@@ -19,6 +24,10 @@ from tidegate.storage import materialize
 _USAGE_BANDS = {"10000_up": 10_000, "1000_9999": 1000, "500_999": 500, "300_499": 300}
 _ALL = "all"
 
+# Unicode has the full-width form of each ASCII letter and digit at a fixed distance from it.
+_PLAIN = string.ascii_letters + string.digits
+_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _PLAIN)
+
 
 def log_mismatches(
     audit_log: DataFrame, restrictions: DataFrame, item_pages: DataFrame
@@ -83,7 +92,7 @@ def exposure_by_site(
 ) -> DataFrame:
     """Per site, how many of the qualifying items that it uses are unprotected, and the top one."""
     exposed = F.col("state") == UNPROTECTED
-    qualifying = classified.where(F.col("usage_count") >= policy.add_threshold)
+    qualifying = in_band(classified, policy.add_threshold)
     most_used = F.min(F.when(exposed, F.struct(-F.col("usage_count"), "qid")))
     return (
         item_sites.join(qualifying, "qid", "left")
@@ -123,7 +132,7 @@ def expiring(
     overdue = F.col("free_from") <= stamp_of(run_time)
     return (
         item_pages.join(ending, "page_id")
-        .join(usage.where(F.col("usage_count") >= policy.add_threshold), "qid")
+        .join(in_band(usage, policy.add_threshold), "qid")
         .select("qid", "usage_count", "free_from", overdue.alias("overdue"))
     )
 
@@ -150,6 +159,53 @@ def redirected_usage(
     )
 
 
+def near_miss_ids(lists: Mapping[str, DataFrame], item_pages: DataFrame) -> DataFrame:
+    """The ids in ``lists`` that name no item, but would if they were typed properly.
+
+    The job compares ids exactly. A mistyped blacklist entry therefore shields nothing, and a
+    mistyped usage row makes its item look unused. Outer white space, lower case and full-width
+    characters are undone to find the ``meant_qid``.
+    """
+    named = [rows.select(F.lit(name).alias("source"), "qid") for name, rows in lists.items()]
+    narrow = F.translate("qid", _FULL_WIDTH, _PLAIN)
+    mended = F.upper(F.regexp_replace(narrow, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", ""))
+    suspects = (
+        reduce(DataFrame.unionByName, named)
+        .withColumn("meant_qid", mended)
+        .where(F.col("meant_qid") != F.col("qid"))
+        .groupBy("source", "qid", "meant_qid")
+        .agg(F.count("*").alias("entries"))
+    )
+    unknown = suspects.join(item_pages, "qid", "left_anti")
+    items = item_pages.select(F.col("qid").alias("meant_qid"))
+    return unknown.join(items, "meant_qid", "left_semi").select(*suspects.columns)
+
+
+def refused_changes(outcomes: DataFrame, failures: DataFrame) -> DataFrame:
+    """The changes that pass every check but that the site refuses, with the refusals on record.
+
+    They come up again in every run, count towards its size limits, and need a person.
+    """
+    refusals = failures.groupBy("qid").agg(
+        F.count_distinct("failed_at").alias("refusals"),
+        F.min("failed_at").alias("first_refused_at"),
+        F.max(F.struct("failed_at", "error_text")).alias("last"),
+    )
+    return (
+        outcomes.where(F.col("outcome") == SAVE_FAILED)
+        .join(refusals, "qid")
+        .select(
+            "qid",
+            "direction",
+            "usage_count",
+            "refusals",
+            "first_refused_at",
+            F.col("last.failed_at").alias("last_refused_at"),
+            F.col("last.error_text").alias("last_error"),
+        )
+    )
+
+
 def stratified_sample(outcomes: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A repeatable sample of each direction and outcome, weighted to stand for all candidates.
 

@@ -17,7 +17,6 @@ from tidegate.operators.events import (
     EVENT_ORDER,
     PROTECT,
     UNPROTECT,
-    account_ids,
     action_counts,
     protection_events,
     with_bot_flag,
@@ -27,7 +26,7 @@ from tidegate.operators.history import Calendar, usage_series, week_on_week
 from tidegate.operators.joins import lookup
 from tidegate.operators.ordering import Timelines, number_rows
 from tidegate.operators.spells import spell_edges
-from tidegate.operators.usage import usage_by_date
+from tidegate.operators.usage import in_band, usage_by_date
 from tidegate.policy import STANDARD, Policy
 from tidegate.storage import materialize
 
@@ -69,7 +68,7 @@ def coverage(audit_log: DataFrame, snapshots: DataFrame, policy: Policy = STANDA
     latest_before = F.array_max(F.filter("per_slot", lambda event: event["slot"] < slot))
     covered = F.col("covered")
     counted = (
-        usage_series(snapshots.where(F.col("usage_count") >= policy.add_threshold), calendar)
+        usage_series(in_band(snapshots, policy.add_threshold), calendar)
         .join(last_events, "qid", "left")
         .select("per_slot", F.posexplode("series").alias("slot", "usage"))
         .where(F.col("usage").isNotNull())
@@ -100,11 +99,12 @@ def delays(audit_log: DataFrame, snapshots: DataFrame, policy: Policy = STANDARD
     protects = _since(protection_events(audit_log, [PROTECT]), calendar)
     first_protects = _per_slot(protects, calendar, F.min(stamp_seconds(F.col("log_ts"))))
     next_protect = F.array_min(F.filter("per_slot", lambda event: event["slot"] >= slot))["value"]
-    qualifying = snapshots.where(F.col("usage_count") >= policy.add_threshold)
+    waited = next_protect - midnight_seconds(calendar.date_at(slot))
+    qualifying = in_band(snapshots, policy.add_threshold)
     newcomers = (
         week_on_week(usage_series(qualifying, calendar).join(first_protects, "qid", "left"))
         .where(F.col("new_usage").isNotNull() & F.col("old_usage").isNull())
-        .select(slot, (next_protect - midnight_seconds(calendar.date_at(slot))).alias("delay"), "qid")
+        .select(slot, "qid", waited.alias("delay"))
         .withColumn("served", delay.isNotNull())
     )
     in_middle = (F.col("position") * 2 - F.col("group_size")).between(0, 2)
@@ -148,7 +148,7 @@ def compliance(
     calendar = Calendar.of(snapshots)
     events = _since(protection_events(audit_log, [PROTECT, UNPROTECT]), calendar)
     in_force = calendar.date_at(calendar.slot_on(stamp_date(F.col("log_ts"))))
-    own = lookup(events, account_ids(actors, policy.account), "actor_id", "left_semi")
+    own = with_bot_flag(events, actors, policy.account).where("by_bot")
     changes = own.select("log_id", "qid", "log_action", in_force.alias("snapshot_date"))
     usage = F.col("usage_count")
     compliant = F.when(

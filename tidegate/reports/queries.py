@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.operators.chains import resolve_redirects
 from tidegate.operators.queries import classified_in, protected_in
 from tidegate.operators.subscribers import count_subscribers, current_sites
-from tidegate.operators.usage import current_usage
+from tidegate.operators.usage import current_usage, latest_list
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import check_all_candidates
 from tidegate.policy import DEFAULT_RUN_TIME
@@ -151,6 +151,23 @@ def usage_through_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.redirected_usage(resolved, usage, protected_in(tables))
 
 
+def mistyped_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids in the newest usage list, blacklist and legacy list that only nearly name an item."""
+    tables = Tables(spark, tables_dir)
+    lists = {
+        "usage": latest_list(tables.usage_snapshots),
+        "blacklist": blacklist_entries(tables.blacklist_docs),
+        "legacy": tables.legacy_protections,
+    }
+    return audits.near_miss_ids(lists, tables.item_pages)
+
+
+def stuck_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that only the site's refusal stands in the way of, with its latest message."""
+    failures = Tables(spark, tables_dir).apply_failures
+    return audits.refused_changes(_outcomes(spark, tables_dir), failures)
+
+
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty candidates of each direction and outcome, for a person to judge a large batch by."""
     return audits.stratified_sample(_outcomes(spark, tables_dir))

@@ -8,13 +8,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tidegate.functions.literals import literal_array
 from tidegate.operators.events import ITEM_NAMESPACE
-from tidegate.operators.usage import complete_rows, usage_by_date
+from tidegate.operators.usage import complete_rows, in_band, usage_by_date
 from tidegate.policy import STANDARD, Policy
 
 # 2 ** 14 entries give a standard error of 0.8 percent, so 5 percent is six standard errors.
@@ -29,7 +29,7 @@ def usage_quantiles(
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
     rank_error: float = 0.0002,
 ) -> DataFrame:
-    """Per list, the usage at each percentile of its items, off by ``rank_error`` of them at most."""
+    """Per list, the usage at each percentile, off by at most ``rank_error`` of its items."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("usage_count", shares, math.ceil(1 / rank_error))
     percent = literal_array(percents, IntegerType())[F.col("index")]
@@ -82,13 +82,16 @@ def heavy_hitters(audit_log: DataFrame, share: float = 0.001) -> DataFrame:
     )
     dimensions = ("item", "account")
     tracked, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+
+    def sketches(function: str) -> list[Column]:
+        return [F.call_function(function, name, tracked).alias(name) for name in dimensions]
+
     partly_merged = subjects.groupBy("merger").agg(
-        F.count("*").alias("events"),
-        *(F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in dimensions),
+        F.count("*").alias("events"), *sketches("approx_top_k_accumulate")
     )
-    merged = partly_merged.groupBy(F.lit(0).alias("whole")).agg(
-        F.sum("events").alias("events"),
-        *(F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in dimensions),
+    # Grouping by a constant gives no row, instead of an empty sketch, if there are no events.
+    merged = partly_merged.groupBy(F.lit("all")).agg(
+        F.sum("events").alias("events"), *sketches("approx_top_k_combine")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
@@ -106,8 +109,7 @@ def qualifying_overlap(snapshots: DataFrame, policy: Policy = STANDARD) -> DataF
     """
     sketch = F.theta_sketch_agg(F.xxhash64("qid"), _DISTINCT_SKETCH_BITS)
     per_list = (
-        complete_rows(snapshots)
-        .where(F.col("usage_count") >= policy.add_threshold)
+        in_band(complete_rows(snapshots), policy.add_threshold)
         .groupBy("snapshot_date")
         .agg(sketch.alias("sketch"))
     )

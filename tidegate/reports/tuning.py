@@ -16,6 +16,7 @@ from tidegate.operators.checks import SUCCESSFUL
 from tidegate.operators.classify import ITEM_SETS, UNPROTECTED, action_for, most_used_first
 from tidegate.operators.history import Calendar, signals, states, usage_series
 from tidegate.operators.ordering import number_rows
+from tidegate.operators.usage import in_band
 from tidegate.policy import ADD, LIFT, STANDARD, Policy
 from tidegate.storage import materialize
 
@@ -51,7 +52,7 @@ def sweep_subscriber_minimum(
 ) -> DataFrame:
     """Per minimum, the qualifying items that it excludes, their usage, and the unprotected ones."""
     kinds = (
-        classified.where(F.col("usage_count") >= policy.add_threshold)
+        in_band(classified, policy.add_threshold)
         .join(subscribers, "qid", "left")
         .groupBy("state", F.ifnull("subscribers", F.lit(0)).alias("subscribers"))
         .agg(F.count("*").alias("items"), F.sum("usage_count").alias("usage"))
@@ -166,7 +167,8 @@ def plan_rollout(outcomes: DataFrame, runs: int = 4) -> DataFrame:
     links = (
         queue.join(freed, ["direction", "beyond_cap"], "left")
         .where(in_first_run | (F.col("target_position") < position))
-        .select(F.col("qid").alias("node"), "target", F.when(in_first_run, RESOLVED).alias("status"))
+        .withColumn("status", F.when(in_first_run, RESOLVED))
+        .select(F.col("qid").alias("node"), "target", "status")
     )
     first_runs = follow_chains(links).select(
         F.col("node").alias("qid"), F.col("hops").cast("int").alias("first_run")
@@ -190,7 +192,7 @@ class _Holds:
 
 
 def _signal_patterns(snapshots: DataFrame, calendar: Calendar, policy: Policy) -> DataFrame:
-    """Each sequence of signals that occurs, ``asked``, with the number of ``items`` that have it."""
+    """Each sequence of signals that occurs, ``asked``, with its number of ``items``."""
     asked = signals(F.col("series"), policy.add_threshold, policy.lift_threshold).alias("asked")
     return usage_series(snapshots, calendar).groupBy(asked).agg(F.count("*").alias("items"))
 

@@ -1,18 +1,33 @@
-"""The site's log, restrictions and accounts, read from a relational database over JDBC."""
+"""The site's log, restrictions and accounts, read from a relational database over JDBC.
+
+The database filters, so that only the rows needed travel, and each table is read once into a stored
+copy. All steps of a run thus see the same rows of a live database, and their own filters compare
+text exactly, where a database may ignore case and trailing spaces.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidegate import schemas
 from tidegate.operators.events import is_protection_event
 from tidegate.operators.protection import TOUCHES, is_target, restriction_history
 from tidegate.policy import STANDARD, Policy
+from tidegate.session import run_together
+from tidegate.storage import materialize
+
+# Each table's schema, and the column by whose ranges it is read.
+_TABLES: dict[str, tuple[StructType, str]] = {
+    "audit_log": (schemas.AUDIT_LOG, "log_id"),
+    "page_restrictions": (schemas.PAGE_RESTRICTIONS, "pr_page"),
+    "actors": (schemas.ACTORS, "actor_id"),
+}
 
 
 @dataclass(frozen=True)
@@ -33,38 +48,30 @@ class Database:
     connections: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
 
-    def audit_log(self, where: Column | None = None) -> DataFrame:
-        """The event log. The database applies ``where``, by its own rules for comparing text."""
-        return self._read("audit_log", schemas.AUDIT_LOG, "log_id", where)
-
-    def protection_log(self) -> DataFrame:
-        """The log's protection events on items, and its last row, which shows the ids in use."""
-        _, last_id = self._key_range("audit_log", "log_id")
-        return self.audit_log(is_protection_event() | (F.col("log_id") >= last_id))
-
-    def page_restrictions(self, where: Column | None = None) -> DataFrame:
-        """The restrictions on record, with ``where`` as for the log."""
-        return self._read("page_restrictions", schemas.PAGE_RESTRICTIONS, "pr_page", where)
-
-    def actors(self) -> DataFrame:
-        """The accounts."""
-        return self._read("actors", schemas.ACTORS, "actor_id", None)
-
     def protection_history(self, policy: Policy = STANDARD) -> DataFrame:
-        """The protect and modify events of all pages that have the target restriction.
+        """The protect and modify events of all pages that have the target restriction."""
+        tables = self._read_all(is_protection_event(TOUCHES), is_target(policy.target))
+        return restriction_history(*tables, policy)
+
+    def run_tables(self) -> list[DataFrame]:
+        """The log, the restrictions and the actors, as far as a run needs them.
 
-        The database filters, so that only these rows travel. Spark joins, and repeats the filters
-        exactly, since a database may ignore case and trailing spaces.
+        Of the log, these are the protect and modify events, and the row with the highest id.
         """
-        return restriction_history(
-            self.audit_log(is_protection_event(TOUCHES)),
-            self.page_restrictions(is_target(policy.target)),
-            self.actors(),
-            policy,
+        _, last_id = self._key_range("audit_log")
+        needed = is_protection_event(TOUCHES) | (F.col("log_id") >= last_id)
+        return self._read_all(needed, F.lit(True))
+
+    def _read_all(self, log_rows: Column, restriction_rows: Column) -> list[DataFrame]:
+        return run_together(
+            self.spark,
+            partial(self._read, "audit_log", log_rows, skip="log_comment"),
+            partial(self._read, "page_restrictions", restriction_rows),
+            partial(self._read, "actors", F.lit(True)),
         )
 
-    def _read(self, name: str, schema: StructType, key: str, where: Column | None) -> DataFrame:
-        lowest, highest = self._key_range(name, key)
+    def _read(self, name: str, wanted: Column, skip: str | None = None) -> DataFrame:
+        (schema, key), (lowest, highest) = _TABLES[name], self._key_range(name)
         # The outer ranges are open-ended, so rows that arrive after the bounds are still read.
         rows = self._reader().load(
             dbtable=self.table_names.get(name, name),
@@ -73,10 +80,12 @@ class Database:
             upperBound=highest,
             numPartitions=self.connections,
         )
-        return (rows if where is None else rows.where(where)).select(*map(_as_declared, schema))
+        rows = rows.where(wanted).withColumns({skip: F.lit(None)} if skip else {})
+        as_declared = [F.col(column.name).cast(column.dataType) for column in schema]
+        return materialize(rows.select(*as_declared).toDF(*schema.names), name)
 
-    def _key_range(self, name: str, key: str) -> tuple[int, int]:
-        table = self.table_names.get(name, name)
+    def _key_range(self, name: str) -> tuple[int, int]:
+        table, key = self.table_names.get(name, name), _TABLES[name][1]
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
         lowest, highest = self._reader().load(query=bounds).first()
         return int(lowest or 0), int(highest or 0)
@@ -84,11 +93,3 @@ class Database:
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url}
         return self.spark.read.format("jdbc").options(**options)
-
-
-def _as_declared(declared: StructField) -> Column:
-    column = F.col(declared.name)
-    if declared.dataType == StringType():
-        # Taking text through bytes keeps later comparisons from being handed to the database.
-        column = column.cast("binary")
-    return column.cast(declared.dataType).alias(declared.name)

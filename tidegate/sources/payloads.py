@@ -30,13 +30,13 @@ def read_blacklist_files(spark: SparkSession, path: str) -> DataFrame:
 
 def blacklist_entries(documents: DataFrame) -> DataFrame:
     """One row per string in a readable document: ``doc_id``, ``position`` from 1, and ``qid``."""
-    elements = F.posexplode(strict_json.array_at(_content(documents))).alias("index", "element")
+    elements = F.posexplode(_elements(documents)).alias("index", "element")
     return (
         documents.select("doc_id", elements)
         .select(
             "doc_id",
             (F.col("index") + 1).alias("position"),
-            strict_json.string_at(F.col("element")).alias("qid"),
+            strict_json.as_string(F.col("element")).alias("qid"),
         )
         .where(F.col("qid").isNotNull())
     )
@@ -44,38 +44,33 @@ def blacklist_entries(documents: DataFrame) -> DataFrame:
 
 def unreadable_blacklists(documents: DataFrame) -> DataFrame:
     """The documents whose payload is not a JSON array."""
-    return documents.where(strict_json.array_at(_content(documents)).isNull())
+    return documents.where(_elements(documents).isNull())
 
 
-def subscriber_list(responses: DataFrame) -> Column:
-    """A response's entries for the item that was asked for; null if the response is unusable."""
-    item = strict_json.member_at(_content(responses), "$.query.subscribers", F.col("qid"))
-    return strict_json.array_at(item, "$.subscribers")
+def subscriber_sites(responses: DataFrame) -> Column:
+    """The site, or null, of each entry for the item asked for; null if the response is unusable."""
+    entries = _subscribers(responses, "struct<site:variant>")
+    return F.transform(entries["site"], strict_json.as_string)
 
 
-def site_of(subscriber: Column) -> Column:
-    """The site that an entry of :func:`subscriber_list` names, if any."""
-    return strict_json.string_at(subscriber, "$.site")
+def subscriber_count(responses: DataFrame) -> Column:
+    """The length of :func:`subscriber_sites`, which is cheaper to find than the sites."""
+    return F.array_size(_subscribers(responses, "struct<>"))
 
 
 def subscriber_entries(responses: DataFrame) -> DataFrame:
     """One row per entry of every usable response. A response saved twice counts once."""
-    entries = F.posexplode(subscriber_list(responses)).alias("index", "subscriber")
+    entries = F.posexplode(subscriber_sites(responses)).alias("index", "site")
     return (
         responses.dropDuplicates(["response_id"])
         .select("response_id", "qid", entries)
-        .select(
-            "response_id",
-            (F.col("index") + 1).alias("position"),
-            "qid",
-            site_of(F.col("subscriber")).alias("site"),
-        )
+        .select("response_id", (F.col("index") + 1).alias("position"), "qid", "site")
     )
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The subscriber responses that hold no list for their own item."""
-    return responses.where(subscriber_list(responses).isNull())
+    return responses.where(subscriber_count(responses).isNull())
 
 
 def site_totals(responses: DataFrame) -> DataFrame:
@@ -88,11 +83,22 @@ def unreadable_statistics(responses: DataFrame) -> DataFrame:
     return responses.where(_total_items(responses).isNull())
 
 
+def _elements(documents: DataFrame) -> Column:
+    return _extract(documents, "array<variant>")
+
+
+def _subscribers(responses: DataFrame, entry: str) -> Column:
+    shape = f"map<string,struct<subscribers:array<{entry} >>>"
+    by_item = _extract(responses, shape, "query", "subscribers")
+    return F.try_element_at(by_item, F.col("qid"))["subscribers"]
+
+
 def _total_items(responses: DataFrame) -> Column:
-    return strict_json.whole_number_at(_content(responses), "$.query.statistics.articles")
+    total = _extract(responses, "variant", "query", "statistics", "articles")
+    return strict_json.as_whole_number(total)
 
 
-def _content(answers: DataFrame) -> Column:
+def _extract(answers: DataFrame, shape: str, *keys: str) -> Column:
     # JSON allows a key twice in an object. Spark accepts that only by this session-wide switch.
     answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return strict_json.parse_whole(F.col("payload"))
+    return strict_json.extract(F.col("payload"), shape, *keys)

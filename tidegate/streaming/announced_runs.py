@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import date, datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,21 +86,20 @@ class AnnouncedRuns(StreamJob):
         firsts = batch.groupBy("snapshot_date").agg(F.min(F.unix_micros("announced_at"))).collect()
         announced = snapshots.where(F.col("snapshot_date").isin([day for day, _ in firsts]))
         loaded = Calendar.of(announced).dates
-        verdicts, baseline = [], None
+        stored = state.versions()
+        done = list(stored)
+        # A batch that is repeated after a failure must not take its own runs for earlier ones.
+        while done and state.notes(done[-1])["batch"] == batch_id:
+            done.pop()
+        verdicts, baseline = [], cache(self._baseline)
         for micros, day in sorted((micros, day) for day, micros in firsts):
-            done = state.versions()
-            if str(day) in done:
-                # A batch that is repeated after a failure finds its own runs here.
-                reason = None if state.notes(str(day))["batch"] == batch_id else REPEATED
-            elif done and str(day) < done[-1]:
-                reason = LATE
-            elif day not in loaded:
-                reason = EMPTY
-            else:
-                reason, baseline = None, baseline or self._baseline()
-                run_time = datetime.fromtimestamp(micros // 10**6, timezone.utc)
-                self._run(baseline, day, list_of(snapshots, day), run_time, batch_id)
+            reason = _reason_to_skip(day, done, loaded)
             verdicts.append((day, micros, reason))
+            if reason is None:
+                done.append(str(day))
+            if reason is None and str(day) not in stored:
+                run_time = datetime.fromtimestamp(micros // 10**6, timezone.utc)
+                self._run(baseline(), day, list_of(snapshots, day), run_time, batch_id)
         self.skipped.write(batch_id, self._skipped_in(batch, verdicts))
 
     def result(self) -> DataFrame:
@@ -123,7 +123,9 @@ class AnnouncedRuns(StreamJob):
         log_ts = max(stamp_of(run_time), baseline.log_ts, *stamps)
         commands = change_commands(self.decisions.replace(day, decisions), log_ts, policy)
         commands = self.changes.replace(day, commands)
-        state.commit(str(day), inputs.restrictions, commands, baseline.author, log_ts, batch=batch_id)
+        state.commit(
+            str(day), inputs.restrictions, commands, baseline.author, log_ts, batch=batch_id
+        )
 
     def _baseline(self) -> _Baseline:
         """The starting state. The whole log is read for it once, and not again for each list."""
@@ -163,3 +165,11 @@ class AnnouncedRuns(StreamJob):
     def _per_list(self, name: str, columns: str) -> PartitionedTable:
         schema = f"{columns}, snapshot_date date"
         return PartitionedTable(self.spark, f"{self.folder}/{name}", "snapshot_date", schema)
+
+
+def _reason_to_skip(day: date, done: Sequence[str], loaded: Sequence[date]) -> str | None:
+    if str(day) in done:
+        return REPEATED
+    if done and str(day) < done[-1]:
+        return LATE
+    return None if day in loaded else EMPTY

@@ -204,9 +204,10 @@ class OverrideAlerts(StreamJob):
             event("change"),
             F.explode(F.array(period, period + 1)).alias("period"),
         )
+        opposite = F.when(F.col("log_action") == PROTECT, UNPROTECT).otherwise(PROTECT)
         by_people = reactions.where(~F.col("by_bot")).select(
             "qid",
-            F.when(F.col("log_action") == PROTECT, UNPROTECT).otherwise(PROTECT).alias("bot_action"),
+            opposite.alias("bot_action"),
             event("reaction"),
             period.alias("period"),
             F.col("actor_id").alias("person_id"),
