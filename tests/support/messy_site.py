@@ -90,7 +90,8 @@ def _add_usage(site, random, qids, days):
     not_loaded = days[2] + timedelta(1)
     for hour, day in enumerate([days[0], days[0], not_loaded, days[2], days[1], days[-1]]):
         site.snapshot_manifests.append((day, datetime.combine(days[0], time(hour), timezone.utc)))
-    junk = ["", " ", "\t", "Q1\t", "\t5", "Q1\t5\tx", "Q1\t-5", "Q1\t5 ", "Q1\t５", f"Q1\t{10**18}"]
+    junk = ["", " ", "\t", "Q1\t", "\t5", "Q1\t5\tx", "Q1\t-5", "Q1\t5 ", "Q1\t５"]
+    junk.append(f"Q1\t{10**18}")
     next_week = days[-1] + timedelta(7)
     files = {"a.tsv.gz": days[3], "b c+d.tsv.gz": next_week, "e": next_week}
     for (name, day), header in zip(files.items(), ["id\tpages", "", "Q1\t900"]):

@@ -11,6 +11,7 @@ from tidegate.operators.checks import check_items
 from tidegate.operators.summary import cooldown_pages, decision_log, percent_text
 from tidegate.plans import reconcile as reconcile_module
 from tidegate.plans.inputs import RunInputs
+from tidegate.plans.queries import recheck_held_batch
 from tidegate.plans.reconcile import check_all_candidates, gather_evidence, reconcile
 from tidegate.policy import DEFAULT_RUN_TIME, UNGATED, Policy, Restriction
 from tidegate.sources.tables import Tables
@@ -104,6 +105,10 @@ def test_usage_is_checked_again_for_items_that_are_no_candidates(spark, inputs):
     assert checked == {"Q2": "belowlimit", "Q1": "belowlimit", "Q10": "overlimit"}
 
 
+def test_without_an_earlier_list_there_is_no_batch_to_check_again(spark, tmp_path):
+    assert recheck_held_batch(spark, policy_cases().write(tmp_path)).isEmpty()
+
+
 def test_thresholds_and_trusted_accounts_are_settings(inputs):
     policy = Policy(add_threshold=800, lift_threshold=201, also_trusted=("ann",))
     checked = mapping(check_all_candidates(inputs, policy), "qid", "outcome")

@@ -185,7 +185,8 @@ def test_each_usage_file_is_loaded_once_and_items_count_once_across_files(places
     crash_and_resume(job)
     assert set(rows_of(job.result())) == {(DAYS[0], 4, 1, 2, 2), (DAYS[1], 0, 1, 0, 0)}
     assert job.good_lines.read().count() == 4
-    assert mapping(job.quarantine.read(), "file_name", "bad_line") == {"a.gz": "Q3\t", "b.gz": "junk"}
+    bad_lines = mapping(job.quarantine.read(), "file_name", "bad_line")
+    assert bad_lines == {"a.gz": "Q3\t", "b.gz": "junk"}
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.operators.history import Calendar, usage_series
+from tidegate.operators.sizing import spread_if_small
 from tidegate.operators.usage import item_usage, list_of
 from tidegate.storage import materialize
 
@@ -42,7 +43,8 @@ class Examples:
         known = Calendar(calendar.dates[:-1]) if hold_out_latest else calendar
         held_out = list_of(snapshots, calendar.from_end(0) if hold_out_latest else None)
         actual = item_usage(held_out).withColumnRenamed("usage_count", "next_usage")
-        examples = materialize(_describe(usage_series(snapshots, known)), "examples")
+        series = spread_if_small(usage_series(snapshots, known))
+        examples = materialize(_describe(series), "examples")
         slot, now = F.col("slot"), len(known) - 1
         present = examples.where(slot == now).drop("next_usage").join(actual, "qid", "left")
         return cls(examples.where(slot < now), examples.where(slot == now - 1), present)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.log_fields import quotient, stamp_month
@@ -40,16 +40,11 @@ def suggest_entries(
     by_people = protected.where(~is_trusted(policy)).select("qid", F.col("managed").alias("label"))
     protects = protection_events(audit_log, [PROTECT], keep=["log_comment"])
     origins = greatest_per(protects.drop("page_id", "log_action"), ["qid"], EVENT_ORDER)
-    described = (
-        by_people.join(origins, "qid", "left")
-        .join(item_usage(snapshots), "qid", "left")
-        .select("qid", "label", F.pmod(F.xxhash64("qid"), folds).alias("fold"), _clues())
-    )
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
-    items = hashing.setBinary(True).transform(materialize(described, "clues"))
+    described = by_people.join(origins, "qid", "left").join(item_usage(snapshots), "qid", "left")
+    items = _with_features(materialize(described, "clues"))
 
     def score(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
+        held_out = F.pmod(F.xxhash64("qid"), folds) == fold
         return with_probability(items.where(held_out), items.where(~held_out), penalty=0.1)
 
     scored = run_together(items.sparkSession, *(partial(score, fold) for fold in range(folds)))
@@ -58,15 +53,16 @@ def suggest_entries(
     )
 
 
-def _clues() -> Column:
-    """The comment's words, and one token each for the account, the time and the level of usage."""
-    comment = F.lower(F.ifnull("log_comment", F.lit("")))
+def _with_features(items: DataFrame) -> DataFrame:
+    """Add ``features``: the comment's words, the account, the time and the level of usage."""
     facts = {
         "account": F.col("actor_id"),
         "month": stamp_month(F.col("log_ts")),
         "year": quotient(F.col("log_ts"), 10**10),
         "usage": F.floor(log_usage(F.col("usage_count")) * 2),
     }
-    tokens = [F.format_string(f"{name}=%s", value) for name, value in facts.items()]
-    words = F.regexp_extract_all(comment, F.lit(r"\p{L}+"), 0)
-    return F.concat(words, F.array(*tokens)).alias("clues")
+    tokens = F.array(*(F.format_string(f"{name}=%s", value) for name, value in facts.items()))
+    words = RegexTokenizer(inputCol="log_comment", outputCol="words", pattern=r"\P{L}+")
+    worded = words.transform(items.fillna("", "log_comment"))
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hashing.setBinary(True).transform(worded.withColumn("clues", F.concat("words", tokens)))

@@ -15,7 +15,8 @@ from tidegate.functions.log_fields import (
     stamp_seconds,
     time_of,
 )
-from tidegate.operators.joins import lookup, measured
+from tidegate.operators.joins import lookup
+from tidegate.operators.sizing import measured
 
 ITEM_NAMESPACE = 0
 PROTECTION_LOG = "protect"

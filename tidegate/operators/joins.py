@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.storage import materialize
+from tidegate.operators.sizing import fits_broadcast
 
 # A key with more than this share of the rows is hot. At most 1 / share keys can be.
 _HOT_SHARE = 0.002
@@ -25,7 +25,7 @@ def lookup(
     *,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with distinct keys.
+    """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
 
     A dimension within Spark's broadcast threshold leaves the facts where they are. Beyond it, a
     fixed-size summary finds the hot keys. Their facts are spread over all shuffle partitions and
@@ -35,7 +35,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -49,17 +49,6 @@ def lookup(
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def measured(dimension: DataFrame) -> DataFrame:
-    """A few rows picked from a large table, stored if need be so that their real size is known."""
-    return dimension if _fits_broadcast(dimension) else materialize(dimension, "dimension")
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
-
-
 def flag_listed(items: DataFrame, listed: DataFrame | None, name: str) -> DataFrame:
     """Add the never-null column ``name``: whether the item's ``qid`` occurs in ``listed``."""
     if listed is None:

@@ -9,7 +9,7 @@ row per slice is passed on to the next.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -72,33 +72,32 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Order, count: int)
 class Timelines:
     """The rows of many non-null keys, each in order, of which some may be very long.
 
-    Only the key that a slice begins with can have begun in an earlier one. So whatever is
-    broadcast here has at most one row per slice, however many keys there are.
+    Only the key that a slice begins with can have begun in an earlier one. ``spanning`` holds the
+    rows of just these keys, and what is broadcast from it has at most one row per slice.
     """
 
     key: str
     sliced: DataFrame
-    leading_keys: DataFrame
+    spanning: DataFrame
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, order: Order) -> Timelines:
         """Sort the rows of each ``key`` by ``order``."""
         sliced = _slice(frame, [key, *order])
-        return cls(key, sliced, sliced.where(F.col(_INDEX) == 0).select(key))
+        leading_keys = sliced.where(F.col(_INDEX) == 0).select(key)
+        return cls(key, sliced, sliced.join(F.broadcast(leading_keys), key, "left_semi"))
 
     def with_previous(self, *columns: str) -> Timelines:
         """Add ``previous``, a struct of these columns from the row before; null in the first."""
         row = F.struct(*columns)
-        carried = self._with_carry(F.max_by(row, _INDEX), F.last)
-        previous = F.coalesce(F.lag(row).over(self._within_slice()), F.col(_CARRIED))
-        return replace(self, sliced=carried.withColumn("previous", previous).drop(_CARRIED))
+        previous = F.ifnull(F.lag(row).over(self._within_slice()), _CARRIED)
+        return self._with("previous", previous, F.max_by(row, _INDEX), F.last)
 
     def with_running_count(self, name: str, condition: Column) -> Timelines:
         """Add ``name``: how many of the key's rows up to this one meet ``condition``."""
-        carried = self._with_carry(F.count_if(condition), F.sum)
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         count = F.count_if(condition).over(so_far) + F.ifnull(_CARRIED, F.lit(0))
-        return replace(self, sliced=carried.withColumn(name, count).drop(_CARRIED))
+        return self._with(name, count, F.count_if(condition), F.sum)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -107,18 +106,24 @@ class Timelines:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(self.key, _SLICE).orderBy(_INDEX)
 
-    def _with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-        """Attach to each row the combined summaries of its key's earlier slices."""
+    def _with(
+        self, name: str, value: Column, summary: Column, combine: Callable[[str], Column]
+    ) -> Timelines:
+        """Add ``value``, which can use the combined summaries of its key's earlier slices."""
         earlier = Window.partitionBy(self.key).orderBy(_SLICE)
         carry = combine("summary").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         carries = (
-            self.sliced.join(F.broadcast(self.leading_keys), self.key, "left_semi")
-            .groupBy(self.key, _SLICE)
+            self.spanning.groupBy(self.key, _SLICE)
             .agg(summary.alias("summary"))
             .select(self.key, _SLICE, carry.alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())
         )
-        return self.sliced.join(F.broadcast(carries), [self.key, _SLICE], "left")
+
+        def extended(rows: DataFrame) -> DataFrame:
+            carried = rows.join(F.broadcast(carries), [self.key, _SLICE], "left")
+            return carried.withColumn(name, value).drop(_CARRIED)
+
+        return Timelines(self.key, extended(self.sliced), extended(self.spanning))
 
 
 def _slice(frame: DataFrame, order: Order) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.operators.sizing import spread_if_small
 from tidegate.policy import STANDARD, Policy
 from tidegate.sources.payloads import subscriber_count, subscriber_sites
 
@@ -13,7 +14,8 @@ RESPONSE_ORDER = ("fetched_at", "response_id")
 
 def count_subscribers(responses: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per item asked for, its number of ``subscribers`` up to the cap; 0 without an answer."""
-    newest = newest_answers(responses.withColumn("entries", subscriber_count(responses)), "entries")
+    counted = spread_if_small(responses).withColumn("entries", subscriber_count(responses))
+    newest = newest_answers(counted, "entries")
     subscribers = F.least(F.ifnull("entries", F.lit(0)), F.lit(policy.subscriber_cap))
     return newest.select("qid", "response_id", subscribers.cast("long").alias("subscribers"))
 
@@ -21,7 +23,7 @@ def count_subscribers(responses: DataFrame, policy: Policy = STANDARD) -> DataFr
 def current_sites(responses: DataFrame) -> DataFrame:
     """Per item asked for, its distinct ``sites`` as an array; null without an answer."""
     sites = F.array_distinct(F.array_compact(subscriber_sites(responses)))
-    return newest_answers(responses.withColumn("sites", sites), "sites")
+    return newest_answers(spread_if_small(responses).withColumn("sites", sites), "sites")
 
 
 def newest_answers(responses: DataFrame, answer: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
@@ -17,14 +16,12 @@ from tidegate.operators.legacy import incomplete_entries, latest_entries
 from tidegate.operators.usage import incomplete_rows, usage_by_date
 from tidegate.session import run_together
 from tidegate.sinks.partitions import PartitionedTable
+from tidegate.sinks.quarantine import set_aside, set_aside_by
 from tidegate.sources.tsv import read_legacy_list
 from tidegate.sources.usage_files import bad_lines, good_lines, read_usage_files
-from tidegate.storage import store
 
 _HISTORY_COLUMNS = "snapshot_date date, qid string, usage_count long, origin string"
 
-_log = logging.getLogger(__name__)
-
 
 def load_log(
     audit_log: DataFrame, actors: DataFrame, folder: str, months: Sequence[int] | None = None
@@ -44,10 +41,11 @@ def load_log(
     events = PartitionedTable(decoded.sparkSession, f"{folder}/events", "log_month", decoded.schema)
     dated = audit_log.withColumn("log_month", stamp_month(decode_stamp(F.col("log_timestamp"))))
     undecodable = dated.where(decode_text(F.col("log_title")).isNull())
+    quarantine = f"{folder}/quarantine/undecodable_title"
     run_together(
         events.spark,
         partial(events.replace_all_in, decoded),
-        partial(_quarantine, undecodable, dated, folder, "undecodable_title", "log_month"),
+        partial(set_aside_by, "log_month", undecodable, dated, quarantine),
     )
     return events.read()
 
@@ -55,15 +53,14 @@ def load_log(
 def load_usage_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """All lines of the usage files in ``folder``, parsed. Bad ones are copied to ``quarantine``."""
     lines = read_usage_files(spark, folder)
-    store(bad_lines(lines), f"{quarantine}/usage_bad_lines")
+    set_aside(bad_lines(lines), f"{quarantine}/usage_bad_lines")
     return lines
 
 
 def load_legacy_list(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """The latest entry per item of the TSV list. Incomplete rows are copied to ``quarantine``."""
     entries = read_legacy_list(spark, path)
-    if incomplete := store(incomplete_entries(entries), f"{quarantine}/legacy_incomplete").count():
-        _log.warning("%d rows of the legacy list lack a field; see %s", incomplete, quarantine)
+    set_aside(incomplete_entries(entries), f"{quarantine}/legacy_incomplete")
     return latest_entries(entries)
 
 
@@ -79,11 +76,11 @@ def import_usage_lists(snapshots: DataFrame, folder: str) -> None:
     """
     stored = usage_history(snapshots.sparkSession, folder).stored_values()
     snapshots = snapshots.where(~F.col("snapshot_date").isin(list(map(date.fromisoformat, stored))))
-    rejected = incomplete_rows(snapshots)
+    quarantine = f"{folder}/quarantine/usage_incomplete"
     run_together(
         snapshots.sparkSession,
         partial(_store_lists, snapshots, "stored", folder),
-        partial(_quarantine, rejected, snapshots, folder, "usage_incomplete", "snapshot_date"),
+        partial(set_aside_by, "snapshot_date", incomplete_rows(snapshots), snapshots, quarantine),
     )
 
 
@@ -93,26 +90,14 @@ def merge_delivery(lines: DataFrame, folder: str) -> None:
     A date with a good line replaces the stored list whole, because an item's absence from a list
     has a meaning. Other dates are not touched, and merging the same files again changes nothing.
     """
+    quarantine = f"{folder}/quarantine/usage_bad_lines"
     run_together(
         lines.sparkSession,
         partial(_store_lists, good_lines(lines), "delivery", folder),
-        partial(_quarantine, bad_lines(lines), lines, folder, "usage_bad_lines", "snapshot_date"),
+        partial(set_aside_by, "snapshot_date", bad_lines(lines), lines, quarantine),
     )
 
 
 def _store_lists(rows: DataFrame, origin: str, folder: str) -> None:
     lists = usage_by_date(rows).withColumn("origin", F.lit(origin))
     usage_history(rows.sparkSession, folder).replace_all_in(lists)
-
-
-def _quarantine(
-    rejected: DataFrame, loaded: DataFrame, folder: str, problem: str, column: str
-) -> None:
-    """Make ``rejected`` the quarantine of every partition in ``loaded``, emptying mended ones."""
-    path = f"{folder}/quarantine/{problem}"
-    table = PartitionedTable(rejected.sparkSession, path, column, rejected.schema)
-    if earlier := table.stored_values():
-        reloaded = loaded.select(column).where(F.col(column).cast("string").isin(earlier))
-        for (mended,) in reloaded.distinct().subtract(rejected.select(column).distinct()).collect():
-            table.replace(mended, rejected.where(F.lit(False)))
-    table.replace_all_in(rejected)

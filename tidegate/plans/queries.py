@@ -1,13 +1,12 @@
 """Ready-made jobs. Each takes a session and the tables' folder, and returns what it has stored.
 
-They write to a new folder below ``spark.checkpoint.dir``. To choose the output folder, the run time
-or the policy, use :class:`tidegate.plans.run.Run` or the command line.
+Unless told otherwise, they write to a new folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +37,32 @@ _RUN_TS = stamp_of(DEFAULT_RUN_TIME)
 _REHEARSAL = replace(UNGATED, dry_run=True)
 
 
-def weekly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weekly job with its standard settings, under which an oversized batch is held."""
-    return _run(spark, tables_dir, STANDARD)
+def weekly_run(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """The weekly job. Under its standard settings, an oversized batch is held."""
+    outputs = _new_outputs(spark) if output_dir is None else Outputs(spark, output_dir)
+    run = Run(_inputs(spark, tables_dir), outputs, run_time, policy)
+    return run.execute().select(*DECISION_VIEW)
 
 
 def reconcile_ungated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job without size limits, as after a person has approved a held batch."""
-    return _run(spark, tables_dir, UNGATED)
+    return weekly_run(spark, tables_dir, policy=UNGATED)
 
 
 def reconcile_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A rehearsal without size limits, which decides and reports but changes nothing."""
-    return _run(spark, tables_dir, _REHEARSAL)
+    return weekly_run(spark, tables_dir, policy=_REHEARSAL)
 
 
 def reconcile_trial_batch(spark: SparkSession, tables_dir: str, cap: int = 10) -> DataFrame:
     """A trial run that attempts only the most used few candidates in each direction."""
-    return _run(spark, tables_dir, replace(UNGATED, hard_limit=cap))
+    return weekly_run(spark, tables_dir, policy=replace(UNGATED, hard_limit=cap))
 
 
 def reconcile_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +144,10 @@ def decision_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recheck_held_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The candidates of the list before last, checked again against the newest usage."""
     inputs, snapshots = _inputs(spark, tables_dir), Tables(spark, tables_dir).usage_snapshots
-    week_before = replace(inputs, usage=list_of(snapshots, Calendar.of(snapshots).from_end(1)))
-    rechecked = recheck(candidates(classify_inputs(week_before)), inputs)
+    planned_on = Calendar.of(snapshots).from_end(1)
+    week_before = replace(inputs, usage=list_of(snapshots, planned_on))
+    batch = candidates(classify_inputs(week_before)).where(F.lit(planned_on is not None))
+    rechecked = recheck(batch, inputs)
     return rechecked.select("direction", "qid", "planned_usage", "usage_count", "outcome")
 
 
@@ -170,10 +179,5 @@ def _new_outputs(spark: SparkSession) -> Outputs:
     return Outputs(spark, scratch_path(spark, "run"))
 
 
-def _run(spark: SparkSession, tables_dir: str, policy: Policy) -> DataFrame:
-    run = Run(_inputs(spark, tables_dir), _new_outputs(spark), DEFAULT_RUN_TIME, policy)
-    return run.execute().select(*DECISION_VIEW)
-
-
 def _store_commands(inputs: RunInputs, outputs: Outputs) -> DataFrame:
     return outputs.changes.replace(_RUN_TS, change_commands(check_all_candidates(inputs), _RUN_TS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,6 +20,7 @@ from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import item_usage
 from tidegate.plans.inputs import RunInputs
 from tidegate.policy import STANDARD, Policy
+from tidegate.session import run_together
 from tidegate.sources.payloads import blacklist_entries, site_totals
 from tidegate.storage import materialize
 
@@ -96,8 +98,7 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
         {"position": nothing, "page_id": nothing, "outcome": F.lit(HELD)}
     )
     if released:
-        attempted = attempts(found.where(is_released), policy)
-        checked = check_items(attempted, gather_evidence(inputs, policy), policy)
+        checked = _check(lambda: attempts(found.where(is_released), policy), inputs, policy)
         decisions = checked.unionByName(decisions)
     return Reconciliation(inputs, policy, classified, sizes, decisions)
 
@@ -128,8 +129,7 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
 
 def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """The outcome of every candidate, whatever the gates and the cap. It needs no sort or count."""
-    found = candidates(classify_inputs(inputs, policy))
-    return check_items(found, gather_evidence(inputs, policy), policy)
+    return _check(lambda: candidates(classify_inputs(inputs, policy)), inputs, policy)
 
 
 def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
@@ -142,3 +142,10 @@ def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> D
     )
     refreshed = planned.join(item_usage(inputs.usage), "qid", "left")
     return check_items(refreshed, gather_evidence(inputs, policy), policy)
+
+
+def _check(find_items: Callable[[], DataFrame], inputs: RunInputs, policy: Policy) -> DataFrame:
+    """Prepare the items and the evidence side by side, since each may have to scan or sort."""
+    spark = inputs.usage.sparkSession
+    items, evidence = run_together(spark, find_items, lambda: gather_evidence(inputs, policy))
+    return check_items(items, evidence, policy)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -23,6 +24,7 @@ from tidegate.policy import DIRECTIONS, STANDARD, Policy
 from tidegate.session import run_together
 from tidegate.sinks.item_sets import write_item_sets
 from tidegate.sinks.outputs import Outputs
+from tidegate.sinks.quarantine import set_aside
 from tidegate.sinks.state import LogAuthor
 
 _DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
@@ -100,7 +102,7 @@ class Run:
 
     def _quarantine(self) -> None:
         writes = [
-            partial(storage.store, rows, f"{self.outputs.quarantine(problem)}/run_ts={self.run_ts}")
+            partial(set_aside, rows, f"{self.outputs.quarantine(problem)}/run_ts={self.run_ts}")
             for problem, rows in self.inputs.defects(self.policy).items()
         ]
         self._together(*writes)
@@ -113,17 +115,16 @@ class Run:
         )
 
     def _store_decisions(self, found: Reconciliation) -> None:
-        outputs, run_ts = self.outputs, self.run_ts
+        outputs, run_ts, policy = self.outputs, self.run_ts, self.policy
         decisions = outputs.decisions.replace(run_ts, found.decisions)
-        summary = replace(found, decisions=decisions).summary(self.run_time)
-        commands = change_commands(decisions, run_ts, self.policy)
+        stored = replace(found, decisions=decisions)
         self._together(
-            partial(storage.store, summary, self._path("summary")),
-            partial(outputs.changes.replace, run_ts, commands),
-            partial(outputs.decision_log.replace, run_ts, decision_log(decisions)),
+            lambda: storage.store(stored.summary(self.run_time), self._path("summary")),
+            lambda: outputs.changes.replace(run_ts, change_commands(decisions, run_ts, policy)),
+            lambda: outputs.decision_log.replace(run_ts, decision_log(decisions)),
         )
 
-    def _together(self, *actions: Any) -> list[Any]:
+    def _together(self, *actions: Callable[[], Any]) -> list[Any]:
         return run_together(self.outputs.spark, *actions)
 
     def _settings(self) -> dict[str, Any]:

@@ -167,8 +167,8 @@ def near_miss_ids(lists: Mapping[str, DataFrame], item_pages: DataFrame) -> Data
     characters are undone to find the ``meant_qid``.
     """
     named = [rows.select(F.lit(name).alias("source"), "qid") for name, rows in lists.items()]
-    narrow = F.translate("qid", _FULL_WIDTH, _PLAIN)
-    mended = F.upper(F.regexp_replace(narrow, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", ""))
+    capitals = F.translate("qid", _PLAIN + _FULL_WIDTH, _PLAIN.upper() * 2)
+    mended = F.regexp_replace(capitals, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
     suspects = (
         reduce(DataFrame.unionByName, named)
         .withColumn("meant_qid", mended)

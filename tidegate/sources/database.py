@@ -72,17 +72,20 @@ class Database:
 
     def _read(self, name: str, wanted: Column, skip: str | None = None) -> DataFrame:
         (schema, key), (lowest, highest) = _TABLES[name], self._key_range(name)
+        table = self._reader().option("dbtable", self.table_names.get(name, name))
+        spelling = {column.lower(): column for column in table.load().columns}
         # The outer ranges are open-ended, so rows that arrive after the bounds are still read.
-        rows = self._reader().load(
-            dbtable=self.table_names.get(name, name),
-            partitionColumn=key,
+        rows = table.load(
+            partitionColumn=spelling[key],
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
         )
-        rows = rows.where(wanted).withColumns({skip: F.lit(None)} if skip else {})
+        rows = rows.toDF(*spelling).where(wanted)
+        if skip:
+            rows = rows.withColumn(skip, F.lit(None))
         as_declared = [F.col(column.name).cast(column.dataType) for column in schema]
-        return materialize(rows.select(*as_declared).toDF(*schema.names), name)
+        return materialize(rows.select(*as_declared), name)
 
     def _key_range(self, name: str) -> tuple[int, int]:
         table, key = self.table_names.get(name, name), _TABLES[name][1]

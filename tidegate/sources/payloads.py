@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.functions import strict_json
+from tidegate.operators.sizing import spread_if_small
 
 
 def read_saved_answers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,7 +63,7 @@ def subscriber_entries(responses: DataFrame) -> DataFrame:
     """One row per entry of every usable response. A response saved twice counts once."""
     entries = F.posexplode(subscriber_sites(responses)).alias("index", "site")
     return (
-        responses.dropDuplicates(["response_id"])
+        spread_if_small(responses.dropDuplicates(["response_id"]))
         .select("response_id", "qid", entries)
         .select("response_id", (F.col("index") + 1).alias("position"), "qid", "site")
     )

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.sinks.quarantine import set_aside
 from tidegate.sources import payloads
 from tidegate.sources.tables import Tables
-from tidegate.storage import scratch_path, store
+from tidegate.storage import scratch_path
 
 
 def scan_blacklist_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The blacklist's entries, one row each. Unreadable documents are quarantined."""
     documents = Tables(spark, tables_dir).blacklist_docs
     quarantine = scratch_path(spark, "quarantine")
-    store(payloads.unreadable_blacklists(documents), f"{quarantine}/blacklist_unreadable")
+    set_aside(payloads.unreadable_blacklists(documents), f"{quarantine}/blacklist_unreadable")
     return payloads.blacklist_entries(documents)
 
 
@@ -21,7 +22,7 @@ def scan_subscribers_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved subscriber response as rows of item and site. Unusable ones are quarantined."""
     responses = Tables(spark, tables_dir).subscriber_responses
     quarantine = scratch_path(spark, "quarantine")
-    store(payloads.unusable_responses(responses), f"{quarantine}/response_unusable")
+    set_aside(payloads.unusable_responses(responses), f"{quarantine}/response_unusable")
     return payloads.subscriber_entries(responses)
 
 

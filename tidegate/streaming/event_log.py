@@ -19,6 +19,7 @@ from tidegate.operators.events import (
     with_bot_flag,
     with_username,
 )
+from tidegate.operators.joins import lookup
 from tidegate.streaming.job import StreamJob
 from tidegate.streaming.tables import AppendTable, UpsertTable
 
@@ -214,7 +215,7 @@ class OverrideAlerts(StreamJob):
         )
         seconds_after = F.col("reaction.seconds") - F.col("change.seconds")
         return (
-            own.join(by_people, ["qid", "bot_action", "period"])
+            lookup(by_people, own, ["qid", "bot_action", "period"])
             .where((F.col("reaction") > F.col("change")) & (seconds_after <= self.within_seconds))
             .select(
                 F.col("change.log_id").alias("bot_log_id"),
