@@ -15,8 +15,12 @@ from tests.support.site import (
 from tests.support.spark import mapping, rows_of
 from tidegate import schemas
 from tidegate.cli import main
+from tidegate.plans.inputs import RunInputs
 from tidegate.plans.loads import usage_history
+from tidegate.plans.run import Run
+from tidegate.policy import DEFAULT_RUN_TIME
 from tidegate.sinks.outputs import Outputs
+from tidegate.sources.tables import Tables
 from tidegate.streaming.event_log import AccountSessions
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -81,6 +85,15 @@ def test_a_run_from_files(spark, tmp_path, tables, usage_folder):
         assert spark.read.parquet(outputs.quarantine(problem)).count() == 1
 
 
+def test_the_same_command_finishes_a_run_that_stopped(spark, tmp_path, tables):
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    stopped = Run(RunInputs.from_tables(Tables(spark, tables)), outputs, DEFAULT_RUN_TIME)
+    stopped.decide()
+    assert tidegate("run", "--tables", tables, "--output", outputs.folder, "--ungated") == 1
+    assert tidegate("run", "--tables", tables, "--output", outputs.folder) == 0
+    assert rows_of(outputs.summaries.read(), "run_ts") == {(stopped.run_ts,): 1}
+
+
 def test_a_strict_run_refuses_a_repeated_item_before_it_writes(tmp_path):
     site = policy_cases()
     site.usage_snapshots.append((LIST_DATE, "Q1", 3))

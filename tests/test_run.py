@@ -14,7 +14,7 @@ from tidegate import storage
 from tidegate.plans import queries
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import classify_inputs
-from tidegate.plans.run import Run
+from tidegate.plans.run import Run, RunConflict
 from tidegate.policy import ADD, DEFAULT_RUN_TIME, LIFT, STANDARD, Policy
 from tidegate.sinks.outputs import Outputs
 from tidegate.sources.tables import Tables
@@ -98,9 +98,9 @@ def test_every_decision_is_logged_and_the_summary_published(finished):
 def test_a_finished_run_is_not_touched_again(finished):
     before = files_in(finished.outputs.folder)
     assert finished.execute().count() == 17
-    with pytest.raises(ValueError, match="different policy"):
+    with pytest.raises(RunConflict, match="different policy"):
         replace(finished, policy=Policy(hard_limit=1)).execute()
-    with pytest.raises(ValueError, match="Cannot store version"):
+    with pytest.raises(RunConflict, match="older than the stored state"):
         replace(finished, run_time=DEFAULT_RUN_TIME - timedelta(days=1)).execute()
     assert files_in(finished.outputs.folder) == before
 
@@ -121,7 +121,7 @@ def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
 ):
     run = new_run(spark, policy_cases(), tmp_path)
     run.decide()
-    with pytest.raises(ValueError, match="lifts must be stored before"):
+    with pytest.raises(RunConflict, match="lifts must be stored before"):
         run.apply(ADD)
     run.apply(LIFT)
 
@@ -133,6 +133,8 @@ def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
         run.execute()
     assert logged(run) == expected_events((), LIFTED)
     assert run.outputs.summaries.read().isEmpty()
+    with pytest.raises(RunConflict, match="must be finished first"):
+        replace(run, run_time=A_WEEK_LATER).execute()
 
     replace(run, inputs=RunInputs.from_tables(Tables(spark, empty_dir))).execute()
     assert logged(run) == expected_events(ADDED, LIFTED)

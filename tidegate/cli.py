@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tidegate.catalog import ready_made_queries
 from tidegate.plans import loads
 from tidegate.plans.inputs import DeliveredFiles, RunInputs
-from tidegate.plans.run import Run
+from tidegate.plans.run import Run, RunConflict, unfinished_run
 from tidegate.plans.validation import InvalidInput, validate
 from tidegate.policy import STANDARD, Policy
 from tidegate.session import start_session
@@ -59,7 +59,7 @@ class _UsageError(Exception):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a strict check refused the inputs."""
+    """Run one command and return the exit status: 1 if the inputs or the run were refused."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.command(options)
     except _UsageError as error:
         parser.error(str(error))
-    except InvalidInput as error:
+    except (InvalidInput, RunConflict) as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -86,8 +86,8 @@ def _run(options: Namespace) -> None:
         inputs = RunInputs.from_tables(tables, database)
     if options.carry_state:
         inputs = inputs.carried_over(outputs.state)
-    _log.info("To resume this run, pass --run-time %s", options.run_time.isoformat())
-    Run(inputs, outputs, options.run_time, policy).execute()
+    run_time = options.run_time or (None if policy.dry_run else unfinished_run(outputs))
+    Run(inputs, outputs, run_time or datetime.now(timezone.utc), policy).execute()
 
 
 def _validate(options: Namespace) -> None:
@@ -208,8 +208,7 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
-        default=datetime.now(timezone.utc).replace(microsecond=0),
-        help="ISO time that identifies the run, in UTC unless it has a zone (default: now)",
+        help="ISO time of the run, in UTC unless it has a zone (default: a stopped run's, or now)",
     )
     parser.add_argument(
         "--carry-state",

@@ -85,7 +85,8 @@ class Timelines:
         """Sort the rows of each ``key`` by ``order``."""
         sliced = _slice(frame, [key, *order])
         leading_keys = sliced.where(F.col(_INDEX) == 0).select(key)
-        return cls(key, sliced, sliced.join(F.broadcast(leading_keys), key, "left_semi"))
+        spanning = sliced.join(F.broadcast(leading_keys), key, "left_semi")
+        return cls(key, _task_per_slice(sliced), spanning)
 
     def with_previous(self, *columns: str) -> Timelines:
         """Add ``previous``, a struct of these columns from the row before; null in the first."""
@@ -123,7 +124,7 @@ class Timelines:
             carried = rows.join(F.broadcast(carries), [self.key, _SLICE], "left")
             return carried.withColumn(name, value).drop(_CARRIED)
 
-        return Timelines(self.key, extended(self.sliced), extended(self.spanning))
+        return Timelines(self.key, extended(self.sliced), extended(_task_per_slice(self.spanning)))
 
 
 def _slice(frame: DataFrame, order: Order) -> DataFrame:
@@ -137,3 +138,9 @@ def _slice(frame: DataFrame, order: Order) -> DataFrame:
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = in_order.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index})
     return materialize(sliced, "sorted")
+
+
+def _task_per_slice(rows: DataFrame) -> DataFrame:
+    """Give each slice a partition of its own, where hashing would let several fall together."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, _SLICE)

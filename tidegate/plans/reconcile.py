@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,11 @@ from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
 from tidegate.operators.checks import Evidence, check_items
 from tidegate.operators.classify import candidates, classify, set_sizes
+from tidegate.operators.events import is_protection_event
 from tidegate.operators.gates import HELD, attempts, check_gates
 from tidegate.operators.legacy import verify_entries
-from tidegate.operators.protection import protected_items
+from tidegate.operators.protection import TOUCHES, protected_items
+from tidegate.operators.sizing import fits_broadcast
 from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import item_usage
 from tidegate.plans.inputs import RunInputs
@@ -89,6 +91,7 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
     The classification is computed at once, because the gates need its counts. A held direction
     costs no further work: its candidates get the outcome ``held`` and no position.
     """
+    inputs = _with_narrow_log(inputs)
     classified = materialize(classify_inputs(inputs, policy), "classified")
     sizes = set_sizes(classified, policy).first().asDict()
     released = [gate.direction for gate in check_gates(sizes, policy) if gate.is_open]
@@ -129,6 +132,7 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
 
 def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """The outcome of every candidate, whatever the gates and the cap. It needs no sort or count."""
+    inputs = _with_narrow_log(inputs)
     return _check(lambda: candidates(classify_inputs(inputs, policy)), inputs, policy)
 
 
@@ -144,6 +148,14 @@ def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> D
     return check_items(refreshed, gather_evidence(inputs, policy), policy)
 
 
+def _with_narrow_log(inputs: RunInputs) -> RunInputs:
+    """Store the few events that a run reads, if its joins will also scan them for hot keys."""
+    if all(map(fits_broadcast, (inputs.restrictions, inputs.actors))):
+        return inputs
+    touches = inputs.audit_log.where(is_protection_event(TOUCHES)).drop("log_comment")
+    return replace(inputs, audit_log=materialize(touches, "touches"))
+
+
 def _check(find_items: Callable[[], DataFrame], inputs: RunInputs, policy: Policy) -> DataFrame:
     """Prepare the items and the evidence side by side, since each may have to scan or sort."""
     spark = inputs.usage.sparkSession

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import storage
-from tidegate.functions.log_fields import stamp_of
+from tidegate.functions.log_fields import stamp_of, time_of
 from tidegate.operators.changes import change_commands
 from tidegate.operators.summary import decision_log
 from tidegate.plans.inputs import RunInputs
@@ -32,6 +32,20 @@ _DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
 _log = logging.getLogger(__name__)
 
 
+class RunConflict(ValueError):
+    """A run does not fit what its output folder already holds."""
+
+
+def unfinished_run(outputs: Outputs) -> datetime | None:
+    """The time of the real run that has decided but not finished, if there is one."""
+    spark, runs = outputs.spark, outputs.runs
+    finished = storage.marked_folders(spark, runs, _FINISHED)
+    for name in set(storage.marked_folders(spark, runs, _DECIDED)).difference(finished):
+        if not storage.read_marker(spark, f"{runs}/{name}/{_DECIDED}")["policy"]["dry_run"]:
+            return time_of(int(name))
+    return None
+
+
 @dataclass(frozen=True)
 class Run:
     """A run, identified by its ``run_time``, in four steps: decide, lift, add, report.
@@ -63,11 +77,11 @@ class Run:
         """Store the quarantine, item sets, decisions, commands and decision log."""
         if self._has(_DECIDED):
             if self._marker(_DECIDED)["policy"] != self._settings():
-                raise ValueError(f"Run {self.run_ts} was started under a different policy")
+                raise RunConflict(f"Run {self.run_ts} was started under a different policy")
             return
         inputs = self.inputs
         if not self.policy.dry_run:
-            self.outputs.state.require_next(self._version(0))
+            self._require_turn()
         if self.policy.strict:
             require_clean_usage(inputs.usage)
         find_author = partial(LogAuthor.find, inputs.audit_log, inputs.actors, self.policy.account)
@@ -81,7 +95,7 @@ class Run:
         if self.policy.dry_run or self._version(step) in stored:
             return
         if step and self._version(step - 1) not in stored:
-            raise ValueError("A run's lifts must be stored before its adds")
+            raise RunConflict("A run's lifts must be stored before its adds")
         before = state.restrictions(self._version(step - 1)) if step else self.inputs.restrictions
         commands = self.outputs.changes.read(self.run_ts).where(F.col("direction") == direction)
         author = LogAuthor(*self._marker(_DECIDED)["author"])
@@ -100,6 +114,13 @@ class Run:
         self._together(partial(history.replace, self.run_ts, summary), *publishing)
         self._mark(_FINISHED, published=publish)
 
+    def _require_turn(self) -> None:
+        """A real run must follow all others, or it would order their changes a second time."""
+        if waiting := unfinished_run(self.outputs):
+            raise RunConflict(f"The run of {waiting.isoformat()} must be finished first")
+        if any(version > self._version(0) for version in self.outputs.state.versions()):
+            raise RunConflict(f"Run {self.run_ts} is older than the stored state")
+
     def _quarantine(self) -> None:
         writes = [
             partial(set_aside, rows, f"{self.outputs.quarantine(problem)}/run_ts={self.run_ts}")
@@ -134,7 +155,7 @@ class Run:
         return f"{self.run_ts}-{step + 1}-{DIRECTIONS[step]}"
 
     def _path(self, name: str) -> str:
-        return f"{self.outputs.folder}/runs/{self.run_ts}/{name}"
+        return f"{self.outputs.runs}/{self.run_ts}/{name}"
 
     def _has(self, marker: str) -> bool:
         return storage.exists(self.outputs.spark, self._path(marker))

@@ -67,6 +67,11 @@ class Outputs:
         """The folder with the newest run's item sets as TSV."""
         return f"{self.folder}/item_sets"
 
+    @property
+    def runs(self) -> str:
+        """The folder in which each run marks how far it has come."""
+        return f"{self.folder}/runs"
+
     def quarantine(self, problem: str) -> str:
         """The folder for input rows that were set aside because of ``problem``."""
         return f"{self.folder}/quarantine/{problem}"

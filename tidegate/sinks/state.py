@@ -51,11 +51,6 @@ class StateStore:
         """The committed versions, oldest first."""
         return storage.marked_folders(self.spark, self.folder, _COMMITTED)
 
-    def require_next(self, version: str) -> None:
-        """Raise ``ValueError`` unless ``version`` would be newer than all that are stored."""
-        if (newest := max(self.versions(), default="")) >= version:
-            raise ValueError(f"Cannot store version {version} after {newest}")
-
     def commit(
         self,
         version: str,
@@ -66,9 +61,11 @@ class StateStore:
         **notes: Any,
     ) -> None:
         """Store ``restrictions`` after the stored ``commands`` as a new version, and log them."""
-        self.require_next(version)
-        authors = [author, *map(self.author, self.versions()[-1:])]
-        last_id = max(known.last_log_id for known in authors)
+        last_id = author.last_log_id
+        if earlier := self.versions():
+            if version <= earlier[-1]:
+                raise ValueError(f"Cannot store version {version} after {earlier[-1]}")
+            last_id = max(last_id, self.author(earlier[-1]).last_log_id)
 
         def log_events() -> int:
             events = command_events(commands, last_id + 1, log_ts, author.actor_id)
