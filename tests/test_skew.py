@@ -15,7 +15,12 @@ from tidegate.operators.chains import resolve_redirects
 from tidegate.operators.joins import lookup
 from tidegate.operators.ordering import Timelines, first_rows, number_rows
 from tidegate.operators.queries import latest_protection
+from tidegate.operators.sizing import fits_broadcast
+from tidegate.plans.inputs import RunInputs
+from tidegate.plans.queries import DECISION_VIEW
+from tidegate.plans.reconcile import reconcile
 from tidegate.reports.tuning import plan_rollout
+from tidegate.sources.tables import Tables
 from tidegate.sql_statements import statement
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -94,6 +99,15 @@ def test_the_log_is_filtered_at_the_scan_and_reduced_before_the_last_shuffle(spa
     assert "partial_max(struct(log_ts" in plan
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_large_tables(spark, sample_dir):
+    inputs = RunInputs.from_tables(Tables(spark, sample_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        assert not fits_broadcast(inputs.item_pages)
+        decisions = reconcile(inputs).decisions.select(*DECISION_VIEW)
+        assert not any("item_pages" in path for path in decisions.inputFiles())
+        assert_matches_sql(decisions, statement("weekly_run"), sample_dir)
+
+
 def test_long_chains_rings_and_dead_ends(spark):
     targets = {f"C{n}": f"C{n - 1}" for n in range(1, 70)}
     targets |= {f"R{n}": f"R{(n + 1) % 5}" for n in range(5)}

@@ -35,6 +35,27 @@ def test_a_marker_is_written_only_once(spark, tmp_path):
     assert storage.marked_folders(spark, str(tmp_path), "_DONE") == ["step"]
 
 
+def test_a_block_removes_the_tables_that_were_made_in_it_and_no_others(spark):
+    def materialized_file():
+        return storage.materialize(spark.range(3), "step").inputFiles()[0]
+
+    before = materialized_file()
+    with storage.passing_tables(spark):
+        within = [materialized_file(), *run_together(spark, materialized_file)]
+        assert all(storage.exists(spark, path) for path in within)
+    assert [storage.exists(spark, path) for path in (before, *within)] == [True, False, False]
+
+
+def test_actions_that_run_together_stay_in_the_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "weekly")
+    try:
+        groups = run_together(spark, lambda: context.getLocalProperty("spark.jobGroup.id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["weekly"]
+
+
 def test_actions_that_run_together_all_end_before_an_error_is_raised(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     counts = []

@@ -1 +1 @@
-"""Models that help people foresee and judge the job's batches. No run depends on them."""
+"""Models that help people foresee and assess the job's batches. No run depends on them."""

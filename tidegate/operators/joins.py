@@ -27,7 +27,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
 
-    A dimension within Spark's broadcast threshold leaves the facts where they are. Beyond it, a
+    If either side is within Spark's broadcast threshold, a plain join is safe. Beyond it, a
     fixed-size summary finds the hot keys. Their facts are spread over all shuffle partitions and
     their dimension rows copied to each; the other keys are joined as usual. If the facts are costly
     to compute, ``skewed_like`` names a cheaper superset in which to look for the hot keys.
@@ -35,7 +35,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*keys)

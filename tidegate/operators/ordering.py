@@ -34,7 +34,7 @@ def greatest_per(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, counting from 1 in ``order`` within each group, and ``group_size``.
 
-    ``keys`` must have a small, fixed range, such as the two directions or the snapshot dates. The
+    ``keys`` must be non-null and few, such as the two directions or the snapshot dates. The
     offsets that are broadcast then number at most the slices plus the groups.
     """
     rows = _slice(frame, [*keys, *order])

@@ -1,4 +1,4 @@
--- For every id that is an item, listed or protected: what would stop an add and a lift, usage aside.
+-- For every id that is listed, delivered or protected: what, usage aside, stops an add and a lift.
 -- uses: lookup_item_state, latest_protection, verify_legacy, scan_blacklist_json
 SELECT qid,
        CASE WHEN qid IN (SELECT qid FROM scan_blacklist_json) THEN 'blacklisted'

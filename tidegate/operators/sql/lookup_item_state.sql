@@ -2,7 +2,8 @@
 SELECT qid, is_redirect, array_to_string(entries, ';') AS restrictions,
        entries = [] AS is_unprotected,
        entries = ['edit/autoconfirmed/infinity'] AS is_semiprotected,
-       array_to_string(before_edit || ['edit/autoconfirmed/infinity'] || after_edit, ';') AS after_add,
+       array_to_string(before_edit || ['edit/autoconfirmed/infinity'] || after_edit, ';')
+           AS after_add,
        array_to_string(before_edit || after_edit, ';') AS after_lift
 FROM (
     SELECT qid, is_redirect,

@@ -8,4 +8,5 @@ SELECT log_id, decode(log_title) AS qid, log_page AS page_id, log_action,
 FROM (
     SELECT * REPLACE (CASE WHEN log_namespace = 0 THEN log_title END AS log_title) FROM audit_log
 ) LEFT JOIN actors ON log_actor = actors.actor_id
-WHERE log_namespace = 0 AND log_type = 'protect' AND log_action IN ('protect', 'modify', 'unprotect')
+WHERE log_namespace = 0 AND log_type = 'protect'
+    AND log_action IN ('protect', 'modify', 'unprotect')

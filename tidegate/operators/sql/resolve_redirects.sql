@@ -9,7 +9,8 @@ WITH RECURSIVE ends AS (
     WHERE is_redirect
 )
 SELECT qid,
-       CASE WHEN hops IS NULL THEN 'cycle' WHEN final_qid IS NULL THEN 'broken' ELSE 'resolved' END AS status,
+       CASE WHEN hops IS NULL THEN 'cycle' WHEN final_qid IS NULL THEN 'broken'
+           ELSE 'resolved' END AS status,
        final_qid, CASE WHEN final_qid IS NOT NULL THEN hops END AS hops
 FROM item_pages LEFT JOIN ends USING (qid)
 WHERE is_redirect

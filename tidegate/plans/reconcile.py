@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -17,7 +16,7 @@ from tidegate.operators.events import is_protection_event
 from tidegate.operators.gates import HELD, attempts, check_gates
 from tidegate.operators.legacy import verify_entries
 from tidegate.operators.protection import TOUCHES, protected_items
-from tidegate.operators.sizing import fits_broadcast
+from tidegate.operators.sizing import fits_broadcast, measured
 from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import item_usage
 from tidegate.plans.inputs import RunInputs
@@ -101,8 +100,13 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
         {"position": nothing, "page_id": nothing, "outcome": F.lit(HELD)}
     )
     if released:
-        checked = _check(lambda: attempts(found.where(is_released), policy), inputs, policy)
-        decisions = checked.unionByName(decisions)
+        queue = found.where(is_released)
+        attempted, evidence = run_together(
+            queue.sparkSession,
+            lambda: attempts(queue, policy),
+            lambda: gather_evidence(_concerning(queue, inputs), policy),
+        )
+        decisions = check_items(attempted, evidence, policy).unionByName(decisions)
     return Reconciliation(inputs, policy, classified, sizes, decisions)
 
 
@@ -133,7 +137,12 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
 def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """The outcome of every candidate, whatever the gates and the cap. It needs no sort or count."""
     inputs = _with_narrow_log(inputs)
-    return _check(lambda: candidates(classify_inputs(inputs, policy)), inputs, policy)
+    classified, evidence = run_together(
+        inputs.usage.sparkSession,
+        lambda: classify_inputs(inputs, policy),
+        lambda: gather_evidence(inputs, policy),
+    )
+    return check_items(candidates(classified), evidence, policy)
 
 
 def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
@@ -156,8 +165,26 @@ def _with_narrow_log(inputs: RunInputs) -> RunInputs:
     return replace(inputs, audit_log=materialize(touches, "touches"))
 
 
-def _check(find_items: Callable[[], DataFrame], inputs: RunInputs, policy: Policy) -> DataFrame:
-    """Prepare the items and the evidence side by side, since each may have to scan or sort."""
-    spark = inputs.usage.sparkSession
-    items, evidence = run_together(spark, find_items, lambda: gather_evidence(inputs, policy))
-    return check_items(items, evidence, policy)
+def _concerning(items: DataFrame, inputs: RunInputs) -> RunInputs:
+    """Cut the tables of the checks down to ``items``, if these are few enough to broadcast.
+
+    Behind a gate they always are. The large tables are then filtered as they are read instead of
+    shuffled, and only the candidates' own subscriber responses are parsed.
+    """
+    qids = measured(items.select("qid"))
+    if not fits_broadcast(qids):
+        return inputs
+
+    def of_items(table: DataFrame | None) -> DataFrame | None:
+        return None if table is None else table.join(qids, "qid", "left_semi")
+
+    pages = measured(of_items(inputs.item_pages))
+    on_their_pages = F.col("pr_page") == F.col("page_id")
+    return replace(
+        inputs,
+        item_pages=pages,
+        restrictions=inputs.restrictions.join(pages, on_their_pages, "left_semi"),
+        legacy=measured(of_items(inputs.legacy)),
+        subscriber_responses=of_items(inputs.subscriber_responses),
+        failures=of_items(inputs.failures),
+    )

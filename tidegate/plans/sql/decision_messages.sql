@@ -1,7 +1,8 @@
 -- One numbered log line per decision, lifts first.
 -- uses: declared_outcomes, reconcile_ungated, latest_protection
 SELECT row_number() OVER (ORDER BY direction DESC, position) AS line_no, direction, qid, outcome,
-       CASE outcome WHEN 'successful' THEN 'INFO' WHEN 'savefailed' THEN 'ERROR' ELSE 'WARNING' END AS severity,
+       CASE outcome WHEN 'successful' THEN 'INFO' WHEN 'savefailed' THEN 'ERROR'
+           ELSE 'WARNING' END AS severity,
        concat(direction, ' ', qid, ': ', label, ' (',
               coalesce('used by ' || usage_count || ' pages', 'not in the usage list'),
               '; last touched by ' || username, ')') AS message

@@ -13,7 +13,8 @@ SELECT * FROM (VALUES
     ('lift', 'notwhitelisted', 2, 'the protection is not the job''s to lift'),
     ('lift', 'itemnotexists', 3, 'there is no such item'),
     ('lift', 'itemisredirect', 4, 'the item redirects to another'),
-    ('lift', 'itemisnotsemiprotected', 5, 'the page''s restrictions are not just the one that the job sets'),
+    ('lift', 'itemisnotsemiprotected', 5,
+        'the page''s restrictions are not just the one that the job sets'),
     ('lift', 'couldntremoveprotection', 6, 'the lift would leave a restriction behind'),
     ('lift', 'savefailed', 7, 'the site refused the write'),
     ('lift', 'successful', 8, 'protection lifted')

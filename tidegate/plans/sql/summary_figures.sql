@@ -26,8 +26,10 @@ SELECT '2026-07-03, 22:00:00' AS run_time, 500::BIGINT AS add_threshold,
        count(*) FILTER (action = 'cooldown') AS n_in_cooldown,
        coalesce(string_agg('{{Q|' || qid || '}}', ', ' ORDER BY usage_count DESC, qid)
                 FILTER (action = 'cooldown'), '') AS cooldown_list,
-       (SELECT count(*) FROM weekly_run WHERE direction = 'add' AND outcome = 'successful') AS added,
-       (SELECT count(*) FROM weekly_run WHERE direction = 'lift' AND outcome = 'successful') AS lifted,
+       (SELECT count(*) FROM weekly_run WHERE direction = 'add' AND outcome = 'successful')
+           AS added,
+       (SELECT count(*) FROM weekly_run WHERE direction = 'lift' AND outcome = 'successful')
+           AS lifted,
        coalesce((SELECT listing FROM stats WHERE direction = 'add'), '') AS add_stats,
        coalesce((SELECT listing FROM stats WHERE direction = 'lift'), '') AS lift_stats
 FROM classify_items

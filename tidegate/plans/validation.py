@@ -13,6 +13,7 @@ from tidegate.functions.literals import literal_table
 from tidegate.operators.events import ITEM_NAMESPACE
 from tidegate.operators.joins import lookup
 from tidegate.operators.legacy import incomplete_entries
+from tidegate.operators.sizing import fits_broadcast, measured
 from tidegate.operators.usage import repeated_items
 from tidegate.session import run_together
 from tidegate.sources.payloads import unreadable_blacklists, unusable_responses
@@ -98,10 +99,13 @@ def _dangling(rows: DataFrame, column: str, target: DataFrame, key: str) -> Data
 def _surplus_rows(usage: DataFrame) -> DataFrame:
     """Of the rows that a list has for one item, all but one with the highest count."""
     key = ["snapshot_date", "qid"]
+    repeated = measured(repeated_items(usage).select(*key, "highest_count"))
+    if fits_broadcast(repeated):
+        usage = usage.join(repeated, key, "left_semi")
     variants = usage.groupBy(*key, "usage_count").agg(F.count("*").alias("copies"))
-    repeated = lookup(variants, repeated_items(usage).select(*key, "highest_count"), key)
     kept = F.col("usage_count").eqNullSafe(F.col("highest_count")).cast("int")
-    surplus = repeated.select(*key, "usage_count", (F.col("copies") - kept).alias("copies"))
+    copies = (F.col("copies") - kept).alias("copies")
+    surplus = lookup(variants, repeated, key).select(*key, "usage_count", copies)
     return surplus.where(F.col("copies") > 0)
 
 

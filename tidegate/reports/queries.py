@@ -169,7 +169,7 @@ def stuck_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty candidates of each direction and outcome, for a person to judge a large batch by."""
+    """Twenty candidates of each direction and outcome, to spot-check a large batch with."""
     return audits.stratified_sample(_outcomes(spark, tables_dir))
 
 

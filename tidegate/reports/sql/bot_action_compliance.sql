@@ -4,7 +4,8 @@ SELECT log_id, qid, log_action, snapshot_date, usage_count,
        CASE log_action WHEN 'protect' THEN coalesce(usage_count >= 500, false)
                        ELSE coalesce(usage_count < 300, true) END AS compliant
 FROM (
-    SELECT *, (SELECT max(snapshot_date) FROM usage_calendar WHERE snapshot_date <= event_time) AS snapshot_date
+    SELECT *, (SELECT max(snapshot_date) FROM usage_calendar WHERE snapshot_date <= event_time)
+        AS snapshot_date
     FROM protection_events
     WHERE by_bot AND log_action <> 'modify'
 ) LEFT JOIN usage_by_date USING (snapshot_date, qid)

@@ -4,7 +4,8 @@ SELECT qid, usage_count, max(ends_at) AS free_from, max(ends_at) <= 202607032200
 FROM current_usage
 JOIN item_pages USING (qid)
 JOIN (
-    SELECT pr_page, CASE WHEN regexp_full_match(pr_expiry, '[0-9]{14}') THEN pr_expiry::BIGINT END AS ends_at
+    SELECT pr_page, CASE WHEN regexp_full_match(pr_expiry, '[0-9]{14}')
+        THEN pr_expiry::BIGINT END AS ends_at
     FROM page_restrictions
 ) ON page_id = pr_page
 WHERE usage_count >= 500

@@ -5,7 +5,8 @@ WITH RECURSIVE limits AS (
            max(suggested_limit) FILTER (direction = 'lift') AS lifts
     FROM calibrate_gate_limits
 ), replay AS (
-    SELECT list_no, qid, false AS to_add, false AS to_lift, coalesce(usage_count >= 500, false) AS is_on
+    SELECT list_no, qid, false AS to_add, false AS to_lift,
+           coalesce(usage_count >= 500, false) AS is_on
     FROM usage_grid WHERE list_no = 1
     UNION ALL
     SELECT list_no, qid, to_add, to_lift,
@@ -16,7 +17,8 @@ WITH RECURSIVE limits AS (
         SELECT next.list_no, next.qid, is_on,
                NOT is_on AND coalesce(usage_count >= 500, false) AS to_add,
                is_on AND coalesce(usage_count < 300, true) AS to_lift
-        FROM replay JOIN usage_grid AS next ON next.qid = replay.qid AND next.list_no = replay.list_no + 1
+        FROM replay JOIN usage_grid AS next ON next.qid = replay.qid
+            AND next.list_no = replay.list_no + 1
     )
 )
 SELECT snapshot_date, count(*) FILTER (to_add) AS n_to_add, count(*) FILTER (to_lift) AS n_to_lift,

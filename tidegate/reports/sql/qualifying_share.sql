@@ -5,7 +5,8 @@ WITH counted AS (
            count(*) FILTER (usage_count >= 500) AS qualifying_items,
            (SELECT first(total_items ORDER BY fetched_at DESC, fetch_id DESC)
             FROM scan_site_stats_json
-            WHERE total_items IS NOT NULL AND epoch(fetched_at) < epoch(snapshot_date + 1)) AS total_items
+            WHERE total_items IS NOT NULL AND epoch(fetched_at) < epoch(snapshot_date + 1))
+                AS total_items
     FROM usage_calendar LEFT JOIN usage_by_date USING (snapshot_date)
     GROUP BY snapshot_date
 ), rounded AS (

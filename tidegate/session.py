@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A job has many outputs that are too small to fill a cluster alone. All actions have ended when
     this returns or raises, and they stay in the caller's job group, so cancelling reaches them.
     """
+    # Each action needs its own copy of the job properties, since Spark notes its query in them.
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [action.result() for action in running]

@@ -1,5 +1,5 @@
 -- The total number of items in each statistics response.
-SELECT fetch_id, fetched_at,
+SELECT fetch_id, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
        CASE WHEN json_type(found) IN ('BIGINT', 'UBIGINT')
               OR (json_type(found) = 'VARCHAR' AND regexp_full_match(found ->> '$', '[0-9]+'))
             THEN TRY_CAST(found ->> '$' AS BIGINT) END AS total_items

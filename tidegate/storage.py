@@ -6,11 +6,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables that were materialized in the current ``passing_tables`` block, if there is one.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new location in the folder that the cluster shares through ``spark.checkpoint.dir``."""
@@ -44,9 +50,29 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     stored = store(frame, path)
     file_system, made_here = locate(frame.sparkSession, path)
     file_system.deleteOnExit(made_here)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return stored
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within this block as soon as it ends.
+
+    Without this, a stream that runs for months would pile up those of every batch.
+    """
+    made_in_block: list[str] = []
+    token = _passing.set(made_in_block)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made_in_block:
+            file_system, made_here = locate(spark, path)
+            file_system.delete(made_here, True)
+            file_system.cancelDeleteOnExit(made_here)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

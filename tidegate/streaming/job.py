@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidegate.policy import STANDARD, Policy
+from tidegate.storage import passing_tables
 from tidegate.streaming.tables import AppendTable, Merge, UpsertTable
 
 
@@ -54,7 +55,7 @@ class StreamJob(ABC):
         return (
             self.source()
             .writeStream.outputMode("update")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.folder}/checkpoint")
         )
@@ -63,6 +64,10 @@ class StreamJob(ABC):
         """Work off the files that have arrived so far, and stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with passing_tables(self.spark):
+            self.store_batch(batch, batch_id)
+
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream
         if self.files_per_batch is not None:
