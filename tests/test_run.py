@@ -11,6 +11,7 @@ from tests.support.plain_run import PlainSite
 from tests.support.site import LIST_DATE, SEMI, Site, policy_cases
 from tests.support.spark import mapping, rows_of
 from tidegate import storage
+from tidegate.operators.changes import apply_commands
 from tidegate.plans import queries
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import classify_inputs
@@ -72,6 +73,18 @@ def test_the_new_state_differs_from_the_old_by_just_the_changes(finished):
     assert logged(finished) == expected_events(ADDED, LIFTED)
 
 
+def test_applying_the_same_commands_again_changes_nothing(finished):
+    after = finished.inputs.carried_over(finished.outputs.state).restrictions
+    assert rows_of(apply_commands(after, finished.outputs.changes.read())) == rows_of(after)
+
+
+def test_writing_a_run_again_replaces_only_that_run(spark, finished, tmp_path):
+    commands, table = finished.outputs.changes.read(), Outputs(spark, str(tmp_path)).changes
+    for run_ts, rows in [(1, commands), (2, commands), (3, commands), (2, commands.where("false"))]:
+        table.replace(run_ts, rows)
+    assert rows_of(table.read(), "run_ts") == {(1,): 6, (3,): 6}
+
+
 def test_defects_are_set_aside(spark, finished):
     def quarantined(problem, *columns):
         return set(rows_of(spark.read.parquet(finished.outputs.quarantine(problem)), *columns))
