@@ -5,14 +5,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.site import policy_cases
+from tests.support.site import log_row, policy_cases
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.operators.checks import check_items
 from tidegate.operators.summary import cooldown_pages, decision_log, percent_text
 from tidegate.plans import reconcile as reconcile_module
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.queries import recheck_held_batch
-from tidegate.plans.reconcile import check_all_candidates, gather_evidence, reconcile
+from tidegate.plans.reconcile import check_all_candidates, gather_evidence, recheck, reconcile
 from tidegate.policy import DEFAULT_RUN_TIME, UNGATED, Policy, Restriction
 from tidegate.sources.tables import Tables
 
@@ -101,10 +101,19 @@ def test_usage_is_checked_again_for_items_that_are_no_candidates(spark, inputs):
         [("add", "Q2", 499, None), ("add", "Q1", None, None), ("lift", "Q10", 500, "policy_bot")],
         "direction string, qid string, usage_count long, username string",
     )
+    items = items.withColumn("verified", F.lit(False))
     checked = mapping(check_items(items, gather_evidence(inputs)), "qid", "outcome")
     assert checked == {"Q2": "belowlimit", "Q1": "belowlimit", "Q10": "overlimit"}
 
 
+def test_a_held_lift_is_stopped_once_a_person_has_taken_the_protection_over(spark, found, tmp_path):
+    site = policy_cases()
+    site.audit_log.append(log_row(999, "modify", DEFAULT_RUN_TIME, site.actor("ann"), "Q13", 13))
+    today = RunInputs.from_tables(Tables(spark, site.write(tmp_path)))
+    checked = mapping(recheck(found.decisions, today, OPEN), "qid", "outcome")
+    assert checked == ADDS | LIFTS | {"Q13": "notwhitelisted"}
+
+
 def test_without_an_earlier_list_there_is_no_batch_to_check_again(spark, tmp_path):
     assert recheck_held_batch(spark, policy_cases().write(tmp_path)).isEmpty()
 

@@ -1,5 +1,6 @@
 """The operators for hot keys and long chains: right results, and no task with a hot group."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -96,7 +97,7 @@ def test_the_log_is_filtered_at_the_scan_and_reduced_before_the_last_shuffle(spa
         plan = plan_of(latest_protection(spark, sample_dir))
     assert "EqualTo(log_type,protect)" in plan
     assert "log_comment" not in plan
-    assert "partial_max(struct(log_ts" in plan
+    assert re.search(r"partial_max\(.*struct\(log_ts", plan)
 
 
 def test_a_small_batch_is_checked_without_shuffling_the_large_tables(spark, sample_dir):

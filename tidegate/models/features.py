@@ -6,7 +6,6 @@ medians, which a one-week spike or a skipped list does not disturb.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -66,7 +65,7 @@ def clip(value: Column, bound: float) -> Column:
     return F.least(F.greatest(value, F.lit(-bound)), F.lit(bound))
 
 
-def as_vector(features: Sequence[Column]) -> Column:
+def as_vector(*features: Column) -> Column:
     """Numeric columns as one MLlib vector."""
     return array_to_vector(F.array(*features).cast("array<double>"))
 
@@ -79,6 +78,29 @@ def _describe(series: DataFrame) -> DataFrame:
     level lies from the median of the last three and of all recent levels. ``spread`` is a rough
     size of the next step's uncertainty.
     """
+    index, slot = F.col("index"), F.col("slot")
+    level, quarter = F.get("levels", index), F.shiftright(F.size("steps"), 2)
+    middle_range = F.get("steps", F.size("steps") - 1 - quarter) - F.get("steps", quarter)
+    described = _recent_levels(series).select(
+        "qid",
+        slot,
+        F.get("series", slot).alias("usage_count"),
+        F.get("series", slot + 1).alias("next_usage"),
+        F.size("recent").alias("seen"),
+        level.alias("level"),
+        F.element_at("recent", -1).alias("peak"),
+        F.ifnull(median_of(F.col("steps")), F.lit(0.0)).alias("trend"),
+        F.ifnull(middle_range / 2, F.lit(0.0)).alias("noise"),
+        (level - median_of(F.col("last_three"))).alias("jump"),
+        (level - median_of(F.col("recent"))).alias("offset"),
+    )
+    unusual = F.abs(F.col("jump") - F.col("trend"))
+    unproven = F.when(F.col("seen") < 4, 0.1).otherwise(0.0)
+    return described.withColumn("spread", 0.01 + F.col("noise") + unusual / 4 + unproven)
+
+
+def _recent_levels(series: DataFrame) -> DataFrame:
+    """One row per count of an item, with the sorted levels and steps that lead up to it."""
     per_item = series.select(
         "*",
         F.transform(F.array_compact("series"), log_usage).alias("levels"),
@@ -93,30 +115,12 @@ def _describe(series: DataFrame) -> DataFrame:
         length = F.least(end, F.lit(count))
         return F.sort_array(F.slice(values, end - length + 1, length))
 
-    index, slot = F.col("index"), F.col("slot")
+    index = F.col("index")
     listed = F.posexplode(F.array_compact("slots")).alias("index", "slot")
-    windows = per_item.select("*", listed).withColumns(
+    return per_item.select("*", listed).withColumns(
         {
             "recent": last_sorted("levels", index + 1, _MEMORY),
             "last_three": last_sorted("levels", index + 1, 3),
             "steps": last_sorted("steps", index, _MEMORY - 1),
         }
     )
-    level, quarter = F.get("levels", index), F.shiftright(F.size("steps"), 2)
-    middle_range = F.get("steps", F.size("steps") - 1 - quarter) - F.get("steps", quarter)
-    described = windows.select(
-        "qid",
-        slot,
-        F.get("series", slot).alias("usage_count"),
-        F.get("series", slot + 1).alias("next_usage"),
-        F.size("recent").alias("seen"),
-        level.alias("level"),
-        F.element_at("recent", -1).alias("peak"),
-        F.ifnull(median_of(F.col("steps")), F.lit(0.0)).alias("trend"),
-        F.ifnull(middle_range / 2, F.lit(0.0)).alias("noise"),
-        (level - median_of(F.col("last_three"))).alias("jump"),
-        (level - median_of(F.col("recent"))).alias("offset"),
-    )
-    unusual = F.abs(F.col("jump") - F.col("trend"))
-    unproven = F.when(F.col("seen") < 4, 0.1).otherwise(0.0)
-    return described.withColumn("spread", 0.01 + F.col("noise") + unusual / 4 + unproven)

@@ -25,25 +25,14 @@ def predict_crossings(
     With ``hold_out_latest`` the next list is the newest one, and ``reached`` tells what it says.
     """
     examples = Examples.of(snapshots, hold_out_latest)
-    threshold = math.log1p(max(policy.add_threshold, 1))
-    distance, spread = F.col("level") - threshold, F.col("spread")
-    features = [
-        clip(distance, 2.0),
-        F.log(-distance),
-        F.asinh((distance + _steady_trend()) / spread),
-        F.asinh((distance - F.col("jump")) / spread),
-        F.asinh((distance - F.col("offset")) / spread),
-        (F.col("peak") >= threshold).cast("double"),
-        _restlessness(),
-        F.log(spread),
-    ]
+    features = _crossing_features(policy.add_threshold)
 
     def below_threshold(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("usage_count") < policy.add_threshold).select(
             "qid",
             "usage_count",
             reaches(F.col("next_usage"), policy.add_threshold).alias("label"),
-            as_vector(features).alias("features"),
+            features.alias("features"),
         )
 
     present, past = below_threshold(examples.present), below_threshold(examples.past)
@@ -61,22 +50,8 @@ def forecast_usage(
     a steady item gets a narrow interval and a restless one a wide one.
     """
     examples = Examples.of(snapshots, hold_out_latest)
-    jump, offset, restless = F.col("jump"), F.col("offset"), _restlessness()
-    is_zero = (F.col("usage_count") <= 0).cast("double")
-    features = [
-        _steady_trend(),
-        F.greatest(jump, F.lit(0.0)),
-        F.least(jump, F.lit(0.0)),
-        clip(jump, 0.3),
-        offset,
-        restless,
-        restless * jump,
-        restless * offset,
-        is_zero,
-        is_zero * offset,
-    ]
     step = log_usage(F.col("next_usage")) - F.col("level")
-    columns = {"features": as_vector(features), "step": step}
+    columns = {"features": _step_features(), "step": step}
     past, recent, present = (
         rows.withColumns(columns) for rows in (examples.past, examples.recent, examples.present)
     )
@@ -105,6 +80,40 @@ def forecast_usage(
     )
 
 
+def _crossing_features(add_threshold: int) -> Column:
+    """How near the threshold an item is, and how near its trend and usual level would take it."""
+    threshold = math.log1p(max(add_threshold, 1))
+    distance, spread = F.col("level") - threshold, F.col("spread")
+    return as_vector(
+        clip(distance, 2.0),
+        F.log(-distance),
+        F.asinh((distance + _steady_trend()) / spread),
+        F.asinh((distance - F.col("jump")) / spread),
+        F.asinh((distance - F.col("offset")) / spread),
+        (F.col("peak") >= threshold).cast("double"),
+        _restlessness(),
+        F.log(spread),
+    )
+
+
+def _step_features() -> Column:
+    """What moves an item next: its trend, and the ways in which it may fall back to its level."""
+    jump, offset, restless = F.col("jump"), F.col("offset"), _restlessness()
+    is_zero = (F.col("usage_count") <= 0).cast("double")
+    return as_vector(
+        _steady_trend(),
+        F.greatest(jump, F.lit(0.0)),
+        F.least(jump, F.lit(0.0)),
+        clip(jump, 0.3),
+        offset,
+        restless,
+        restless * jump,
+        restless * offset,
+        is_zero,
+        is_zero * offset,
+    )
+
+
 def _restlessness() -> Column:
     """From 0 for an item that follows its trend, towards 1 as it strays far over 5 percent."""
     return F.col("noise") / (F.col("noise") + 0.05)

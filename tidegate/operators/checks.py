@@ -49,7 +49,6 @@ class Evidence:
         restrictions: All restrictions on record. They may be fresher than those that the
             candidates were found with.
         blacklist: The ``qid`` of items never to protect.
-        verified_legacy: The ``qid`` of items whose legacy entry names the standing protection.
         failures: The ``qid`` of items on which the site refuses writes.
         subscribers: ``subscribers`` per ``qid``. A policy with a minimum needs it.
     """
@@ -57,7 +56,6 @@ class Evidence:
     item_pages: DataFrame
     restrictions: DataFrame
     blacklist: DataFrame | None = None
-    verified_legacy: DataFrame | None = None
     failures: DataFrame | None = None
     subscribers: DataFrame | None = None
 
@@ -65,10 +63,10 @@ class Evidence:
 def check_items(items: DataFrame, evidence: Evidence, policy: Policy = STANDARD) -> DataFrame:
     """Add each item's ``page_id`` and its ``outcome``: the first check that stops it, if any.
 
-    ``items`` has one row per ``qid``, with ``direction``, ``usage_count`` and ``username``.
+    ``items`` has one row per ``qid``, with its ``direction`` and ``usage_count``, the ``username``
+    behind its protection and whether its legacy entry is ``verified``. The last three may be null.
     """
     known = flag_listed(items, evidence.blacklist, "blacklisted")
-    known = flag_listed(known, evidence.verified_legacy, "verified")
     known = flag_listed(known, None if policy.dry_run else evidence.failures, "refused")
     known = flag_few_subscribers(known, evidence.subscribers, policy)
     known = _with_page_state(known, evidence, policy)
@@ -122,7 +120,7 @@ def _obstacles(policy: Policy) -> dict[str, dict[str, Column]]:
         },
         LIFT: {
             "overlimit": heavily_used,
-            "notwhitelisted": ~(is_trusted(policy) | F.col("verified")),
+            "notwhitelisted": ~(is_trusted(policy) | F.col("verified").eqNullSafe(True)),
             "itemnotexists": missing,
             "itemisnotsemiprotected": ~only_target.eqNullSafe(True),
             SAVE_FAILED: F.col("refused"),

@@ -49,16 +49,16 @@ def classify(usage: DataFrame, protected: DataFrame, policy: Policy = STANDARD)
     state = F.when(managed, MANAGED).when(~managed, OTHER).otherwise(UNPROTECTED)
     return (
         usage.join(protected, "qid", "full")
-        .select("qid", "log_ts", "username", "usage_count", state.alias("state"))
+        .withColumn("state", state)
+        .drop("log_id", "managed")
         .withColumn("action", action_for(policy.add_threshold, policy.lift_threshold))
     )
 
 
 def candidates(classified: DataFrame) -> DataFrame:
     """The items to add or lift, with that as their ``direction``."""
-    return classified.where(F.col("action").isin(*DIRECTIONS)).select(
-        F.col("action").alias("direction"), "qid", "usage_count", "username"
-    )
+    found = classified.where(F.col("action").isin(*DIRECTIONS))
+    return found.select(F.col("action").alias("direction"), "*").drop("action", "state", "log_ts")
 
 
 @dataclass(frozen=True)

@@ -36,19 +36,26 @@ def latest_protect_events(
     return greatest_per(named, ["qid"], EVENT_ORDER)
 
 
+def names_event(entry: Column, event: Column) -> Column:
+    """Whether a legacy entry has the id and the account of an event. Never null."""
+    same = (entry["log_id"] == event["log_id"]) & (entry["admin_name"] == event["username"])
+    return F.ifnull(same, F.lit(False))
+
+
 def verify_entries(legacy: DataFrame, audit_log: DataFrame, actors: DataFrame) -> DataFrame:
-    """Per listed item, whether its entry still names the protection that stands.
+    """Per listed item, whether its entry is ``verified``: it names the item's latest protect.
 
     A later modify leaves the entry valid. A fresh protect does not: it was set for reasons of its
     own, and the job must not lift it.
     """
-    listed = latest_entries(legacy).select(
-        "qid", F.col("log_id").alias("listed_log_id"), F.col("admin_name").alias("listed_admin")
-    )
-    logged = latest_protect_events(audit_log, actors, legacy).select(
-        "qid", F.col("log_id").alias("event_log_id"), F.col("username").alias("event_username")
+    entries = latest_entries(legacy).select("qid", F.struct("*").alias("entry"))
+    events = latest_protect_events(audit_log, actors, legacy)
+    entry, event = F.col("entry"), F.col("event")
+    return entries.join(events.select("qid", F.struct("*").alias("event")), "qid", "left").select(
+        "qid",
+        entry["log_id"].alias("listed_log_id"),
+        entry["admin_name"].alias("listed_admin"),
+        event["log_id"].alias("event_log_id"),
+        event["username"].alias("event_username"),
+        names_event(entry, event).alias("verified"),
     )
-    same_event = F.col("listed_log_id") == F.col("event_log_id")
-    same_account = F.col("listed_admin") == F.col("event_username")
-    verified = F.ifnull(same_event & same_account, F.lit(False))
-    return listed.join(logged, "qid", "left").withColumn("verified", verified)

@@ -14,7 +14,8 @@ from tidegate.operators.events import (
     protection_events,
     with_username,
 )
-from tidegate.operators.joins import flag_listed, lookup
+from tidegate.operators.joins import lookup
+from tidegate.operators.legacy import latest_entries, names_event
 from tidegate.operators.ordering import greatest_per
 from tidegate.policy import STANDARD, Policy, Restriction
 
@@ -40,11 +41,8 @@ def restriction_history(
     audit_log: DataFrame, restrictions: DataFrame, actors: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
     """Every protect and modify event by a known actor on a page that has the target now."""
-    pages = restrictions.where(is_target(policy.target)).select(F.col("pr_page").alias("page_id"))
-    touches = protection_events(audit_log, TOUCHES)
-    standing = lookup(touches, pages, "page_id", "left_semi")
-    named = with_username(standing, actors, skewed_like=touches)
-    return named.select("log_id", "page_id", "qid", "log_ts", "username")
+    touches = _touches(audit_log, restrictions, actors, policy, "inner")
+    return touches.select("log_id", "page_id", "qid", "log_ts", "username")
 
 
 def protected_items(
@@ -53,16 +51,43 @@ def protected_items(
     actors: DataFrame,
     legacy: DataFrame,
     policy: Policy = STANDARD,
+    *,
+    verify: bool = False,
 ) -> DataFrame:
     """One row per protected item, with the event that last touched its protection.
 
     The item is ``managed`` if that was a trusted account's, or if it is on the legacy list. A
     person who modifies the job's protection of an unlisted item thus takes it over.
+
+    With ``verify``, the same pass over the log also finds whether the item's legacy entry is
+    ``verified``. That needs its protect events on all pages, so fewer events are dropped early.
     """
-    history = restriction_history(audit_log, restrictions, actors, policy).drop("page_id")
-    newest = flag_listed(greatest_per(history, ["qid"], EVENT_ORDER), legacy, "listed")
-    managed = is_trusted(policy) | F.col("listed")
-    return newest.select("qid", "log_id", "log_ts", "username", managed.alias("managed"))
+    touches = _touches(audit_log, restrictions, actors, policy, "left" if verify else "inner")
+    event = F.struct(*EVENT_ORDER, "username")
+    newest = touches.groupBy("qid").agg(
+        F.max(F.when(F.col("has_target"), event)).alias("touch"),
+        F.max(F.when(F.col("log_action") == PROTECT, event)).alias("protect"),
+    )
+    entries = latest_entries(legacy).select("qid", F.struct("log_id", "admin_name").alias("entry"))
+    managed = is_trusted(policy) | F.col("entry").isNotNull()
+    verified = [names_event(F.col("entry"), F.col("protect")).alias("verified")] if verify else []
+    return (
+        newest.where(F.col("touch").isNotNull())
+        .select("qid", "touch.*", "protect")
+        .join(entries, "qid", "left")
+        .select("qid", "log_id", "log_ts", "username", managed.alias("managed"), *verified)
+    )
+
+
+def _touches(
+    audit_log: DataFrame, restrictions: DataFrame, actors: DataFrame, policy: Policy, how: str
+) -> DataFrame:
+    """The touches by known actors, joined ``how`` to the pages that are marked ``has_target``."""
+    pages = restrictions.where(is_target(policy.target)).select(
+        F.col("pr_page").alias("page_id"), F.lit(True).alias("has_target")
+    )
+    touches = protection_events(audit_log, TOUCHES)
+    return with_username(lookup(touches, pages, "page_id", how), actors, skewed_like=touches)
 
 
 def decisive_log(audit_log: DataFrame, actors: DataFrame) -> DataFrame:

@@ -18,11 +18,10 @@ from tidegate.sources.tables import Tables
 TWO_SITES = Policy(min_subscribers=2)
 
 
-def protected_in(tables: Tables) -> DataFrame:
+def protected_in(tables: Tables, *, verify: bool = False) -> DataFrame:
     """The protected items of ``tables``."""
-    return protection.protected_items(
-        tables.audit_log, tables.page_restrictions, tables.actors, tables.legacy_protections
-    )
+    site = tables.audit_log, tables.page_restrictions, tables.actors
+    return protection.protected_items(*site, tables.legacy_protections, verify=verify)
 
 
 def classified_in(tables: Tables) -> DataFrame:
@@ -68,7 +67,7 @@ def add_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         subscribers=count_subscribers(tables.subscriber_responses),
     )
     items = current_usage(tables.usage_snapshots).withColumns(
-        {"direction": F.lit(ADD), "username": F.lit(None).cast("string")}
+        {"direction": F.lit(ADD), "username": F.lit(None), "verified": F.lit(None)}
     )
     return checks.check_items(items, evidence, TWO_SITES).select("qid", "usage_count", "outcome")
 
@@ -76,13 +75,10 @@ def add_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lift_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every protected item, which check would stop the lifting of its protection."""
     tables = Tables(spark, tables_dir)
-    evidence = checks.Evidence(
-        tables.item_pages,
-        tables.page_restrictions,
-        verified_legacy=verify_legacy(spark, tables_dir).where("verified"),
-        failures=tables.optional("apply_failures"),
-    )
-    items = protected_in(tables).join(current_usage(tables.usage_snapshots), "qid", "left")
+    failures = tables.optional("apply_failures")
+    evidence = checks.Evidence(tables.item_pages, tables.page_restrictions, failures=failures)
+    protected = protected_in(tables, verify=True)
+    items = protected.join(current_usage(tables.usage_snapshots), "qid", "left")
     checked = checks.check_items(items.withColumn("direction", F.lit(LIFT)), evidence)
     return checked.select("qid", "username", "usage_count", "outcome")
 

@@ -12,10 +12,8 @@ from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
 from tidegate.operators.checks import Evidence, check_items
 from tidegate.operators.classify import candidates, classify, set_sizes
-from tidegate.operators.events import is_protection_event
 from tidegate.operators.gates import HELD, attempts, check_gates
-from tidegate.operators.legacy import verify_entries
-from tidegate.operators.protection import TOUCHES, protected_items
+from tidegate.operators.protection import protected_items
 from tidegate.operators.sizing import fits_broadcast, measured
 from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import item_usage
@@ -90,7 +88,6 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
     The classification is computed at once, because the gates need its counts. A held direction
     costs no further work: its candidates get the outcome ``held`` and no position.
     """
-    inputs = _with_narrow_log(inputs)
     classified = materialize(classify_inputs(inputs, policy), "classified")
     sizes = set_sizes(classified, policy).first().asDict()
     released = [gate.direction for gate in check_gates(sizes, policy) if gate.is_open]
@@ -112,10 +109,7 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
 
 def classify_inputs(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """Every listed or protected item with its state and action."""
-    protected = protected_items(
-        inputs.audit_log, inputs.restrictions, inputs.actors, inputs.legacy, policy
-    )
-    return classify(item_usage(inputs.usage), protected, policy)
+    return classify(item_usage(inputs.usage), _protected(inputs, policy), policy)
 
 
 def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
@@ -123,12 +117,10 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
     subscribers = None
     if policy.min_subscribers is not None and inputs.subscriber_responses is not None:
         subscribers = count_subscribers(inputs.subscriber_responses, policy)
-    verified = verify_entries(inputs.legacy, inputs.audit_log, inputs.actors).where("verified")
     return Evidence(
         item_pages=inputs.item_pages,
         restrictions=inputs.restrictions,
         blacklist=blacklist_entries(inputs.blacklist_docs),
-        verified_legacy=verified,
         failures=inputs.failures,
         subscribers=subscribers,
     )
@@ -136,33 +128,27 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
 
 def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """The outcome of every candidate, whatever the gates and the cap. It needs no sort or count."""
-    inputs = _with_narrow_log(inputs)
-    classified, evidence = run_together(
-        inputs.usage.sparkSession,
-        lambda: classify_inputs(inputs, policy),
-        lambda: gather_evidence(inputs, policy),
-    )
-    return check_items(candidates(classified), evidence, policy)
+    found = candidates(classify_inputs(inputs, policy))
+    return check_items(found, gather_evidence(inputs, policy), policy)
 
 
 def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """Check an earlier ``batch`` of candidates against today's ``inputs``, before it is released.
 
-    The batch's usage becomes ``planned_usage``. No new candidate is taken in.
+    The batch's usage becomes ``planned_usage``. Usage and ownership are looked up afresh, but no
+    new candidate is taken in.
     """
-    planned = batch.select(
-        "direction", "qid", "username", F.col("usage_count").alias("planned_usage")
+    refreshed = (
+        batch.select("direction", "qid", F.col("usage_count").alias("planned_usage"))
+        .join(item_usage(inputs.usage), "qid", "left")
+        .join(_protected(inputs, policy), "qid", "left")
     )
-    refreshed = planned.join(item_usage(inputs.usage), "qid", "left")
     return check_items(refreshed, gather_evidence(inputs, policy), policy)
 
 
-def _with_narrow_log(inputs: RunInputs) -> RunInputs:
-    """Store the few events that a run reads, if its joins will also scan them for hot keys."""
-    if all(map(fits_broadcast, (inputs.restrictions, inputs.actors))):
-        return inputs
-    touches = inputs.audit_log.where(is_protection_event(TOUCHES)).drop("log_comment")
-    return replace(inputs, audit_log=materialize(touches, "touches"))
+def _protected(inputs: RunInputs, policy: Policy) -> DataFrame:
+    site = inputs.audit_log, inputs.restrictions, inputs.actors
+    return protected_items(*site, inputs.legacy, policy, verify=True)
 
 
 def _concerning(items: DataFrame, inputs: RunInputs) -> RunInputs:
@@ -184,7 +170,6 @@ def _concerning(items: DataFrame, inputs: RunInputs) -> RunInputs:
         inputs,
         item_pages=pages,
         restrictions=inputs.restrictions.join(pages, on_their_pages, "left_semi"),
-        legacy=measured(of_items(inputs.legacy)),
         subscriber_responses=of_items(inputs.subscriber_responses),
         failures=of_items(inputs.failures),
     )
