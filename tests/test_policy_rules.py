@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.site import log_row, policy_cases
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.operators.checks import check_items
-from tidegate.operators.summary import cooldown_pages, decision_log, percent_text
-from tidegate.plans import reconcile as reconcile_module
+from tidegate.operators.summary import cooldown_pages, cooldown_text, decision_log, percent_text
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.queries import recheck_held_batch
 from tidegate.plans.reconcile import check_all_candidates, gather_evidence, recheck, reconcile
@@ -154,10 +153,8 @@ def test_the_summary_counts_held_candidates_but_lists_no_outcome_for_them(inputs
     assert summary.run_time == "2026-07-03, 22:00:00"
 
 
-def test_a_cooldown_list_too_long_for_one_value_is_never_cut_short(found, monkeypatch):
-    monkeypatch.setattr(reconcile_module, "MAX_INLINE_COOLDOWN", 1)
-    summary = found.summary(DEFAULT_RUN_TIME).first()
-    assert (summary.n_in_cooldown, summary.cooldown_list) == (2, None)
+def test_a_cooldown_list_of_several_pages_is_joined_up_in_order(found):
+    assert cooldown_text(found.classified, 2, page_size=1).first()[0] == "{{Q|Q11}}, {{Q|Q12}}"
     pages = cooldown_pages(found.classified, page_size=1)
     assert mapping(pages, "page_no", "cooldown_list") == {1: "{{Q|Q11}}", 2: "{{Q|Q12}}"}
 

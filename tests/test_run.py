@@ -129,6 +129,14 @@ def test_a_dry_run_reports_but_changes_nothing(spark, tmp_path):
     assert files_in(tmp_path / "tables") == tables
 
 
+def test_a_cooldown_list_too_long_for_the_summary_is_never_cut_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidegate.plans.run.MAX_INLINE_COOLDOWN", 1)
+    run = new_run(spark, policy_cases(), tmp_path, Policy(dry_run=True))
+    run.execute()
+    assert rows_of(run.outputs.summaries.read(), "n_in_cooldown", "cooldown_list") == {(2, None): 1}
+    assert [line.split("\t")[0] for line in tsv_lines(run, "in_cooldown")] == ["qid", "Q11", "Q12"]
+
+
 def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
     spark, tmp_path, empty_dir, monkeypatch
 ):

@@ -20,6 +20,8 @@ _TIME_FORMAT = "%Y-%m-%d, %H:%M:%S"
 _ITEM_LINK = "{{Q|%s}}"
 _LINK_SEPARATOR = ", "
 
+PAGE_SIZE = 1000
+
 
 def decision_log(decisions: DataFrame) -> DataFrame:
     """One line per decision, in order, with a severity and a message.
@@ -80,7 +82,7 @@ def outcome_totals(decisions: DataFrame) -> DataFrame:
     )
 
 
-def cooldown_pages(classified: DataFrame, page_size: int = 1000) -> DataFrame:
+def cooldown_pages(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole cooldown list as pages of links, most used first: ``page_no``, ``items``, text."""
     in_cooldown = classified.where(ITEM_SETS["in_cooldown"].contains())
     numbered = number_rows(
@@ -90,9 +92,16 @@ def cooldown_pages(classified: DataFrame, page_size: int = 1000) -> DataFrame:
     return numbered.groupBy(page_no.alias("page_no")).agg(F.count("*").alias("items"), _links())
 
 
-def cooldown_text(classified: DataFrame) -> DataFrame:
-    """The cooldown list as a single value. The caller must know that it fits into one."""
-    return classified.where(ITEM_SETS["in_cooldown"].contains()).agg(_links())
+def cooldown_text(classified: DataFrame, items: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The cooldown list, which has this many ``items``, as a single value.
+
+    A list of several pages is sorted and formatted page by page, and one task only joins them up.
+    """
+    if items <= page_size:
+        return classified.where(ITEM_SETS["in_cooldown"].contains()).agg(_links())
+    pages = F.sort_array(F.collect_list(F.struct("page_no", "cooldown_list")))
+    text = F.array_join(pages["cooldown_list"], _LINK_SEPARATOR)
+    return cooldown_pages(classified, page_size).agg(text.alias("cooldown_list"))
 
 
 def newest_total(totals: DataFrame) -> DataFrame:

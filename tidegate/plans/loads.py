@@ -74,12 +74,13 @@ def import_usage_lists(snapshots: DataFrame, folder: str) -> None:
 
     A stored list stays, so an import never undoes a later delivery.
     """
-    stored = usage_history(snapshots.sparkSession, folder).stored_values()
-    snapshots = snapshots.where(~F.col("snapshot_date").isin(list(map(date.fromisoformat, stored))))
+    history = usage_history(snapshots.sparkSession, folder)
+    stored = [date.fromisoformat(day) for day in history.stored_values()]
+    snapshots = snapshots.where(~F.col("snapshot_date").isin(stored))
     quarantine = f"{folder}/quarantine/usage_incomplete"
     run_together(
         snapshots.sparkSession,
-        partial(_store_lists, snapshots, "stored", folder),
+        partial(history.replace_all_in, _clean_lists(snapshots, "stored")),
         partial(set_aside_by, "snapshot_date", incomplete_rows(snapshots), snapshots, quarantine),
     )
 
@@ -90,14 +91,15 @@ def merge_delivery(lines: DataFrame, folder: str) -> None:
     A date with a good line replaces the stored list whole, because an item's absence from a list
     has a meaning. Other dates are not touched, and merging the same files again changes nothing.
     """
+    history = usage_history(lines.sparkSession, folder)
+    delivered = _clean_lists(good_lines(lines), "delivery")
     quarantine = f"{folder}/quarantine/usage_bad_lines"
     run_together(
         lines.sparkSession,
-        partial(_store_lists, good_lines(lines), "delivery", folder),
+        partial(history.replace_all_in, delivered, few_values=True),
         partial(set_aside_by, "snapshot_date", bad_lines(lines), lines, quarantine),
     )
 
 
-def _store_lists(rows: DataFrame, origin: str, folder: str) -> None:
-    lists = usage_by_date(rows).withColumn("origin", F.lit(origin))
-    usage_history(rows.sparkSession, folder).replace_all_in(lists)
+def _clean_lists(rows: DataFrame, origin: str) -> DataFrame:
+    return usage_by_date(rows).withColumn("origin", F.lit(origin))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.literals import literal_table
 from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
 from tidegate.operators.checks import Evidence, check_items
@@ -23,10 +24,6 @@ from tidegate.session import run_together
 from tidegate.sources.payloads import blacklist_entries, site_totals
 from tidegate.storage import materialize
 
-# One value holds the cooldown list up to this length, about 100 MB. A longer list is never cut
-# short: the summary then has null, and the in_cooldown item set has the list in the same order.
-MAX_INLINE_COOLDOWN = 5_000_000
-
 _REPORTED_SETTINGS = (
     "add_threshold",
     "lift_threshold",
@@ -55,18 +52,21 @@ class Reconciliation:
     sizes: dict[str, int]
     decisions: DataFrame
 
-    def summary(self, run_time: datetime) -> DataFrame:
+    def summary(self, run_time: datetime, *, with_cooldown_list: bool = True) -> DataFrame:
         """The run's record, as one row. Set sizes are those before any change."""
         inputs, policy = self.inputs, self.policy
-        total, cooldown = F.lit(None).cast("long"), F.lit(None).cast("string")
+        if with_cooldown_list:
+            record = summary.cooldown_text(self.classified, self.sizes["n_in_cooldown"])
+        else:
+            record = literal_table(self.classified.sparkSession, [[None]], "cooldown_list string")
+        total = F.lit(None).cast("long")
         if inputs.site_stats is not None:
             total = summary.newest_total(site_totals(inputs.site_stats)).scalar()
-        if self.sizes["n_in_cooldown"] <= MAX_INLINE_COOLDOWN:
-            cooldown = summary.cooldown_text(self.classified).scalar()
         blacklisted = blacklist_entries(inputs.blacklist_docs).select(F.count("*")).scalar()
+        outcomes = summary.outcome_totals(self.decisions).select(F.struct("*")).scalar()
         known = {**{name: getattr(policy, name) for name in _REPORTED_SETTINGS}, **self.sizes}
         numbers = {name: F.lit(value).cast("long").alias(name) for name, value in known.items()}
-        return summary.outcome_totals(self.decisions).select(
+        return record.withColumn("outcomes", outcomes).select(
             summary.time_text(run_time).alias("run_time"),
             F.lit(inputs.usage_source).alias("usage_source"),
             F.lit(inputs.blacklist_source).alias("blacklist_source"),
@@ -75,8 +75,8 @@ class Reconciliation:
             total.alias("total_items"),
             blacklisted.alias("blacklist_entries"),
             *(number for name, number in numbers.items() if name.startswith("n_")),
-            cooldown.alias("cooldown_list"),
-            "*",
+            "cooldown_list",
+            "outcomes.*",
             F.lit(policy.dry_run).alias("dry_run"),
             F.lit(stamp_of(run_time)).alias("run_ts"),
         )

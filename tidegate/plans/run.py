@@ -27,6 +27,10 @@ from tidegate.sinks.outputs import Outputs
 from tidegate.sinks.quarantine import set_aside
 from tidegate.sinks.state import LogAuthor
 
+# A run's summary holds the cooldown list up to this length, about 100 MB. A longer list is never
+# cut short: the summary then has null, and the in_cooldown item set has all of it in the same order.
+MAX_INLINE_COOLDOWN = 5_000_000
+
 _DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
 
 _log = logging.getLogger(__name__)
@@ -138,13 +142,17 @@ class Run:
     def _store_decisions(self, found: Reconciliation) -> None:
         outputs, run_ts, policy = self.outputs, self.run_ts, self.policy
         decisions = outputs.decisions.replace(run_ts, found.decisions)
-        stored = replace(found, decisions=decisions)
         self._together(
-            lambda: storage.store(stored.summary(self.run_time), self._path("summary")),
+            lambda: self._draft_summary(replace(found, decisions=decisions)),
             lambda: outputs.changes.replace(run_ts, change_commands(decisions, run_ts, policy)),
             lambda: outputs.decision_log.replace(run_ts, decision_log(decisions)),
         )
 
+    def _draft_summary(self, found: Reconciliation) -> None:
+        list_fits = found.sizes["n_in_cooldown"] <= MAX_INLINE_COOLDOWN
+        summary = found.summary(self.run_time, with_cooldown_list=list_fits)
+        storage.store(summary, self._path("summary"))
+
     def _together(self, *actions: Callable[[], Any]) -> list[Any]:
         return run_together(self.outputs.spark, *actions)
 

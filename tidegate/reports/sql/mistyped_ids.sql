@@ -3,8 +3,8 @@
 SELECT source, qid, meant_qid, count(*) AS entries
 FROM (
     SELECT *, upper(regexp_replace(array_to_string([
-        CASE WHEN regexp_matches(letter, '[０-９Ａ-Ｚａ-ｚ]') THEN chr(unicode(letter) - 65248)
-            ELSE letter END
+        CASE WHEN regexp_matches(letter, '[０-９Ａ-Ｚａ-ｚ]')
+             THEN chr(unicode(letter) - 65248) ELSE letter END
         FOR letter IN string_split(qid, '')
     ], ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS meant_qid
     FROM (

@@ -25,11 +25,16 @@ class PartitionedTable:
         rows.select(*names).write.mode("overwrite").parquet(self._folder(value))
         return self.read(value)
 
-    def replace_all_in(self, rows: DataFrame) -> None:
-        """Replace the folders of the values that occur in ``rows`` and leave the others."""
-        # Rebalancing gives a small value one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+    def replace_all_in(self, rows: DataFrame, *, few_values: bool = False) -> None:
+        """Replace the folders of the values that occur in ``rows`` and leave the others.
+
+        Unless there are only ``few_values``, the rows are first rebalanced by value, so that not
+        every task writes a small file for each. A large value is still split over many tasks.
+        """
+        if not few_values:
+            rows = rows.hint("rebalance", self.column)
+        writer = rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def stored_values(self) -> list[str]:
         """The values that have a folder, as text."""
