@@ -102,6 +102,14 @@ def test_a_strict_run_refuses_a_repeated_item_before_it_writes(tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_strict_run_refuses_a_file_with_a_bad_line(tmp_path, tables, usage_folder, caplog):
+    nothing = tmp_path / "nothing"
+    nothing.touch()
+    files = ("--usage", usage_folder, "--legacy", nothing, "--blacklist", nothing)
+    assert tidegate("run", "--strict", "--tables", tables, "--output", tmp_path / "o", *files) == 1
+    assert "usage_bad_lines: 1 rows" in caplog.text
+
+
 def test_loading_and_validating(spark, tmp_path, tables, usage_folder, capsys):
     out = tmp_path / "out"
     folders = ("--tables", tables, "--output", out)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.plain_run import PlainSite
 from tests.support.site import EPOCH, Site, log_row, subscriber_payload, write_rows
-from tests.support.spark import frame, mapping, rows_of
+from tests.support.spark import mapping, rows_of
 from tidegate import schemas
 from tidegate.functions.log_fields import stamp_of
 from tidegate.policy import UNGATED, Policy
@@ -34,8 +34,9 @@ def places(spark, tmp_path):
 
 
 @pytest.fixture
-def actors(spark):
-    return frame(spark, [(BOT, b"policy_bot"), (ANN, b"ann")], schemas.ACTORS)
+def accounts(spark, tmp_path):
+    site = Site(actors=[(BOT, b"policy_bot"), (ANN, b"ann")])
+    return Tables(spark, site.write(tmp_path / "tables"))
 
 
 def event(log_id, action, seconds, actor_id, qid="Q1"):
@@ -71,9 +72,9 @@ def feed(job, schema, *deliveries):
     return job.result()
 
 
-def test_a_late_older_event_counts_but_does_not_displace_a_newer_one(places, actors):
+def test_a_late_older_event_counts_but_does_not_displace_a_newer_one(places, accounts):
     result = feed(
-        event_log.LatestProtections(*places, actors),
+        event_log.LatestProtections(*places, accounts),
         schemas.AUDIT_LOG,
         [event(5, "unprotect", 50, ANN), event(6, "modify", 0, ANN, "Q2")],
         [event(9, "protect", 10, BOT), event(4, "protect", 50, BOT)],
@@ -85,10 +86,19 @@ def test_a_late_older_event_counts_but_does_not_displace_a_newer_one(places, act
     }
 
 
+def test_an_account_that_is_added_while_the_job_lives_is_known(places, accounts):
+    job = event_log.LatestProtections(*places, accounts)
+    job.catch_up()
+    Site(actors=[(9, b"newcomer")]).write(accounts.folder)
+    write_rows(f"{job.inbox}/log.parquet", [event(1, "protect", 0, 9)], schemas.AUDIT_LOG)
+    job.catch_up()
+    assert mapping(job.result(), "qid", "username") == {"Q1": "newcomer"}
+
+
 @pytest.mark.usefixtures("far_from_utc")
-def test_a_late_event_corrects_its_seven_weeks(places, actors):
+def test_a_late_event_corrects_its_seven_weeks(places, accounts):
     result = feed(
-        event_log.ProtectionRates(*places, actors, policy=Policy(add_limit=1, lift_limit=None)),
+        event_log.ProtectionRates(*places, accounts, policy=Policy(add_limit=1, lift_limit=None)),
         schemas.AUDIT_LOG,
         [event(1, "protect", WEEK - 1, BOT), event(2, "protect", WEEK - 1, UNKNOWN)],
         [event(3, "protect", 0, BOT)],
@@ -114,12 +124,12 @@ def test_a_late_event_unites_two_sessions(places):
     }
 
 
-def test_an_override_is_reported_once_whichever_event_arrives_first(places, actors):
+def test_an_override_is_reported_once_whichever_event_arrives_first(places, accounts):
     early = [event(11, "unprotect", WEEK + 100, ANN), event(12, "unprotect", WEEK + 101, ANN)]
     early += [event(9, "unprotect", 100, ANN), event(20, "unprotect", 0, BOT, "Q2")]
     late = [event(10, "protect", 100, BOT), event(13, "unprotect", 100, UNKNOWN)]
     late += [event(14, "protect", 200, ANN), event(21, "protect", 5, ANN, "Q2")]
-    result = feed(event_log.OverrideAlerts(*places, actors), schemas.AUDIT_LOG, early, [], late)
+    result = feed(event_log.OverrideAlerts(*places, accounts), schemas.AUDIT_LOG, early, [], late)
     assert rows_of(result) == Counter(
         [
             (10, 11, "Q1", "protect", ANN, WEEK),

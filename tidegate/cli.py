@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -41,16 +41,15 @@ _SAFEGUARDS = {
     "min_subscribers": "sites that must use an item",
 }
 
-# Each streaming job, and what it needs of the tables beside its stream.
 _STREAMS = {
-    "announced-runs": (AnnouncedRuns, lambda tables: tables),
-    "latest-protections": (event_log.LatestProtections, lambda tables: tables.actors),
-    "protection-rates": (event_log.ProtectionRates, lambda tables: tables.actors),
-    "override-alerts": (event_log.OverrideAlerts, lambda tables: tables.actors),
-    "account-sessions": (event_log.AccountSessions, None),
-    "usage-ingest": (UsageIngest, None),
-    "policy-states": (PolicyStates, None),
-    "subscriptions": (Subscriptions, None),
+    "announced-runs": AnnouncedRuns,
+    "latest-protections": event_log.LatestProtections,
+    "protection-rates": event_log.ProtectionRates,
+    "override-alerts": event_log.OverrideAlerts,
+    "account-sessions": event_log.AccountSessions,
+    "usage-ingest": UsageIngest,
+    "policy-states": PolicyStates,
+    "subscriptions": Subscriptions,
 }
 
 
@@ -112,12 +111,13 @@ def _merge_usage(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Work off the files that have arrived in a folder, once or continuously."""
-    job_type, needed = _STREAMS[options.job]
-    if needed and not options.tables:
+    job_type = _STREAMS[options.job]
+    needs_tables = any(field.name == "tables" for field in fields(job_type))
+    if needs_tables and not options.tables:
         raise _UsageError(f"{options.job} needs --tables")
     settings = {"policy": _policy(options), "files_per_batch": options.files_per_batch}
     spark = _session()
-    inputs = [needed(Tables(spark, options.tables))] if needed else []
+    inputs = [Tables(spark, options.tables)] if needs_tables else []
     job = job_type(spark, options.inbox, options.output, *inputs, **settings)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()

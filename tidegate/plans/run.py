@@ -28,7 +28,7 @@ from tidegate.sinks.quarantine import set_aside
 from tidegate.sinks.state import LogAuthor
 
 # A run's summary holds the cooldown list up to this length, about 100 MB. A longer list is never
-# cut short: the summary then has null, and the in_cooldown item set has all of it in the same order.
+# cut short: the summary then has null, and the in_cooldown item set has all of it, in order.
 MAX_INLINE_COOLDOWN = 5_000_000
 
 _DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
@@ -87,7 +87,7 @@ class Run:
         if not self.policy.dry_run:
             self._require_turn()
         if self.policy.strict:
-            require_clean_usage(inputs.usage)
+            require_clean_usage(inputs.usage, inputs.bad_usage_lines)
         find_author = partial(LogAuthor.find, inputs.audit_log, inputs.actors, self.policy.account)
         author, *_ = self._together(find_author, self._store_findings, self._quarantine)
         self._mark(_DECIDED, policy=self._settings(), author=astuple(author))

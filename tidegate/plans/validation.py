@@ -56,9 +56,12 @@ def validate(tables: Tables, quarantine: str, *, strict: bool = False) -> DataFr
     return counts.withColumn("passed", F.col("failed") == 0)
 
 
-def require_clean_usage(usage: DataFrame) -> None:
-    """Raise :class:`InvalidInput` if ``usage`` has null or repeated keys or null counts."""
-    _refuse_any({check.name: _count(check.offenders) for check in usage_checks(usage)})
+def require_clean_usage(usage: DataFrame, bad_lines: DataFrame | None = None) -> None:
+    """Raise :class:`InvalidInput` if a list has null or repeated keys, null counts or bad lines."""
+    failures = {check.name: _count(check.offenders) for check in usage_checks(usage)}
+    if bad_lines is not None:
+        failures["usage_bad_lines"] = bad_lines.count()
+    _refuse_any(failures)
 
 
 def usage_checks(usage: DataFrame) -> list[Check]:
@@ -74,7 +77,7 @@ def _other_checks(tables: Tables) -> list[Check]:
     legacy, log, pages = tables.legacy_protections, tables.audit_log, tables.item_pages
     restrictions, documents = tables.page_restrictions, tables.blacklist_docs
     responses = tables.subscriber_responses
-    naming_event = legacy.where(F.col("log_id").isNotNull())
+    naming_event = _with_copies(legacy.where(F.col("log_id").isNotNull()))
     # The log is cut down to the listed ids first, so that a short list never has it shuffled.
     named = log.select("log_id").join(legacy.select("log_id").distinct(), "log_id", "left_semi")
     on_items = log.where(F.col("log_namespace") == ITEM_NAMESPACE)
@@ -102,13 +105,17 @@ def _surplus_rows(usage: DataFrame) -> DataFrame:
     repeated = measured(repeated_items(usage).select(*key, "highest_count"))
     if fits_broadcast(repeated):
         usage = usage.join(repeated, key, "left_semi")
-    variants = usage.groupBy(*key, "usage_count").agg(F.count("*").alias("copies"))
     kept = F.col("usage_count").eqNullSafe(F.col("highest_count")).cast("int")
     copies = (F.col("copies") - kept).alias("copies")
-    surplus = lookup(variants, repeated, key).select(*key, "usage_count", copies)
+    surplus = lookup(_with_copies(usage), repeated, key).select(*key, "usage_count", copies)
     return surplus.where(F.col("copies") > 0)
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``, which no salt could spread."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _count(offenders: DataFrame) -> int:
     rows = F.sum("copies") if "copies" in offenders.columns else F.count("*")
     return offenders.select(rows).first()[0] or 0

@@ -48,6 +48,9 @@ class AnnouncedRuns(StreamJob):
     The inbox receives manifests; the lists and the starting state are in ``tables``. A manifest
     starts a run if its list has rows and is newer than all that were run. The state's version for
     a list is written last, so a list with a version is done, and one without is done over.
+
+    After the first run, the restrictions and the log change only by the job's own hand. To take in
+    what people do on the site, refresh the tables and start a :class:`~tidegate.plans.run.Run`.
     """
 
     tables: Tables

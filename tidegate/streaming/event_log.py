@@ -1,4 +1,7 @@
-"""Jobs on the stream of raw log rows, which arrives as Parquet files in any order."""
+"""Jobs on the stream of raw log rows, which arrives as Parquet files in any order.
+
+A job that needs the accounts opens them in its ``tables`` for every batch, and so sees new ones.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +23,7 @@ from tidegate.operators.events import (
     with_username,
 )
 from tidegate.operators.joins import lookup
+from tidegate.sources.tables import Tables
 from tidegate.streaming.job import StreamJob
 from tidegate.streaming.tables import AppendTable, UpsertTable
 
@@ -30,13 +34,13 @@ _ACTION_COLUMNS = ", ".join(f"{name} long" for name in ACTION_COUNTS)
 class LatestProtections(StreamJob):
     """Keeps each item's newest protection event by a known actor, and the number of its events."""
 
-    actors: DataFrame
+    tables: Tables
 
     def source(self) -> DataFrame:
         return protection_events(self._parquet_files(schemas.AUDIT_LOG))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = with_username(batch, self.actors).select(
+        events = with_username(batch, self.tables.actors).select(
             "qid",
             F.struct(*EVENT_ORDER, "log_action", "username").alias("newest"),
             F.when(F.col("log_action") == PROTECT, F.struct(*EVENT_ORDER)).alias("last_protect"),
@@ -76,7 +80,7 @@ class ProtectionRates(StreamJob):
     A batch's counts are added to the stored weeks, which is also how late events correct them.
     """
 
-    actors: DataFrame
+    tables: Tables
 
     def source(self) -> DataFrame:
         return protection_events(self._parquet_files(schemas.AUDIT_LOG))
@@ -84,9 +88,10 @@ class ProtectionRates(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         by_bot, action = F.col("by_bot"), F.col("log_action")
         event_time = F.timestamp_seconds(stamp_seconds(F.col("log_ts")))
+        events = with_bot_flag(batch, self.tables.actors, self.policy.account)
         # Counting days first means that days, and not events, are copied into seven weeks each.
         days = (
-            with_bot_flag(batch.withColumn("at", event_time), self.actors, self.policy.account)
+            events.withColumn("at", event_time)
             .groupBy(F.window("at", "1 day")["start"].alias("day"))
             .agg(
                 *action_counts(),
@@ -168,7 +173,7 @@ class OverrideAlerts(StreamJob):
     alert is thus appended once, by the batch that brings the later-arriving of its two events.
     """
 
-    actors: DataFrame
+    tables: Tables
     within_seconds: int = 7 * DAY_SECONDS
 
     def source(self) -> DataFrame:
@@ -177,7 +182,8 @@ class OverrideAlerts(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         seconds = stamp_seconds(F.col("log_ts")).alias("seconds")
         events = batch.select("qid", "log_id", "log_action", "actor_id", seconds)
-        new = self._seen.write(batch_id, with_bot_flag(events, self.actors, self.policy.account))
+        events = with_bot_flag(events, self.tables.actors, self.policy.account)
+        new = self._seen.write(batch_id, events)
         first, last = new.select(
             F.min("seconds") - self.within_seconds, F.max("seconds") + self.within_seconds
         ).first()
