@@ -13,13 +13,13 @@ from tests.support.sql import assert_matches_sql
 from tidegate import schemas
 from tidegate.catalog import ready_made_queries
 from tidegate.operators.chains import resolve_redirects
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import Skew, lookup
 from tidegate.operators.ordering import Timelines, first_rows, number_rows
 from tidegate.operators.queries import latest_protection
 from tidegate.operators.sizing import fits_broadcast
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.queries import DECISION_VIEW
-from tidegate.plans.reconcile import reconcile
+from tidegate.plans.reconcile import classify_inputs, reconcile
 from tidegate.reports.tuning import plan_rollout
 from tidegate.sources.tables import Tables
 from tidegate.sql_statements import statement
@@ -63,6 +63,15 @@ def test_a_small_dimension_is_broadcast_and_the_facts_are_not_shuffled(spark):
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_few_facts_filter_a_large_dimension_before_it_is_shuffled(spark, how):
+    facts, dimension = spark.range(-2, 3).toDF("key"), spark.range(1_000_000).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        result = lookup(facts, dimension, "key", how)
+        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*Semi", plan_of(result))
+        assert rows_of(result) == rows_of(facts.join(dimension, "key", how))
+
+
 def test_numbering_equals_a_window_and_splits_a_large_group(spark):
     rows = skewed(spark, 1).withColumn("group", F.col("id") < 19_000)
     order, group = [F.desc("value"), "id"], Window.partitionBy("group")
@@ -100,6 +109,18 @@ def test_the_log_is_filtered_at_the_scan_and_reduced_before_the_last_shuffle(spa
     assert re.search(r"partial_max\(.*struct\(log_ts", plan)
 
 
+def test_classifying_looks_for_hot_keys_once_and_reduces_the_log_before_any_shuffle(
+    spark, sample_dir, monkeypatch
+):
+    passes, summarise = [], Skew._summaries.func
+    monkeypatch.setattr(Skew._summaries, "func", lambda skew: passes.append(1) or summarise(skew))
+    lines = plan_of(classify_inputs(RunInputs.from_tables(Tables(spark, sample_dir)))).splitlines()
+    (scan,) = [n for n, line in enumerate(lines) if "FileScan" in line and "log_type" in line]
+    exchange = max(n for n in range(scan) if "Exchange" in lines[n])
+    assert len(passes) == 1
+    assert "partial_max" in lines[exchange + 1]
+
+
 def test_a_small_batch_is_checked_without_shuffling_the_large_tables(spark, sample_dir):
     inputs = RunInputs.from_tables(Tables(spark, sample_dir))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):

@@ -15,7 +15,7 @@ from tidegate.functions.log_fields import (
     stamp_seconds,
     time_of,
 )
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import Skew, lookup
 from tidegate.operators.sizing import measured
 
 ITEM_NAMESPACE = 0
@@ -60,11 +60,11 @@ def newest_event_time(audit_log: DataFrame) -> datetime | None:
 
 
 def with_username(
-    events: DataFrame, actors: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+    events: DataFrame, actors: DataFrame, how: str = "inner", skew: Skew | None = None
 ) -> DataFrame:
     """Add ``username``, null if hidden. Unless ``how`` is "left", unknown actors' rows go."""
     names = actors.select("actor_id", decode_text(F.col("actor_name")).alias("username"))
-    return lookup(events, names, "actor_id", how, skewed_like=skewed_like)
+    return lookup(events, names, "actor_id", how, skew)
 
 
 def account_ids(actors: DataFrame, account: str) -> DataFrame:

@@ -2,50 +2,86 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidegate.operators.sizing import fits_broadcast
+from tidegate.operators.sizing import fits_broadcast, shuffle_partitions
 
-# A key with more than this share of the rows is hot. At most 1 / share keys can be.
-_HOT_SHARE = 0.002
+Keys = str | Sequence[str]
+
+# The summary of a key's values tracks this many of them and reports the most frequent ones.
+_TRACKED_VALUES, _REPORTED_VALUES = 2000, 500
 
 # Salts fall into partitions at random, so it takes several each to fill them evenly.
 _SALTS_PER_PARTITION = 4
+_MIN_ROWS_PER_SALT = 16
 _SALT = "_salt"
 
 
+class Skew:
+    """The hot values of each of the ``keys`` of a table.
+
+    One pass finds them all, with summaries of a fixed size. It is made when a join first asks.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Keys) -> None:
+        self._rows = rows
+        self._keys = [_names(key) for key in keys]
+
+    def salts(self, key: Keys) -> Column | None:
+        """Into how many parts a row's value of ``key`` is split; ``None`` if no value is hot."""
+        total, *frequent = self._summaries
+        parts = _SALTS_PER_PARTITION * shuffle_partitions(self._rows)
+        rows_per_salt = max(total / parts, _MIN_ROWS_PER_SALT)
+        by_salts = defaultdict(list)
+        for value_hash, rows in frequent[self._keys.index(_names(key))]:
+            if rows > rows_per_salt:
+                by_salts[2 ** math.ceil(math.log2(rows / rows_per_salt))].append(value_hash)
+        own_hash = F.xxhash64(*_names(key))
+        choices = [F.when(own_hash.isin(hashes), salts) for salts, hashes in by_salts.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None
+
+    @cached_property
+    def _summaries(self) -> Row:
+        sizes = F.lit(_REPORTED_VALUES), F.lit(_TRACKED_VALUES)
+        tops = [F.call_function("approx_top_k", F.xxhash64(*key), *sizes) for key in self._keys]
+        return self._rows.agg(F.count("*"), *tops).first()
+
+
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    skewed_like: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "inner", skew: Skew | None = None
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
 
-    If either side is within Spark's broadcast threshold, a plain join is safe. Beyond it, a
-    fixed-size summary finds the hot keys. Their facts are spread over all shuffle partitions and
-    their dimension rows copied to each; the other keys are joined as usual. If the facts are costly
-    to compute, ``skewed_like`` names a cheaper superset in which to look for the hot keys.
+    A side that is within Spark's broadcast threshold keeps the other from being shuffled. Beyond
+    it, the facts of each hot key are split into parts, and its dimension rows copied to each; the
+    other keys are joined as usual. If the facts are costly to compute, or are joined several
+    times, pass the ``skew`` of a cheaper table that is at least as skewed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension) or fits_broadcast(facts):
+    keys = _names(on)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    if fits_broadcast(facts):
+        # Spark broadcasts the left side of inner joins only. In the others, the keys of the facts
+        # filter the dimension while it is read.
+        if how != "inner":
+            dimension = dimension.join(facts.select(*keys).distinct(), keys, "left_semi")
         return facts.join(dimension, keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    hashes = (facts if skewed_like is None else skewed_like).select(key_hash.alias("key"))
-    hot_hashes = hashes.freqItems(["key"], _HOT_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
+    salts = (skew or Skew(facts, keys)).salts(keys)
+    if salts is None:
+        return facts.join(dimension, keys, how)
     # The salt depends on the row alone, so a repeated task sends each row to the same place.
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), ways))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    spread = facts.withColumn(_SALT, F.pmod(F.hash(*hashable), salts))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -55,3 +91,7 @@ def flag_listed(items: DataFrame, listed: DataFrame | None, name: str) -> DataFr
         return items.withColumn(name, F.lit(False))
     marks = listed.select("qid").distinct().withColumn(name, F.lit(True))
     return items.join(marks, "qid", "left").withColumn(name, F.col(name).isNotNull())
+
+
+def _names(key: Keys) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

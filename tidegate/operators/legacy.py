@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.operators.events import EVENT_ORDER, PROTECT, protection_events, with_username
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import Skew, lookup
 from tidegate.operators.ordering import greatest_per
 
 
@@ -30,9 +30,10 @@ def latest_protect_events(
 ) -> DataFrame:
     """The event by a known actor that last protected each item afresh; of ``items``, if given."""
     wanted = protects = protection_events(audit_log, [PROTECT]).drop("page_id", "log_action")
+    skew = Skew(protects, "qid", "actor_id")
     if items is not None:
-        wanted = lookup(protects, items.select("qid").distinct(), "qid", "left_semi")
-    named = with_username(wanted, actors, skewed_like=protects).drop("actor_id")
+        wanted = lookup(protects, items.select("qid").distinct(), "qid", "left_semi", skew)
+    named = with_username(wanted, actors, skew=skew).drop("actor_id")
     return greatest_per(named, ["qid"], EVENT_ORDER)
 
 

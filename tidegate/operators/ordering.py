@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidegate.operators.sizing import shuffle_partitions
 from tidegate.storage import materialize
 
 Order = Sequence[Column | str]
@@ -142,5 +143,4 @@ def _slice(frame: DataFrame, order: Order) -> DataFrame:
 
 def _task_per_slice(rows: DataFrame) -> DataFrame:
     """Give each slice a partition of its own, where hashing would let several fall together."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(partitions, _SLICE)
+    return rows.repartitionById(shuffle_partitions(rows), _SLICE)

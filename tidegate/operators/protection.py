@@ -14,7 +14,7 @@ from tidegate.operators.events import (
     protection_events,
     with_username,
 )
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import Skew, lookup
 from tidegate.operators.legacy import latest_entries, names_event
 from tidegate.operators.ordering import greatest_per
 from tidegate.policy import STANDARD, Policy, Restriction
@@ -41,8 +41,11 @@ def restriction_history(
     audit_log: DataFrame, restrictions: DataFrame, actors: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
     """Every protect and modify event by a known actor on a page that has the target now."""
-    touches = _touches(audit_log, restrictions, actors, policy, "inner")
-    return touches.select("log_id", "page_id", "qid", "log_ts", "username")
+    touches = protection_events(audit_log, TOUCHES)
+    skew = Skew(touches, "page_id", "actor_id")
+    on_target = lookup(touches, _target_pages(restrictions, policy), "page_id", skew=skew)
+    named = with_username(on_target, actors, skew=skew)
+    return named.select("log_id", "page_id", "qid", "log_ts", "username")
 
 
 def protected_items(
@@ -60,34 +63,43 @@ def protected_items(
     person who modifies the job's protection of an unlisted item thus takes it over.
 
     With ``verify``, the same pass over the log also finds whether the item's legacy entry is
-    ``verified``. That needs its protect events on all pages, so fewer events are dropped early.
+    ``verified``, which takes the protect events of listed items on all of their pages.
     """
-    touches = _touches(audit_log, restrictions, actors, policy, "left" if verify else "inner")
+    touches = protection_events(audit_log, TOUCHES)
+    skew = Skew(touches, "page_id", "qid", "actor_id")
+    entries = latest_entries(legacy).select("qid", F.struct("log_id", "admin_name").alias("entry"))
+    on_target, is_protect = F.col("has_target"), F.col("log_action") == PROTECT
+
+    # Of an actor's like events on a page, only the newest can decide anything.
+    reduced = greatest_per(touches, ["qid", "page_id", "actor_id", "log_action"], EVENT_ORDER)
+    pages = _target_pages(restrictions, policy)
+    marked = lookup(reduced, pages, "page_id", "left" if verify else "inner", skew)
+    relevant = lookup(marked, entries, "qid", "left", skew).where(
+        on_target | (is_protect & F.col("entry").isNotNull())
+    )
     event = F.struct(*EVENT_ORDER, "username")
-    newest = touches.groupBy("qid").agg(
-        F.max(F.when(F.col("has_target"), event)).alias("touch"),
-        F.max(F.when(F.col("log_action") == PROTECT, event)).alias("protect"),
+    newest = (
+        with_username(relevant, actors, skew=skew)
+        .groupBy("qid")
+        .agg(
+            F.max(F.when(on_target, event)).alias("touch"),
+            F.max(F.when(is_protect, event)).alias("protect"),
+            F.max("entry").alias("entry"),
+        )
     )
-    entries = latest_entries(legacy).select("qid", F.struct("log_id", "admin_name").alias("entry"))
     managed = is_trusted(policy) | F.col("entry").isNotNull()
     verified = [names_event(F.col("entry"), F.col("protect")).alias("verified")] if verify else []
     return (
         newest.where(F.col("touch").isNotNull())
-        .select("qid", "touch.*", "protect")
-        .join(entries, "qid", "left")
+        .select("qid", "touch.*", "protect", "entry")
         .select("qid", "log_id", "log_ts", "username", managed.alias("managed"), *verified)
     )
 
 
-def _touches(
-    audit_log: DataFrame, restrictions: DataFrame, actors: DataFrame, policy: Policy, how: str
-) -> DataFrame:
-    """The touches by known actors, joined ``how`` to the pages that are marked ``has_target``."""
-    pages = restrictions.where(is_target(policy.target)).select(
+def _target_pages(restrictions: DataFrame, policy: Policy) -> DataFrame:
+    return restrictions.where(is_target(policy.target)).select(
         F.col("pr_page").alias("page_id"), F.lit(True).alias("has_target")
     )
-    touches = protection_events(audit_log, TOUCHES)
-    return with_username(lookup(touches, pages, "page_id", how), actors, skewed_like=touches)
 
 
 def decisive_log(audit_log: DataFrame, actors: DataFrame) -> DataFrame:

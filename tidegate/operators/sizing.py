@@ -29,6 +29,11 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     return frame if fills_all_cores else frame.repartition(cores)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions into which the session of ``frame`` shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
