@@ -113,9 +113,14 @@ def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> Non
 
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a file that :func:`write_marker` wrote."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
