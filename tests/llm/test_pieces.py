@@ -31,7 +31,7 @@ class Both:
     def assert_agree(self, text):
         ids = self.library.encode(text)
         assert np.frombuffer(self.encoder.encode(text), np.int32).tolist() == ids, repr(text)
-        assert self.decoder.decode(ids) == self.library.decode(ids), repr(text)
+        assert self.decoder.decode(np.array(ids, int)) == self.library.decode(ids), repr(text)
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_any_text_with_the_standard_model(standard, text):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 400) | st.integers(0, 31_999), max_size=8))
 def test_any_ids_with_the_standard_model(standard, ids):
-    assert standard.decoder.decode(ids) == standard.library.decode(ids)
+    assert standard.decoder.decode(np.array(ids, int)) == standard.library.decode(ids)
 
 
 @pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])

@@ -20,10 +20,13 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterable, Mapping
-from functools import cache, lru_cache
+from collections.abc import Mapping
+from functools import cache
 from itertools import accumulate, pairwise
 from operator import getitem
+from sys import intern
+
+import numpy as np
 
 from tidegate.llm.piece_model import (
     BPE,
@@ -38,6 +41,7 @@ from tidegate.llm.piece_model import (
 
 # The open paths: what each has read of its next piece, the piece before that, and its weight.
 _Paths = tuple[tuple[str, str, float], ...]
+_START: _Paths = (("", "", 0.0),)
 
 # A unigram model rates an unknown character this much below its worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -85,9 +89,8 @@ class _MergeGrammar:
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
         self._history = cache(self._merges)
-        self.weight = lru_cache(_REMEMBERED)(self._weight)
 
-    def _weight(self, before: str, piece: str) -> float:
+    def weight(self, before: str, piece: str) -> float:
         """Replay the merges of both in order of score, and see if one across them comes first."""
         right = self._history(piece)
         if right[-1][1] != piece:
@@ -128,10 +131,15 @@ class _UnigramGrammar:
 
 
 class _State(dict):
-    """Maps a character to the next state. ``piece`` ends the shortest path to this one."""
+    """Maps a character to the next state.
+
+    The shortest path to this one ends in an arc that reads ``size`` characters and writes ``ids``.
+    """
 
-    def __init__(self, encoder: Encoder, paths: _Paths) -> None:
-        self.encoder, self.paths, self.piece = encoder, paths, paths[-1][1]
+    __slots__ = ("encoder", "ids", "paths", "size")
+
+    def __init__(self, encoder: Encoder, paths: _Paths, size: int, ids: bytes) -> None:
+        self.encoder, self.paths, self.size, self.ids = encoder, paths, size, ids
 
     def __missing__(self, character: str) -> _State:
         self[character] = following = self.encoder.advance(self.paths, character)
@@ -143,11 +151,14 @@ class Encoder(dict):
 
     def __init__(self, model: PieceModel) -> None:
         self._normalise = Normaliser(model)
-        self._ids, self._symbols = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
-        self._byte_ids = {int(piece[1:-1], 16): n for piece, n in model.ids_of(BYTE).items()}
-        self._unknown_id = model.kinds.index(UNKNOWN)
+        self._ids, self._symbols, byte_ids, unknown = (
+            {piece: array("i", [n]).tobytes() for piece, n in model.ids_of(kind).items()}
+            for kind in (NORMAL, USER_DEFINED, BYTE, UNKNOWN)
+        )
+        self._byte_ids = {int(piece[1:-1], 16): ids for piece, ids in byte_ids.items()}
+        (self._unknown_id,) = unknown.values()
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
-        scores = {piece: model.scores[n] for piece, n in self._ids.items()}
+        scores = {piece: model.scores[n] for piece, n in model.ids_of(NORMAL).items()}
         self._weight = (_MergeGrammar if model.algorithm == BPE else _UnigramGrammar)(scores).weight
         self._states: dict[_Paths, _State] = {}
 
@@ -167,7 +178,7 @@ class Encoder(dict):
         """The state that reading ``character`` leads to from the one with the open ``paths``."""
         best, last, still_open = math.inf, character, []
         for prefix, before, weight in paths:
-            read = prefix + character
+            read = intern(prefix + character)
             if read in self._prefixes:
                 still_open.append((read, before, weight))
             if (read in self._ids or not prefix) and (
@@ -179,36 +190,38 @@ class Encoder(dict):
         return self._state((*still_open, ("", last, 0.0)))
 
     def __missing__(self, word: str) -> bytes:
-        path = [self._symbols[word]] if word in self._symbols else self._shortest_path(word)
+        ids = self._symbols.get(word) or self._shortest_path(word)
         if len(self) >= 2 * _REMEMBERED:
             self.clear()
-        ids = array("i", path).tobytes()
         if len(word) <= _REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 
-    def _shortest_path(self, word: str) -> list[int]:
-        states = list(accumulate(word, getitem, initial=self._state((("", "", 0.0),))))
-        backwards, end = [], len(word)
+    def _shortest_path(self, word: str) -> bytes:
+        states = list(accumulate(word, getitem, initial=self._state(_START)))
+        backwards, end = [b""], len(word)
         while end:
-            piece = states[end].piece
-            end -= len(piece)
-            if piece in self._ids:
-                backwards.append(self._ids[piece])
-            elif self._byte_ids:
-                backwards += (self._byte_ids[byte] for byte in reversed(piece.encode()))
-            elif backwards[-1:] != [self._unknown_id]:
-                backwards.append(self._unknown_id)
-        return backwards[::-1]
+            state = states[end]
+            end -= state.size
+            # Unknown characters in a row share one id.
+            if not backwards[-1] is state.ids is self._unknown_id:
+                backwards.append(state.ids)
+        return b"".join(backwards[::-1])
 
     def _state(self, paths: _Paths) -> _State:
         if (state := self._states.get(paths)) is None:
             if len(self._states) >= _REMEMBERED:
                 while self._states:
                     self._states.popitem()[1].clear()
-            state = self._states[paths] = _State(self, paths)
+            piece = paths[-1][1]
+            state = self._states[paths] = _State(self, paths, len(piece), self._written(piece))
         return state
 
+    def _written(self, piece: str) -> bytes:
+        if piece in self._ids or not self._byte_ids:
+            return self._ids.get(piece, self._unknown_id)
+        return b"".join(self._byte_ids[byte] for byte in piece.encode())
+
 
 class Decoder:
     """The transducer read backwards, from ids to text."""
@@ -219,14 +232,15 @@ class Decoder:
                 return bytes([int(piece[1:-1], 16)])
             return {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, piece).encode()
 
-        self._unknown = model.unknown_text.encode()
-        self._written = dict(enumerate(map(written, model.pieces, model.kinds)))
+        texts = [*map(written, model.pieces, model.kinds), model.unknown_text.encode()]
+        self._written = np.array(texts, object)
         leading_marks = "*" if model.squeezes_spaces else "?" if model.adds_leading_space else "{0}"
         self._added = re.compile(SPACE_MARK + leading_marks)
 
-    def decode(self, ids: Iterable[int | None]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. One that the model lacks is unknown; a stray byte gives U+FFFD."""
-        data = b"".join([self._written.get(n, self._unknown) for n in ids])
+        known = (ids >= 0) & (ids < len(self._written))
+        data = b"".join(self._written[np.where(known, ids, -1)].tolist())
         try:
             marked = data.decode()
         except UnicodeDecodeError:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.llm.batches import map_column
 from tidegate.llm.piece_model import PieceModel
@@ -26,7 +26,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     ``round_trip`` says whether the ids decode to the very same text. They do not if the model's
     normaliser changes it, or if it holds the space mark U+2581, which becomes a space.
     """
-    tools = _built_in_task(_load(docs, model_path), Encoder, Decoder)
+    tools = _compiled_per_worker(docs.sparkSession, model_path, Encoder, Decoder)
 
     def encode_batch(texts: pa.Array) -> list:
         encoder, decoder = tools()
@@ -37,7 +37,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         return [
             pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=texts.is_null()),
             counts,
-            [decoder.decode(ids.tolist()) == text for ids, text in zip(encoded, strings)],
+            [decoder.decode(ids) == text for ids, text in zip(encoded, strings)],
         ]
 
     results = "ids array<int>, n_tokens long, round_trip boolean"
@@ -46,25 +46,31 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Replace ``ids`` by their ``text``. A null id, or one that the model lacks, is unknown."""
-    tools = _built_in_task(_load(encoded, model_path), Decoder)
+    tools = _compiled_per_worker(encoded.sparkSession, model_path, Decoder)
 
     def decode_batch(rows: pa.Array) -> list:
         (decoder,) = tools()
-        return [[None if ids is None else decoder.decode(ids) for ids in rows.to_pylist()]]
+        filled = (row.values.fill_null(-1).to_numpy() if row.is_valid else None for row in rows)
+        return [[None if ids is None else decoder.decode(ids) for ids in filled]]
 
     return map_column(encoded, "ids", decode_batch, "text string")
 
 
-def _load(frame: DataFrame, model_path: str) -> PieceModel:
-    return PieceModel.parse(read_bytes(frame.sparkSession, model_path))
+def _compiled_per_worker(spark: SparkSession, model_path: str, *kinds: type) -> Callable[[], list]:
+    """A function that gives a task the model, compiled to each of ``kinds``.
 
-
-def _built_in_task(model: PieceModel, *kinds: type) -> Callable[[], list]:
-    """Tasks are sent the plain model, and compile it once for all of their batches."""
-    built: list = []
+    A Python worker keeps a broadcast's value from task to task, and with it the states built so
+    far. Only the model file is broadcast. It is parsed here first, so that a bad one fails early.
+    """
+    data = read_bytes(spark, model_path)
+    PieceModel.parse(data)
+    shared = spark.sparkContext.broadcast((data, []))
 
     def tools() -> list:
-        built.extend(kind(model) for kind in kinds[len(built) :])
-        return built
+        file, compiled = shared.value
+        if not compiled:
+            model = PieceModel.parse(file)
+            compiled += [kind(model) for kind in kinds]
+        return compiled
 
     return tools
