@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.functions.literals import literal_array, literal_table
-from tidegate.llm.frames import computed_once, without
+from tidegate.llm.frames import computed_once, given, without
 from tidegate.operators.joins import lookup
 from tidegate.storage import materialize
 
@@ -106,7 +107,8 @@ def judge_quality(
 
     def fit(profile: Column) -> Column:
         counts = _word_histogram(profile["words"])
-        related = (profile["lang"] == F.col("lang")) | (F.element_at(counts, -1) < F.col("n_words"))
+        shares_a_word = F.arrays_overlap(profile["words"], F.map_keys("word_counts"))
+        related = (profile["lang"] == F.col("lang")) | shares_a_word
         divergence = _divergence(counts, F.col("n_words"), profile["word_shares"])
         return F.struct(~related, divergence.alias("divergence"), profile.alias("profile"))
 
@@ -161,7 +163,7 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
     words, vocabulary = F.col("words"), sorted(set(common_words))
     parts = computed_once(
         _with_words(docs),
-        windows=_sorted_windows(words),
+        windows=_suspect_windows(words),
         common=F.filter(words, lambda word: word.isin(vocabulary)),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
         marks=F.regexp_replace("text", _PLAIN_OR_SPACE, ""),
@@ -170,7 +172,7 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
     )
     counted = computed_once(
         parts,
-        repeats=_repeated_starts(F.col("windows")),
+        repeats=F.sort_array(_like_a_neighbour(F.col("windows"), itemgetter("text"))["start"]),
         used=F.array_distinct("common"),
         in_class=F.array(*(F.size(F.regexp_extract_all("marks", F.lit(c), 0)) for c in _CLASSES)),
     )
@@ -200,24 +202,36 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
     return materialize(figures.withColumn("base_failed", base_failed), "text-figures")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """All windows of three words with their starts, such that equal ones are neighbours."""
-    count = F.size(words) - 2
-    shifted = (F.slice(words, n + 1, count).alias(f"word{n}") for n in range(3))
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start"))
-    return F.when(count > 0, F.sort_array(windows)).otherwise(F.array())
+def _suspect_windows(words: Column) -> Column:
+    """The ``text`` and ``start`` of the 3-word windows whose hash occurs twice, sorted by text.
+
+    Sorting hash and start as one number is far cheaper than sorting text, and leaves few windows.
+    """
+
+    def three(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*three(start)), 32) + start
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *three(start)).alias("text"), start.alias("start"))
+
+    starts = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    keys = F.sort_array(F.transform(starts, packed))
+    suspects = given(keys, lambda keys: _like_a_neighbour(keys, lambda key: F.shiftright(key, 32)))
+    return F.sort_array(F.transform(suspects, window))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The starts, in order, of the sorted ``windows`` that equal a neighbour."""
+def _like_a_neighbour(values: Column, part: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose ``part`` equals that of the one before or after."""
 
-    def equals(window: Column, n: Column) -> Column:
-        other = F.get(windows, n)
-        first, second, third = (window[f"word{k}"] == other[f"word{k}"] for k in range(3))
-        return third & second & first
+    def is_like(value: Column, n: Column) -> Column:
+        before, after = (part(value) == part(F.get(values, n + step)) for step in (-1, 1))
+        return before | after
 
-    repeated = F.filter(windows, lambda window, n: equals(window, n - 1) | equals(window, n + 1))
-    return F.sort_array(repeated["start"])
+    return F.filter(values, is_like)
 
 
 def _measure_and_learn(docs: DataFrame, rules: Rules) -> tuple[DataFrame, list[LanguageProfile]]:
@@ -284,19 +298,19 @@ def _median_profiles(
 def _word_histogram(words: Column) -> Column:
     """A measured text's count of each of ``words``, and last that of all its other words."""
     counts = F.transform(words, lambda word: F.zeroifnull(F.try_element_at("word_counts", word)))
-    return F.concat(counts, F.array(F.col("n_words") - _sum(counts)))
+    return given(counts, lambda found: F.concat(found, F.array(F.col("n_words") - _sum(found))))
 
 
 def _divergence(counts: Column, total: Column, shares: Column) -> Column:
     """The Jensen-Shannon divergence in bits, whose root is the distance. Null without counts."""
 
-    def term(count: Column, usual: Column) -> Column:
-        own = count / total
+    def term(own: Column, usual: Column) -> Column:
         mean = (own + usual) / 2
         halves = (F.when(p > 0, p * F.log2(p / mean)).otherwise(0) for p in (own, usual))
         return sum(halves) / 2
 
-    return F.when(total > 0, F.abs(_sum(F.zip_with(counts, shares, term), "double")))
+    terms = F.zip_with(F.transform(counts, lambda count: count / total), shares, term)
+    return F.when(total > 0, F.abs(_sum(terms, "double")))
 
 
 def _sum(numbers: Column, kind: str = "long") -> Column:
