@@ -5,7 +5,8 @@ import pytest
 
 from tests.support.messy_site import messy_site
 from tests.support.site import Site
-from tests.support.spark import settings
+from tests.support.spark import plan_of, settings
+from tidegate import storage
 from tidegate.session import start_session
 
 
@@ -36,6 +37,19 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the intermediate tables that are stored during the test."""
+    plans, store = [], storage.store
+
+    def watched(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(storage, "store", watched)
+    return plans
+
+
 @pytest.fixture
 def far_from_utc(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):

@@ -37,9 +37,27 @@ def messy_site(seed, items=150, lists=30):
     for qid in random.choices([None, *qids], k=25):
         failure = (qid, EPOCH + timedelta(random.randrange(3)), random.choice([None, "no\nno"]))
         site.apply_failures += [failure] * random.randint(1, 2)
+    _add_next_week(site, random, pages)
     return site
 
 
+def _add_next_week(site, random, pages):
+    restrictions = {row[:2]: row[2:] for row in site.page_restrictions}
+    site.later_log = sorted(site.audit_log)[-20:]
+    expiries = [SEMI[2]] * 4 + [None, "20260801000000"]
+    for log_id, qid in enumerate(random.choices(list(pages), k=300), start=2 * BIG):
+        action = random.choice(["protect", "protect", "unprotect", "unprotect", "modify"])
+        restrictions[pages[qid], "edit"] = (SEMI[1], random.choice(expiries))
+        if action == "unprotect":
+            del restrictions[pages[qid], "edit"]
+        # Around the moment at which the tables were copied, and around that of the run.
+        moment = datetime(2026, 7, 3, 21) + timedelta(seconds=random.choice([0, 1, 3600, 9000]))
+        if pages[qid] % 4:
+            actor_id, page = random.choice([0, 0, 0, 4, 6, 99]), random.choice([pages[qid], None])
+            site.later_log.append(log_row(log_id, action, moment, actor_id, qid, page))
+    site.later_restrictions = [(*key, *terms) for key, terms in restrictions.items()]
+
+
 def _add_pages(site, random, pages):
     edits = [SEMI] * 8 + [
         ("edit", "sysop", "infinity"),

@@ -22,6 +22,10 @@ def write_rows(path, rows, schema):
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
 def log_row(log_id, action, moment, actor_id, qid, page=None, comment=None):
     stamp = f"{moment:%Y%m%d%H%M%S}".encode()
     return (log_id, "protect", action, stamp, actor_id, 0, qid.encode(), page, comment)
@@ -52,6 +56,8 @@ class Site:
     subscriber_responses: list = field(default_factory=list)
     site_stats_responses: list = field(default_factory=list)
     apply_failures: list = field(default_factory=list)
+    later_log: list = field(default_factory=list)
+    later_restrictions: list = field(default_factory=list)
 
     def actor(self, name):
         """The id of the account with this name, which is added if it is new."""

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.support.site import log_row, policy_cases
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.operators.checks import check_items
-from tidegate.operators.summary import cooldown_pages, cooldown_text, decision_log, percent_text
+from tidegate.operators.summary import (
+    cooldown_pages,
+    decision_log,
+    percent_text,
+    with_cooldown_list,
+)
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.queries import recheck_held_batch
 from tidegate.plans.reconcile import check_all_candidates, gather_evidence, recheck, reconcile
@@ -154,8 +159,9 @@ def test_the_summary_counts_held_candidates_but_lists_no_outcome_for_them(inputs
 
 
 def test_a_cooldown_list_of_several_pages_is_joined_up_in_order(found):
-    assert cooldown_text(found.classified, 2, page_size=1).first()[0] == "{{Q|Q11}}, {{Q|Q12}}"
     pages = cooldown_pages(found.classified, page_size=1)
+    record = with_cooldown_list(found.figures(DEFAULT_RUN_TIME), pages).first()
+    assert record.cooldown_list == "{{Q|Q11}}, {{Q|Q12}}"
     assert mapping(pages, "page_no", "cooldown_list") == {1: "{{Q|Q11}}", 2: "{{Q|Q12}}"}
 
 

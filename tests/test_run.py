@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.plain_run import PlainSite
-from tests.support.site import LIST_DATE, SEMI, Site, policy_cases
+from tests.support.site import LIST_DATE, SEMI, Site, files_in, policy_cases
 from tests.support.spark import mapping, rows_of
 from tidegate import storage
 from tidegate.operators.changes import apply_commands
@@ -16,6 +16,7 @@ from tidegate.plans import queries
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import classify_inputs
 from tidegate.plans.run import Run, RunConflict
+from tidegate.plans.validation import InvalidInput
 from tidegate.policy import ADD, DEFAULT_RUN_TIME, LIFT, STANDARD, Policy
 from tidegate.sinks.outputs import Outputs
 from tidegate.sources.tables import Tables
@@ -29,10 +30,6 @@ def new_run(spark, site, folder, policy=STANDARD):
     return Run(inputs, Outputs(spark, str(folder / "out")), DEFAULT_RUN_TIME, policy)
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
-
-
 def logged(run):
     return rows_of(run.outputs.state.log_events(), "log_action", "log_page")
 
@@ -129,12 +126,37 @@ def test_a_dry_run_reports_but_changes_nothing(spark, tmp_path):
     assert files_in(tmp_path / "tables") == tables
 
 
-def test_a_cooldown_list_too_long_for_the_summary_is_never_cut_short(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tidegate.plans.run.MAX_INLINE_COOLDOWN", 1)
-    run = new_run(spark, policy_cases(), tmp_path, Policy(dry_run=True))
-    run.execute()
-    assert rows_of(run.outputs.summaries.read(), "n_in_cooldown", "cooldown_list") == {(2, None): 1}
-    assert [line.split("\t")[0] for line in tsv_lines(run, "in_cooldown")] == ["qid", "Q11", "Q12"]
+def test_a_runs_whole_cooldown_list_outlasts_the_next_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidegate.operators.summary.PAGE_SIZE", 2)
+    site = Site()
+    for number in range(1, 6):
+        site.item(number, 400 - number, [SEMI], f"{number}:protect:policy_bot")
+    first = new_run(spark, site, tmp_path, Policy(dry_run=True))
+    first.execute()
+    no_usage = replace(first.inputs, usage=first.inputs.usage.where("false"))
+    second = replace(first, inputs=no_usage, run_time=A_WEEK_LATER)
+    second.execute()
+    outputs = first.outputs
+    assert mapping(outputs.cooldown_pages.read(), "page_no", "items") == {1: 2, 2: 2, 3: 1}
+    lists = [outputs.summary(run.run_ts).first()["cooldown_list"] for run in (first, second)]
+    assert lists == ["{{Q|Q1}}, {{Q|Q2}}, {{Q|Q3}}, {{Q|Q4}}, {{Q|Q5}}", ""]
+
+
+def test_messages_name_the_restrictions_in_the_way_and_the_lists_are_counted(finished):
+    messages = mapping(finished.outputs.decision_log.read(), "qid", "message")
+    assert messages["Q7"].endswith("restrictions found: move/sysop/infinity)")
+    assert messages["Q19"].endswith(": edit/autoconfirmed/infinity;move/sysop/infinity)")
+    assert "restrictions found" not in messages["Q13"]
+    sizes = rows_of(finished.outputs.published(), "legacy_items", "blacklist_entries")
+    assert sizes == {(4, 2): 1}
+
+
+def test_a_strict_run_stops_at_an_unreadable_blacklist(spark, tmp_path):
+    # A cut-off document, made up for the test.
+    site = Site(blacklist_docs=[(8, '["Q77", "Q4')]).item(77, 900)
+    with pytest.raises(InvalidInput, match="blacklist document 8"):
+        new_run(spark, site, tmp_path, Policy(strict=True)).execute()
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
@@ -175,6 +197,9 @@ def test_a_first_ever_run_owns_its_adds_and_a_later_one_lifts_them(spark, tmp_pa
     assert changes == {first.run_ts: "add", second.run_ts: "lift"}
     ids = mapping(second.outputs.state.log_events(), "log_action", "log_id")
     assert ids["protect"] < ids["unprotect"]
+    without_adds = second.outputs.state.versions()[-1]
+    assert not Path(second.outputs.state.folder, without_adds, "restrictions").exists()
+    assert second.outputs.state.restrictions(without_adds).isEmpty()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -68,7 +68,7 @@ def test_a_few_facts_filter_a_large_dimension_before_it_is_shuffled(spark, how):
     facts, dimension = spark.range(-2, 3).toDF("key"), spark.range(1_000_000).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         result = lookup(facts, dimension, "key", how)
-        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*Semi", plan_of(result))
+        assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 1000000", plan_of(result))
         assert rows_of(result) == rows_of(facts.join(dimension, "key", how))
 
 
@@ -121,6 +121,16 @@ def test_classifying_looks_for_hot_keys_once_and_reduces_the_log_before_any_shuf
     assert "partial_max" in lines[exchange + 1]
 
 
+@pytest.mark.parametrize("name", ["bot_action_compliance", "protection_delay"])
+def test_the_years_before_the_first_list_are_skipped_at_the_scan(
+    spark, sample_dir, stored_plans, name
+):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(ready_made_queries()[name](spark, sample_dir))
+    scans = re.findall(r"PushedFilters: .*log_type.*", "\n".join([*stored_plans, plan]))
+    assert scans and all("GreaterThanOrEqual(log_timestamp" in scan for scan in scans)
+
+
 def test_a_small_batch_is_checked_without_shuffling_the_large_tables(spark, sample_dir):
     inputs = RunInputs.from_tables(Tables(spark, sample_dir))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):

@@ -10,12 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.plain_run import PlainSite
-from tests.support.site import EPOCH, Site, log_row, subscriber_payload, write_rows
+from tests.support.site import EPOCH, SEMI, Site, log_row, subscriber_payload, write_rows
 from tests.support.spark import mapping, rows_of
+from tests.support.sql import sql_rows
 from tidegate import schemas
 from tidegate.functions.log_fields import stamp_of
+from tidegate.operators.classify import ITEM_SETS
 from tidegate.policy import UNGATED, Policy
+from tidegate.sinks.item_sets import read_item_sets
 from tidegate.sources.tables import Tables
+from tidegate.sql_statements import statement
 from tidegate.streaming import event_log
 from tidegate.streaming.announced_runs import AnnouncedRuns
 from tidegate.streaming.subscriptions import Subscriptions
@@ -225,13 +229,55 @@ def test_announced_runs_equal_one_plain_run_after_another(spark, places, messy,
     assert rows_of(restrictions) == Counter(plain.site.page_restrictions)
     changes = sum(row[-1] == "successful" for row in expected)
     assert len(mapping(job.state.log_events(), "log_id", "log_page")) == changes
-    assert job.changes.read().count() == changes
+    assert job.outputs.changes.read().count() == changes
     assert rows_of(job.skipped.read(), "snapshot_date", "reason", "copies") == {
         (manifests[0][0], "repeated", 1): 2,
         (manifests[2][0], "empty", 1): 1,
         (manifests[4][0], "late", 1): 1,
     }
 
+    logged = rows_of(job.outputs.decision_log.read(), "snapshot_date", "qid")
+    assert logged == Counter(row[:2] for row in expected)
+    shares = {row[0]: row[1:4] for row in sql_rows(statement("qualifying_share"), messy_dir)}
+    reports = job.reports().orderBy("snapshot_date").collect()
+    assert [str(report[0]) for report in reports] == job.state.versions()
+    for report in reports:
+        day = report["snapshot_date"]
+        outcomes = Counter((row[2], row[4] == "successful") for row in expected if row[0] == day)
+        assert (report.added, report.lifted) == (outcomes["add", True], outcomes["lift", True])
+        assert report[1:4] == shares[day]
+        incomplete = sum(row[0] == day and None in row for row in messy.usage_snapshots)
+        set_aside = f"{job.outputs.quarantine('usage_incomplete')}/snapshot_date={day}"
+        assert report.quarantined_rows == incomplete == spark.read.parquet(set_aside).count()
+        sizes = rows_of(read_item_sets(spark, job.item_sets(day)), "set_name")
+        assert all(report[f"n_{name}"] == sizes[name,] for name in ITEM_SETS)
+    newest = [report for report in reports if report.published][-1]
+    assert job.outputs.published().first().add_stats == newest.add_stats
+
+
+@pytest.mark.parametrize(("fresh_state", "lifts"), [(False, 1), (True, 0)])
+def test_only_fresh_state_sees_a_person_take_over(spark, places, tmp_path, fresh_state, lifts):
+    tables = Tables(spark, str(tmp_path / "tables"))
+    job = AnnouncedRuns(*places, tables, fresh_state)
+    for day, events in zip(DAYS, ["1:protect:policy_bot", "1:protect:policy_bot 2:modify:ann"]):
+        site = Site(usage_snapshots=[(DAYS[0], "Q1", 400), (DAYS[1], "Q1", 100)])
+        site.item(1, None, [SEMI], events).write(tables.folder)
+        write_rows(f"{job.inbox}/{day}.parquet", [(day, EPOCH)], schemas.SNAPSHOT_MANIFESTS)
+        job.catch_up()
+    assert mapping(job.reports(), "snapshot_date", "lifted") == {DAYS[0]: 0, DAYS[1]: lifts}
+    assert job.outputs.published().count() == lifts
+
+
+def test_strict_announced_runs_stop_at_an_unreadable_blacklist(spark, places, tmp_path):
+    # A cut-off document, made up for the test.
+    site = Site(blacklist_docs=[(8, '["Q77", "Q4')], usage_snapshots=[(DAYS[0], "Q77", 900)])
+    tables = Tables(spark, site.item(77, None).write(tmp_path / "tables"))
+    job = AnnouncedRuns(*places, tables, policy=Policy(strict=True))
+    write_rows(f"{job.inbox}/m.parquet", [(DAYS[0], EPOCH)], schemas.SNAPSHOT_MANIFESTS)
+    with pytest.raises(StreamingQueryException, match="InvalidInput: The blacklist document 8"):
+        job.catch_up()
+    assert job.outputs.decisions.stored_values() == job.state.versions() == []
+
 
 def test_announced_runs_respect_size_limits(spark, places, tmp_path):
     site = Site().item(1, None).item(2, None)

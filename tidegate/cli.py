@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tidegate.catalog import ready_made_queries
 from tidegate.plans import loads
 from tidegate.plans.inputs import DeliveredFiles, RunInputs
-from tidegate.plans.run import Run, RunConflict, unfinished_run
+from tidegate.plans.run import Run, RunConflict, release, unfinished_run
 from tidegate.plans.validation import InvalidInput, validate
 from tidegate.policy import STANDARD, Policy
 from tidegate.session import start_session
@@ -75,18 +75,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: Namespace) -> None:
     """Decide, apply and report one run, or finish one that stopped."""
-    policy, files = _policy(options), _delivered_files(options)
-    spark = _session()
+    policy = _policy(options)
+    inputs, outputs = _inputs_and_outputs(options)
+    run_time = options.run_time or (None if policy.dry_run else unfinished_run(outputs))
+    Run(inputs, outputs, run_time or datetime.now(timezone.utc), policy).execute()
+
+
+def _release(options: Namespace) -> None:
+    """Check the batch that a run held against today's inputs, and apply only that batch."""
+    policy, run_time = _policy(options), options.run_time or datetime.now(timezone.utc)
+    release(options.run_ts, *_inputs_and_outputs(options), run_time, policy)
+
+
+def _inputs_and_outputs(options: Namespace) -> tuple[RunInputs, Outputs]:
+    files, spark = _delivered_files(options), _session()
     tables, outputs = Tables(spark, options.tables), Outputs(spark, options.output)
     database = options.database and Database(spark, **json.loads(options.database.read_text()))
     if files:
         inputs = RunInputs.from_files(tables, files, database)
     else:
         inputs = RunInputs.from_tables(tables, database)
-    if options.carry_state:
-        inputs = inputs.carried_over(outputs.state)
-    run_time = options.run_time or (None if policy.dry_run else unfinished_run(outputs))
-    Run(inputs, outputs, run_time or datetime.now(timezone.utc), policy).execute()
+    return inputs.carried_over(outputs.state) if options.carry_state else inputs, outputs
 
 
 def _validate(options: Namespace) -> None:
@@ -116,6 +125,10 @@ def _stream(options: Namespace) -> None:
     if needs_tables and not options.tables:
         raise _UsageError(f"{options.job} needs --tables")
     settings = {"policy": _policy(options), "files_per_batch": options.files_per_batch}
+    if options.fresh_state:
+        if job_type is not AnnouncedRuns:
+            raise _UsageError("--fresh-state is for announced-runs")
+        settings["fresh_state"] = True
     spark = _session()
     inputs = [Tables(spark, options.tables)] if needs_tables else []
     job = job_type(spark, options.inbox, options.output, *inputs, **settings)
@@ -183,6 +196,11 @@ def _parser() -> ArgumentParser:
     _add_run_arguments(run)
     _add_policy_arguments(run)
 
+    held = command("release", _release, tables=True, output=True)
+    held.add_argument("run_ts", type=int, help="the run that held the batch, as yyyyMMddHHmmss")
+    _add_run_arguments(held)
+    _add_policy_arguments(held)
+
     checks = command("validate", _validate, tables=True, output=True)
     checks.add_argument("--strict", action="store_true", help="fail on defects in the usage lists")
 
@@ -195,6 +213,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "10 minutes"')
     stream.add_argument("--files-per-batch", type=int, metavar="N")
+    stream.add_argument(
+        "--fresh-state", action="store_true", help="read log and restrictions anew for each run"
+    )
     _add_policy_arguments(stream)
 
     query = command("query", _query, tables=True, output=False)
@@ -242,6 +263,6 @@ def _add_policy_arguments(parser: ArgumentParser) -> None:
         )
     policy.add_argument("--ungated", action="store_true", help="switch both size limits off")
     policy.add_argument("--dry-run", action="store_true", help="change and publish nothing")
-    policy.add_argument("--strict", action="store_true", help="refuse a usage list with defects")
+    policy.add_argument("--strict", action="store_true", help="refuse damaged usage or blacklists")
     policy.add_argument("--account", default=STANDARD.account, help="the job's own account")
     policy.add_argument("--also-trust", nargs="+", default=[], metavar="ACCOUNT")

@@ -18,10 +18,14 @@ def is_unrestricted(state: Column) -> Column:
     return F.size(state) == 0
 
 
+def includes(state: Column, restriction: Restriction) -> Column:
+    """Whether the page has ``restriction``."""
+    return F.try_element_at(state, F.lit(restriction.kind)).eqNullSafe(_terms(restriction))
+
+
 def is_exactly(state: Column, restriction: Restriction) -> Column:
     """Whether the page has ``restriction`` and no other."""
-    entry = F.try_element_at(state, F.lit(restriction.kind))
-    return (F.size(state) == 1) & entry.eqNullSafe(_terms(restriction))
+    return (F.size(state) == 1) & includes(state, restriction)
 
 
 def without(state: Column, kind: str) -> Column:

@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+ELEMENTS = "array<variant>"
 
-def extract(payload: Column, shape: str, *keys: str) -> Column:
+# A parsed value may take 128 MB, and takes less than eight times the bytes of its text.
+_ALWAYS_FITS = 16 << 20
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows a key twice in an object. Spark accepts that only by a session-wide switch."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def extract(payload: Column, name: Column, shape: str, *keys: str) -> Column:
     """The value under ``keys`` as the type ``shape``, with null for each part that does not fit.
 
     It is null unless all of the payload's text is exactly one JSON value. Spark's parsers stop
     after the first value and ignore what follows. So the payload is parsed as the first element of
     an array whose second is the payload's own hash, which the parser finds there only if it has
     accepted everything before.
+
+    A payload that is too large for one parsed value is never taken for invalid. If its
+    ``ELEMENTS`` are wanted, they are parsed one by one; otherwise the read fails with its ``name``.
     """
     seal = F.xxhash64(payload)
     sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.filter(
-        F.array(F.try_parse_json(sealed)),
-        lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == seal,
-    )
-    return F.try_variant_get(F.get(intact, 0), ".".join(["$[0]", *keys]), shape)
+    is_large_json = (F.octet_length(payload) > _ALWAYS_FITS) & (F.json_array_length(sealed) == 2)
+    if shape == ELEMENTS and not keys:
+        of_large = F.from_json(payload, shape, _STRICT)
+    else:
+        of_large = F.raise_error(F.concat(F.lit("Too large to parse: the payload of "), name))
+
+    def pick(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1]", "long") == seal
+        value = F.try_variant_get(parsed, ".".join(["$[0]", *keys]), shape)
+        return F.when(intact, value).when(parsed.isNull() & is_large_json, of_large)
+
+    return F.transform(F.array(F.try_parse_json(sealed)), pick)[0]
 
 
 def as_string(value: Column) -> Column:

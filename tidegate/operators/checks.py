@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions import restriction_state
 from tidegate.operators.classify import reaches
 from tidegate.operators.joins import flag_listed
-from tidegate.operators.protection import is_target, is_trusted
+from tidegate.operators.protection import is_trusted, page_states
 from tidegate.policy import ADD, LIFT, STANDARD, Policy
 
 SUCCESSFUL, SAVE_FAILED = "successful", "savefailed"
@@ -65,15 +66,19 @@ def check_items(items: DataFrame, evidence: Evidence, policy: Policy = STANDARD)
 
     ``items`` has one row per ``qid``, with its ``direction`` and ``usage_count``, the ``username``
     behind its protection and whether its legacy entry is ``verified``. The last three may be null.
+    Where the page's restrictions stop the item, ``found_restrictions`` names them.
     """
     known = flag_listed(items, evidence.blacklist, "blacklisted")
     known = flag_listed(known, None if policy.dry_run else evidence.failures, "refused")
     known = flag_few_subscribers(known, evidence.subscribers, policy)
-    known = _with_page_state(known, evidence, policy)
+    known = _with_page_state(known, evidence)
     obstacles = _obstacles(policy)
     for_add, for_lift = (_first_obstacle(way, obstacles[way]) for way in (ADD, LIFT))
     outcome = F.when(F.col("direction") == ADD, for_add).otherwise(for_lift)
-    return known.select(*items.columns, "page_id", outcome.alias("outcome"))
+    restricted = F.col("outcome").isin("itemhassomeprotection", "itemisnotsemiprotected")
+    found = F.when(restricted, restriction_state.as_text(F.col("restrictions")))
+    checked = known.withColumn("outcome", outcome)
+    return checked.select(*items.columns, "page_id", "outcome", found.alias("found_restrictions"))
 
 
 def flag_few_subscribers(
@@ -89,15 +94,15 @@ def flag_few_subscribers(
     return counted.withColumn("few_subscribers", F.col("subscribers") < policy.min_subscribers)
 
 
-def _with_page_state(items: DataFrame, evidence: Evidence, policy: Policy) -> DataFrame:
-    """Add the item's page and ``only_target``, which is null if the page has no restriction."""
-    restricted = evidence.restrictions.groupBy("pr_page").agg(
-        F.bool_and(F.ifnull(is_target(policy.target), F.lit(False))).alias("only_target")
-    )
+def _with_page_state(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add the item's page and all of its ``restrictions``."""
+    restricted = page_states(evidence.restrictions).toDF("pr_page", "restrictions")
     pages = evidence.item_pages.select("qid", "page_id", "is_redirect")
     # Missing items would all meet at the null key. Any other will do, as they fail a check before.
     page = F.ifnull("page_id", F.xxhash64("qid"))
-    return items.join(pages, "qid", "left").join(restricted, page == F.col("pr_page"), "left")
+    known = items.join(pages, "qid", "left").join(restricted, page == F.col("pr_page"), "left")
+    restrictions = F.ifnull("restrictions", restriction_state.no_restrictions())
+    return known.withColumn("restrictions", restrictions)
 
 
 def _obstacles(policy: Policy) -> dict[str, dict[str, Column]]:
@@ -107,7 +112,7 @@ def _obstacles(policy: Policy) -> dict[str, dict[str, Column]]:
     page's restrictions have passed their check, changing them always gives the intended state.
     """
     heavily_used = reaches(F.col("usage_count"), policy.add_threshold)
-    missing, only_target = F.col("page_id").isNull(), F.col("only_target")
+    missing, restrictions = F.col("page_id").isNull(), F.col("restrictions")
     return {
         ADD: {
             "belowlimit": ~heavily_used,
@@ -115,14 +120,14 @@ def _obstacles(policy: Policy) -> dict[str, dict[str, Column]]:
             "belowsubscribedprojects": F.col("few_subscribers"),
             "itemnotexists": missing,
             "itemisredirect": F.col("is_redirect"),
-            "itemhassomeprotection": only_target.isNotNull(),
+            "itemhassomeprotection": ~restriction_state.is_unrestricted(restrictions),
             SAVE_FAILED: F.col("refused"),
         },
         LIFT: {
             "overlimit": heavily_used,
             "notwhitelisted": ~(is_trusted(policy) | F.col("verified").eqNullSafe(True)),
             "itemnotexists": missing,
-            "itemisnotsemiprotected": ~only_target.eqNullSafe(True),
+            "itemisnotsemiprotected": ~restriction_state.is_exactly(restrictions, policy.target),
             SAVE_FAILED: F.col("refused"),
         },
     }

@@ -12,6 +12,7 @@ from tidegate.functions.log_fields import (
     decode_stamp,
     decode_text,
     stamp_month,
+    stamp_of,
     stamp_seconds,
     time_of,
 )
@@ -53,6 +54,11 @@ def protection_events(
     )
 
 
+def logged_since(audit_log: DataFrame, moment: datetime) -> DataFrame:
+    """The log's rows from ``moment`` on. The raw bytes are compared, so the scan skips the rest."""
+    return audit_log.where(F.col("log_timestamp") >= b"%014d" % stamp_of(moment))
+
+
 def newest_event_time(audit_log: DataFrame) -> datetime | None:
     """The time of the log's newest row; ``None`` if it has none."""
     newest = audit_log.select(F.max(decode_stamp(F.col("log_timestamp")))).first()[0]

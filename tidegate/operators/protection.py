@@ -118,18 +118,21 @@ def decisive_log(audit_log: DataFrame, actors: DataFrame) -> DataFrame:
     return newest.withColumn("log_comment", F.lit(None).cast("string")).select(*audit_log.columns)
 
 
+def page_states(restrictions: DataFrame) -> DataFrame:
+    """Per restricted ``page_id``, its ``state``, with at most one restriction of each kind."""
+    terms = F.struct(F.col("pr_level").alias("level"), F.col("pr_expiry").alias("expiry"))
+    return restrictions.groupBy(F.col("pr_page").alias("page_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("pr_type", terms))).alias("state")
+    )
+
+
 def item_states(
     item_pages: DataFrame, restrictions: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
     """Each item's restrictions as text, and what an add or a lift would make of them."""
-    # A page has at most one restriction of each kind, which bounds the list.
-    terms = F.struct(F.col("pr_level").alias("level"), F.col("pr_expiry").alias("expiry"))
-    per_page = restrictions.groupBy(F.col("pr_page").alias("page_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("pr_type", terms))).alias("state")
-    )
     state, target = F.ifnull("state", restriction_state.no_restrictions()), policy.target
     as_text = restriction_state.as_text
-    return item_pages.join(per_page, "page_id", "left").select(
+    return item_pages.join(page_states(restrictions), "page_id", "left").select(
         "qid",
         "is_redirect",
         as_text(state).alias("restrictions"),

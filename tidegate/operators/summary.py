@@ -33,10 +33,12 @@ def decision_log(decisions: DataFrame) -> DataFrame:
     severity = F.when(outcome == SUCCESSFUL, "INFO").when(outcome == SAVE_FAILED, "ERROR")
     label = F.when(outcome == HELD, "the batch is over its size limit").otherwise(F.col("label"))
     usage = F.concat(F.lit("used by "), F.col("usage_count").cast("string"), F.lit(" pages"))
+    found = F.col("found_restrictions")
     details = F.concat_ws(
         "; ",
         F.ifnull(usage, F.lit("not in the usage list")),
         F.concat(F.lit("last touched by "), "username"),
+        F.concat(F.lit("restrictions found: "), F.when(found == "", "none").otherwise(found)),
     )
     labels = F.broadcast(_declared_outcomes(decisions))
     lines = decisions.join(labels, ["direction", "outcome"], "left").select(
@@ -82,26 +84,33 @@ def outcome_totals(decisions: DataFrame) -> DataFrame:
     )
 
 
-def cooldown_pages(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The whole cooldown list as pages of links, most used first: ``page_no``, ``items``, text."""
+def cooldown_pages(
+    classified: DataFrame, page_size: int = PAGE_SIZE, items: int | None = None
+) -> DataFrame:
+    """The whole cooldown list as pages of links, most used first: ``page_no``, ``items``, text.
+
+    If the number of ``items`` is known to fit on one page, they need not be numbered first.
+    """
     in_cooldown = classified.where(ITEM_SETS["in_cooldown"].contains())
-    numbered = number_rows(
-        in_cooldown.select("action", "qid", "usage_count"), ["action"], most_used_first()
-    )
-    page_no = quotient(F.col("position") - 1, page_size) + 1
-    return numbered.groupBy(page_no.alias("page_no")).agg(F.count("*").alias("items"), _links())
+    listed, page_no = in_cooldown.select("action", "qid", "usage_count"), F.lit(1).cast("long")
+    if items is None or items > page_size:
+        listed = number_rows(listed, ["action"], most_used_first())
+        page_no = quotient(F.col("position") - 1, page_size) + 1
+    pages = listed.withColumn("page_no", page_no).groupBy("page_no")
+    return pages.agg(F.count("*").alias("items"), _links())
 
 
-def cooldown_text(classified: DataFrame, items: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The cooldown list, which has this many ``items``, as a single value.
+def with_cooldown_list(figures: DataFrame, pages: DataFrame) -> DataFrame:
+    """A run's row of ``figures``, and all of its ``pages`` as the one value ``cooldown_list``.
 
-    A list of several pages is sorted and formatted page by page, and one task only joins them up.
+    One task joins the pages up, and only if that column is read.
     """
-    if items <= page_size:
-        return classified.where(ITEM_SETS["in_cooldown"].contains()).agg(_links())
-    pages = F.sort_array(F.collect_list(F.struct("page_no", "cooldown_list")))
-    text = F.array_join(pages["cooldown_list"], _LINK_SEPARATOR)
-    return cooldown_pages(classified, page_size).agg(text.alias("cooldown_list"))
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "cooldown_list")))
+    text = F.array_join(in_order["cooldown_list"], _LINK_SEPARATOR).alias("cooldown_list")
+    columns = [f"figures.{name}" for name in figures.columns]
+    columns.insert(figures.columns.index("n_in_cooldown") + 1, "cooldown_list")
+    row = figures.select(F.struct("*")).scalar()
+    return pages.agg(text).withColumn("figures", row).select(*columns)
 
 
 def newest_total(totals: DataFrame) -> DataFrame:

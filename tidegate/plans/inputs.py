@@ -14,8 +14,9 @@ from tidegate.policy import Policy
 from tidegate.sinks.state import StateStore
 from tidegate.sources import payloads, usage_files
 from tidegate.sources.database import Database
+from tidegate.sources.legacy_list import bad_legacy_lines, read_legacy_list
 from tidegate.sources.tables import Tables
-from tidegate.sources.tsv import read_legacy_list
+from tidegate.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ class RunInputs:
     site_stats: DataFrame | None = None
     failures: DataFrame | None = None
     bad_usage_lines: DataFrame | None = None
+    bad_legacy_lines: DataFrame | None = None
     usage_source: str = ""
     blacklist_source: str = ""
 
@@ -97,10 +99,19 @@ class RunInputs:
             subscriber_responses=saved(files.subscribers, schemas.SUBSCRIBER_RESPONSES),
             site_stats=saved(files.site_stats, schemas.SITE_STATS_RESPONSES),
             bad_usage_lines=usage_files.bad_lines(lines),
+            bad_legacy_lines=bad_legacy_lines(spark, files.legacy),
             usage_source=files.usage,
             blacklist_source=files.blacklist,
         )
 
+    def refreshed(self, log: DataFrame, restrictions: DataFrame, usage: DataFrame) -> RunInputs:
+        """These inputs after the site's next deliveries. A log row that comes again counts once."""
+        # Only the end of the old log can come again, so the scan skips the rest of it.
+        recent = self.audit_log.where(F.col("log_id") >= log.select(F.min("log_id")).first()[0])
+        unseen = materialize(log.join(recent.select("log_id"), "log_id", "left_anti"), "new-log")
+        audit_log = self.audit_log.unionByName(unseen)
+        return replace(self, audit_log=audit_log, restrictions=restrictions, usage=usage)
+
     def carried_over(self, state: StateStore) -> RunInputs:
         """These inputs as the changes in ``state`` have left them.
 
@@ -121,6 +132,14 @@ class RunInputs:
             actors=self.actors.where(F.col("actor_id") != author.actor_id).unionByName(own_account),
         )
 
+    def list_sizes(self) -> dict[str, Column]:
+        """The numbers of items on the legacy list and of blacklist entries, repeats included."""
+        entries = payloads.blacklist_entries(self.blacklist_docs)
+        return {
+            "legacy_items": self.legacy.select(F.count_distinct("qid")).scalar(),
+            "blacklist_entries": entries.select(F.count("*")).scalar(),
+        }
+
     def defects(self, policy: Policy) -> dict[str, DataFrame]:
         """The rows that a run under ``policy`` cannot take as they are, by problem."""
         found = {
@@ -131,6 +150,8 @@ class RunInputs:
         }
         if self.bad_usage_lines is not None:
             found["usage_bad_lines"] = self.bad_usage_lines
+        if self.bad_legacy_lines is not None:
+            found["legacy_bad_lines"] = self.bad_legacy_lines
         if self.site_stats is not None:
             found["statistics_unreadable"] = payloads.unreadable_statistics(self.site_stats)
         if self.subscriber_responses is not None and policy.min_subscribers is not None:

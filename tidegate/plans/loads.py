@@ -17,7 +17,7 @@ from tidegate.operators.usage import incomplete_rows, usage_by_date
 from tidegate.session import run_together
 from tidegate.sinks.partitions import PartitionedTable
 from tidegate.sinks.quarantine import set_aside, set_aside_by
-from tidegate.sources.tsv import read_legacy_list
+from tidegate.sources.legacy_list import bad_legacy_lines, read_legacy_list
 from tidegate.sources.usage_files import bad_lines, good_lines, read_usage_files
 
 _HISTORY_COLUMNS = "snapshot_date date, qid string, usage_count long, origin string"
@@ -58,9 +58,10 @@ def load_usage_files(spark: SparkSession, folder: str, quarantine: str) -> DataF
 
 
 def load_legacy_list(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    """The latest entry per item of the TSV list. Incomplete rows are copied to ``quarantine``."""
+    """The latest entry per item of the TSV list. Defective lines are copied to ``quarantine``."""
     entries = read_legacy_list(spark, path)
     set_aside(incomplete_entries(entries), f"{quarantine}/legacy_incomplete")
+    set_aside(bad_legacy_lines(spark, path), f"{quarantine}/legacy_bad_lines")
     return latest_entries(entries)
 
 

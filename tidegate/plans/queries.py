@@ -18,12 +18,14 @@ from tidegate.operators.classify import candidates
 from tidegate.operators.events import newest_event_time, protection_events, with_username
 from tidegate.operators.history import Calendar
 from tidegate.operators.queries import classified_in
-from tidegate.operators.usage import list_of
+from tidegate.operators.usage import latest_list, list_of
 from tidegate.plans import loads, validation
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import check_all_candidates, classify_inputs, recheck, reconcile
-from tidegate.plans.run import Run
+from tidegate.plans.run import Run, release
 from tidegate.policy import DEFAULT_RUN_TIME, LIFT, STANDARD, UNGATED, Policy
+from tidegate.reports.follow_up import confirm_commands
+from tidegate.session import run_together
 from tidegate.sinks.item_sets import read_item_sets, write_item_sets
 from tidegate.sinks.outputs import Outputs
 from tidegate.sinks.state import LogAuthor
@@ -34,6 +36,7 @@ from tidegate.storage import materialize, scratch_path
 DECISION_VIEW = ("direction", "qid", "position", "usage_count", "outcome")
 
 _RUN_TS = stamp_of(DEFAULT_RUN_TIME)
+_A_WEEK_LATER = DEFAULT_RUN_TIME + timedelta(weeks=1)
 _REHEARSAL = replace(UNGATED, dry_run=True)
 
 
@@ -104,8 +107,13 @@ def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly run's report record: settings, set sizes, cooldown list and outcomes."""
-    record = reconcile(_inputs(spark, tables_dir)).summary(DEFAULT_RUN_TIME)
-    return _new_outputs(spark).summaries.replace(_RUN_TS, record).drop("dry_run", "run_ts")
+    found, outputs = reconcile(_inputs(spark, tables_dir)), _new_outputs(spark)
+    run_together(
+        spark,
+        lambda: outputs.summaries.replace(_RUN_TS, found.figures(DEFAULT_RUN_TIME)),
+        lambda: outputs.cooldown_pages.replace(_RUN_TS, found.cooldown_pages()),
+    )
+    return outputs.summary(_RUN_TS).drop("quarantined_rows", "legacy_items", "dry_run", "run_ts")
 
 
 def write_audit_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,10 +155,36 @@ def recheck_held_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     planned_on = Calendar.of(snapshots).from_end(1)
     week_before = replace(inputs, usage=list_of(snapshots, planned_on))
     batch = candidates(classify_inputs(week_before)).where(F.lit(planned_on is not None))
-    rechecked = recheck(batch, inputs)
+    rechecked = recheck(batch, inputs).decisions
     return rechecked.select("direction", "qid", "planned_usage", "usage_count", "outcome")
 
 
+def release_held_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold all candidates, and a week later apply those that still pass on the site as it is."""
+    outputs, holding = _new_outputs(spark), replace(STANDARD, add_limit=0, lift_limit=0)
+    Run(_inputs(spark, tables_dir), outputs, DEFAULT_RUN_TIME, holding).execute()
+    released = release(_RUN_TS, _later_inputs(spark, tables_dir), outputs, _A_WEEK_LATER)
+    usage = "planned_usage", "usage_count"
+    return released.select("direction", "qid", *usage, "outcome", "found_restrictions")
+
+
+def recurring_fresh_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two weekly runs without size limits, of which the second takes in the new deliveries."""
+    outputs = _new_outputs(spark)
+    Run(_inputs(spark, tables_dir), outputs, DEFAULT_RUN_TIME, UNGATED).execute()
+    Run(_later_inputs(spark, tables_dir), outputs, _A_WEEK_LATER, UNGATED).execute()
+    decided = outputs.decisions.read().withColumnRenamed("direction", "action")
+    items = decided.unionByName(outputs.left_alone.read(), allowMissingColumns=True)
+    return items.select("run_ts", "qid", "action", "usage_count", "username", "outcome")
+
+
+def confirm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each command of the run holds a week later, was undone or was never carried out."""
+    tables, commands = Tables(spark, tables_dir), emit_changes(spark, tables_dir)
+    site = tables.later_restrictions, tables.later_log, tables.actors
+    return confirm_commands(commands, DEFAULT_RUN_TIME, *site)
+
+
 def validate_inputs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """The number of defects of each kind in the inputs. The offending rows are quarantined."""
     quarantine = scratch_path(spark, "quarantine")
@@ -175,6 +209,12 @@ def _inputs(spark: SparkSession, tables_dir: str) -> RunInputs:
     return RunInputs.from_tables(Tables(spark, tables_dir))
 
 
+def _later_inputs(spark: SparkSession, tables_dir: str) -> RunInputs:
+    tables = Tables(spark, tables_dir)
+    usage = latest_list(merge_usage_delivery(spark, tables_dir)).drop("origin")
+    return _inputs(spark, tables_dir).refreshed(tables.later_log, tables.later_restrictions, usage)
+
+
 def _new_outputs(spark: SparkSession) -> Outputs:
     return Outputs(spark, scratch_path(spark, "run"))
 

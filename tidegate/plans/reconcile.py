@@ -8,16 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.literals import literal_table
 from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
 from tidegate.operators.checks import Evidence, check_items
-from tidegate.operators.classify import candidates, classify, set_sizes
+from tidegate.operators.classify import UNPROTECTED, candidates, classify, set_sizes
 from tidegate.operators.gates import HELD, attempts, check_gates
+from tidegate.operators.legacy import verify_entries
 from tidegate.operators.protection import protected_items
 from tidegate.operators.sizing import fits_broadcast, measured
 from tidegate.operators.subscribers import count_subscribers
-from tidegate.operators.usage import item_usage
+from tidegate.operators.usage import incomplete_rows, item_usage
 from tidegate.plans.inputs import RunInputs
 from tidegate.policy import STANDARD, Policy
 from tidegate.session import run_together
@@ -52,31 +52,35 @@ class Reconciliation:
     sizes: dict[str, int]
     decisions: DataFrame
 
-    def summary(self, run_time: datetime, *, with_cooldown_list: bool = True) -> DataFrame:
-        """The run's record, as one row. Set sizes are those before any change."""
+    def summary(self, run_time: datetime) -> DataFrame:
+        """The run's record as one row: its figures and its whole cooldown list."""
+        return summary.with_cooldown_list(self.figures(run_time), self.cooldown_pages())
+
+    def cooldown_pages(self) -> DataFrame:
+        """The whole cooldown list, in pages."""
+        items = self.sizes["n_in_cooldown"]
+        return summary.cooldown_pages(self.classified, summary.PAGE_SIZE, items)
+
+    def figures(self, run_time: datetime) -> DataFrame:
+        """The run's settings and numbers, as one row. Set sizes are those before any change."""
         inputs, policy = self.inputs, self.policy
-        if with_cooldown_list:
-            record = summary.cooldown_text(self.classified, self.sizes["n_in_cooldown"])
-        else:
-            record = literal_table(self.classified.sparkSession, [[None]], "cooldown_list string")
         total = F.lit(None).cast("long")
         if inputs.site_stats is not None:
             total = summary.newest_total(site_totals(inputs.site_stats)).scalar()
-        blacklisted = blacklist_entries(inputs.blacklist_docs).select(F.count("*")).scalar()
-        outcomes = summary.outcome_totals(self.decisions).select(F.struct("*")).scalar()
+        quarantined = incomplete_rows(inputs.usage).select(F.count("*")).scalar()
         known = {**{name: getattr(policy, name) for name in _REPORTED_SETTINGS}, **self.sizes}
         numbers = {name: F.lit(value).cast("long").alias(name) for name, value in known.items()}
-        return record.withColumn("outcomes", outcomes).select(
+        return summary.outcome_totals(self.decisions).select(
             summary.time_text(run_time).alias("run_time"),
             F.lit(inputs.usage_source).alias("usage_source"),
             F.lit(inputs.blacklist_source).alias("blacklist_source"),
             *(number for name, number in numbers.items() if not name.startswith("n_")),
             summary.percent_of(numbers["qualifying_items"], total).alias("qualifying_percent"),
             total.alias("total_items"),
-            blacklisted.alias("blacklist_entries"),
+            quarantined.alias("quarantined_rows"),
+            *(size.alias(name) for name, size in inputs.list_sizes().items()),
             *(number for name, number in numbers.items() if name.startswith("n_")),
-            "cooldown_list",
-            "outcomes.*",
+            "*",
             F.lit(policy.dry_run).alias("dry_run"),
             F.lit(stamp_of(run_time)).alias("run_ts"),
         )
@@ -88,22 +92,16 @@ def reconcile(inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
     The classification is computed at once, because the gates need its counts. A held direction
     costs no further work: its candidates get the outcome ``held`` and no position.
     """
-    classified = materialize(classify_inputs(inputs, policy), "classified")
-    sizes = set_sizes(classified, policy).first().asDict()
+    classified, sizes = _classified_with_sizes(inputs, policy)
     released = [gate.direction for gate in check_gates(sizes, policy) if gate.is_open]
     found, is_released = candidates(classified), F.col("direction").isin(released)
     nothing = F.lit(None).cast("long")
+    unchecked = {"position": nothing, "page_id": nothing, "outcome": F.lit(HELD)}
     decisions = found.where(~is_released).withColumns(
-        {"position": nothing, "page_id": nothing, "outcome": F.lit(HELD)}
+        {**unchecked, "found_restrictions": nothing.cast("string")}
     )
     if released:
-        queue = found.where(is_released)
-        attempted, evidence = run_together(
-            queue.sparkSession,
-            lambda: attempts(queue, policy),
-            lambda: gather_evidence(_concerning(queue, inputs), policy),
-        )
-        decisions = check_items(attempted, evidence, policy).unionByName(decisions)
+        decisions = _attempt(found.where(is_released), inputs, policy).unionByName(decisions)
     return Reconciliation(inputs, policy, classified, sizes, decisions)
 
 
@@ -132,18 +130,42 @@ def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFr
     return check_items(found, gather_evidence(inputs, policy), policy)
 
 
-def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
-    """Check an earlier ``batch`` of candidates against today's ``inputs``, before it is released.
+def recheck(batch: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> Reconciliation:
+    """Check an earlier ``batch`` of candidates, all of it, against today's ``inputs``.
 
     The batch's usage becomes ``planned_usage``. Usage and ownership are looked up afresh, but no
-    new candidate is taken in.
+    new candidate is taken in. An item that is no longer protected keeps the account that it had.
     """
-    refreshed = (
-        batch.select("direction", "qid", F.col("usage_count").alias("planned_usage"))
-        .join(item_usage(inputs.usage), "qid", "left")
-        .join(_protected(inputs, policy), "qid", "left")
+    classified, sizes = _classified_with_sizes(inputs, policy)
+    verdicts = verify_entries(inputs.legacy, inputs.audit_log, inputs.actors)
+    planned = batch.selectExpr(
+        "direction", "qid", "usage_count AS planned_usage", "username AS earlier_username"
+    )
+    owner = F.when(F.col("state") != UNPROTECTED, F.col("username"))
+    queue = materialize(
+        planned.join(classified.select("qid", "usage_count", "state", "username"), "qid", "left")
+        .join(verdicts.select("qid", "verified"), "qid", "left")
+        .withColumn("username", owner.otherwise(F.col("earlier_username")))
+        .drop("state", "earlier_username"),
+        "batch",
+    )
+    decisions = _attempt(queue, inputs, replace(policy, hard_limit=None))
+    return Reconciliation(inputs, policy, classified, sizes, decisions)
+
+
+def _classified_with_sizes(inputs: RunInputs, policy: Policy) -> tuple[DataFrame, dict[str, int]]:
+    classified = materialize(classify_inputs(inputs, policy), "classified")
+    return classified, set_sizes(classified, policy).first().asDict()
+
+
+def _attempt(queue: DataFrame, inputs: RunInputs, policy: Policy) -> DataFrame:
+    """Put the candidates of ``queue`` in order, and those within the cap through the checks."""
+    attempted, evidence = run_together(
+        queue.sparkSession,
+        lambda: attempts(queue, policy),
+        lambda: gather_evidence(_concerning(queue, inputs), policy),
     )
-    return check_items(refreshed, gather_evidence(inputs, policy), policy)
+    return check_items(attempted, evidence, policy)
 
 
 def _protected(inputs: RunInputs, policy: Policy) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import json
-import logging
-from collections.abc import Callable
-from dataclasses import asdict, astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -15,26 +13,18 @@ from pyspark.sql import functions as F
 
 from tidegate import storage
 from tidegate.functions.log_fields import stamp_of, time_of
-from tidegate.operators.changes import change_commands
-from tidegate.operators.summary import decision_log
+from tidegate.operators.gates import HELD
 from tidegate.plans.inputs import RunInputs
-from tidegate.plans.reconcile import Reconciliation, reconcile
-from tidegate.plans.validation import require_clean_usage
+from tidegate.plans.reconcile import recheck, reconcile
+from tidegate.plans.records import quarantine_defects, store_findings
+from tidegate.plans.validation import require_sound_inputs
 from tidegate.policy import DIRECTIONS, STANDARD, Policy
 from tidegate.session import run_together
-from tidegate.sinks.item_sets import write_item_sets
 from tidegate.sinks.outputs import Outputs
-from tidegate.sinks.quarantine import set_aside
 from tidegate.sinks.state import LogAuthor
 
-# A run's summary holds the cooldown list up to this length, about 100 MB. A longer list is never
-# cut short: the summary then has null, and the in_cooldown item set has all of it, in order.
-MAX_INLINE_COOLDOWN = 5_000_000
-
 _DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
 
-_log = logging.getLogger(__name__)
-
 
 class RunConflict(ValueError):
     """A run does not fit what its output folder already holds."""
@@ -50,6 +40,32 @@ def unfinished_run(outputs: Outputs) -> datetime | None:
     return None
 
 
+def release(
+    held_ts: int, inputs: RunInputs, outputs: Outputs, run_time: datetime, policy: Policy = STANDARD
+) -> DataFrame:
+    """Check the batch that the run ``held_ts`` held against today's ``inputs``, and apply it.
+
+    The release is a run of its own, with just these candidates and without size limits. A batch is
+    released once: a second call only finishes the first one, if that stopped. Returns the stored
+    decisions, with the ``planned_usage`` at which each item was held.
+    """
+    spark, runs = outputs.spark, outputs.runs
+    decided = storage.marked_folders(spark, runs, _DECIDED)
+    if str(held_ts) not in decided or stamp_of(run_time) <= held_ts:
+        raise RunConflict(f"There is no earlier run {held_ts} whose batch could be released")
+    for name in decided[decided.index(str(held_ts)) + 1 :]:
+        marker = storage.read_marker(spark, f"{runs}/{name}/{_DECIDED}")
+        if marker.get("releases") == held_ts and not marker["policy"]["dry_run"]:
+            run_time = time_of(int(name))
+    decisions = Run(inputs, outputs, run_time, policy.ungated(), releases=held_ts).execute()
+    planned = _held_by(held_ts, outputs).selectExpr("qid", "usage_count AS planned_usage")
+    return decisions.join(planned, "qid")
+
+
+def _held_by(run_ts: int, outputs: Outputs) -> DataFrame:
+    return outputs.decisions.read(run_ts).where(F.col("outcome") == HELD)
+
+
 @dataclass(frozen=True)
 class Run:
     """A run, identified by its ``run_time``, in four steps: decide, lift, add, report.
@@ -57,12 +73,15 @@ class Run:
     Each step marks its end in the output folder and is skipped from then on. A run that stopped is
     finished by executing it again: it goes on with the decisions that it stored, even if the inputs
     have changed since, so every change is applied and logged exactly once.
+
+    A run that ``releases`` an earlier one takes that run's held candidates instead of today's.
     """
 
     inputs: RunInputs
     outputs: Outputs
     run_time: datetime
     policy: Policy = STANDARD
+    releases: int | None = None
 
     @property
     def run_ts(self) -> int:
@@ -80,17 +99,23 @@ class Run:
     def decide(self) -> None:
         """Store the quarantine, item sets, decisions, commands and decision log."""
         if self._has(_DECIDED):
-            if self._marker(_DECIDED)["policy"] != self._settings():
-                raise RunConflict(f"Run {self.run_ts} was started under a different policy")
+            marker = self._marker(_DECIDED)
+            if (marker["policy"], marker.get("releases")) != (self._settings(), self.releases):
+                raise RunConflict(f"Run {self.run_ts} was started with a different policy or batch")
             return
-        inputs = self.inputs
-        if not self.policy.dry_run:
+        inputs, policy = self.inputs, self.policy
+        if not policy.dry_run:
             self._require_turn()
-        if self.policy.strict:
-            require_clean_usage(inputs.usage, inputs.bad_usage_lines)
-        find_author = partial(LogAuthor.find, inputs.audit_log, inputs.actors, self.policy.account)
-        author, *_ = self._together(find_author, self._store_findings, self._quarantine)
-        self._mark(_DECIDED, policy=self._settings(), author=astuple(author))
+        if policy.strict:
+            require_sound_inputs(inputs)
+        author, *_ = run_together(
+            self.outputs.spark,
+            partial(LogAuthor.find, inputs.audit_log, inputs.actors, policy.account),
+            self._store_findings,
+            partial(quarantine_defects, inputs, policy, self.outputs, self.run_ts),
+        )
+        notes = {"policy": self._settings(), "author": astuple(author), "releases": self.releases}
+        self._mark(_DECIDED, **notes)
 
     def apply(self, direction: str) -> None:
         """Store the state after the changes of one direction. A dry run stores none."""
@@ -100,23 +125,15 @@ class Run:
             return
         if step and self._version(step - 1) not in stored:
             raise RunConflict("A run's lifts must be stored before its adds")
-        before = state.restrictions(self._version(step - 1)) if step else self.inputs.restrictions
+        before = None if step else self.inputs.restrictions
         commands = self.outputs.changes.read(self.run_ts).where(F.col("direction") == direction)
         author = LogAuthor(*self._marker(_DECIDED)["author"])
         state.commit(self._version(step), before, commands, author, self.run_ts)
 
     def report(self) -> None:
         """Add the summary to the history, and publish it if the run really changed something."""
-        if self._has(_FINISHED):
-            return
-        history = self.outputs.summaries
-        summary = self.outputs.spark.read.schema(history.schema).parquet(self._path("summary"))
-        figures = summary.drop("cooldown_list").first()
-        _log.info("Run finished: %s", figures.asDict())
-        publish = not self.policy.dry_run and figures["added"] + figures["lifted"] > 0
-        publishing = [partial(self.outputs.publish, summary)] if publish else []
-        self._together(partial(history.replace, self.run_ts, summary), *publishing)
-        self._mark(_FINISHED, published=publish)
+        if not self._has(_FINISHED):
+            self._mark(_FINISHED, published=self.outputs.report(self.run_ts))
 
     def _require_turn(self) -> None:
         """A real run must follow all others, or it would order their changes a second time."""
@@ -125,36 +142,12 @@ class Run:
         if any(version > self._version(0) for version in self.outputs.state.versions()):
             raise RunConflict(f"Run {self.run_ts} is older than the stored state")
 
-    def _quarantine(self) -> None:
-        writes = [
-            partial(set_aside, rows, f"{self.outputs.quarantine(problem)}/run_ts={self.run_ts}")
-            for problem, rows in self.inputs.defects(self.policy).items()
-        ]
-        self._together(*writes)
-
     def _store_findings(self) -> None:
-        found = reconcile(self.inputs, self.policy)
-        self._together(
-            partial(self._store_decisions, found),
-            partial(write_item_sets, found.classified, self.outputs.item_sets),
-        )
-
-    def _store_decisions(self, found: Reconciliation) -> None:
-        outputs, run_ts, policy = self.outputs, self.run_ts, self.policy
-        decisions = outputs.decisions.replace(run_ts, found.decisions)
-        self._together(
-            lambda: self._draft_summary(replace(found, decisions=decisions)),
-            lambda: outputs.changes.replace(run_ts, change_commands(decisions, run_ts, policy)),
-            lambda: outputs.decision_log.replace(run_ts, decision_log(decisions)),
-        )
-
-    def _draft_summary(self, found: Reconciliation) -> None:
-        list_fits = found.sizes["n_in_cooldown"] <= MAX_INLINE_COOLDOWN
-        summary = found.summary(self.run_time, with_cooldown_list=list_fits)
-        storage.store(summary, self._path("summary"))
-
-    def _together(self, *actions: Callable[[], Any]) -> list[Any]:
-        return run_together(self.outputs.spark, *actions)
+        if self.releases is None:
+            found = reconcile(self.inputs, self.policy)
+        else:
+            found = recheck(_held_by(self.releases, self.outputs), self.inputs, self.policy)
+        store_findings(found, self.outputs, self.run_ts, self.run_time, self.outputs.item_sets)
 
     def _settings(self) -> dict[str, Any]:
         return json.loads(json.dumps(asdict(self.policy)))

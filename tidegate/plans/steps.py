@@ -97,8 +97,10 @@ def already_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The numbers of listed and qualifying items and the size of each item set, as one row."""
-    return classify.set_sizes(classified_in(Tables(spark, tables_dir)))
+    """The sizes of the usage list, the item sets, the legacy list and the blacklist, as one row."""
+    tables = Tables(spark, tables_dir)
+    sizes = classify.set_sizes(classified_in(tables))
+    return sizes.withColumns(RunInputs.from_tables(tables).list_sizes())
 
 
 def sort_by_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ from tidegate.operators.joins import lookup
 from tidegate.operators.legacy import incomplete_entries
 from tidegate.operators.sizing import fits_broadcast, measured
 from tidegate.operators.usage import repeated_items
+from tidegate.plans.inputs import RunInputs
 from tidegate.session import run_together
 from tidegate.sources.payloads import unreadable_blacklists, unusable_responses
 from tidegate.sources.tables import Tables
 
 
 class InvalidInput(ValueError):
-    """A strict run has met a usage list that it does not trust."""
+    """A strict run has met an input that it does not trust."""
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,16 @@ def validate(tables: Tables, quarantine: str, *, strict: bool = False) -> DataFr
     return counts.withColumn("passed", F.col("failed") == 0)
 
 
+def require_sound_inputs(inputs: RunInputs) -> None:
+    """Raise :class:`InvalidInput` for an unreadable blacklist or a usage list with defects.
+
+    Without a part of the blacklist, a run would protect items that must stay open.
+    """
+    if unreadable := unreadable_blacklists(inputs.blacklist_docs).select("doc_id").take(1):
+        raise InvalidInput(f"The blacklist document {unreadable[0]['doc_id']} is unreadable")
+    require_clean_usage(inputs.usage, inputs.bad_usage_lines)
+
+
 def require_clean_usage(usage: DataFrame, bad_lines: DataFrame | None = None) -> None:
     """Raise :class:`InvalidInput` if a list has null or repeated keys, null counts or bad lines."""
     failures = {check.name: _count(check.offenders) for check in usage_checks(usage)}

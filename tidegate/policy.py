@@ -38,7 +38,8 @@ class Policy:
         min_subscribers: Sites that must use an item before it is protected.
         subscriber_cap: The count at which subscribers are no longer told apart.
         dry_run: Decide and report, but change and publish nothing.
-        strict: Refuse a usage list with null or repeated keys, null counts or bad lines.
+        strict: Refuse a usage list with null or repeated keys, null counts or bad lines, and a
+            blacklist with an unreadable document.
         account: The name under which the job logs its changes.
         also_trusted: Further accounts whose protections the job may lift.
         target: The restriction that the job sets and lifts.

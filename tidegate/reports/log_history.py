@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tidegate.operators.events import (
     PROTECT,
     UNPROTECT,
     action_counts,
+    logged_since,
     protection_events,
     with_bot_flag,
     with_username,
@@ -96,7 +99,7 @@ def delays(audit_log: DataFrame, snapshots: DataFrame, policy: Policy = STANDARD
     The median is exact. It is read off a distributed sort, so no task holds a list's delays.
     """
     calendar, slot, delay = Calendar.of(snapshots), F.col("slot"), F.col("delay")
-    protects = _since(protection_events(audit_log, [PROTECT]), calendar)
+    protects = protection_events(_since(audit_log, calendar), [PROTECT])
     first_protects = _per_slot(protects, calendar, F.min(stamp_seconds(F.col("log_ts"))))
     next_protect = F.array_min(F.filter("per_slot", lambda event: event["slot"] >= slot))["value"]
     waited = next_protect - midnight_seconds(calendar.date_at(slot))
@@ -146,7 +149,7 @@ def compliance(
 ) -> DataFrame:
     """Whether each past change by the job agreed with the usage list in force on its day."""
     calendar = Calendar.of(snapshots)
-    events = _since(protection_events(audit_log, [PROTECT, UNPROTECT]), calendar)
+    events = protection_events(_since(audit_log, calendar), [PROTECT, UNPROTECT])
     in_force = calendar.date_at(calendar.slot_on(stamp_date(F.col("log_ts"))))
     own = with_bot_flag(events, actors, policy.account).where("by_bot")
     changes = own.select("log_id", "qid", "log_action", in_force.alias("snapshot_date"))
@@ -194,11 +197,11 @@ def monthly_activity(audit_log: DataFrame, actors: DataFrame) -> DataFrame:
     )
 
 
-def _since(events: DataFrame, calendar: Calendar) -> DataFrame:
-    """The events from the day of the first list on."""
+def _since(audit_log: DataFrame, calendar: Calendar) -> DataFrame:
+    """The log from the day of the first list on."""
     if not calendar:
-        return events.where(F.lit(False))
-    return events.where(F.col("log_ts") >= int(f"{calendar.dates[0]:%Y%m%d}000000"))
+        return audit_log.where(F.lit(False))
+    return logged_since(audit_log, datetime.combine(calendar.dates[0], time.min))
 
 
 def _per_slot(events: DataFrame, calendar: Calendar, value: Column) -> DataFrame:

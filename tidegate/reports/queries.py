@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.operators.chains import resolve_redirects
@@ -11,10 +13,13 @@ from tidegate.operators.usage import current_usage, latest_list
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import check_all_candidates
 from tidegate.policy import DEFAULT_RUN_TIME
-from tidegate.reports import audits, log_history, sketches, tuning, usage_trends
+from tidegate.reports import audits, follow_up, log_history, sketches, tuning, usage_trends
 from tidegate.sources.payloads import blacklist_entries, site_totals
 from tidegate.sources.tables import Tables
 
+# The site copies its tables an hour before each weekly run.
+_COPIES_TAKEN_AT = tuple(DEFAULT_RUN_TIME + timedelta(weeks=week, hours=-1) for week in (0, 1))
+
 
 def qualifying_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usage list, how many items qualify, and their share of all the site's items."""
@@ -118,6 +123,13 @@ def restriction_log_mismatches(spark: SparkSession, tables_dir: str) -> DataFram
     return audits.log_mismatches(tables.audit_log, tables.page_restrictions, tables.item_pages)
 
 
+def restriction_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week's changes to the restrictions, traced to the job, a person, an expiry or nothing."""
+    tables = Tables(spark, tables_dir)
+    copies = tables.page_restrictions, tables.later_restrictions
+    return follow_up.restriction_changes(*copies, _COPIES_TAKEN_AT, tables.later_log, tables.actors)
+
+
 def blacklist_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each blacklisted id is stale, blocks a protection, or is protected regardless."""
     tables = Tables(spark, tables_dir)

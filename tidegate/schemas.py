@@ -50,3 +50,6 @@ SITE_STATS_RESPONSES = _schema(
     fetch_id=LongType(), fetched_at=TimestampType(), payload=StringType()
 )
 APPLY_FAILURES = _schema(qid=StringType(), failed_at=TimestampType(), error_text=StringType())
+
+# The next delivery of the log, and the copy of the restrictions that was taken with it.
+LATER_LOG, LATER_RESTRICTIONS = AUDIT_LOG, PAGE_RESTRICTIONS

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tidegate.functions.strict_json import allow_repeated_keys
+
 # No result depends on these settings, so the library also runs in a session made elsewhere.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,7 +32,9 @@ def start_session(
 ) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, spark-submit chooses."""
     builder = SparkSession.builder.appName("tidegate").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    allow_repeated_keys(spark)
+    return spark
 
 
 @contextmanager

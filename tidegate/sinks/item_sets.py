@@ -20,7 +20,7 @@ def write_item_sets(classified: DataFrame, folder: str) -> None:
     ``classified`` is read once per set, so it should be a stored table.
     """
     writes = [
-        partial(write_tsv, items.of(classified), f"{folder}/{name}", header=True)
+        partial(write_tsv, items.of(classified), f"{folder}/{name}")
         for name, items in ITEM_SETS.items()
     ]
     run_together(classified.sparkSession, *writes)
@@ -31,6 +31,6 @@ def read_item_sets(spark: SparkSession, folder: str) -> DataFrame:
     sets = []
     for name, items in ITEM_SETS.items():
         schema = ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in items.shown)
-        rows = read_tsv(spark, f"{folder}/{name}", schema, header=True)
+        rows = read_tsv(spark, f"{folder}/{name}", schema)
         sets.append(rows.select(F.lit(name).alias("set_name"), "*"))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sets)

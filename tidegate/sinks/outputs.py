@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import storage
+from tidegate.operators.summary import with_cooldown_list
+from tidegate.session import run_together
 from tidegate.sinks.partitions import PartitionedTable
 from tidegate.sinks.state import StateStore
 
-DECISION_COLUMNS = (
-    "direction string, qid string, usage_count long, username string, page_id long, outcome string"
+_log = logging.getLogger(__name__)
+
+_KEY_TYPES = {"run_ts": "long", "snapshot_date": "date"}
+_DECISION_COLUMNS = (
+    "direction string, qid string, usage_count long, username string, page_id long, "
+    "outcome string, found_restrictions string, position long"
 )
-CHANGE_COLUMNS = (
+_CHANGE_COLUMNS = (
     "qid string, run_ts long, direction string, page_id long, kind string, level string, "
     "expiry string, expected_state string, reason string"
 )
@@ -24,39 +33,55 @@ _SUMMARY_COLUMNS = (
     "run_time string, usage_source string, blacklist_source string, add_threshold long, "
     "lift_threshold long, add_limit long, lift_limit long, hard_limit long, min_subscribers long, "
     "listed_items long, qualifying_items long, qualifying_percent double, total_items long, "
-    "blacklist_entries long, n_protected long, n_managed long, n_other long, n_already_set long, "
-    "n_to_add long, n_to_lift long, n_in_cooldown long, cooldown_list string, added long, "
-    "lifted long, add_stats string, lift_stats string, dry_run boolean, run_ts long"
+    "quarantined_rows long, legacy_items long, blacklist_entries long, n_protected long, "
+    "n_managed long, n_other long, n_already_set long, n_to_add long, n_to_lift long, "
+    "n_in_cooldown long, added long, lifted long, add_stats string, lift_stats string, "
+    "dry_run boolean, run_ts long"
 )
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """Everything that runs have written to ``folder``. One job at a time may use it."""
+    """Everything that runs have written to ``folder``. One job at a time may use it.
+
+    Runs are told apart by ``key``: their ``run_ts``, or the ``snapshot_date`` of their usage list.
+    """
 
     spark: SparkSession
     folder: str
+    key: str = "run_ts"
 
     @property
     def decisions(self) -> PartitionedTable:
         """Every run's candidates and their outcomes."""
-        return self._per_run("decisions", f"{DECISION_COLUMNS}, position long, run_ts long")
+        return self._per_run("decisions", _DECISION_COLUMNS)
+
+    @property
+    def left_alone(self) -> PartitionedTable:
+        """The items that each run only reported: those in cooldown and those already set."""
+        columns = "qid string, action string, usage_count long, username string"
+        return self._per_run("left_alone", columns)
 
     @property
     def changes(self) -> PartitionedTable:
         """Every run's commands, for the client that carries them out."""
-        return self._per_run("changes", CHANGE_COLUMNS)
+        return self._per_run("changes", _CHANGE_COLUMNS)
 
     @property
     def decision_log(self) -> PartitionedTable:
         """Every run's decisions in words."""
-        return self._per_run("decision_log", f"{_LOG_COLUMNS}, run_ts long")
+        return self._per_run("decision_log", _LOG_COLUMNS)
 
     @property
     def summaries(self) -> PartitionedTable:
-        """The history: one summary record per finished run, dry runs included."""
+        """The history: one row of figures per finished run, dry runs included."""
         return self._per_run("summaries", _SUMMARY_COLUMNS)
 
+    @property
+    def cooldown_pages(self) -> PartitionedTable:
+        """The other part of each summary: the run's whole cooldown list, in pages."""
+        return self._per_run("cooldown_pages", "page_no long, items long, cooldown_list string")
+
     @property
     def state(self) -> StateStore:
         """The restrictions and log events that the runs' changes lead to."""
@@ -76,12 +101,26 @@ class Outputs:
         """The folder for input rows that were set aside because of ``problem``."""
         return f"{self.folder}/quarantine/{problem}"
 
-    def publish(self, summary: DataFrame) -> None:
-        """Make ``summary`` the published report."""
-        storage.store(summary, self._published)
+    def draft(self, run: int | date, figures: DataFrame) -> None:
+        """Keep a run's figures until it reports."""
+        storage.store(figures, f"{self.runs}/{run}/summary")
+
+    def report(self, run: int | date) -> bool:
+        """Add a run's draft to the history. Publishes it, and says so, after a real change."""
+        draft = self.spark.read.schema(_SUMMARY_COLUMNS).parquet(f"{self.runs}/{run}/summary")
+        figures = draft.first()
+        _log.info("Run finished: %s", figures.asDict())
+        publish = not figures["dry_run"] and figures["added"] + figures["lifted"] > 0
+        publishing = [partial(storage.store, draft, self._published)] if publish else []
+        run_together(self.spark, partial(self.summaries.replace, run, draft), *publishing)
+        return publish
+
+    def summary(self, run: int | date) -> DataFrame:
+        """A finished run's whole record as one row: its figures and its ``cooldown_list``."""
+        return with_cooldown_list(self.summaries.read(run), self.cooldown_pages.read(run))
 
     def published(self) -> DataFrame:
-        """The published report: the summary of the last real run that changed something, if any."""
+        """The figures of the last real run that changed something, if any. Its pages stay too."""
         paths = [self._published] if storage.exists(self.spark, self._published) else []
         return self.spark.read.schema(_SUMMARY_COLUMNS).parquet(*paths)
 
@@ -89,5 +128,7 @@ class Outputs:
     def _published(self) -> str:
         return f"{self.folder}/published"
 
-    def _per_run(self, name: str, schema: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", "run_ts", schema)
+    def _per_run(self, name: str, columns: str) -> PartitionedTable:
+        key = f"{self.key} {_KEY_TYPES[self.key]}"
+        schema = columns if key in columns else f"{columns}, {key}"
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", self.key, schema)

@@ -54,13 +54,17 @@ class StateStore:
     def commit(
         self,
         version: str,
-        restrictions: DataFrame,
+        restrictions: DataFrame | None,
         commands: DataFrame,
         author: LogAuthor,
         log_ts: int,
         **notes: Any,
     ) -> None:
-        """Store ``restrictions`` after the stored ``commands`` as a new version, and log them."""
+        """Store ``restrictions`` after the stored ``commands`` as a new version, and log them.
+
+        Without ``restrictions``, those of the last version are meant. If no command changes them,
+        the new version refers to them instead of holding a copy.
+        """
         last_id = author.last_log_id
         if earlier := self.versions():
             if version <= earlier[-1]:
@@ -72,12 +76,16 @@ class StateStore:
             stored = storage.store(events, self._path(version, "log_events"))
             return stored.select(F.ifnull(F.max("log_id"), F.lit(last_id))).first()[0]
 
-        def store_restrictions() -> None:
-            changed = apply_commands(restrictions, commands)
-            storage.store(changed, self._path(version, "restrictions"))
+        def store_restrictions() -> str:
+            if restrictions is None and commands.isEmpty():
+                return self._holder(earlier[-1])
+            before = self.restrictions(earlier[-1]) if restrictions is None else restrictions
+            storage.store(apply_commands(before, commands), self._path(version, "restrictions"))
+            return version
 
-        new_last_id, _ = run_together(self.spark, log_events, store_restrictions)
-        record = {"author": [author.account, author.actor_id, new_last_id], "log_ts": log_ts}
+        new_last_id, holder = run_together(self.spark, log_events, store_restrictions)
+        signed = [author.account, author.actor_id, new_last_id]
+        record = {"author": signed, "log_ts": log_ts, "restrictions": holder}
         storage.write_marker(self.spark, self._path(version, _COMMITTED), {**notes, **record})
 
     def notes(self, version: str) -> dict[str, Any]:
@@ -91,12 +99,16 @@ class StateStore:
     def restrictions(self, version: str) -> DataFrame:
         """The whole restriction table in ``version``."""
         reader = self.spark.read.schema(schemas.PAGE_RESTRICTIONS)
-        return reader.parquet(self._path(version, "restrictions"))
+        return reader.parquet(self._path(self._holder(version), "restrictions"))
 
     def log_events(self) -> DataFrame:
         """The raw log rows that all versions have added."""
         paths = [self._path(version, "log_events") for version in self.versions()]
         return self.spark.read.schema(schemas.AUDIT_LOG).parquet(*paths)
 
+    def _holder(self, version: str) -> str:
+        """The version in whose folder the restrictions of ``version`` lie."""
+        return self.notes(version).get("restrictions", version)
+
     def _path(self, version: str, name: str) -> str:
         return f"{self.folder}/{version}/{name}"

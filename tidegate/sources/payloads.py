@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tidegate.functions import strict_json
 from tidegate.operators.sizing import spread_if_small
+from tidegate.storage import materialize
+
+_IDENTIFYING = ("doc_id", "response_id", "fetch_id", "qid")
 
 
 def read_saved_answers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -59,14 +62,21 @@ def subscriber_count(responses: DataFrame) -> Column:
     return F.array_size(_subscribers(responses, "struct<>"))
 
 
-def subscriber_entries(responses: DataFrame) -> DataFrame:
-    """One row per entry of every usable response. A response saved twice counts once."""
-    entries = F.posexplode(subscriber_sites(responses)).alias("index", "site")
-    return (
-        spread_if_small(responses.dropDuplicates(["response_id"]))
-        .select("response_id", "qid", entries)
+def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per entry of every usable response, and the unusable responses, from one parse.
+
+    A usable response that was saved twice counts once.
+    """
+    sites = F.col("sites")
+    parsed = spread_if_small(responses).withColumn("sites", subscriber_sites(responses))
+    slim = parsed.withColumn("payload", F.when(sites.isNull(), F.col("payload")))
+    stored = materialize(slim, "responses")
+    entries = (
+        stored.dropDuplicates(["response_id"])
+        .select("response_id", "qid", F.posexplode(sites).alias("index", "site"))
         .select("response_id", (F.col("index") + 1).alias("position"), "qid", "site")
     )
+    return entries, stored.where(sites.isNull()).drop(sites)
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def unreadable_statistics(responses: DataFrame) -> DataFrame:
 
 
 def _elements(documents: DataFrame) -> Column:
-    return _extract(documents, "array<variant>")
+    return _extract(documents, strict_json.ELEMENTS)
 
 
 def _subscribers(responses: DataFrame, entry: str) -> Column:
@@ -100,6 +110,6 @@ def _total_items(responses: DataFrame) -> Column:
 
 
 def _extract(answers: DataFrame, shape: str, *keys: str) -> Column:
-    # JSON allows a key twice in an object. Spark accepts that only by this session-wide switch.
-    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return strict_json.extract(F.col("payload"), shape, *keys)
+    ids = [name for name in _IDENTIFYING if name in answers.columns]
+    name = F.to_json(F.struct(*ids)) if ids else F.lit("an answer without an id")
+    return strict_json.extract(F.col("payload"), name, shape, *keys)

@@ -20,10 +20,9 @@ def scan_blacklist_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_subscribers_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved subscriber response as rows of item and site. Unusable ones are quarantined."""
-    responses = Tables(spark, tables_dir).subscriber_responses
-    quarantine = scratch_path(spark, "quarantine")
-    set_aside(payloads.unusable_responses(responses), f"{quarantine}/response_unusable")
-    return payloads.subscriber_entries(responses)
+    entries, unusable = payloads.split_responses(Tables(spark, tables_dir).subscriber_responses)
+    set_aside(unusable, f"{scratch_path(spark, 'quarantine')}/response_unusable")
+    return entries
 
 
 def scan_site_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:

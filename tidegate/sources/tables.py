@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegate import schemas, storage
+from tidegate.functions.strict_json import allow_repeated_keys
 
 
 class _Table:
@@ -47,6 +48,12 @@ class Tables:
     subscriber_responses = _Table(schemas.SUBSCRIBER_RESPONSES)
     site_stats_responses = _Table(schemas.SITE_STATS_RESPONSES)
     apply_failures = _Table(schemas.APPLY_FAILURES)
+    later_log = _Table(schemas.LATER_LOG)
+    later_restrictions = _Table(schemas.LATER_RESTRICTIONS)
+
+    def __post_init__(self) -> None:
+        """Every job starts here, also in a session that was made elsewhere."""
+        allow_repeated_keys(self.spark)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""

@@ -1,4 +1,4 @@
-"""Tab-separated files from which every value comes back as it was written.
+"""Tab-separated files with a header, from which every value comes back as it was written.
 
 Null is an empty field and the empty string is ``""``. A value with a tab, quote or line break is
 quoted, with its quotes doubled. White space and backslashes mean nothing special.
@@ -11,8 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidegate import schemas
-
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
@@ -24,22 +22,15 @@ _DIALECT = {
 }
 
 
-def write_tsv(frame: DataFrame, path: str, *, header: bool) -> None:
+def write_tsv(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as the TSV files at ``path``. Sorted rows stay sorted across file names."""
-    frame.write.mode("overwrite").csv(path, header=header, **_DIALECT)
+    frame.write.mode("overwrite").csv(path, header=True, **_DIALECT)
 
 
-def read_tsv(
-    spark: SparkSession, path: str, schema: StructType | str, *, header: bool
-) -> DataFrame:
-    """Read TSV files, naming columns by position. A value of the wrong type fails the read."""
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what :func:`write_tsv` wrote. One task wrote each file, and one task reads it."""
     # Spark turns every value equal to nullValue into null, so it must be one that no file holds.
     never_written = uuid.uuid4().hex
     return spark.read.schema(schema).csv(
-        path, header=header, multiLine=True, nullValue=never_written, mode="FAILFAST", **_DIALECT
+        path, header=True, multiLine=True, nullValue=never_written, mode="FAILFAST", **_DIALECT
     )
-
-
-def read_legacy_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read the headerless list of older protections: item, log id and protecting account."""
-    return read_tsv(spark, path, schemas.LEGACY_PROTECTIONS, header=False)

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from tidegate import schemas, storage
 from tidegate.functions.literals import literal_table
-from tidegate.functions.log_fields import stamp_of
-from tidegate.operators.changes import change_commands
+from tidegate.functions.log_fields import stamp_of, time_of, utc_date
+from tidegate.operators.classify import ITEM_SETS
 from tidegate.operators.events import newest_event_time
 from tidegate.operators.history import Calendar
 from tidegate.operators.protection import decisive_log
 from tidegate.operators.usage import list_of
 from tidegate.plans.inputs import RunInputs
-from tidegate.plans.reconcile import check_all_candidates, reconcile
-from tidegate.plans.validation import require_clean_usage
+from tidegate.plans.reconcile import reconcile
+from tidegate.plans.records import quarantine_defects, store_findings
+from tidegate.plans.validation import require_sound_inputs
 from tidegate.session import run_together
-from tidegate.sinks.outputs import CHANGE_COLUMNS, DECISION_COLUMNS
-from tidegate.sinks.partitions import PartitionedTable
+from tidegate.sinks.outputs import Outputs
 from tidegate.sinks.state import LogAuthor, StateStore
 from tidegate.sources.tables import Tables
 from tidegate.streaming.job import StreamJob
@@ -31,48 +31,67 @@ from tidegate.streaming.tables import AppendTable
 
 REPEATED, LATE, EMPTY = "repeated", "late", "empty"
 
+_REPORTED = (
+    *("listed_items", "qualifying_items", "total_items", "qualifying_percent"),
+    *("quarantined_rows", "legacy_items", "blacklist_entries"),
+    *(f"n_{name}" for name in ITEM_SETS),
+    *("added", "lifted", "add_stats", "lift_stats"),
+)
+
 
 @dataclass(frozen=True)
 class _Baseline:
-    """The site before the first run: its inputs, who signs new events, and its newest stamp."""
+    """The site that runs start from: its inputs, who signs new events, and its newest stamp."""
 
     inputs: RunInputs
     author: LogAuthor
     log_ts: int
 
+    @classmethod
+    def of(cls, inputs: RunInputs, account: str) -> _Baseline:
+        log = inputs.audit_log
+        author, newest = run_together(
+            log.sparkSession,
+            partial(LogAuthor.find, log, inputs.actors, account),
+            partial(newest_event_time, log),
+        )
+        return cls(inputs, author, stamp_of(newest) if newest else 0)
+
 
 @dataclass(frozen=True)
 class AnnouncedRuns(StreamJob):
-    """Decides and applies one run per announced list, each on the state that the last one left.
+    """Decides, applies and reports one run per announced list.
 
     The inbox receives manifests; the lists and the starting state are in ``tables``. A manifest
     starts a run if its list has rows and is newer than all that were run. The state's version for
     a list is written last, so a list with a version is done, and one without is done over.
 
-    After the first run, the restrictions and the log change only by the job's own hand. To take in
-    what people do on the site, refresh the tables and start a :class:`~tidegate.plans.run.Run`.
+    By default each run goes on from the state that the last one left, so after the first, the
+    restrictions and the log change only by the job's own hand. With ``fresh_state``, each reads
+    them from ``tables`` as they are by then. It sees what people did in between, and sees its own
+    earlier changes as far as the site has carried them out.
     """
 
     tables: Tables
+    fresh_state: bool = False
 
     def __post_init__(self) -> None:
         if self.policy.dry_run:
             raise ValueError("Each run needs the state that the last one left, so none can be dry")
 
     @property
-    def state(self) -> StateStore:
-        """The restrictions and log events after each list, with its date as the version."""
-        return StateStore(self.spark, f"{self.folder}/state")
+    def outputs(self) -> Outputs:
+        """Each list's decisions, commands, decision log, quarantine and summary."""
+        return Outputs(self.spark, self.folder, "snapshot_date")
 
     @property
-    def decisions(self) -> PartitionedTable:
-        """Each list's candidates and their outcomes."""
-        return self._per_list("decisions", DECISION_COLUMNS)
+    def state(self) -> StateStore:
+        """The restrictions and log events after each list, with its date as the version."""
+        return self.outputs.state
 
-    @property
-    def changes(self) -> PartitionedTable:
-        """Each list's commands."""
-        return self._per_list("changes", CHANGE_COLUMNS)
+    def item_sets(self, day: date) -> str:
+        """The folder with the item sets of one list's run."""
+        return f"{self.outputs.item_sets}/snapshot_date={day}"
 
     @property
     def skipped(self) -> AppendTable:
@@ -106,43 +125,56 @@ class AnnouncedRuns(StreamJob):
         self.skipped.write(batch_id, self._skipped_in(batch, verdicts))
 
     def result(self) -> DataFrame:
-        done = F.col("snapshot_date").cast("string").isin(self.state.versions())
-        decisions = self.decisions.read().where(done)
+        decisions = self._of_finished_runs(self.outputs.decisions.read())
         return decisions.select("snapshot_date", "qid", "direction", "usage_count", "outcome")
 
+    def reports(self) -> DataFrame:
+        """The history of reports: each list's figures, and whether they were ``published``."""
+        history = self._of_finished_runs(self.outputs.summaries.read())
+        published = (F.col("added") + F.col("lifted") > 0).alias("published")
+        return history.select("snapshot_date", *_REPORTED, published)
+
+    def _of_finished_runs(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("snapshot_date").cast("string").isin(self.state.versions()))
+
     def _run(
         self, baseline: _Baseline, day: date, usage: DataFrame, run_time: datetime, batch_id: int
     ) -> None:
-        state, policy = self.state, self.policy
+        outputs, state, policy = self.outputs, self.state, self.policy
+        goes_on = bool(state.versions()) and not self.fresh_state
+        inputs = baseline.inputs.carried_over(state) if goes_on else baseline.inputs
+        statistics = inputs.site_stats
+        if statistics is not None:
+            statistics = statistics.where(utc_date(F.col("fetched_at")) <= day)
+        inputs = replace(inputs, usage=usage, site_stats=statistics)
         if policy.strict:
-            require_clean_usage(usage)
-        inputs = replace(baseline.inputs.carried_over(state), usage=usage)
-        if policy == replace(policy.ungated(), hard_limit=None):
-            decisions = check_all_candidates(inputs, policy)
-        else:
-            decisions = reconcile(inputs, policy).decisions
+            require_sound_inputs(inputs)
         # The run's events must be the log's newest, even if its manifest is older than the log.
         stamps = [state.notes(version)["log_ts"] for version in state.versions()[-1:]]
         log_ts = max(stamp_of(run_time), baseline.log_ts, *stamps)
-        commands = change_commands(self.decisions.replace(day, decisions), log_ts, policy)
-        commands = self.changes.replace(day, commands)
-        state.commit(
-            str(day), inputs.restrictions, commands, baseline.author, log_ts, batch=batch_id
-        )
+
+        def decide() -> None:
+            found = reconcile(inputs, policy)
+            store_findings(found, outputs, day, time_of(log_ts), self.item_sets(day))
+
+        run_together(self.spark, decide, partial(quarantine_defects, inputs, policy, outputs, day))
+        outputs.report(day)
+        before, commands = None if goes_on else inputs.restrictions, outputs.changes.read(day)
+        state.commit(str(day), before, commands, baseline.author, log_ts, batch=batch_id)
 
     def _baseline(self) -> _Baseline:
-        """The starting state. The whole log is read for it once, and not again for each list."""
+        """The starting state. Unless it must be fresh, the whole log is read for it only once."""
         inputs = RunInputs.from_tables(self.tables)
-        log, actors = inputs.audit_log, inputs.actors
+        if self.fresh_state:
+            return _Baseline.of(inputs, self.policy.account)
         path, marker = f"{self.folder}/baseline/audit_log", f"{self.folder}/baseline/_COMPLETE"
         if not storage.exists(self.spark, marker):
-            author, newest, _ = run_together(
+            first, _ = run_together(
                 self.spark,
-                partial(LogAuthor.find, log, actors, self.policy.account),
-                partial(newest_event_time, log),
-                partial(storage.store, decisive_log(log, actors), path),
+                partial(_Baseline.of, inputs, self.policy.account),
+                partial(storage.store, decisive_log(inputs.audit_log, inputs.actors), path),
             )
-            notes = {"author": astuple(author), "log_ts": stamp_of(newest) if newest else 0}
+            notes = {"author": astuple(first.author), "log_ts": first.log_ts}
             storage.write_marker(self.spark, marker, notes)
         notes = storage.read_marker(self.spark, marker)
         inputs = replace(inputs, audit_log=self.spark.read.schema(schemas.AUDIT_LOG).parquet(path))
@@ -165,10 +197,6 @@ class AnnouncedRuns(StreamJob):
             .where(F.col("copies") > 0)
         )
 
-    def _per_list(self, name: str, columns: str) -> PartitionedTable:
-        schema = f"{columns}, snapshot_date date"
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", "snapshot_date", schema)
-
 
 def _reason_to_skip(day: date, done: Sequence[str], loaded: Sequence[date]) -> str | None:
     if str(day) in done:

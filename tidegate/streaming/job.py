@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidegate.functions.strict_json import allow_repeated_keys
 from tidegate.policy import STANDARD, Policy
 from tidegate.storage import passing_tables
 from tidegate.streaming.tables import AppendTable, Merge, UpsertTable
@@ -52,6 +53,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Go on from the checkpoint with a trigger, such as ``processingTime="1 hour"``."""
+        allow_repeated_keys(self.spark)
         return (
             self.source()
             .writeStream.outputMode("update")
