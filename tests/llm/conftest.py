@@ -2,7 +2,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.spark import plan_of
-from tidegate import storage
 
 
 @pytest.fixture(scope="session")
@@ -17,18 +16,12 @@ def sample_labels(sample_dir):
 
 
 @pytest.fixture
-def assert_native(monkeypatch):
+def assert_native(stored_plans):
     """A check that neither a result nor a table stored on the way to it needs Python in tasks."""
-    plans, store = [], storage.store
-
-    def watched(rows, path):
-        plans.append(plan_of(rows))
-        return store(rows, path)
 
     def check(result):
-        plan = "\n".join([*plans, plan_of(result)])
+        plan = "\n".join([*stored_plans, plan_of(result)])
         unwanted = ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop")
         assert [node for node in unwanted if node in plan] == []
 
-    monkeypatch.setattr(storage, "store", watched)
     return check
