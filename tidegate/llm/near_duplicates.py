@@ -27,7 +27,6 @@ from tidegate.llm.batches import lists, map_column, ranges
 from tidegate.llm.chosen_path import SAMPLE_SIZE, Search, candidate_edges, sample_tokens
 from tidegate.llm.components import components
 from tidegate.llm.exact_links import count_links
-from tidegate.llm.frames import without
 from tidegate.llm.key_filter import KeyFilter
 from tidegate.llm.words import BASE, Words, between_spaces
 from tidegate.operators.joins import lookup
@@ -82,10 +81,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each class, with all of its columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Other rows without an id all stay.
     """
     copies = jaccard_join(docs, width, search).where(F.col("doc_id") != F.col("class_id"))
-    return without(docs, materialize(copies, "copies")).dropDuplicates(["doc_id", "text"])
+    ids = materialize(copies.select("doc_id"), "copies")
+    kept = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _shingle_members(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
