@@ -5,9 +5,9 @@ import pytest
 
 from tests.support.messy_site import messy_site
 from tests.support.site import Site
-from tests.support.spark import plan_of, settings
+from tests.support.spark import plan_of
 from tidegate import storage
-from tidegate.session import start_session
+from tidegate.session import configured, start_session
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +33,7 @@ def as_on_a_cluster(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with configured(spark, large):
         yield
 
 
@@ -52,7 +52,7 @@ def stored_plans(monkeypatch):
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         yield
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.spark import frame, mapping, plan_of, rows_of, settings
+from tests.support.spark import frame, mapping, plan_of, rows_of
 from tests.support.sql import assert_matches_sql
 from tidegate import schemas
 from tidegate.catalog import ready_made_queries
@@ -21,6 +21,7 @@ from tidegate.plans.inputs import RunInputs
 from tidegate.plans.queries import DECISION_VIEW
 from tidegate.plans.reconcile import classify_inputs, reconcile
 from tidegate.reports.tuning import plan_rollout
+from tidegate.session import configured
 from tidegate.sources.tables import Tables
 from tidegate.sql_statements import statement
 
@@ -57,7 +58,7 @@ def test_a_lookup_spreads_a_hot_key(spark, hot_key):
 
 
 def test_a_small_dimension_is_broadcast_and_the_facts_are_not_shuffled(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         plan = plan_of(lookup(skewed(spark, 1), spark.range(1000).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
@@ -66,7 +67,7 @@ def test_a_small_dimension_is_broadcast_and_the_facts_are_not_shuffled(spark):
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_a_few_facts_filter_a_large_dimension_before_it_is_shuffled(spark, how):
     facts, dimension = spark.range(-2, 3).toDF("key"), spark.range(1_000_000).toDF("key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         result = lookup(facts, dimension, "key", how)
         assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 1000000", plan_of(result))
         assert rows_of(result) == rows_of(facts.join(dimension, "key", how))
@@ -102,7 +103,7 @@ def test_timelines_equal_a_window_and_split_a_hot_key(spark):
 
 
 def test_the_log_is_filtered_at_the_scan_and_reduced_before_the_last_shuffle(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(latest_protection(spark, sample_dir))
     assert "EqualTo(log_type,protect)" in plan
     assert "log_comment" not in plan
@@ -125,7 +126,7 @@ def test_classifying_looks_for_hot_keys_once_and_reduces_the_log_before_any_shuf
 def test_the_years_before_the_first_list_are_skipped_at_the_scan(
     spark, sample_dir, stored_plans, name
 ):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(ready_made_queries()[name](spark, sample_dir))
     scans = re.findall(r"PushedFilters: .*log_type.*", "\n".join([*stored_plans, plan]))
     assert scans and all("GreaterThanOrEqual(log_timestamp" in scan for scan in scans)
@@ -133,7 +134,7 @@ def test_the_years_before_the_first_list_are_skipped_at_the_scan(
 
 def test_a_small_batch_is_checked_without_shuffling_the_large_tables(spark, sample_dir):
     inputs = RunInputs.from_tables(Tables(spark, sample_dir))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
         assert not fits_broadcast(inputs.item_pages)
         decisions = reconcile(inputs).decisions.select(*DECISION_VIEW)
         assert not any("item_pages" in path for path in decisions.inputFiles())
