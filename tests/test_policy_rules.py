@@ -114,7 +114,7 @@ def test_a_held_lift_is_stopped_once_a_person_has_taken_the_protection_over(spar
     site = policy_cases()
     site.audit_log.append(log_row(999, "modify", DEFAULT_RUN_TIME, site.actor("ann"), "Q13", 13))
     today = RunInputs.from_tables(Tables(spark, site.write(tmp_path)))
-    checked = mapping(recheck(found.decisions, today, OPEN), "qid", "outcome")
+    checked = mapping(recheck(found.decisions, today, OPEN).decisions, "qid", "outcome")
     assert checked == ADDS | LIFTS | {"Q13": "notwhitelisted"}
 
 

@@ -145,7 +145,8 @@ def edit_restriction_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of the checks for all lifts and adds, with the page and account they concern."""
-    return check_all_candidates(RunInputs.from_tables(Tables(spark, tables_dir))).drop("verified")
+    checked = check_all_candidates(RunInputs.from_tables(Tables(spark, tables_dir)))
+    return checked.drop("verified", "found_restrictions")
 
 
 def gated_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
