@@ -39,6 +39,9 @@ _CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?¿¡'"\p{Pd}\p{Pi}\p{Pf}()
 # A language's common words are its articles, particles and the like, which are short.
 _COMMON_WORD_LENGTH = 5
 
+# A text with a smaller share of them is not in that language, and says nothing about their use.
+_MIN_COMMON_SHARE = 0.02
+
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _PROFILE = "lang string, words array<string>, word_shares array<double>, class_shares array<double>"
 
@@ -84,7 +87,7 @@ class LanguageProfile:
 def learn_profiles(docs: DataFrame, rules: Rules = STANDARD_RULES) -> list[LanguageProfile]:
     """A profile for each ``lang`` of ``docs``, from all of its texts that pass the base rules.
 
-    The shares are medians, so junk and copies do not bend them while they are under half of these.
+    The shares are medians, so junk and copies bend them little while they are under half of these.
     """
     return _measure_and_learn(docs, rules)[1]
 
@@ -267,10 +270,14 @@ def _median_profiles(
         rounded = F.transform(counts, lambda count: F.round(F.try_divide(count, F.col(total)), 3))
         return F.struct(F.lit(kind).alias("kind"), rounded.alias("shares"))
 
+    def word_shares(counts: Column) -> Column:
+        in_language = F.element_at(counts, -1) <= (1 - _MIN_COMMON_SHARE) * F.col("n_words")
+        return F.when(in_language, shares("words", counts, "n_words"))
+
     spark = measured.sparkSession
     languages = literal_table(spark, common.items(), "lang string, words array<string>")
     both = F.array(
-        shares("words", _word_histogram(F.col("words")), "n_words"),
+        given(_word_histogram(F.col("words")), word_shares),
         shares("classes", F.col("class_counts"), "n_chars"),
     )
     medians = (
