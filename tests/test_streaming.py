@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.plain_run import PlainSite
 from tests.support.site import EPOCH, SEMI, Site, log_row, subscriber_payload, write_rows
-from tests.support.spark import mapping, rows_of
+from tests.support.spark import frame, mapping, rows_of
 from tests.support.sql import sql_rows
 from tidegate import schemas
 from tidegate.functions.log_fields import stamp_of
@@ -214,6 +214,30 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(table.read(), "total") == {(5,): 1, (3,): 1, (2,): 39_998, (1,): 10_000}
 
 
+def test_superseded_versions_go_but_not_those_of_an_earlier_start(places, tmp_path):
+    def work_off(*numbers):
+        for n in numbers:
+            write_rows(f"{job.inbox}/{n}.parquet", [event(n, "protect", n, ANN)], schemas.AUDIT_LOG)
+        job.catch_up()
+        stored = (tmp_path / "out" / "sessions").glob("*/batch=*")
+        return sorted(int(path.name.removeprefix("batch=")) for path in stored)
+
+    # A table this small is rewritten by every second batch.
+    job = event_log.AccountSessions(*places, files_per_batch=1)
+    assert work_off(0) == [0]
+    assert work_off(1, 2, 3, 4, 5, 6) == [0, 4, 5, 6]
+    assert rows_of(job.result()) == {(ANN, stamp(0), stamp(6), 7, 0, 0): 1}
+
+
+def test_a_running_job_keeps_two_states_and_can_repeat_its_last_batch(spark, places, tmp_path):
+    job = PolicyStates(*places)
+    for batch_id, usage in [(0, 500), (1, 100), (2, 600), (2, 600)]:
+        arrived = frame(spark, [(DAYS[batch_id], "Q1", usage)], schemas.USAGE_SNAPSHOTS)
+        job.store_batch(arrived, batch_id)
+    assert {path.name for path in (tmp_path / "out" / "states").iterdir()} == {"batch=1", "batch=2"}
+    assert rows_of(job.result()) == {("Q1", True, 2, 1, DAYS[2], DAYS[2]): 1}
+
+
 def test_announced_runs_equal_one_plain_run_after_another(spark, places, messy, messy_dir):
     manifests = messy.snapshot_manifests
     job = AnnouncedRuns(*places, Tables(spark, messy_dir), policy=UNGATED)

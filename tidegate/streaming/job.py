@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ class StreamJob(ABC):
     failure. Every write is keyed by the batch's id, so no row is lost or counted twice. No job sets
     a watermark: the site writes log rows weeks late, and they all count.
 
+    While it runs, a job frees the superseded versions of its state that it wrote since its start.
+
     Attributes:
         spark: The session.
         inbox: The watched folder. Files must be moved there whole.
@@ -38,6 +40,7 @@ class StreamJob(ABC):
     _: KW_ONLY
     policy: Policy = STANDARD
     files_per_batch: int | None = None
+    _made_here: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -54,6 +57,7 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Go on from the checkpoint with a trigger, such as ``processingTime="1 hour"``."""
         allow_repeated_keys(self.spark)
+        self._made_here.clear()
         return (
             self.source()
             .writeStream.outputMode("update")
@@ -80,7 +84,7 @@ class StreamJob(ABC):
         return self._reader().schema(schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def _append_table(self, name: str, schema: StructType | str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, self._made_here)
 
     def _upsert_table(self, name: str, schema: str, merge: Merge) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, merge, self._made_here)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,14 +20,20 @@ _MAX_PENDING_SHARE = 0.25
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table with one folder per batch. Readers see only the folders that were completed."""
+    """A table with one folder per batch. Readers see only the folders that were completed.
+
+    ``made_here`` notes the folders that the running job has created. No others are ever discarded.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
+    made_here: set[str] = field(default_factory=set, compare=False)
 
     def write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the content of this batch, and return them as stored."""
+        if not storage.exists(self.spark, self._folder(batch_id)):
+            self.made_here.add(self._folder(batch_id))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id), partitionBy=list(partition_by) or None)
@@ -51,6 +57,13 @@ class AppendTable:
         """The bytes that these batches take."""
         return sum(storage.size_in_bytes(self.spark, self._folder(i)) for i in batch_ids)
 
+    def discard(self, batch_ids: Iterable[int]) -> None:
+        """Remove those of these batches whose folders the running job has created."""
+        for folder in self.made_here.intersection(map(self._folder, batch_ids)):
+            file_system, own_folder = storage.locate(self.spark, folder)
+            file_system.delete(own_folder, True)
+            self.made_here.remove(folder)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
@@ -62,12 +75,16 @@ class UpsertTable:
     Parquet cannot change a row, and rewriting a large table for every small batch would cost far
     more than the batch. So a batch normally stores just its changes, which readers merge in, and
     the table is rewritten only when the changes have grown to a fair share of it.
+
+    A rewrite leaves the version before it, with its changes, to readers that are under way. What is
+    older still is discarded, as far as the running job wrote it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge
+    made_here: set[str] = field(default_factory=set, compare=False)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge ``rows`` into the table."""
@@ -80,6 +97,8 @@ class UpsertTable:
         else:
             everything = rows.unionByName(self._unmerged(version, pending))
             self._versions.write(batch_id, self.merge(everything))
+            for part in (self._versions, self._changes):
+                part.discard(part.batches(before=max(version, default=0)))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -98,8 +117,8 @@ class UpsertTable:
 
     @property
     def _versions(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/versions", self.schema)
+        return AppendTable(self.spark, f"{self.path}/versions", self.schema, self.made_here)
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes", self.schema)
+        return AppendTable(self.spark, f"{self.path}/changes", self.schema, self.made_here)

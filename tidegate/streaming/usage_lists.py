@@ -116,7 +116,8 @@ class PolicyStates(StreamJob):
         return self._parquet_files(schemas.USAGE_SNAPSHOTS)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._states.read(self._states.batches(before=batch_id)[-1:])
+        earlier = self._states.batches(before=batch_id)
+        before = self._states.read(earlier[-1:])
         applied = [row["as_of"] for row in before.select("as_of").take(1)]
         arrived = Calendar.of(batch).dates
         lists = Calendar(tuple(day for day in arrived if not applied or day > applied[0]))
@@ -132,6 +133,8 @@ class PolicyStates(StreamJob):
             partial(self.transitions.write, batch_id, changes.drop("is_protected")),
             partial(self._states.write, batch_id, self._after(items, lists)),
         )
+        # The last of the earlier states stays, since this batch may have to be repeated from it.
+        self._states.discard(earlier[:-1])
 
     def result(self) -> DataFrame:
         return self._states.read(self._states.batches()[-1:]).drop("as_of")
