@@ -42,9 +42,9 @@ def stored_plans(monkeypatch):
     """The plans of the intermediate tables that are stored during the test."""
     plans, store = [], storage.store
 
-    def watched(rows, path):
+    def watched(rows, *where):
         plans.append(plan_of(rows))
-        return store(rows, path)
+        return store(rows, *where)
 
     monkeypatch.setattr(storage, "store", watched)
     return plans

@@ -43,7 +43,7 @@ class Examples:
         held_out = list_of(snapshots, calendar.from_end(0) if hold_out_latest else None)
         actual = item_usage(held_out).withColumnRenamed("usage_count", "next_usage")
         series = spread_if_small(usage_series(snapshots, known))
-        examples = materialize(_describe(series), "examples")
+        examples = materialize(_describe(series), "examples", partition_by=["slot"])
         slot, now = F.col("slot"), len(known) - 1
         present = examples.where(slot == now).drop("next_usage").join(actual, "qid", "left")
         return cls(examples.where(slot < now), examples.where(slot == now - 1), present)

@@ -114,11 +114,12 @@ class Timelines:
         """Add ``value``, which can use the combined summaries of its key's earlier slices."""
         earlier = Window.partitionBy(self.key).orderBy(_SLICE)
         carry = combine("summary").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        carries = (
+        carries = materialize(
             self.spanning.groupBy(self.key, _SLICE)
             .agg(summary.alias("summary"))
             .select(self.key, _SLICE, carry.alias(_CARRIED))
-            .where(F.col(_CARRIED).isNotNull())
+            .where(F.col(_CARRIED).isNotNull()),
+            "carries",
         )
 
         def extended(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -34,20 +34,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as the Parquet table at ``path`` and return that table."""
-    frame.write.mode("overwrite").parquet(path)
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as the Parquet table at ``path`` and return that table.
+
+    The columns ``partition_by`` become folders, which filters can skip, and come last in the table.
+    """
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, into a table in the shared folder that lasts until Spark exits.
 
     The table survives the loss of executors and cuts the lineage. Unlike a checkpoint, it lets
     later steps read single columns and tells the optimizer its real size.
     """
     path = scratch_path(frame.sparkSession, label)
-    stored = store(frame, path)
+    stored = store(frame, path, partition_by)
     file_system, made_here = locate(frame.sparkSession, path)
     file_system.deleteOnExit(made_here)
     if (passing := _passing.get()) is not None:
