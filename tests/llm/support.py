@@ -65,3 +65,20 @@ def assert_columns_match_sql(result, sql, tables_dir):
     assert result.columns[: expected.num_columns] == expected.column_names
     wanted = Counter(tuple(row.values()) for row in expected.to_pylist())
     assert rows_of(result, *expected.column_names) == wanted
+
+
+def shuffled_columns(result):
+    """The names of the columns that each shuffle in the plan of ``result`` moves."""
+
+    def items(sequence):
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName() == "Exchange":
+            yield {column.name() for column in items(node.output())}
+        for child in items(node.children()):
+            yield from below(child)
+
+    return list(below(result._jdf.queryExecution().executedPlan()))

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.llm.support import by_id, with_junk
+from tests.llm.support import by_id, shuffled_columns, with_junk
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.llm.chat import format_trees, format_turns, parse_turns, read_back
 from tidegate.llm.reply_trees import best_paths
@@ -102,6 +102,13 @@ def test_flat_rows_with_ties_repeats_and_nulls_all_become_turns(spark):
     assert mapping(result, "conv_id", parse_turns(result["formatted"])) == {1: expected}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_flat_texts_are_shuffled_once(spark):
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]
+    shuffles = shuffled_columns(format_turns(frame(spark, rows, SCHEMAS["conversations"])))
+    assert sum(not columns.isdisjoint({"text", "body"}) for columns in shuffles) == 1
+
+
 def test_empty_tables(spark):
     assert format_trees(frame(spark, [], MESSAGES)).count() == 0
     assert read_back(format_turns(frame(spark, [], SCHEMAS["conversations"]))).count() == 0

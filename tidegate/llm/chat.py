@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.llm.frames import computed_once
+from tidegate.llm.frames import computed_once, given
 from tidegate.llm.reply_trees import MESSAGE, best_paths
 from tidegate.operators.joins import lookup
 from tidegate.operators.ordering import greatest_per
@@ -23,6 +23,8 @@ from tidegate.operators.ordering import greatest_per
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
 
+_PATH = ("conv_id", "leaf_id", "rank", "score")
+
 
 def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The best ``per_tree`` paths of each reply tree, each as one conversation.
@@ -33,7 +35,7 @@ def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     rows that repeat a message's ids, the greatest role and text count.
     """
     texts = greatest_per(messages.select(*MESSAGE, "role", "text"), MESSAGE, ["role", "text"])
-    return _format_paths(best_paths(messages, per_tree), texts)
+    return _format_paths(lookup(best_paths(messages, per_tree), texts, MESSAGE))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """
     spoken = turns.select("conv_id", "turn", "role", "text").dropna(subset=["conv_id"])
     order = map(F.asc_nulls_last, ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     # The shape of a chain follows from its length, so its texts need not be sorted twice.
     chains = (
         spoken.groupBy("conv_id")
@@ -52,7 +54,12 @@ def format_turns(turns: DataFrame) -> DataFrame:
         .select("conv_id", F.explode(F.sequence(F.lit(1), "count")).alias("message_id"))
         .withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0)})
     )
-    return _format_paths(best_paths(chains), spoken.withColumn("message_id", number).drop("turn"))
+    # A chain is one path. As a single row, that joins the texts where they were numbered.
+    by_message = F.sort_array(F.collect_list(F.struct("message_id", "position")))
+    paths = best_paths(chains).groupBy(*_PATH).agg(by_message["position"].alias("positions"))
+    position = F.element_at("positions", F.col("message_id")).alias("position")
+    placed = spoken.withColumn("message_id", number).join(paths.hint("merge"), "conv_id")
+    return _format_paths(placed.select(*_PATH, position, "role", "text"))
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
@@ -112,9 +119,10 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
-def _format_paths(paths: DataFrame, texts: DataFrame) -> DataFrame:
+def _format_paths(messages: DataFrame) -> DataFrame:
+    """One conversation per path, from the ``position``, ``role`` and ``text`` of its messages."""
     role, text = F.ifnull("role", F.lit("")), F.ifnull("text", F.lit(""))
-    turns = lookup(paths, texts, MESSAGE).withColumns(
+    turns = messages.withColumns(
         {"head": F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")), "body": escape(text)}
     )
     so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("position")
@@ -123,7 +131,7 @@ def _format_paths(paths: DataFrame, texts: DataFrame) -> DataFrame:
     turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("written"))
     return (
         turns.withColumn("end", end)
-        .groupBy("conv_id", "leaf_id", "rank", "score")
+        .groupBy(*_PATH)
         .agg(
             F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(role == LEARNED_ROLE, span))).alias("loss_mask"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegate.operators.joins import lookup
 from tidegate.operators.ordering import greatest_per
+from tidegate.session import freeing_shuffles
 from tidegate.storage import materialize
 
 MESSAGE = ("conv_id", "message_id")
@@ -36,8 +37,18 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     links = greatest_per(placed, MESSAGE, ["parent_id", "score"]).select(
         *MESSAGE, F.col("parent_id").alias("above"), "score", F.lit(1).cast("long").alias("length")
     )
-    levels = _climb(materialize(links, "replies"))
-
+    with freeing_shuffles(messages.sparkSession):
+        levels = _climb(materialize(links, "replies"))
+        paths = _ranked_leaves(levels)
+        if per_tree is not None:
+            paths = paths.where(F.col("rank") <= per_tree)
+        for level in reversed(range(len(levels) - 1)):
+            paths = _with_ancestors(materialize(paths, "paths"), levels[level], 2**level)
+        return materialize(paths, "paths")
+
+
+def _ranked_leaves(levels: list[DataFrame]) -> DataFrame:
+    """The last message of every path, with the path's rank in its tree."""
     parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = (
         reduce(DataFrame.unionByName, levels)
@@ -46,7 +57,7 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         .withColumn("score", F.col("score") / F.col("length"))
     )
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
-    paths = leaves.select(
+    return leaves.select(
         "conv_id",
         F.col("message_id").alias("leaf_id"),
         F.row_number().over(ranking).alias("rank"),
@@ -54,11 +65,6 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         (F.col("length") - 1).alias("position"),
         "message_id",
     )
-    if per_tree is not None:
-        paths = paths.where(F.col("rank") <= per_tree)
-    for level in reversed(range(len(levels) - 1)):
-        paths = _with_ancestors(materialize(paths, "paths"), levels[level], 2**level)
-    return materialize(paths, "paths")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
