@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import by_id, shuffled_columns, with_junk
 from tests.support.spark import frame, mapping, rows_of
-from tidegate.llm.chat import format_trees, format_turns, parse_turns, read_back
+from tidegate.llm.chat import format_trees, format_turns, masked_text, parse_turns, read_back
 from tidegate.llm.reply_trees import best_paths
 from tidegate.llm.tables import SCHEMAS
 
@@ -109,6 +109,14 @@ def test_flat_texts_are_shuffled_once(spark):
     assert sum(not columns.isdisjoint({"text", "body"}) for columns in shuffles) == 1
 
 
+def test_a_mask_of_very_many_spans_is_read_in_one_pass(spark):
+    count, turn = 200_000, "\ufeff😀é unlearned "
+    mask = [{"start": n * len(turn), "end": n * len(turn) + 3} for n in range(count)]
+    schema = "formatted string, mask array<struct<start: long, end: long>>"
+    row = frame(spark, [(turn * count, mask)], schema)
+    assert row.select(masked_text(row["formatted"], row["mask"])).first()[0] == turn[:3] * count
+
+
 def test_empty_tables(spark):
     assert format_trees(frame(spark, [], MESSAGES)).count() == 0
     assert read_back(format_turns(frame(spark, [], SCHEMAS["conversations"]))).count() == 0

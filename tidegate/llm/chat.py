@@ -103,10 +103,15 @@ def parse_turns(formatted: Column) -> Column:
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the mask, unescaped, with nothing between its parts."""
 
-    def part(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-
-    return F.array_join(F.transform(loss_mask, part), "")
+    def part(points: Column, span: Column) -> Column:
+        # One more character is cut in front, or the decoder would drop a leading U+FEFF.
+        cut = F.substr(points, 4 * span["start"] + 1, 4 * (span["end"] - span["start"] + 1))
+        return unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
+
+    # In UTF-8 every span would be counted off from the start, which is quadratic in the turns.
+    even_width = F.encode(F.concat(F.lit(" "), formatted), "UTF-32")
+    parts = given(even_width, lambda points: F.transform(loss_mask, lambda s: part(points, s)))
+    return F.array_join(parts, "")
 
 
 def escape(text: Column) -> Column:
