@@ -23,7 +23,7 @@ from tidegate.sql_statements import statement
 from tidegate.streaming import event_log
 from tidegate.streaming.announced_runs import AnnouncedRuns
 from tidegate.streaming.subscriptions import Subscriptions
-from tidegate.streaming.tables import UpsertTable
+from tidegate.streaming.tables import PeriodTable, UpsertTable
 from tidegate.streaming.usage_lists import PolicyStates, UsageIngest
 
 BOT, ANN, UNKNOWN = 1, 2, 3
@@ -143,6 +143,24 @@ def test_an_override_is_reported_once_whichever_event_arrives_first(places, acco
     )
 
 
+def test_overrides_are_found_across_the_borders_of_stored_periods(places, accounts):
+    weeks = range(30)
+    changes = [event(n, "protect", n * WEEK, BOT, f"Q{n}") for n in weeks]
+    reactions = [event(100 + n, "unprotect", (n + 1) * WEEK, ANN, f"Q{n}") for n in weeks]
+    first, second = changes[::2] + reactions[1::2], changes[1::2] + reactions[::2]
+    result = feed(event_log.OverrideAlerts(*places, accounts), schemas.AUDIT_LOG, first, second)
+    assert rows_of(result) == Counter((n, 100 + n, f"Q{n}", "protect", ANN, WEEK) for n in weeks)
+
+
+def test_only_the_folders_of_the_periods_asked_for_are_opened(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path / "events"), "id long")
+    for batch_id, first in [(0, 0), (1, 15), (1, 15), (2, 0)]:
+        table.write(batch_id, spark.range(first, first + 12), F.floor(F.col("id") / 10))
+    found = table.read([1, 7], before=2)
+    assert rows_of(found) == Counter((n,) for n in (10, 11, 15, 16, 17, 18, 19))
+    assert all("/period=1/" in path for path in found.inputFiles())
+
+
 def test_dropped_sites_go_and_an_older_response_does_not_bring_them_back(places):
     def response(response_id, qid, day, sites):
         return response_id, qid, EPOCH + timedelta(day), subscriber_payload(qid, sites)

@@ -6,6 +6,7 @@ A job that needs the accounts opens them in its ``tables`` for every batch, and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,17 @@ from tidegate.operators.events import (
     with_username,
 )
 from tidegate.operators.joins import lookup
+from tidegate.session import run_together
 from tidegate.sources.tables import Tables
+from tidegate.storage import materialize
 from tidegate.streaming.job import StreamJob
-from tidegate.streaming.tables import AppendTable, UpsertTable
+from tidegate.streaming.tables import AppendTable, PeriodTable, UpsertTable
 
 _ACTION_COLUMNS = ", ".join(f"{name} long" for name in ACTION_COUNTS)
 
+# Past events are stored in a folder for each stretch of this length.
+_STORED_PERIOD_SECONDS = 91 * DAY_SECONDS
+
 
 @dataclass(frozen=True)
 class LatestProtections(StreamJob):
@@ -169,8 +175,8 @@ class AccountSessions(StreamJob):
 class OverrideAlerts(StreamJob):
     """Raises an alert when a person undoes one of the job's changes ``within_seconds``.
 
-    Each batch is matched against itself and against the stored events near its own time span. An
-    alert is thus appended once, by the batch that brings the later-arriving of its two events.
+    Each batch is matched against itself and against the stored periods that its events reach into.
+    An alert is thus appended once, by the batch that brings the later-arriving of its two events.
     """
 
     tables: Tables
@@ -183,18 +189,30 @@ class OverrideAlerts(StreamJob):
         seconds = stamp_seconds(F.col("log_ts")).alias("seconds")
         events = batch.select("qid", "log_id", "log_action", "actor_id", seconds)
         events = with_bot_flag(events, self.tables.actors, self.policy.account)
-        new = self._seen.write(batch_id, events)
-        first, last = new.select(
-            F.min("seconds") - self.within_seconds, F.max("seconds") + self.within_seconds
-        ).first()
-        stored = self._seen.read(self._seen.batches(before=batch_id))
-        near = stored.where(F.col("seconds").between(first, last))
+        new = materialize(events, "events")
+        near = self._earlier_events_near(new, batch_id)
         alerts = self._undone(new, new.unionByName(near)).unionByName(self._undone(near, new))
-        self._alerts.write(batch_id, alerts)
+        period = F.floor(F.col("seconds") / _STORED_PERIOD_SECONDS)
+        run_together(
+            self.spark,
+            partial(self._alerts.write, batch_id, alerts),
+            partial(self._seen.write, batch_id, new, period),
+        )
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _earlier_events_near(self, new: DataFrame, batch_id: int) -> DataFrame:
+        since, until = (F.col("seconds") + sign * self.within_seconds for sign in (-1, 1))
+        reached = F.sequence(*(F.floor(end / _STORED_PERIOD_SECONDS) for end in (since, until)))
+        first, last, periods = (
+            new.withColumn("period", F.explode(reached))
+            .agg(F.min(since), F.max(until), F.collect_set("period"))
+            .first()
+        )
+        stored = self._seen.read(periods, before=batch_id)
+        return stored.where(F.col("seconds").between(first, last))
+
     def _undone(self, changes: DataFrame, reactions: DataFrame) -> DataFrame:
         """The job's events in ``changes`` with each person's event in ``reactions`` against them.
 
@@ -234,9 +252,10 @@ class OverrideAlerts(StreamJob):
         )
 
     @property
-    def _seen(self) -> AppendTable:
-        return self._append_table(
-            "events",
+    def _seen(self) -> PeriodTable:
+        return PeriodTable(
+            self.spark,
+            f"{self.folder}/events",
             "qid string, log_id long, log_action string, actor_id long, seconds long, "
             "by_bot boolean",
         )

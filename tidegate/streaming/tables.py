@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate import storage
@@ -68,6 +69,32 @@ class AppendTable:
         return f"{self.path}/batch={batch_id}"
 
 
+@dataclass(frozen=True)
+class PeriodTable:
+    """A table with a folder per period of event time, and in it one per batch.
+
+    Looking up a few periods lists and opens only their folders, however long the stream has run.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, batch_id: int, rows: DataFrame, period: Column) -> None:
+        """Store each of ``rows`` under its ``period``. A repeated batch replaces its own rows."""
+        placed = rows.withColumns({"period": period, "batch": F.lit(batch_id)})
+        writer = placed.hint("rebalance", "period").write.partitionBy("period", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def read(self, periods: Iterable[int], before: int) -> DataFrame:
+        """The rows of these ``periods`` that came in batches ``before`` an id."""
+        folders = (f"{self.path}/period={period}" for period in periods)
+        reader = self.spark.read.schema(f"{self.schema}, period long, batch long")
+        if paths := [folder for folder in folders if storage.exists(self.spark, folder)]:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).where(F.col("batch") < before).drop("period", "batch")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table, stored as its last full version and the changes of the batches since.
