@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_columns_match_sql, documents, prose, words
+from tests.llm.support import assert_columns_match_sql, documents, prose, shuffled_columns, words
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.llm import exact_links
 from tidegate.llm.chosen_path import Search, candidate_edges, sample_tokens
@@ -109,3 +109,10 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert classes_of(jaccard_join(documents(spark, []))) == {}
+
+
+def test_kept_texts_are_not_shuffled_to_look_for_repeated_rows(spark):
+    rows = [(1, "one two three"), (2, "one two three"), (3, "four five six")]
+    kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
+    assert not any("text" in columns for columns in shuffled_columns(kept))
+    assert sorted(kept.collect()) == [rows[0], rows[2]]

@@ -31,10 +31,19 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is not in ``rejected``. Null is an id."""
-    same = F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id"))
-    return docs.alias("docs").join(rejected.select("doc_id").alias("rejected"), same, "left_anti")
+    return _by_id(docs, rejected, "left_anti")
+
+
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is in ``chosen``. Null is an id."""
+    return _by_id(docs, chosen, "left_semi")
 
 
 def joined_sorted(names: Column) -> Column:
     """The distinct strings of an array, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
+    return docs.alias("docs").join(listed.select("doc_id").alias("listed"), same, how)

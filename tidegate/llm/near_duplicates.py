@@ -27,6 +27,7 @@ from tidegate.llm.batches import lists, map_column, ranges
 from tidegate.llm.chosen_path import SAMPLE_SIZE, Search, candidate_edges, sample_tokens
 from tidegate.llm.components import components
 from tidegate.llm.exact_links import count_links
+from tidegate.llm.frames import among, without
 from tidegate.llm.key_filter import KeyFilter
 from tidegate.llm.words import BASE, Words, between_spaces
 from tidegate.operators.joins import lookup
@@ -84,9 +85,14 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays. Other rows without an id all stay.
     """
     copies = jaccard_join(docs, width, search).where(F.col("doc_id") != F.col("class_id"))
-    ids = materialize(copies.select("doc_id"), "copies")
-    kept = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    kept = without(docs, materialize(copies.select("doc_id"), "copies"))
+    # Only rows that share an id can repeat each other, so only their texts are compared.
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    shared = materialize(counts.where(F.col("rows") > 1).select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return kept
+    once_each = among(kept, shared).dropDuplicates(["doc_id", "text"])
+    return without(kept, shared).union(once_each)
 
 
 def _shingle_members(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
