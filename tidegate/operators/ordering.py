@@ -75,19 +75,21 @@ class Timelines:
 
     Only the key that a slice begins with can have begun in an earlier one. ``spanning`` holds the
     rows of just these keys, and what is broadcast from it has at most one row per slice.
+    If several steps are ``chained``, that is stored, or each would plan the earlier ones again.
     """
 
     key: str
     sliced: DataFrame
     spanning: DataFrame
+    chained: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str, order: Order) -> Timelines:
+    def of(cls, frame: DataFrame, key: str, order: Order, *, chained: bool = False) -> Timelines:
         """Sort the rows of each ``key`` by ``order``."""
         sliced = _slice(frame, [key, *order])
         leading_keys = sliced.where(F.col(_INDEX) == 0).select(key)
         spanning = sliced.join(F.broadcast(leading_keys), key, "left_semi")
-        return cls(key, _task_per_slice(sliced), spanning)
+        return cls(key, _task_per_slice(sliced), spanning, chained)
 
     def with_previous(self, *columns: str) -> Timelines:
         """Add ``previous``, a struct of these columns from the row before; null in the first."""
@@ -114,19 +116,21 @@ class Timelines:
         """Add ``value``, which can use the combined summaries of its key's earlier slices."""
         earlier = Window.partitionBy(self.key).orderBy(_SLICE)
         carry = combine("summary").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        carries = materialize(
+        carries = (
             self.spanning.groupBy(self.key, _SLICE)
             .agg(summary.alias("summary"))
             .select(self.key, _SLICE, carry.alias(_CARRIED))
-            .where(F.col(_CARRIED).isNotNull()),
-            "carries",
+            .where(F.col(_CARRIED).isNotNull())
         )
+        if self.chained:
+            carries = materialize(carries, "carries")
 
         def extended(rows: DataFrame) -> DataFrame:
             carried = rows.join(F.broadcast(carries), [self.key, _SLICE], "left")
             return carried.withColumn(name, value).drop(_CARRIED)
 
-        return Timelines(self.key, extended(self.sliced), extended(_task_per_slice(self.spanning)))
+        spanning = extended(_task_per_slice(self.spanning))
+        return Timelines(self.key, extended(self.sliced), spanning, self.chained)
 
 
 def _slice(frame: DataFrame, order: Order) -> DataFrame:

@@ -23,7 +23,7 @@ def spell_edges(audit_log: DataFrame) -> DataFrame:
 def spells(audit_log: DataFrame) -> DataFrame:
     """One row per spell, numbered per item, with its ends and the ``adjustments`` in between."""
     opens, closes = _protects() & ~_was_protected(), ~_protects()
-    timelines = _in_order(protection_events(audit_log).drop("page_id"))
+    timelines = _in_order(protection_events(audit_log).drop("page_id"), chained=True)
     return (
         timelines.with_running_count("spell_no", opens)
         .rows()
@@ -39,8 +39,8 @@ def spells(audit_log: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(events: DataFrame) -> Timelines:
-    return Timelines.of(events, "qid", EVENT_ORDER).with_previous("log_action")
+def _in_order(events: DataFrame, *, chained: bool = False) -> Timelines:
+    return Timelines.of(events, "qid", EVENT_ORDER, chained=chained).with_previous("log_action")
 
 
 def _protects() -> Column:
