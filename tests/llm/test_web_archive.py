@@ -30,6 +30,12 @@ ODD_PAGES = [
     (8, "http://example.org/ü", HOSTILE),
     (9, "http://example.org/long", "long " * 400_000),
 ]
+# Repeats of a response, a revisit and a small page, a tie for the largest id, and missing ids.
+REPEATED_PAGES = [
+    *ODD_PAGES[:5] * 2,
+    (3, "http://example.org/tie", "é" * 500),
+    *((None, f"http://example.org/no-id/{n}", "y" * 1000) for n in (1, 2)),
+]
 
 
 def record(kind, block, content_type="text/plain"):
@@ -128,16 +134,18 @@ def test_odd_pages_are_sound_records_and_come_back(spark, tmp_path):
             payload = ("é" * 500).encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert fields["WARC-Payload-Digest"] == f"sha1:{digest}"
-    assert len(record_ids) == len(set(rows))
+    assert len(record_ids) == len(rows)
 
     records = read_warc(spark, str(tmp_path / "out"))
-    expected = {(page_id, html or ""): 1 for page_id, _, html in rows}
+    expected = Counter((page_id, html or "") for page_id, _, html in rows)
     assert rows_of(restore_pages(records), "page_id", "html") == expected
     alone = list_pages(records.where(F.length("payload") == 0)).where("record_type = 'revisit'")
     assert rows_of(alone, "payload_bytes", "refers_to") == {(None, None): 3}
 
 
-@pytest.mark.parametrize("pages", [ODD_PAGES, [], None], ids=["odd", "empty", "sample"])
+@pytest.mark.parametrize(
+    "pages", [ODD_PAGES, REPEATED_PAGES, [], None], ids=["odd", "repeated", "empty", "sample"]
+)
 def test_the_listed_pages_match_sql(spark, tmp_path, sample_dir, pages):
     folder = sample_dir if pages is None else write_tables(tmp_path, pages=pages)
     assert_columns_match_sql(archived_pages(spark, folder), statement("archived_pages"), folder)

@@ -1,8 +1,9 @@
 """Web pages as WARC records, in which a repeated payload is a short ``revisit`` of its original.
 
 Odd rows: null HTML is an empty payload and a null URL is ``about:blank``. White space in a URL is
-percent-encoded, so it cannot break a header. Rows that repeat id, URL and HTML give one record. A
-null ``page_id`` ranks lowest. Other columns are not read.
+percent-encoded, so it cannot break a header. Every row gets a record with an id of its own, repeated
+rows too. Rows that tie for a payload's largest ``page_id`` are all responses, so no page revisits
+itself. A null ``page_id`` ranks lowest. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ RESPONSE, REVISIT = "response", "revisit"
 # A smaller payload is written again, since a revisit's longer header would eat up the saving.
 MIN_REVISIT_BYTES = 1000
 
+# What tells the rows with one payload apart, in the order in which they rank.
+_CAPTURE = ("page_id", "url", "serial")
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -38,7 +42,7 @@ def archive_pages(
     captured_at: datetime,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
 ) -> None:
-    """Store a record for each page (``page_id``, ``url``, ``html``) in a new ``archive``.
+    """Store a record for each row (``page_id``, ``url``, ``html``) in a new ``archive``.
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id is
     the response, and the others revisit it.
@@ -50,16 +54,18 @@ def archive_pages(
         address_of(payload).alias("digest"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         F.length(payload).alias("size"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    described = materialize(described.distinct(), "pages")
-    page = F.struct("page_id", "url")
+    # Once stored, a row keeps its serial number however often a later task is repeated.
+    described = materialize(described, "pages")
     originals = (
         described.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(page).alias("original"), F.count("*").alias("pages"))
+        .agg(F.max(F.struct(*_CAPTURE)).alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    is_revisit = F.ifnull(F.col("original") != page, F.lit(False))
+    original = F.col("original")
+    is_revisit = original.isNotNull() & ~original["page_id"].eqNullSafe(F.col("page_id"))
     heads = lookup(described, materialize(originals, "originals"), "digest", "left").select(
         _head(is_revisit, in_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")).alias("head"),
         F.when(~is_revisit, F.col("digest")).alias("digest"),
@@ -117,14 +123,14 @@ def _head(is_revisit: Column, date: str) -> Column:
     http = F.format_string(_HTTP_HEADER, "size")
     of_revisit = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
-        "WARC-Refers-To": _record_id(F.col("original.page_id"), F.col("original.url")),
+        "WARC-Refers-To": _record_id(F.col("original")),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
         "WARC-Refers-To-Date": F.lit(date),
     }
     header = _header(
         {
             "WARC-Type": F.when(is_revisit, REVISIT).otherwise(RESPONSE),
-            "WARC-Record-ID": _record_id(F.col("page_id"), F.col("url")),
+            "WARC-Record-ID": _record_id(F.struct(*_CAPTURE)),
             "WARC-Date": F.lit(date),
             "WARC-Target-URI": F.col("url"),
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
@@ -143,9 +149,10 @@ def _header(fields: Mapping[str, Column]) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
 
 
-def _record_id(page_id: Column, url: Column) -> Column:
-    """A UUID that follows from the page, so that a repeated task writes the same record."""
-    hashed = F.sha2(F.concat_ws(" ", F.hex("digest"), url, page_id.cast("string")), 256)
+def _record_id(capture: Column) -> Column:
+    """A UUID that follows from the stored row, so that a repeated task writes the same record."""
+    names = (capture[name].cast("string") for name in _CAPTURE)
+    hashed = F.sha2(F.concat_ws(" ", F.hex("digest"), *names), 256)
     parts = r"^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return F.regexp_replace(hashed, parts, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
