@@ -41,8 +41,8 @@ def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as format_trees does.
 
-    Each row replies to the one before it by ``turn``. No row is dropped: a null turn comes last,
-    and rows of the same turn are ordered by role and text.
+    Each row replies to the one before it by ``turn``. A null turn comes last, and rows of the same
+    turn are ordered by role and text. Only rows without a ``conv_id`` are left out.
     """
     spoken = turns.select("conv_id", "turn", "role", "text").dropna(subset=["conv_id"])
     order = map(F.asc_nulls_last, ("turn", "role", "text"))
