@@ -17,9 +17,11 @@ from tidegate.llm.near_duplicates import jaccard_join
 from tidegate.llm.page_archive import archive_pages, list_pages
 from tidegate.llm.quality_model import fit_quality_model, grade_documents
 from tidegate.llm.quality_rules import judge_quality
+from tidegate.llm.simhash import simhash_components
 from tidegate.llm.spans import summarise_spans
 from tidegate.llm.tables import read_table
 from tidegate.llm.warc_files import read_warc, write_warc
+from tidegate.llm.whitening import whitening_report
 from tidegate.session import freeing_shuffles
 from tidegate.storage import scratch_path
 
@@ -91,3 +93,14 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The places of each document that hold personal data."""
     found = personal_data.scan_personal_data(read_table(spark, tables_dir, "documents"))
     return summarise_spans(found, personal_data.BASE_KINDS)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding's whitened value on each of the four leading components."""
+    return whitening_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the least id that close fingerprints lead to."""
+    found = simhash_components(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
