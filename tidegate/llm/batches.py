@@ -10,14 +10,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Spark's batches can hold tens of megabytes. Working arrays are many times the size of their text,
 # so the work is done in parts of about this many bytes or list elements, plus one row.
 _PART_SIZE = 1 << 18
 
 
+class RowError(ValueError):
+    """A computation cannot give a whole result for the ``row`` with this index in its batch."""
+
+    def __init__(self, row: int, reason: object) -> None:
+        super().__init__(str(reason))
+        self.row = row
+
+
 def map_column(
     frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence[Any]], results: str
 ) -> DataFrame:
@@ -25,6 +34,9 @@ def map_column(
 
     ``results`` is their schema, and ``compute`` returns one sequence for each, with a value per
     row. All other columns pass through, except for those that have the name of a result.
+
+    Bytes of a text that are not UTF-8 become U+FFFD first. A :class:`RowError` fails the job with
+    the value of the row's first other column, which usually is its id.
     """
     added = StructType.fromDDL(results)
     types, width = to_arrow_schema(added).types, len(added)
@@ -37,7 +49,11 @@ def map_column(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches, at):
-            computed = zip(compute(part.column(at)), types, strict=True)
+            try:
+                computed = zip(compute(part.column(at)), types, strict=True)
+            except RowError as error:
+                known_by = (f"{lower_names[n]} {part.column(n)[error.row]}" for n in kept)
+                raise ValueError(f"{next(known_by, 'A row')}: {error}") from error
             columns = [pa.array(values, kind) for values, kind in computed]
             columns = [*map(part.column, before), *columns, *map(part.column, after)]
             yield pa.RecordBatch.from_arrays(columns, positions)
@@ -46,8 +62,10 @@ def map_column(
     schema = StructType()
     for position, field in zip(positions, fields):
         schema.add(position, field.dataType)
-    mapped = frame.toDF(*_positions(len(lower_names))).mapInArrow(run, schema)
-    return mapped.toDF(*(field.name for field in fields))
+    placed = frame.toDF(*_positions(len(lower_names)))
+    if isinstance(frame.schema[at].dataType, StringType):
+        placed = placed.withColumn(placed.columns[at], F.make_valid_utf8(placed[at]))
+    return placed.mapInArrow(run, schema).toDF(*(field.name for field in fields))
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
