@@ -1,6 +1,10 @@
 """Taking one layer of encoding off a text, and keeping track of where each character came from.
 
 Decoded bytes that are not UTF-8 are held as lone surrogates, so a layer can carry binary data.
+
+A compressed stream may be thousands of times larger than its text, so its content comes in
+*pieces* that overlap by twice ``OVERLAP`` characters. A piece that ends within a further stream is
+followed by one that begins before that stream, until one holds all of it.
 """
 
 from __future__ import annotations
@@ -13,10 +17,12 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, field
 
 import numpy as np
+import xxhash
+
+from tidegate.llm.batches import ranges
 
 # A percent-encoded byte, with the UTF-8 continuation bytes that follow it.
 PERCENT = r"%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}"
@@ -44,43 +50,168 @@ _DECOMPRESSORS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
-_STREAM_STEP = 1024
+_STREAM_STEP, _CHUNK = 1024, 1 << 18
+
+PIECE, OVERLAP = 1 << 21, 1 << 16
+
+# A stream within another is held whole while it is packed, and may then take this many bytes.
+MAX_INNER = 1 << 24
+
+# Escapes can be nested as deep as their text is long, which layer by layer takes quadratic time.
+# Below this many layers of them, all remaining ones are taken off in one pass.
+_DEEP = 64
+_LAST_ESCAPE = re.compile(rf"(?:%[0-7][0-9A-Fa-f]|{UNICODE})\Z")
+_LONGEST_ESCAPE = 10
+
+
+class TooLarge(ValueError):
+    """The content of a text's streams cannot be scanned whole."""
+
+
+@dataclass
+class Piece:
+    """The text that a family of layers was decoded from: the original, or a part of a stream.
+
+    Attributes:
+        place: Where its outermost stream lies in the original; ``None`` for the original.
+        seen: The place and hash of each of its layers so far.
+        open_streams: The start and end of each stream in it that breaks off.
+    """
+
+    place: tuple[int, int] | None = None
+    seen: set[tuple[int, int, int]] = field(default_factory=set)
+    open_streams: list[tuple[int, int]] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Layer:
     """A text that lay ``under`` some encodings.
 
-    Row n of ``origins`` is the start and end of what character n was in the original, which itself
-    has none.
+    Row n of ``origins`` is the start and end of what character n was in its ``piece``, whose own
+    text has none.
     """
 
     text: str
     under: tuple[str, ...] = ()
     origins: np.ndarray | None = None
+    piece: Piece = field(default_factory=Piece)
 
     def locate(self, start: int, end: int) -> tuple[int, int]:
         """Where a stretch of this layer, which is not empty, lies in the original."""
+        return self.piece.place or self.within_piece(start, end)
+
+    def within_piece(self, start: int, end: int) -> tuple[int, int]:
+        """Where a stretch of this layer, which is not empty, lies in its piece."""
         if self.origins is None:
             return start, end
         return int(self.origins[start, 0]), int(self.origins[end - 1, 1])
 
+    def is_new(self) -> bool:
+        """Whether the layer has a text that was not seen at its place before. Notes it as seen."""
+        if not self.text:
+            return False
+        digest = xxhash.xxh128_intdigest(_as_bytes(self.text))
+        identity = (*self.within_piece(0, len(self.text)), digest)
+        was_seen = identity in self.piece.seen
+        self.piece.seen.add(identity)
+        return not was_seen
+
     def inner(self, encoding: str, text: str, starts: np.ndarray, ends: np.ndarray) -> Layer:
         """The layer that was at ``starts`` to ``ends``: a place per character, or one for all."""
         if self.origins is not None:
             starts, ends = self.origins[starts, 0], self.origins[ends - 1, 1]
         origins = np.broadcast_to(np.stack([starts, ends], 1).astype(np.int32), (len(text), 2))
-        return Layer(text, (*self.under, encoding), origins)
+        return Layer(text, (*self.under, encoding), origins, self.piece)
 
 
-def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """All that one more decoding reveals. Streams are unpacked until they exceed ``max_bytes``."""
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """All that one more decoding of escapes or of base64 reveals."""
+    if len(layer.under) >= _DEEP and {"url", "unicode"}.issuperset(layer.under[-_DEEP:]):
+        yield _without_escapes(layer)
+        return
     if "%" in layer.text:
         yield from _unescaped(layer, "url", PERCENT, _percent_decoded)
     yield from _unescaped(layer, "unicode", UNICODE, _unicode_decoded)
     yield from _base64_decoded(layer)
-    if layer.under:
-        yield from _decompressed(layer, max_bytes)
+
+
+class Unpacker:
+    """Opens the streams of one text, and raises :class:`TooLarge` beyond ``max_bytes`` in all."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes, self._unpacked = max_bytes, 0
+        self._done: set[tuple[int, int, int]] = set()
+
+    def pieces_in(self, layer: Layer) -> Iterator[Layer] | None:
+        """The content of a layer's streams, as far as it is sound; ``None`` if it has no stream.
+
+        All layers of a piece must be worked off before the next one is asked for.
+        """
+        if layer.under and _STREAM.search(data := _as_bytes(layer.text)):
+            return self._streams(layer, data)
+        return None
+
+    def _streams(self, layer: Layer, data: bytes) -> Iterator[Layer]:
+        position, offsets = 0, _byte_offsets(layer.text)
+        while signature := _STREAM.search(data, position):
+            # All of the content maps to the whole stream, so a first pass finds where that ends.
+            stream, before = _Stream(signature), self._unpacked
+            for chunk in stream:
+                self._unpacked += len(chunk)
+                if self._unpacked > self._max_bytes:
+                    raise TooLarge(f"its streams unpack to more than {self._max_bytes} bytes")
+            position = stream.end if stream.is_whole else signature.end()
+            first, last = np.searchsorted(offsets, [signature.start(), stream.end - 1], "right")
+            stretch = int(first) - 1, int(last)
+            if not stream.is_whole:
+                layer.piece.open_streams.append(layer.within_piece(*stretch))
+            if self._unpacked > before:
+                under = (*layer.under, signature.lastgroup)
+                yield from self._pieces(stream, under, layer.locate(*stretch))
+
+    def _pieces(
+        self, stream: _Stream, under: tuple[str, ...], place: tuple[int, int]
+    ) -> Iterator[Layer]:
+        content, carried = bytearray(), 0
+        for chunk in stream:
+            content += chunk
+            if len(content) < max(PIECE, 2 * carried):
+                continue
+            if carried > MAX_INNER + OVERLAP:
+                raise TooLarge(f"a stream within a stream takes more than {MAX_INNER} bytes packed")
+            text, piece = _as_text(content), Piece(place)
+            if (identity := (*place, xxhash.xxh128_intdigest(content))) not in self._done:
+                yield Layer(text, under, piece=piece)
+            margin = len(text) - OVERLAP
+            if reaching_on := [start for start, end in piece.open_streams if start < margin < end]:
+                content = bytearray(_as_bytes(text[max(min(reaching_on) - OVERLAP, 0) :]))
+            else:
+                self._done.add(identity)
+                content = bytearray(_as_bytes(text[max(margin - OVERLAP, 0) :]))
+            carried = len(content)
+        if (identity := (*place, xxhash.xxh128_intdigest(content))) not in self._done:
+            self._done.add(identity)
+            yield Layer(_as_text(content), under, piece=Piece(place))
+
+
+class _Stream:
+    """The chunks of the content that follows a signature, and after them where the stream ended."""
+
+    def __init__(self, signature: re.Match[bytes]) -> None:
+        self._signature, self.end, self.is_whole = signature, signature.end(), False
+
+    def __iter__(self) -> Iterator[bytes]:
+        decompressor, data = _DECOMPRESSORS[self._signature.lastgroup](), self._signature.string
+        self.end = self._signature.start()
+        with suppress(zlib.error, lzma.LZMAError, OSError):
+            while self.end < len(data) and not decompressor.eof:
+                step = data[self.end : self.end + _STREAM_STEP]
+                self.end += len(step)
+                while not decompressor.eof and (chunk := decompressor.decompress(step, _CHUNK)):
+                    yield chunk
+                    step = getattr(decompressor, "unconsumed_tail", b"")
+        self.end -= len(decompressor.unused_data)
+        self.is_whole = decompressor.eof
 
 
 def _unescaped(
@@ -91,16 +222,37 @@ def _unescaped(
     while first := escapes.search(text, end):
         start, end = text.rfind("\n", 0, first.start()) + 1, text.find("\n", first.end())
         end = len(text) if end < 0 else end
-        parts, starts, ends = [], [], []
+        # Each part has a start, a step from one of its characters to the next, and their width.
+        parts, shapes = [], []
         for escape in escapes.finditer(text, start, end):
-            plain, decoded = range(start, escape.start()), decode(escape)
-            parts += text[start : escape.start()], decoded
-            starts += *plain, *[escape.start()] * len(decoded)
-            ends += *(n + 1 for n in plain), *[escape.end()] * len(decoded)
+            parts += text[start : escape.start()], decode(escape)
+            shapes += (start, 1, 1), (escape.start(), 0, len(escape[0]))
             start = escape.end()
-        rest = np.arange(start, end)
-        places = np.append(starts, rest).astype(int), np.append(ends, rest + 1).astype(int)
-        yield layer.inner(encoding, "".join(parts) + text[start:end], *places)
+        parts.append(text[start:end])
+        lengths = np.fromiter(map(len, parts), int)
+        first, step, width = np.repeat(np.array([*shapes, (start, 1, 1)], np.int32).T, lengths, 1)
+        starts = first + step * ranges(np.zeros_like(lengths), lengths)
+        yield layer.inner(encoding, "".join(parts), starts, starts + width)
+
+
+def _without_escapes(layer: Layer) -> Layer:
+    """The text once every escape has been decoded as soon as its last character is read."""
+    kept: list[str] = []
+    starts: list[int] = []
+    ends: list[int] = []
+    for position, character in enumerate(layer.text):
+        decoded, start = character, position
+        while decoded:
+            kept.append(decoded)
+            starts.append(start)
+            ends.append(position + 1)
+            if not (escape := _LAST_ESCAPE.search("".join(kept[-_LONGEST_ESCAPE:]))):
+                break
+            decode = _percent_decoded if escape[0].startswith("%") else _unicode_decoded
+            length = len(escape[0])
+            decoded, start = decode(escape), starts[-length]
+            del kept[-length:], starts[-length:], ends[-length:]
+    return layer.inner("escapes", "".join(kept), np.array(starts, int), np.array(ends, int))
 
 
 def _percent_decoded(escape: re.Match[str]) -> str:
@@ -138,31 +290,11 @@ def _base64_decoded(layer: Layer) -> Iterator[Layer]:
                 yield layer.inner("base64", text, starts, ends)
 
 
-def _decompressed(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The content of each stream, as far as it is sound. All of it maps to the whole stream."""
-    data, position, offsets = layer.text.encode(errors="surrogateescape"), 0, None
-    while signature := _STREAM.search(data, position):
-        decompressor = _DECOMPRESSORS[signature.lastgroup]()
-        content, end = _inflate(decompressor, data, signature.start(), max_bytes)
-        position = end if decompressor.eof or len(content) > max_bytes else signature.end()
-        max_bytes -= len(content)
-        if content:
-            offsets = _byte_offsets(layer.text) if offsets is None else offsets
-            first, last = np.searchsorted(offsets, [[signature.start()], [end - 1]], "right")
-            yield layer.inner(signature.lastgroup, _as_text(content), first - 1, last)
-
-
-def _inflate(decompressor: Any, data: bytes, end: int, max_bytes: int) -> tuple[bytes, int]:
-    content = bytearray()
-    with suppress(zlib.error, lzma.LZMAError, OSError):
-        while end < len(data) and len(content) <= max_bytes and not decompressor.eof:
-            step = data[end : end + _STREAM_STEP]
-            content += decompressor.decompress(step, max_bytes + 1 - len(content))
-            end += len(step) - len(decompressor.unused_data)
-    return bytes(content), len(data) if len(content) > max_bytes else end
+def _as_bytes(text: str) -> bytes:
+    return text.encode(errors="surrogateescape")
 
 
-def _as_text(data: bytes) -> str:
+def _as_text(data: bytes | bytearray) -> str:
     return data.decode(errors="surrogateescape")
 
 

@@ -5,10 +5,10 @@ escaped, base64 or compressed becomes a further layer, until nothing new appears
 seen before at the same place is skipped, which ends cycles and merges different orders of decoding.
 A find is reported at the place of the original text that encodes it.
 
-Odd rows: a null text has no spans, and every row is scanned by itself. A text may unfold to
-``UNFOLDING`` times its size plus ``UNFOLDING_BYTES``. Beyond that, such as in a compression bomb,
-the rest is not passed over in silence but reported, and redacted, as spans of the kind
-``unopened``.
+Odd rows: a null text has no spans, every row is scanned by itself, and an empty table gives no
+rows. A text of any length is scanned whole, and so is the content of its streams, piece by piece.
+Nothing is passed over: a compression bomb that unpacks to more than ``max_unpacked`` bytes fails
+the job with its ``doc_id``. Bytes that are not UTF-8 count as U+FFFD.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from tidegate.llm.layers import PERCENT, UNICODE, Layer, unwrap
+from tidegate.llm.batches import RowError
+from tidegate.llm.layers import PERCENT, UNICODE, Layer, TooLarge, Unpacker, unwrap
 from tidegate.llm.spans import Span, find_spans, in_order, redact_spans
 
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
@@ -34,18 +35,20 @@ _PATTERNS = {
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
     "private_key": rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]|-[^-])*-----END {_KEY_LABEL})?",
-    "jwt": r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
+    "jwt": r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,})?",
     "vendor_token": r"\b(?:gh[opsur]_|xox[abps]-|[sr]k_live_|AIza)[\w-]{20,}",
     "authorization": r"(?i:authorization: *(?:bearer|basic) +)[\w+/.~-]{8,}=*",
     "url_password": r"://[^\s:/@]+:[^\s/@]+@",
 }
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.items()}
-_MIN_ASSIGNED = 6
 
-KINDS = (*_PATTERNS, "unopened")
+# A match of these kinds is dropped if its group is shorter, and the search goes on behind it.
+_MIN_GROUP = {"assign": 6, "jwt": 1}
+
+KINDS = tuple(_PATTERNS)
 BASE_KINDS = KINDS[:3]
 
-UNFOLDING, UNFOLDING_BYTES = 16, 1 << 24
+MAX_UNPACKED = 1 << 32
 
 # Text needs one of these to hold a secret or a layer. The last is base64 that is not just a
 # long word: within sixteen characters after its first, one is not a small letter.
@@ -53,49 +56,56 @@ _BASE64_SIGN = "|".join(rf"[\w+/-][a-z]{{{n}}}[A-Z0-9_+/-][\w+/-]{{{14 - n}}}" f
 _SIGNS = ("|".join([*_PATTERNS.values(), PERCENT, UNICODE]), _BASE64_SIGN)
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_unpacked: int = MAX_UNPACKED) -> DataFrame:
     """Per row: ``doc_id`` and the ``spans`` of its secrets, with the encodings they lay under."""
-    return find_spans(docs, _find_in_batch)
+    return find_spans(docs, partial(_find_in_batch, max_unpacked=max_unpacked))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, placeholder: str = "[REDACTED]", max_unpacked: int = MAX_UNPACKED
+) -> DataFrame:
     """``docs``, with all columns, and each secret in ``text`` replaced by ``placeholder``."""
-    return redact_spans(docs, _find_in_batch, placeholder)
+    return redact_spans(docs, partial(_find_in_batch, max_unpacked=max_unpacked), placeholder)
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, max_unpacked: int = MAX_UNPACKED) -> list[Span]:
     """The secrets in one text. Of equal spans, the one under the fewest layers is reported."""
-    found: dict[tuple[str, int, int], str] = {}
-    seen: set[tuple[int, int, int]] = set()
-    allowance = UNFOLDING * len(text) + UNFOLDING_BYTES
-    worklist = deque([Layer(text)])
-    while worklist:
-        layer = worklist.popleft()
+    found: dict[tuple[str, int, int], tuple[str, ...]] = {}
+    for layer in _layers(text, Unpacker(max_unpacked)):
         for kind, start, end in _scan(layer.text):
-            found.setdefault((kind, *layer.locate(start, end)), ">".join(layer.under))
-        for inner in unwrap(layer, allowance):
-            if not (data := inner.text.encode(errors="surrogateescape")):
-                continue
-            place = inner.locate(0, len(inner.text))
-            if (identity := (*place, xxhash.xxh128_intdigest(data))) in seen:
-                continue
-            seen.add(identity)
-            if len(data) <= allowance:
-                worklist.append(inner)
-            else:
-                found.setdefault(("unopened", *place), ">".join(inner.under))
-            allowance = max(allowance - len(data), 0)
-    return in_order((Span(*place, under) for place, under in found.items()), KINDS)
+            place = (kind, *layer.locate(start, end))
+            found[place] = min(found.get(place, layer.under), layer.under, key=len)
+    return in_order((Span(*place, ">".join(under)) for place, under in found.items()), KINDS)
+
+
+def _layers(text: str, unpacker: Unpacker) -> Iterator[Layer]:
+    """Every layer of a text. The innermost stream goes on first, so few pieces are held at once."""
+    worklist, streams = deque([Layer(text)]), []
+    while worklist or streams:
+        layer = worklist.popleft() if worklist else next(streams[-1], None)
+        if layer is None:
+            streams.pop()
+            continue
+        yield layer
+        worklist.extend(filter(Layer.is_new, unwrap(layer)))
+        if pieces := unpacker.pieces_in(layer):
+            streams.append(pieces)
 
 
 def _scan(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, pattern in _COMPILED.items():
         for match in pattern.finditer(text):
-            if kind != "assign" or len(match[1]) >= _MIN_ASSIGNED:
+            if kind not in _MIN_GROUP or len(match[1] or "") >= _MIN_GROUP[kind]:
                 yield kind, *match.span()
 
 
-def _find_in_batch(texts: pa.Array) -> list[list[Span]]:
+def _find_in_batch(texts: pa.Array, max_unpacked: int) -> list[list[Span]]:
     """Most texts hold nothing to look at, which Arrow's matcher tells many times faster."""
     suspect = pc.or_(*(pc.match_substring_regex(texts, sign) for sign in _SIGNS)).to_pylist()
-    return [find_secrets(text.as_py()) if flag else [] for text, flag in zip(texts, suspect)]
+    found = []
+    try:
+        for text, flag in zip(texts, suspect):
+            found.append(find_secrets(text.as_py(), max_unpacked) if flag else [])
+    except TooLarge as error:
+        raise RowError(len(found), error) from error
+    return found
