@@ -1,14 +1,15 @@
 """Licence names and notices, and the containment join behind them."""
 
 from collections import Counter
+from itertools import pairwise, product
 from random import Random
 
 import pytest
 
 from tests.llm.support import assert_columns_match_sql, by_id, documents, prose
-from tests.support.spark import frame, rows_of
+from tests.support.spark import frame, mapping, rows_of
 from tidegate.llm.containment import containment_join
-from tidegate.llm.license_templates import TEMPLATES
+from tidegate.llm.license_templates import TEMPLATES, Template
 from tidegate.llm.licenses import Notices, matching_blocks, scan_licenses
 from tidegate.llm.queries import document_licenses
 from tidegate.sql_statements import statement
@@ -48,7 +49,54 @@ def test_a_reworded_notice_is_found_in_both_blocks_that_hold_it(spark):
     notice = next(template.text for template in TEMPLATES if template.label == "bsd")
     docs = documents(spark, [f"{'x ' * 70}{notice.replace('binary', 'compiled')} {'y ' * 200}"])
     found = rows_of(matching_blocks(docs), "first_word", "label", "containment")
-    assert found == {(0, "bsd", 26 / 27): 1, (64, "bsd", 26 / 27): 1}
+    assert found == {(0, "bsd", 28 / 30): 1, (64, "bsd", 28 / 30): 1}
+
+
+def test_the_words_of_a_notice_in_another_order_are_no_notice(spark):
+    texts = [
+        "We reserved a table for all guests and talked about human rights.",
+        "The MIT student was released after driving under the influence without a license.",
+    ]
+    assert rows_of(scan_licenses(documents(spark, texts)), "labels", "score") == {("", 0.0): 2}
+
+
+def test_a_long_template_matches_itself_at_any_offset(spark):
+    notices = Notices([Template("long", "long", prose(7, 300))])
+    texts = [f"{'x ' * lead}{prose(7, 300)}{' y' * (lead % 5 * 150)}" for lead in range(0, 1100, 7)]
+    found = rows_of(scan_licenses(documents(spark, texts), notices), "labels", "score")
+    assert found == {("long", 1.0): len(texts)}
+    with pytest.raises(ValueError, match="two words"):
+        Notices([Template("short", "short", "Copyright")])
+
+
+def test_blocks_and_labels_equal_a_scan_of_all_blocks(spark):
+    random = Random(3)
+
+    def made_up(count):
+        return " ".join(random.choices("abcdefg", k=count))
+
+    shapes = [("x", 4, 8), ("x", 6, 8), ("y", 9, 32), ("y", 25, 32), ("z", 5, 8)]
+    templates = {Template(str(size), name, made_up(size)): stride for name, size, stride in shapes}
+    texts, matches = [made_up(count) for count in range(150)], []
+    for (doc_id, text), (template, stride) in product(enumerate(texts), templates.items()):
+        wanted, words = set(pairwise(template.text.split())), text.split()
+        for start in range(0, max(len(words) - stride, 1), stride):
+            held = len(wanted.intersection(pairwise(words[start : start + 2 * stride])))
+            if 10 * held >= 7 * len(wanted):
+                fit = held / len(wanted), len(wanted)
+                matches.append((doc_id, start // stride, template, fit))
+    docs, notices = documents(spark, texts), Notices(list(templates), threshold=0.7)
+    found = rows_of(matching_blocks(docs, notices), "doc_id", "block", "label", "containment")
+    assert found == Counter((doc, block, own.label, fit[0]) for doc, block, own, fit in matches)
+
+    for doc_id, labels in mapping(scan_licenses(docs, notices), "doc_id", "labels").items():
+        own = [match[1:] for match in matches if match[0] == doc_id]
+        unbeaten = {
+            label
+            for block, (label, family, _), fit in own
+            if all(f <= fit for b, rival, f in own if rival.family == family and abs(b - block) < 2)
+        }
+        assert labels == ",".join(sorted(unbeaten))
 
 
 def test_odd_rows(spark):

@@ -37,7 +37,53 @@ _CREATIVE_COMMONS_NAMES = {
     "cc-by-sa": "Attribution-ShareAlike",
 }
 
-# The customary notices and opening sentences of widely used licences.
+# The whole texts of three short licences, without their copyright lines.
+_WHOLE_TEXTS = {
+    "bsd": """
+        Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials
+        provided with the distribution.
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+        OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+        COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+        EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+        SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+        HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+        TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+        EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+        """,
+    "isc": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+        THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+        DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE.
+        """,
+    "zlib": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will
+        the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions:
+        1. The origin of this software must not be misrepresented; you must not claim that you wrote
+        the original software. If you use this software in a product, an acknowledgment in the
+        product documentation would be appreciated but is not required.
+        2. Altered source versions must be plainly marked as such, and must not be misrepresented as
+        being the original software.
+        3. This notice may not be removed or altered from any source distribution.
+        """,
+}
+
+# The customary notices, opening sentences and texts of widely used licences.
 TEMPLATES = (
     Template("all-rights-reserved", "reserved", "All rights reserved"),
     Template("apache", "apache", "Licensed under the Apache License, Version 2.0"),
@@ -93,4 +139,5 @@ TEMPLATES = (
         "unlicense",
         "This is free and unencumbered software released into the public domain",
     ),
+    *(Template(label, "whole text", text) for label, text in _WHOLE_TEXTS.items()),
 )

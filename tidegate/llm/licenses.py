@@ -1,21 +1,25 @@
 """Finding licence names and notices in documents.
 
 Names are found as exact phrases. Notices are found, even if reworded a little or wrapped in comment
-marks, by joining blocks of the text with templates on the share of a template's words that a block
-contains. Blocks overlap by half, so every passage of half their length lies wholly in one.
+marks, by joining blocks of the text with templates on the share of a template's *tokens*, its pairs
+of adjacent words, that a block contains. Each family of templates has blocks of its own, which
+overlap by half and are so long that its longest template always lies wholly in one.
 
 Words are runs of digits, of the letters a to z in either case, and of characters beyond ASCII.
 
 Odd rows: a null text is empty and has no labels. Every row gets a result, and rows that share a
-``doc_id``, null included, share their notices. Other columns are not read.
+``doc_id``, null included, share their notices. A text of any length is scanned whole, and an empty
+table gives no rows. Other columns are not read.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,21 +36,35 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Notices:
-    """The ``templates`` to find, in blocks of ``block_words`` that hold ``threshold`` of one."""
+    """The ``templates`` to find, in blocks that hold ``threshold`` of the tokens of one."""
 
     templates: Sequence[Template] = TEMPLATES
     threshold: float = 0.9
-    block_words: int = 128
 
-    @property
-    def stride(self) -> int:
-        """The number of words from the start of one block to that of the next."""
-        return max(self.block_words // 2, 1)
+    def __post_init__(self) -> None:
+        if any(len(_words(template)) < 2 for template in self.templates):
+            raise ValueError("A template needs at least two words")
+
+    def strides(self) -> list[int]:
+        """Per template, the words from one block's start to the next, which is half a block.
+
+        It leaves room for words put in between. As a power of two, it is shared by many families.
+        """
+        longest: Counter[str] = Counter()
+        for template in self.templates:
+            longest[template.family] = max(longest[template.family], len(_words(template)))
+        return [1 << (longest[each.family] * 9 // 8).bit_length() for each in self.templates]
 
     def token_sets(self) -> list[set[str]]:
-        """The distinct words of each template."""
-        lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-        return [set(re.findall(_WORD, each.text.translate(lower))) for each in self.templates]
+        """The distinct tokens of each template, each led by the stride of the blocks it is for."""
+        return [
+            {f"{stride} {first} {second}" for first, second in pairwise(_words(template))}
+            for template, stride in zip(self.templates, self.strides())
+        ]
+
+
+def _words(template: Template) -> list[str]:
+    return re.findall(_WORD, template.text.encode().lower().decode())
 
 
 STANDARD_NOTICES = Notices()
@@ -55,8 +73,8 @@ STANDARD_NOTICES = Notices()
 def matching_blocks(docs: DataFrame, notices: Notices = STANDARD_NOTICES) -> DataFrame:
     """Every block and template that meet the threshold.
 
-    The columns are ``doc_id``, the block's ``first_word`` from 0, the ``template``'s index, its
-    ``label``, ``family`` and ``size``, and the ``containment``.
+    The columns are ``doc_id``, the ``block``'s number and ``first_word`` from 0, the
+    ``template``'s index, its ``label``, ``family`` and ``size``, and the ``containment``.
     """
     return _matches(_parse(docs, notices), notices)
 
@@ -71,10 +89,10 @@ def scan_licenses(docs: DataFrame, notices: Notices = STANDARD_NOTICES) -> DataF
     """
     parsed = _parse(docs, notices)
     fit = F.struct("containment", "size")
-    rivals = Window.partitionBy("doc_id", "family").orderBy("first_word")
+    rivals = Window.partitionBy("doc_id", "family").orderBy("block")
     findings = (
         _matches(parsed, notices)
-        .withColumn("best", F.max(fit).over(rivals.rangeBetween(-notices.stride, notices.stride)))
+        .withColumn("best", F.max(fit).over(rivals.rangeBetween(-1, 1)))
         .where(fit == F.col("best"))
         .groupBy("doc_id")
         .agg(F.collect_set("label").alias("noticed"), F.max("containment").alias("score"))
@@ -92,21 +110,40 @@ def scan_licenses(docs: DataFrame, notices: Notices = STANDARD_NOTICES) -> DataF
 
 
 def _parse(docs: DataFrame, notices: Notices) -> DataFrame:
-    """Read the texts once, and store each one's names and the template words of its blocks."""
+    """Read the texts once, and store each one's names and the templates' tokens in its blocks."""
     lower = F.translate(F.ifnull("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    split = F.regexp_extract_all(lower, F.lit(_WORD), 0)
-    words, vocabulary = F.col("words"), sorted(set().union(*notices.token_sets()))
-
-    def block(start: Column) -> Column:
-        passage = F.slice(words, start + 1, notices.block_words)
-        return F.array_distinct(F.filter(passage, lambda word: word.isin(vocabulary)))
-
-    last_start = F.greatest(F.size(words) - notices.stride - 1, F.lit(0))
-    parsed = computed_once(docs.select("doc_id", "text"), words=split).select(
+    words, tokens = F.col("words"), [each.split() for each in set().union(*notices.token_sets())]
+    firsts, seconds = (sorted({token[n] for token in tokens}) for n in (1, 2))
+
+    def pair_at(word: Column, n: Column) -> Column:
+        second = F.get(words, n + 1)
+        return F.when(word.isin(firsts) & second.isin(seconds), F.concat_ws(" ", word, second))
+
+    def blocks(stride: int) -> Column:
+        wanted = sorted(" ".join(pair) for own, *pair in tokens if own == str(stride))
+
+        def block(start: Column, number: Column) -> Column:
+            passage = F.slice("pairs", start + 1, 2 * stride - 1)
+            found = F.array_distinct(F.filter(passage, lambda pair: pair.isin(wanted)))
+            held = F.transform(found, lambda pair: F.concat(F.lit(f"{stride} "), pair))
+            return F.struct(number.alias("block"), start.alias("first_word"), held.alias("tokens"))
+
+        last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
+        cut = F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
+        # The length filter applies to a whole text too, and spares most texts the cutting.
+        sizes = (len(own) for own, its in zip(notices.token_sets(), strides) if its == stride)
+        held = F.size(F.filter("occurring", lambda pair: pair.isin(wanted)))
+        return F.when(held >= int(notices.threshold * min(sizes)), cut).otherwise(F.array())
+
+    texts = docs.select("doc_id", "text")
+    split = computed_once(texts, words=F.regexp_extract_all(lower, F.lit(_WORD), 0))
+    paired, strides = computed_once(split, pairs=F.transform(words, pair_at)), notices.strides()
+    no_blocks = F.array().cast("array<struct<block: int, first_word: int, tokens: array<string>>>")
+    parsed = computed_once(paired, occurring=F.array_distinct(F.array_compact("pairs"))).select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
         F.concat(*(_places(words, *phrase) for phrase in PHRASES.items())).alias("names"),
-        F.transform(F.sequence(F.lit(0), last_start, F.lit(notices.stride)), block).alias("blocks"),
+        F.concat(no_blocks, *map(blocks, sorted(set(strides)))).alias("blocks"),
     )
     return materialize(parsed, "licence-blocks")
 
@@ -125,9 +162,7 @@ def _places(words: Column, phrase: str, label: str) -> Column:
 
 
 def _matches(parsed: DataFrame, notices: Notices) -> DataFrame:
-    blocks = parsed.select("doc_id", F.posexplode("blocks").alias("block", "tokens")).select(
-        "doc_id", (F.col("block").cast("long") * notices.stride).alias("first_word"), "tokens"
-    )
+    blocks = parsed.select("doc_id", F.inline("blocks"))
     token_sets = notices.token_sets()
     facts = (
         {"label": template.label, "family": template.family, "size": len(tokens)}
@@ -137,5 +172,5 @@ def _matches(parsed: DataFrame, notices: Notices) -> DataFrame:
     return (
         containment_join(blocks, token_sets, notices.threshold)
         .withColumn("about", about[F.col("template")])
-        .select("doc_id", "first_word", "template", "about.*", "containment")
+        .select("doc_id", "block", "first_word", "template", "about.*", "containment")
     )
