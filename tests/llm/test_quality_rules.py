@@ -1,9 +1,14 @@
 """The base rules against SQL, and the distances against arithmetic and labels."""
 
 import math
+import re
+import statistics
+import unicodedata
 from collections import Counter
+from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import (
@@ -17,13 +22,8 @@ from tests.llm.support import (
     write_tables,
 )
 from tests.support.spark import frame, mapping, rows_of
-from tidegate.llm.quality_rules import (
-    LanguageProfile,
-    judge_quality,
-    keep_good_documents,
-    learn_profiles,
-)
-from tidegate.llm.queries import quality_verdicts
+from tidegate.llm.quality_rules import PROFILE, judge_quality, keep_good_documents, learn_profiles
+from tidegate.llm.queries import quality_verdicts, vetted_ids
 from tidegate.sql_statements import statement
 
 DOCS = "doc_id long, text string, lang string"
@@ -45,6 +45,43 @@ def distance(counts, shares):
     return math.sqrt(sum(terms) / 2)
 
 
+def histograms(text, common):
+    def class_of(character):
+        category = unicodedata.category(character)
+        punctuation = character in ".,;:!?¿¡'\"()…。、，" or category in ("Pd", "Pi", "Pf")
+        plain = category in ("Ll", "Lo", "Lm") or category[0] == "M"
+        space = character in " \t\n\v\f\r"
+        return [category in ("Lu", "Lt"), category[0] == "N", punctuation, space, plain, 1].index(1)
+
+    used, classes = Counter(re.findall(r"[^ \t-\r]+", text)), [0] * 6
+    for character, count in Counter(text).items():
+        classes[class_of(character)] += count
+    counts = [used.pop(word, 0) for word in common]
+    return [*counts, used.total()], classes
+
+
+def plain_profile(texts):
+    def medians(rows):
+        rounded = [[math.floor(1000 * n / sum(row) + 0.5) for n in row] for row in rows]
+        found = [statistics.median(column) for column in zip(*rounded)]
+        return [median / sum(found) for median in found]
+
+    used = Counter(word for text in texts for word in set(text.split()))
+    short = [word for word in used if len(word) <= 5 and word.isalpha() and word.islower()]
+    common = sorted(short, key=lambda word: (-used[word], word))[:15]
+    of_words, of_classes = zip(*(histograms(text, common) for text in texts))
+    in_language = [counts for counts in of_words if counts[-1] <= 0.98 * sum(counts)]
+    return common, medians(in_language), medians(of_classes)
+
+
+def fits(text, common, *usual):
+    def is_near(counts, shares):
+        by_chance = (len(counts) - 1) / sum(counts) / math.log(16)
+        return distance(counts, shares) ** 2 <= 0.25**2 + by_chance
+
+    return all(map(is_near, histograms(text, common), usual))
+
+
 def test_the_base_figures_of_odd_texts_match_sql(spark, tmp_path):
     random = Random(8)
     parts = ["a", "b", "#", "😀|", "é", " ", " ", " ", "\n", "\n", "\r\n", "\x0b", " "]
@@ -57,9 +94,10 @@ def test_the_base_figures_of_odd_texts_match_sql(spark, tmp_path):
 
 
 def test_the_distances_and_their_length_guards(spark):
-    profile = LanguageProfile("xx", ["of", "the"], [0.1, 0.2, 0.7], [0.1, 0, 0.1, 0.2, 0.6, 0])
+    rows = [("xx", ["of", "the"], [0.1, 0.2, 0.7], [0.1, 0, 0.1, 0.2, 0.6, 0])]
+    (profile,) = (profiles := frame(spark, rows, PROFILE)).collect()
     docs = frame(spark, [(1, "the Cat, of 7 the @ " * 3, "xx"), (2, "the cat", "xx")], DOCS)
-    found = by_id(judge_quality(docs, profiles=[profile]))
+    found = by_id(judge_quality(docs, profiles=profiles))
     assert found[1]["word_distance"] == pytest.approx(distance([1, 2, 3], profile.word_shares))
     classes = distance([1, 1, 1, 6, 10, 1], profile.class_shares)
     assert found[1]["class_distance"] == pytest.approx(classes)
@@ -75,20 +113,59 @@ def test_junk_goes_and_prose_stays_despite_wrong_labels_and_a_third_of_junk_copi
     junk = [*JUNK.values(), None, "", *[JUNK["symbols"]] * 20]
     rows = good + [(300 + n, text, "en") for n, text in enumerate(junk)]
     docs = with_junk(frame(spark, rows, DOCS), "words", "kept", "n_chars", "best", "rejected")
-    kept = keep_good_documents(docs)
+    kept = keep_good_documents(docs, vetted_ids=docs.select("doc_id"))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text", "lang") == Counter(good)
 
 
 def test_profiles_hold_the_common_words_of_each_language(spark):
     rows = [(n, prose(n, 400, common), lang) for lang, common in [("de", GERMAN)] for n in range(9)]
-    (profile,) = learn_profiles(frame(spark, rows, DOCS))
+    (profile,) = learn_profiles(frame(spark, rows, DOCS)).collect()
     shares = dict(zip(profile.words, profile.word_shares))
     assert (profile.lang, shares.keys()) == ("de", set(GERMAN))
     assert shares["der"] == pytest.approx(0.35 * 6 / 20, abs=0.02)
     assert sum(profile.word_shares) == pytest.approx(1) == sum(profile.class_shares)
 
 
+@pytest.mark.parametrize("vetted", [True, False])
+def test_rare_languages_stay_and_junk_under_a_new_label_sways_nothing(spark, vetted):
+    rows = [(n, prose(n), "en") for n in range(20)] + [(20, JUNK["numbers"], "en")]
+    rows += [(n, prose(n, 150, GERMAN), "de") for n in (21, 22)]
+    rows += [(n, f"{JUNK['numbers']} {n}", "zz") for n in (23, 24, 25)]
+    ids = spark.range(23).toDF("doc_id").where("doc_id <> 20") if vetted else None
+    kept = mapping(judge_quality(frame(spark, rows, DOCS), vetted_ids=ids), "doc_id", "kept")
+    assert [doc_id for doc_id in kept if not kept[doc_id]] == [20]
+
+
+def test_any_number_of_languages_gets_a_profile(spark):
+    langs = ["".join(letters) for letters in product("bcdfghjkl", repeat=3)]
+    good = [(0, prose(n, 90, [f"{lang}a", f"{lang}o"]), lang) for lang in langs for n in range(3)]
+    rows = good + [(1, prose(9, 90), lang) for lang in langs]
+    verdicts = judge_quality(frame(spark, rows, DOCS)).where("profile_lang IS NOT NULL")
+    assert rows_of(verdicts, "doc_id", "kept") == {(0, True): 3 * 729, (1, False): 729}
+
+
+def test_the_verdicts_equal_a_plain_version(spark, sample_dir, sample_labels):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    vetted = {row["doc_id"] for row in sample_labels if row["quality"] == 1}
+    rows = [
+        (doc["doc_id"], doc["text"], doc["lang"] if doc["doc_id"] % 9 else "de") for doc in docs
+    ]
+    result = judge_quality(frame(spark, rows, DOCS), vetted_ids=vetted_ids(spark, sample_dir))
+    found = by_id(result.where("NOT base_failed"))
+    sound = [row for row in rows if row[0] in found]
+    profiles = {
+        lang: plain_profile([text for n, text, own in sound if own == lang and n in vetted])
+        for lang in {row[2] for row in sound}
+    }
+    for doc_id, text, lang in sound:
+        related = {lang, *(name for name in profiles if set(profiles[name][0]) & set(text.split()))}
+        fitting = [name for name in related if fits(text, *profiles[name])]
+        assert found[doc_id]["kept"] == bool(fitting)
+        assert found[doc_id]["profile_lang"] in ([lang] if lang in fitting else fitting or [lang])
+    assert any(found[doc_id]["profile_lang"] != lang for doc_id, _, lang in sound)
+
+
 def test_without_profiles_the_base_rules_decide(spark):
     docs = frame(spark, [(1, JUNK["shouting"], "en"), (2, JUNK["short"], "en")], DOCS)
     assert mapping(judge_quality(docs), "doc_id", "kept") == {1: True, 2: False}

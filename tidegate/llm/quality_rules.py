@@ -1,31 +1,32 @@
 """Rules that tell prose from junk by how far a text is from what is usual in its language.
 
 Base rules reject texts that are very short or mostly repeat themselves. The others are compared
-with language profiles by the Jensen-Shannon distance of two histograms: character classes, which
-shows shouting and strings of symbols, and common words, which shows lists of keywords. A label can
-be wrong or missing, so a text is judged by the language that its common words fit best.
-
-Words are what ASCII white space separates.
-
-Odd rows: a null text has no words and is rejected. Every row is judged by itself; in
-:func:`keep_good_documents`, rows that share a ``doc_id`` (null included) go if one of them does.
-Without any profile, only the base rules apply. Other columns are not read.
+with the *profile* of their language by the Jensen-Shannon distance of two histograms: character
+classes, which shows shouting and strings of symbols, and common words, which shows lists of
+keywords. Words are what ASCII white space separates.
+
+Profiles are a table with a row for each of any number of languages, best learned from vetted texts.
+A label can be wrong, so a text that is far from its own profile stays if another vetted one fits
+it. Profiles of unvetted texts judge only their own language, so junk under one label changes no
+verdict under another. For a language without a profile, only the base rules apply.
+
+Odd rows: a null text has no words and is rejected, and a null ``lang`` is a label like any other.
+A text of any length is measured whole. An empty table gives no rows. Every row is judged by itself;
+in :func:`keep_good_documents`, rows that share a ``doc_id`` (null included) go if one of them does.
+Other columns are not read.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import dataclass
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tidegate.functions.literals import literal_array, literal_table
-from tidegate.llm.frames import computed_once, given, without
+from tidegate.llm.frames import among, computed_once, given, without
 from tidegate.operators.joins import lookup
 from tidegate.storage import materialize
 
@@ -43,7 +44,7 @@ _COMMON_WORD_LENGTH = 5
 _MIN_COMMON_SHARE = 0.02
 
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_PROFILE = "lang string, words array<string>, word_shares array<double>, class_shares array<double>"
+PROFILE = "lang string, words array<string>, word_shares array<double>, class_shares array<double>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,6 @@ class Rules:
         min_counts_per_bin: A histogram with fewer counts on average is not judged.
         common_words: The number of words in a profile.
         min_documents: A language needs this many texts that pass the base rules to get a profile.
-        max_languages: The most frequent labels get one; other texts are judged by the best fit.
     """
 
     min_words: int = 50
@@ -68,92 +68,118 @@ class Rules:
     min_counts_per_bin: int = 3
     common_words: int = 15
     min_documents: int = 3
-    max_languages: int = 500
 
 
 STANDARD_RULES = Rules()
 
 
-@dataclass(frozen=True)
-class LanguageProfile:
-    """The usual shares of a language's common ``words``, then of all others, and of the classes."""
-
-    lang: str
-    words: Sequence[str]
-    word_shares: Sequence[float]
-    class_shares: Sequence[float]
+def learn_profiles(vetted: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The profile of each ``lang`` of ``vetted``, from all of its texts that pass the base rules.
 
-
-def learn_profiles(docs: DataFrame, rules: Rules = STANDARD_RULES) -> list[LanguageProfile]:
-    """A profile for each ``lang`` of ``docs``, from all of its texts that pass the base rules.
-
-    The shares are medians, so junk and copies bend them little while they are under half of these.
+    A profile has the language's common ``words``, the usual ``word_shares`` of each and then of all
+    others, and the ``class_shares``. The shares are medians, so junk and copies bend them little
+    while they are under half of the texts.
     """
-    return _measure_and_learn(docs, rules)[1]
+    return _profiles(_measure(vetted, rules), rules)
 
 
 def judge_quality(
     docs: DataFrame,
     rules: Rules = STANDARD_RULES,
-    profiles: Sequence[LanguageProfile] | None = None,
+    profiles: DataFrame | None = None,
+    vetted_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Per row of ``docs``, its figures and verdict. By default, profiles are learned from ``docs``.
+    """Per row of ``docs``, its figures and verdict.
+
+    ``profiles`` come from :func:`learn_profiles`. Without them, a language's is learned from its
+    documents whose ``doc_id`` is in ``vetted_ids``, or unvetted from all if these are too few.
 
     The columns are ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept``, the ``profile_lang`` that fits best, and
+    ``n_repeat_words``, ``base_failed``, ``kept``, the ``profile_lang`` that decided, and
     ``class_distance`` and ``word_distance``, which are null where they are not judged.
     """
-    if profiles is None:
-        measured, profiles = _measure_and_learn(docs, rules)
-    else:
-        measured = _measure(docs, rules, (word for each in profiles for word in each.words))
-
-    def fit(profile: Column) -> Column:
-        counts = _word_histogram(profile["words"])
-        shares_a_word = F.arrays_overlap(profile["words"], F.map_keys("word_counts"))
-        related = (profile["lang"] == F.col("lang")) | shares_a_word
-        divergence = _divergence(counts, F.col("n_words"), profile["word_shares"])
-        return F.struct(~related, divergence.alias("divergence"), profile.alias("profile"))
-
-    def judged(divergence: Column, total: Column, shares: Column, limit: float) -> Column:
-        bins = F.size(shares)
-        # Twice the divergence that a sample of this size has from its own distribution on average.
-        by_chance = F.try_divide(bins - 1, total) / (4 * math.log(2))
-        far = divergence > limit**2 + by_chance
-        verdict = F.struct(F.sqrt(divergence).alias("distance"), far.alias("far"))
-        return F.when(total >= rules.min_counts_per_bin * bins, verdict)
-
-    known = literal_array(map(asdict, profiles), StructType.fromDDL(_PROFILE))
-    profile, n_chars, n_words = F.col("best.profile"), F.col("n_chars"), F.col("n_words")
-    of_classes = _divergence(F.col("class_counts"), n_chars, profile["class_shares"])
-    of_words = F.col("best.divergence")
-    distances = computed_once(
-        computed_once(measured, best=F.array_min(F.transform(known, fit))),
-        classes=judged(of_classes, n_chars, profile["class_shares"], rules.max_class_distance),
-        words=judged(of_words, n_words, profile["word_shares"], rules.max_word_distance),
-    )
-    far = F.ifnull(F.col("classes.far") | F.col("words.far"), F.lit(False))
-    return distances.select(
+    measured, vetted = _measure(docs, rules), profiles
+    if profiles is None and vetted_ids is None:
+        profiles = _profiles(measured, rules)
+    elif profiles is None:
+        vetted = _profiles(among(measured, vetted_ids), rules)
+        profiles = vetted.union(_profiles(lookup(measured, vetted, "lang", "left_anti"), rules))
+    judged = _with_fit(lookup(measured, profiles, "lang", "left"), rules)
+    if vetted is not None:
+        judged = _with_second_opinion(judged.select(*measured.columns, "fit"), vetted, rules)
+    return judged.select(
         "doc_id",
         *_BASE,
         "base_failed",
-        (~F.col("base_failed") & ~far).alias("kept"),
-        profile["lang"].alias("profile_lang"),
-        F.col("classes.distance").alias("class_distance"),
-        F.col("words.distance").alias("word_distance"),
+        (~F.col("base_failed") & ~F.col("fit.far")).alias("kept"),
+        *(f"fit.{name}" for name in ("profile_lang", "class_distance", "word_distance")),
     )
 
 
 def keep_good_documents(
     docs: DataFrame,
     rules: Rules = STANDARD_RULES,
-    profiles: Sequence[LanguageProfile] | None = None,
+    profiles: DataFrame | None = None,
+    vetted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``docs``, with all of their columns, that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, rules, profiles).where("NOT kept").select("doc_id")
+    rejected = judge_quality(docs, rules, profiles, vetted_ids).where("NOT kept").select("doc_id")
     return without(docs, materialize(rejected, "rejected"))
 
 
+def _with_fit(pairs: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``fit`` of each measured text to the profile beside it, which may be null."""
+
+    def judged(counts: Column, total: Column, shares: Column, limit: float) -> Column:
+        bins = F.size(shares)
+        # Twice the divergence that a sample of this size has from its own distribution on average.
+        by_chance = F.try_divide(bins - 1, total) / (4 * math.log(2))
+
+        def verdict(divergence: Column) -> Column:
+            far = divergence > limit**2 + by_chance
+            return F.struct(F.sqrt(divergence).alias("distance"), far.alias("far"))
+
+        is_long_enough = shares.isNotNull() & (total >= rules.min_counts_per_bin * bins)
+        return F.when(is_long_enough, given(_divergence(counts, total, shares), verdict))
+
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+    class_shares, word_shares = F.col("class_shares"), F.col("word_shares")
+    distances = computed_once(
+        pairs,
+        by_class=judged(F.col("class_counts"), n_chars, class_shares, rules.max_class_distance),
+        by_word=judged(_word_histogram(), n_words, word_shares, rules.max_word_distance),
+    )
+    fit = F.struct(
+        F.ifnull(F.col("by_class.far") | F.col("by_word.far"), F.lit(False)).alias("far"),
+        F.col("by_word.distance").alias("word_distance"),
+        F.col("by_class.distance").alias("class_distance"),
+        F.when(word_shares.isNotNull(), F.col("lang")).alias("profile_lang"),
+    )
+    return distances.withColumn("fit", fit)
+
+
+def _with_second_opinion(judged: DataFrame, profiles: DataFrame, rules: Rules) -> DataFrame:
+    """Replace the ``fit`` of a far text by the closest that is not far, if there is one.
+
+    A text is held only against the profiles whose words it uses. Equal figures are judged once.
+    """
+    figures = ["n_chars", "n_words", "class_counts", "short_words"]
+    is_in_doubt = F.col("fit.far") & ~F.col("base_failed")
+    case = F.when(is_in_doubt, F.sha2(F.to_json(F.struct(*figures)), 256))
+    needed = {"case": case, "short_words": F.when(is_in_doubt, F.col("short_words"))}
+    judged = materialize(judged.withColumns(needed), "first-opinions")
+    in_doubt = judged.where("case IS NOT NULL")
+
+    cases = in_doubt.select("case", *figures).dropDuplicates(["case"])
+    probes = cases.withColumn("word", F.explode(F.array_distinct("short_words")))
+    pairs = lookup(probes, profiles.withColumn("word", F.explode("words")), "word")
+    once_each = pairs.where(F.col("word") == F.array_min(F.array_intersect("short_words", "words")))
+    fitting = _with_fit(once_each, rules).where(~F.col("fit.far"))
+    better = materialize(fitting.groupBy("case").agg(F.min("fit").alias("better")), "better-fits")
+    revised = lookup(in_doubt, better, "case", "left").withColumn("fit", F.ifnull("better", "fit"))
+    return judged.where("case IS NULL").unionByName(revised.drop("better"))
+
+
 def _with_words(docs: DataFrame) -> DataFrame:
     filled = (F.ifnull(name, F.lit("")).alias(name) for name in ("lang", "text"))
     return computed_once(
@@ -161,13 +187,13 @@ def _with_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> DataFrame:
-    """Store the base figures of each text, its class counts and its counts of ``common_words``."""
-    words, vocabulary = F.col("words"), sorted(set(common_words))
+def _measure(docs: DataFrame, rules: Rules) -> DataFrame:
+    """Read the texts once, and store each one's base figures, class counts and short words."""
+    words = F.col("words")
     parts = computed_once(
         _with_words(docs),
         windows=_suspect_windows(words),
-        common=F.filter(words, lambda word: word.isin(vocabulary)),
+        short_words=F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LENGTH),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
         marks=F.regexp_replace("text", _PLAIN_OR_SPACE, ""),
         n_chars=F.length("text"),
@@ -176,7 +202,6 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
     counted = computed_once(
         parts,
         repeats=F.sort_array(_like_a_neighbour(F.col("windows"), itemgetter("text"))["start"]),
-        used=F.array_distinct("common"),
         in_class=F.array(*(F.size(F.regexp_extract_all("marks", F.lit(c), 0)) for c in _CLASSES)),
     )
     repeats, marks = F.col("repeats"), F.length("marks")
@@ -187,7 +212,6 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
         F.col("word_chars") - marks,
         marks - _sum(F.col("in_class")),
     )
-    uses = F.transform("used", lambda one: F.size("common") - F.size(F.array_remove("common", one)))
     figures = counted.select(
         "doc_id",
         "lang",
@@ -198,7 +222,7 @@ def _measure(docs: DataFrame, rules: Rules, common_words: Iterable[str]) -> Data
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _sum(covered).alias("n_repeat_words"),
         F.concat("in_class", others).alias("class_counts"),
-        F.map_from_arrays("used", uses).alias("word_counts"),
+        "short_words",
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -237,34 +261,7 @@ def _like_a_neighbour(values: Column, part: Callable[[Column], Column]) -> Colum
     return F.filter(values, is_like)
 
 
-def _measure_and_learn(docs: DataFrame, rules: Rules) -> tuple[DataFrame, list[LanguageProfile]]:
-    common = _common_words(docs, rules)
-    measured = _measure(docs, rules, (word for words in common.values() for word in words))
-    return measured, _median_profiles(measured.where("NOT base_failed"), common, rules)
-
-
-def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """Per language, the short words in lower case that the most texts use."""
-    labels = docs.groupBy(F.ifnull("lang", F.lit("")).alias("lang")).count()
-    largest = labels.orderBy(F.desc("count"), "lang").limit(rules.max_languages).collect()
-    short = F.filter("words", lambda word: F.length(word) <= _COMMON_WORD_LENGTH)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leading = (
-        _with_words(docs)
-        .where(F.col("lang").isin([row["lang"] for row in largest]))
-        .select("lang", F.explode(F.array_distinct(short)).alias("word"))
-        .where(F.col("word").rlike(rf"\A{_PLAIN_OR_SPACE}\z"))
-        .groupBy("lang", "word")
-        .count()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= rules.common_words)
-    )
-    return dict(leading.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).collect())
-
-
-def _median_profiles(
-    measured: DataFrame, common: Mapping[str, list[str]], rules: Rules
-) -> list[LanguageProfile]:
+def _profiles(measured: DataFrame, rules: Rules) -> DataFrame:
     def shares(kind: str, counts: Column, total: str) -> Column:
         # Rounding keeps the exact median's state at a thousand values for any number of texts.
         rounded = F.transform(counts, lambda count: F.round(F.try_divide(count, F.col(total)), 3))
@@ -272,39 +269,50 @@ def _median_profiles(
 
     def word_shares(counts: Column) -> Column:
         in_language = F.element_at(counts, -1) <= (1 - _MIN_COMMON_SHARE) * F.col("n_words")
-        return F.when(in_language, shares("words", counts, "n_words"))
-
-    spark = measured.sparkSession
-    languages = literal_table(spark, common.items(), "lang string, words array<string>")
-    both = F.array(
-        given(_word_histogram(F.col("words")), word_shares),
-        shares("classes", F.col("class_counts"), "n_chars"),
-    )
-    medians = (
-        lookup(measured, languages, "lang")
-        .select("lang", F.inline(both))
+        return F.when(in_language, shares("word", counts, "n_words"))
+
+    def scaled(kind: str) -> Column:
+        bins = F.collect_list(F.when(F.col("kind") == kind, F.struct("bin", "median")))
+        medians = F.sort_array(bins)["median"]
+        total = _sum(medians, "double")
+        return F.transform(medians, lambda one: F.try_divide(one, total)).alias(f"{kind}_shares")
+
+    sound = measured.where("NOT base_failed")
+    common = _common_words(sound, rules)
+    of_classes = shares("class", F.col("class_counts"), "n_chars")
+    profiles = (
+        lookup(sound, common, "lang")
+        .select("lang", F.inline(F.array(given(_word_histogram(), word_shares), of_classes)))
         .select("lang", "kind", F.posexplode("shares").alias("bin", "share"))
         .groupBy("lang", "kind", "bin")
-        .agg(F.median("share"), F.count("share").alias("texts"))
+        .agg(F.median("share").alias("median"), F.count("share").alias("texts"))
         .where(F.col("texts") >= max(rules.min_documents, 1))
+        .groupBy("lang")
+        .agg(scaled("word"), scaled("class"))
+        .where(F.size("word_shares") > 0)
     )
-    found = defaultdict(list)
-    for lang, kind, _, median, _ in sorted(medians.collect()):
-        found[lang, kind].append(median)
+    return materialize(common.join(profiles, "lang"), "profiles")
 
-    def scaled(lang: str, kind: str) -> list[float]:
-        return [share / (sum(found[lang, kind]) or 1) for share in found[lang, kind]]
 
-    return [
-        LanguageProfile(lang, common[lang], scaled(lang, "words"), scaled(lang, "classes"))
-        for lang in sorted(common)
-        if (lang, "words") in found
-    ]
+def _common_words(measured: DataFrame, rules: Rules) -> DataFrame:
+    """Per ``lang``, the short ``words`` in lower case that the most texts use."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    leading = (
+        measured.select("lang", F.explode(F.array_distinct("short_words")).alias("word"))
+        .where(F.col("word").rlike(rf"\A{_PLAIN_OR_SPACE}\z"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= rules.common_words)
+    )
+    listed = F.sort_array(F.collect_list("word")).alias("words")
+    return materialize(leading.groupBy("lang").agg(listed), "common-words")
 
 
-def _word_histogram(words: Column) -> Column:
-    """A measured text's count of each of ``words``, and last that of all its other words."""
-    counts = F.transform(words, lambda word: F.zeroifnull(F.try_element_at("word_counts", word)))
+def _word_histogram() -> Column:
+    """A measured text's count of each of a profile's ``words``, and last that of all others."""
+    short = F.col("short_words")
+    counts = F.transform("words", lambda word: F.size(short) - F.size(F.array_remove(short, word)))
     return given(counts, lambda found: F.concat(found, F.array(F.col("n_words") - _sum(found))))
 
 

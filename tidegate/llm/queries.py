@@ -30,7 +30,14 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 def standard_piece_model() -> str:
     """The location of the standard model, in the folder that ``TOKENIZER_DIR`` names."""
-    return (Path(os.environ["TOKENIZER_DIR"]).absolute() / PIECE_MODEL).as_uri()
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
+    return (Path(folder).absolute() / PIECE_MODEL).as_uri()
+
+
+def vetted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that are labelled as good, which show what is usual."""
+    return read_table(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +93,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's figures under the quality rules, and whether they keep it."""
-    return judge_quality(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return judge_quality(docs, vetted_ids=vetted_ids(spark, tables_dir))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
