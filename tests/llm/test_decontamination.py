@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose, with_junk, words
 from tests.support.spark import frame, mapping, rows_of
+from tidegate.llm import decontamination
 from tidegate.llm.decontamination import SeedDesign, decontaminate, flag_contaminated, overlaps
 from tidegate.llm.queries import benchmark_contamination
 from tidegate.llm.tables import SCHEMAS, read_table
@@ -37,7 +38,9 @@ def brute_force(texts, items):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_the_windows_equal_those_of_brute_force(spark):
+@pytest.mark.parametrize("contexts", [8, 1, 0], ids=["no seed crowded", "some", "all"])
+def test_the_windows_equal_those_of_brute_force(spark, monkeypatch, contexts):
+    monkeypatch.setattr(decontamination, "_MAX_CONTEXTS", contexts)
     random = Random(5)
     items = [words(1000 + n, size) for n, size in enumerate([7, 8, 10, 12, 13, 14, 25, 40])]
     items.append(items[-1][:20] + words(2000, 10))
@@ -53,6 +56,24 @@ def test_the_windows_equal_those_of_brute_force(spark):
     assert mapping(found, F.struct("doc_id", "start", "length"), "item_id") == expected
 
 
+def test_a_shared_preamble_joins_rows_in_proportion(spark, monkeypatch):
+    joined, lookup = [], decontamination.lookup
+
+    def watched(*arguments):
+        result = lookup(*arguments)
+        joined[-1] += result.count()
+        return result
+
+    monkeypatch.setattr(decontamination, "lookup", watched)
+    for count in (40, 160):
+        joined.append(0)
+        rows = [" ".join(words(0, 16) + words(n + 1, 12)) for n in range(2 * count)]
+        found = overlaps(documents(spark, rows[:count]), benchmark_of(spark, rows[count:]))
+        expected = brute_force(rows[:count], rows[count:])
+        assert mapping(found, F.struct("doc_id", "start", "length"), "item_id") == expected
+    assert joined[1] < 4.4 * joined[0]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask fits"):
         SeedDesign(masks=("11111111",))

@@ -8,9 +8,14 @@ substitutions that would break a plain n-gram. The seeds of both sides are joine
 around each hit are then compared one by one. The masks are lossless: wherever the substitutions
 fall in a window, one of them fits around these, so no overlap is missed.
 
+A phrase that many items share, such as a prompt, gives *crowded* seeds with many different words
+around them. Their hits are not compared with each of these. Both sides instead hash every window
+around such a seed once for each choice of words to ignore, and equal hashes are an overlap.
+
 Odd rows: a null or empty text overlaps nothing, and an empty benchmark leaves all documents clean.
 An item shorter than a window must be found whole; see :class:`SeedDesign`. Rows that share a
-``doc_id``, null included, count as one document. Other columns are not read.
+``doc_id``, null included, count as one document. A text of any length is searched whole, and an
+empty table gives no rows. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -27,12 +32,16 @@ from pyspark.sql import functions as F
 from tidegate.llm.batches import lists, map_column
 from tidegate.llm.frames import computed_once, with_findings, without
 from tidegate.llm.key_filter import KeyFilter
-from tidegate.llm.words import BASE, Words, letters_and_digits
+from tidegate.llm.words import BASE, Words, letters_and_digits, mix
 from tidegate.operators.joins import lookup
 from tidegate.storage import materialize
 
 # Each seed carries the words around it, so that a hit is verified without a second join.
 _SEEDS = "n_words int, seeds array<struct<seed: long, position: int, context: array<int>>>"
+_KEYS = "keys array<long>"
+
+# A hit is compared with at most this many contexts of the benchmark. Seeds with more are crowded.
+_MAX_CONTEXTS = 8
 
 
 @dataclass(frozen=True)
@@ -83,8 +92,17 @@ def overlaps(
         "benchmark-seeds",
     )
     known = KeyFilter.of(seeds, F.col("seed"))
-    hits = materialize(_seeds(docs.select("doc_id", "text"), design, known), "seed-hits")
-    windows = _verified_windows(lookup(hits.drop("n_words"), seeds, "seed"), design)
+    hits = _seeds(docs.select("doc_id", "text"), design, known).drop("n_words")
+    hits = materialize(hits, "seed-hits")
+    per_seed = seeds.groupBy("seed").agg(F.count("*"), F.collect_set("length"))
+    crowded = per_seed.toDF("seed", "contexts", "lengths").where(f"contexts > {_MAX_CONTEXTS}")
+    crowded = materialize(crowded, "crowded-seeds")
+    if crowded.isEmpty():
+        windows = _verified_windows(lookup(hits, seeds, "seed"), design)
+    else:
+        usual = lookup(hits, lookup(seeds, crowded, "seed", "left_anti"), "seed")
+        sides = lookup(hits, crowded, "seed"), lookup(seeds, crowded, "seed", "left_semi")
+        windows = _verified_windows(usual, design).unionByName(_keyed_windows(*sides, design))
     return windows.groupBy("doc_id", "start", "length").agg(F.min("item_id").alias("item_id"))
 
 
@@ -172,4 +190,53 @@ def _verified_windows(hits: DataFrame, design: SeedDesign) -> DataFrame:
         .where(F.col("in_both").bitwiseAND(window) == window)
         .where(F.bit_count(F.col("equal").bitwiseAND(window)) >= needed)
         .withColumn("start", F.col("position") + F.col("place") - reach)
+        .select("doc_id", "start", "length", "item_id")
     )
+
+
+def _keyed_windows(hits: DataFrame, seeds: DataFrame, design: SeedDesign) -> DataFrame:
+    """The overlaps around crowded seeds, by a join with one row per key on the benchmark's side."""
+    keys_of, first_item = partial(_masked_keys, design=design), F.min("item_id").alias("item_id")
+    theirs = _windows(seeds, "item_context", design).groupBy("words").agg(first_item)
+    theirs = map_column(theirs, "words", keys_of, _KEYS)
+    theirs = theirs.select(F.explode("keys").alias("key"), "item_id").groupBy("key").agg(first_item)
+    theirs = materialize(theirs, "benchmark-keys")
+
+    start = (F.col("position") + F.col("place") - design.window + 1).alias("start")
+    ours = _windows(hits.withColumn("length", F.explode("lengths")), "context", design)
+    ours = ours.select("doc_id", start, "length", "words").distinct()
+    ours = materialize(ours.withColumn("window", F.xxhash64("words")), "crowded-windows")
+    known = partial(keys_of, known=KeyFilter.of(theirs, F.col("key")))
+    keyed = map_column(ours.select("window", "words").distinct(), "words", known, _KEYS)
+    matched = lookup(keyed.select("window", F.explode("keys").alias("key")), theirs, "key")
+    verified = materialize(matched.groupBy("window").agg(first_item), "verified-windows")
+    return lookup(ours.drop("words"), verified, "window").drop("window")
+
+
+def _windows(seeds: DataFrame, context: str, design: SeedDesign) -> DataFrame:
+    """Add the ``words`` and ``place`` of each window of ``length`` over a seed's first word."""
+    reach, length = design.window - 1, F.col("length")
+    placed = seeds.withColumn("place", F.explode(F.sequence(reach - length + 1, F.lit(reach))))
+    windows = placed.withColumn("words", F.slice(context, F.col("place") + 1, length))
+    return windows.where(~F.array_contains("words", 0))
+
+
+def _masked_keys(
+    windows: pa.ListArray, design: SeedDesign, known: KeyFilter | None = None
+) -> list[pa.Array]:
+    """Per window, a hash for each way to leave out as many words as may be substituted."""
+    lengths, words = np.diff(windows.offsets), windows.flatten().to_numpy().astype(np.uint32)
+    owners, keys = [], []
+    for length in np.unique(lengths).tolist():
+        rows, places = np.flatnonzero(lengths == length), np.arange(length, dtype=np.uint64)
+        terms = mix(words[np.repeat(lengths, lengths) == length].reshape(-1, length) | places << 32)
+        ignored = max(length - design.window + design.substitutions, 0)
+        whole = terms.sum(axis=1) + np.uint64(length)
+        for left_out in combinations(range(length), ignored):
+            masked = (whole - terms[:, list(left_out)].sum(axis=1)).view(np.int64)
+            passing = slice(None) if known is None else known.passing(masked)
+            owners.append(rows[passing])
+            keys.append(masked[passing])
+    owner = np.hstack(owners)
+    bounds = np.cumsum([0, *np.bincount(owner, minlength=len(windows))])
+    return [lists(np.hstack(keys)[np.argsort(owner)], bounds)]
