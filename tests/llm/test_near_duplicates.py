@@ -1,5 +1,7 @@
 """The chosen-path join gives the classes and link counts of comparing all pairs."""
 
+from collections import Counter
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -58,7 +60,7 @@ def test_the_sample_documents_match_sql(spark, sample_dir):
     assert_columns_match_sql(result, statement("near_duplicate_classes"), sample_dir)
 
 
-@pytest.mark.parametrize("recall", [0.5, 0.99])
+@pytest.mark.parametrize("recall", [0.5, 0.99, Search().recall])
 def test_pairs_right_at_the_threshold_are_found_with_the_wanted_recall(spark, recall):
     tokens = np.random.default_rng(3).integers(2**62, size=(2000, 100))
     pairs = np.stack([tokens[:, :90], tokens[:, 10:]], axis=1).ravel()
@@ -88,6 +90,39 @@ def test_close_copies_are_counted_without_any_comparison(spark, monkeypatch):
     assert rows_of(links, "links", "partner") == {(39_998, 0): 20_000}
 
 
+def one_cluster(spark, sets):
+    rows = [(n, sorted(tokens), 1 + n % 2, 0, len(sets)) for n, tokens in enumerate(sets)]
+    schema = "id long, tokens array<long>, copies long, cluster long, cluster_size long"
+    return frame(spark, rows, schema)
+
+
+def test_the_links_of_a_loose_cluster_equal_brute_force(spark):
+    random = Random(11)
+    sets = [set(range(40)) ^ set(random.sample(range(25, 55), n % 11)) for n in range(300)]
+    sets = [tokens | {100 + n} if n % 3 else tokens for n, tokens in enumerate(sets)]
+    expected = Counter()
+    for (n, a), (m, b) in permutations(enumerate(sets), 2):
+        expected[n] += (5 * len(a & b) >= 4 * len(a | b)) * (1 + m % 2)
+    links = exact_links.count_links(one_cluster(spark, sets), 0.8).groupBy("node").sum("links")
+    assert Counter(mapping(links, "node", "sum(links)")) == expected
+
+
+def test_texts_that_fill_in_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, tiles = [], exact_links._tiles
+
+    def watched(sets):
+        compared.append(tiles(sets).count())
+        return tiles(sets)
+
+    monkeypatch.setattr(exact_links, "_tiles", watched)
+    for count in (16_000, 32_000):
+        own = ([-1 - n % 50, *range(1000 + 20 * n, 1016 + 20 * n)] for n in range(count))
+        sets = [[*range(100), *tokens] for tokens in own]
+        links = exact_links.count_links(one_cluster(spark, [*sets, sets[5][:-1]]), 0.8)
+        assert set(rows_of(links, "node")) == {(5,), (count,)}
+    assert compared[0] < 16_100 and compared[1] < 32_100
+
+
 def odd_documents(spark):
     long = prose(1, 100_000)
     texts = [None, "", " \n", "two words", "Two  WORDS", "two other words", long, f"{long} more"]

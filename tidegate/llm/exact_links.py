@@ -5,9 +5,11 @@ For sets x and y, their differences X and Y from any third set, and a threshold
     jaccard(x, y) >= p / q   exactly if   slack(x) + slack(y) + 2 (q + p) |X & Y| >= 0,
 
 where slack(x) = (q - p) |x| - (q + p) |X|. A large cluster takes the tokens of its majority as the
-third set. Near copies then shrink to a few tokens each, and those with a slack of zero or more form
-a *core* in which all are linked without a comparison. The other pairs are compared in *tiles*, each
-a pair of blocks of a bounded size, so no task holds a whole cluster.
+third set, so that near copies shrink to a few tokens each. The pairs that slack alone links are
+counted from a histogram of the slacks. Any other link needs tokens that both differences hold, so
+only a set with enough tokens that recur in its cluster can *lead* such a link, as the end with the
+greater slack, or *follow* in one. Texts that fill in one template each in their own way do neither.
+Leaders and followers are compared in *tiles* of a bounded size, so no task holds a whole cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.batches import ranges
@@ -31,7 +33,7 @@ _SMALL_CLUSTER = 32
 _BLOCK_SETS, _BLOCK_TOKENS = 2048, 1 << 20
 
 _TILE = ("cluster", "row", "column")
-_MEMBER = ("block", "id", "copies", "slack", "tokens")
+_MEMBER = ("leads", "follows", "id", "copies", "slack", "tokens")
 
 
 def count_links(sets: DataFrame, threshold: float) -> DataFrame:
@@ -53,23 +55,20 @@ def count_links(sets: DataFrame, threshold: float) -> DataFrame:
     tokens, centre = F.col("tokens"), F.ifnull("centre", F.array())
     difference = F.concat(F.array_except(tokens, centre), F.array_except(centre, tokens))
     large = materialize(with_slack(centred, difference).drop("centre"), "differences")
-    large = lookup(large, materialize(_layouts(large), "layouts"), "cluster", skew=skew)
-    small = with_slack(sets.where(is_small), tokens)
-    one_tile = small.withColumns(dict.fromkeys(("block", "row", "column"), F.lit(0)))
+    small, worth = with_slack(sets.where(is_small), tokens), 2 * (q + p)
+    placing = {"row": F.lit(0), "column": F.lit(0), "leads": F.lit(True), "follows": F.lit(True)}
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, 2 * (q + p))
+        return _compare_tile(tile, worth)
 
     compared = (
-        one_tile.select(*_TILE, *_MEMBER)
-        .unionByName(_tiles(large))
+        small.withColumns(placing)
+        .select(*_TILE, *_MEMBER)
+        .unionByName(_tiles(_with_roles(large, worth)))
         .groupBy(*_TILE)
         .applyInArrow(compare, "node long, links long, partner long")
     )
-    in_core = large.where("slack >= 0").selectExpr(
-        "id AS node", "core_copies - copies AS links", "core_first AS partner"
-    )
-    return compared.unionByName(in_core)
+    return compared.unionByName(_linked_by_slack(large))
 
 
 def _centres(sets: DataFrame) -> DataFrame:
@@ -87,59 +86,83 @@ def _centres(sets: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(sets: DataFrame) -> DataFrame:
-    """Per cluster, its core, and into how many blocks the core and the fringe around it are cut."""
-    in_core = F.col("slack") >= 0
+def _linked_by_slack(sets: DataFrame) -> DataFrame:
+    """The links whose slacks add up to zero or more. They all connect with the greatest slack."""
+    slack, copies = F.col("slack"), F.col("copies")
+    best = F.min(F.struct(-slack, "id")).alias("best")
+    histogram = sets.groupBy("cluster", "slack").agg(F.sum(copies).alias("copies"), best)
+    bounds = histogram.select("cluster", (-slack).alias("slack"))
+    from_the_top = Window.partitionBy("cluster").orderBy(slack.desc())
+    reached = (
+        histogram.unionByName(bounds, allowMissingColumns=True)
+        .withColumn("reached", F.sum(copies).over(from_the_top))
+        .withColumn("partner", F.min("best").over(from_the_top)["id"])
+        .where("copies IS NULL AND reached > 0")
+        .select("cluster", (-slack).alias("slack"), "reached", "partner")
+    )
+    links = F.col("reached") - F.when(slack >= 0, copies).otherwise(0)
+    counted = lookup(sets.drop("tokens"), materialize(reached, "reached"), ["cluster", "slack"])
+    return counted.select(F.col("id").alias("node"), links.alias("links"), "partner")
+
+
+def _with_roles(sets: DataFrame, worth_of_token: int) -> DataFrame:
+    """Store the sets with tokens that recur, and whether each ``leads`` and ``follows``."""
+    holders = sets.select("cluster", "id", F.explode("tokens").alias("token"))
+    sole = holders.groupBy("cluster", "token").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    unshared = sole.where("n = 1").groupBy("id").agg(F.count("*").alias("unshared"))
+    gain = worth_of_token * (F.size("tokens") - F.zeroifnull("unshared"))
+    sharing = sets.join(unshared, "id", "left").withColumn("gain", gain).where("gain > 0")
+    roles = {"leads": F.expr("2 * slack + gain >= 0"), "follows": F.expr("slack < 0")}
+    return materialize(sharing.withColumns(roles).select("cluster", *_MEMBER), "roles")
+
+
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Copy each leader along a row of its cluster's tiles, and each follower along a column."""
     # Beyond what memory asks for, blocks are cut finer until there is a tile for every task.
-    filling_all_tasks = F.lit(math.ceil(math.sqrt(2 * shuffle_partitions(sets))))
+    filling_all_tasks = F.lit(math.ceil(math.sqrt(shuffle_partitions(sets))))
 
-    def blocks(part: Column) -> Column:
-        count, tokens = F.count_if(part), F.sum(F.when(part, F.size("tokens")))
+    def blocks(role: str) -> Column:
+        count, tokens = F.count_if(role), F.sum(F.when(F.col(role), F.size("tokens")))
         spread = F.least(count / _SMALL_CLUSTER, filling_all_tasks)
         return F.ceil(F.greatest(spread, count / _BLOCK_SETS, tokens / _BLOCK_TOKENS)).cast("int")
 
-    return sets.groupBy("cluster").agg(
-        blocks(~in_core).alias("fringe_blocks"),
-        blocks(in_core).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("id"))).alias("core_first"),
-    )
+    layouts = sets.groupBy("cluster").agg(blocks("leads"), blocks("follows"))
+    layouts = layouts.toDF("cluster", "rows", "columns").where("rows > 0 AND columns > 0")
+    placed = lookup(sets, materialize(layouts, "layouts"), "cluster")
 
+    def copied(role: str, own: str, along: str) -> DataFrame:
+        only_this = {name: F.lit(name == role) for name in ("leads", "follows")}
+        return (
+            placed.where(role)
+            .withColumns({own: F.pmod(F.hash("cluster", "id"), F.col(f"{own}s")), **only_this})
+            .withColumn(along, F.explode(F.sequence(F.lit(0), F.col(f"{along}s") - 1)))
+            .select(*_TILE, *_MEMBER)
+        )
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Copy each set to the tiles of its block. Those of the fringe come first and meet all."""
-    fringe, core, draw = F.col("fringe_blocks"), F.col("core_blocks"), F.hash("cluster", "id")
-    in_core = F.col("slack") >= 0
-    block = F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
-    met = F.when(in_core, fringe).otherwise(fringe + core)
-    return (
-        sets.where(fringe > 0)
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
-        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .select(*_TILE, *_MEMBER)
-    )
+    return copied("leads", "row", "column").unionByName(copied("follows", "column", "row"))
 
 
 def _compare_tile(tile: pa.Table, worth_of_token: int) -> pa.Table:
-    """Compare the sets of a tile's row with those of its column, through an index of tokens."""
-    block, ids, copies, slack = (tile[name].to_numpy() for name in _MEMBER[:-1])
+    """Find the links beyond slack of a tile's leaders and followers, through an index of tokens."""
+    leads, follows, ids, copies, slack = (tile[name].to_numpy() for name in _MEMBER[:-1])
     tokens = pc.list_flatten(tile["tokens"]).to_numpy()
     sizes = pc.list_value_length(tile["tokens"]).to_numpy()
-    in_row, in_column = block == tile["row"].to_numpy(), block == tile["column"].to_numpy()
     members, ends = np.arange(len(ids)), np.cumsum(sizes)
     holder = np.repeat(members, sizes)
-    indexed = np.flatnonzero(in_column[holder])
+    indexed = np.flatnonzero(follows[holder])
     indexed = indexed[np.argsort(tokens[indexed])]
     index, holders = tokens[indexed], holder[indexed]
 
+    # A set can be here twice, once in each role, and both rows then start with the same partner.
     links, partner = np.zeros(len(ids), np.int64), ids.copy()
-    for one in members[in_row]:
+    for one in members[leads]:
         own = tokens[ends[one] - sizes[one] : ends[one]]
         first = np.searchsorted(index, own)
         sharing = holders[ranges(first, np.searchsorted(index, own, "right") - first)]
         shared = np.bincount(sharing, minlength=len(ids))
-        unseen = in_column & (~in_row | (members > one))
-        linked = unseen & (slack[one] + slack + worth_of_token * shared >= 0)
+        is_behind = (slack < slack[one]) | ((slack == slack[one]) & (ids < ids[one]))
+        lacking = -(slack[one] + slack)
+        linked = follows & is_behind & (lacking > 0) & (worth_of_token * shared >= lacking)
         links[one] += copies[linked].sum()
         links[linked] += copies[one]
         if len(others := partner[linked & (partner != partner[one])]):
