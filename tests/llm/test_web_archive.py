@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,27 @@ def test_a_record_of_over_16_megabytes(spark, tmp_path):
     assert b"".join(members_of(tmp_path / "out")) == whole
 
 
+def test_large_pages_give_several_small_files(spark, tmp_path):
+    records = [record("resource", Random(n).randbytes(30_000)) for n in range(10)]
+    rows = frame(spark, [(whole[:-4], b"") for whole in records], RECORDS).coalesce(1)
+    write_warc(rows, str(tmp_path / "out"), bytes_per_file=100_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) == 4 and max(sizes) <= 100_000
+    assert Counter(members_of(tmp_path / "out")) == Counter(records)
+
+
+def test_the_listed_pages_equal_a_plain_version(spark, tmp_path):
+    payloads = {page_id: (html or "").encode() for page_id, _, html in sorted(ODD_PAGES)}
+    originals = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
+    expected = Counter()
+    for page_id, payload in payloads.items():
+        original = originals.get(payload, page_id)
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected[page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind] += 1
+    result = archived_pages(spark, write_tables(tmp_path, pages=ODD_PAGES))
+    assert rows_of(result, *result.columns[:5]) == expected
+
+
 def test_odd_pages_are_sound_records_and_come_back(spark, tmp_path):
     rows = [*ODD_PAGES, ODD_PAGES[0], (None, "http://example.org/", "é" * 500)]
     pages = with_junk(frame(spark, rows, SCHEMAS["pages"]), "digest", "payload", "head", "size")

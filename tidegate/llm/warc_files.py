@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm.batches import map_column
 from tidegate.storage import locate
 
 RECORD_END = b"\r\n\r\n"
@@ -38,14 +38,18 @@ def field(head: Column, name: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write ``records`` as ``.warc.gz`` files, each record a gzip member, into a new ``folder``."""
+def write_warc(
+    records: DataFrame, folder: str, records_per_file: int = 10_000, bytes_per_file: int = 1 << 25
+) -> None:
+    """Write ``records`` as ``.warc.gz`` files, each record a gzip member, into a new ``folder``.
+
+    A file keeps to both limits, unless it holds just one record that is larger.
+    """
     whole = records.select(F.concat("head", "payload", F.lit(RECORD_END)).alias("record"))
-    members = map_column(whole, "record", _compress, "member binary")
-    # Spark's text writer commits the files safely, and ends each member with its last byte, a zero.
-    writer = members.select(F.col("member").cast("string")).write
-    options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": records_per_file}
-    writer.options(**options).text(folder)
+    pack = partial(_pack_files, max_records=records_per_file, max_bytes=bytes_per_file)
+    # Spark's text writer commits the files safely, and ends each with its last byte, a zero.
+    writer = whole.mapInArrow(pack, "file binary").select(F.col("file").cast("string")).write
+    writer.options(lineSep="\0", compression="none", maxRecordsPerFile=1).text(folder)
 
     file_system, written = locate(records.sparkSession, folder)
 
@@ -71,13 +75,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(_split_files, schema)
 
 
-def _compress(records: pa.Array) -> list[list[bytes]]:
-    def member(record: bytes) -> bytes:
-        packed = gzip.compress(record, _GZIP_LEVEL, mtime=0)
-        # A member ends in the highest byte of its size. From 16 MB on, an empty one has to follow.
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+def _pack_files(
+    batches: Iterable[pa.RecordBatch], max_records: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The content of one file after another, each without its last byte."""
 
-    return [[member(record) for record in records.to_pylist()]]
+    def as_file(members: list[bytes]) -> pa.RecordBatch:
+        # A member ends in the highest byte of its size. From 16 MB on, an empty one has to follow.
+        ending = [gzip.compress(b"", mtime=0)] if members[-1][-1] else []
+        return pa.record_batch({"file": [b"".join(members + ending)[:-1]]})
+
+    members, size = [], 0
+    for record in (record for batch in batches for record in batch["record"]):
+        member = gzip.compress(record.as_py(), _GZIP_LEVEL, mtime=0)
+        if members and (len(members) >= max_records or size + len(member) > max_bytes):
+            yield as_file(members)
+            members, size = [], 0
+        members.append(member)
+        size += len(member)
+    if members:
+        yield as_file(members)
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
