@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return the same
 columns. Odd rows fare as in the operators: null, empty and short texts go in the first stage,
-repeated rows in the second, and an empty table passes through all five.
+repeated rows in the second, and an empty table passes through all five. Later stages that are given
+null or empty texts keep them. Texts of any length are processed whole, and bytes that are not UTF-8
+become U+FFFD. Extra columns pass through under any name, except those of the last stage's results.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from tidegate.llm import pieces
 from tidegate.llm.decontamination import decontaminate
 from tidegate.llm.near_duplicates import drop_near_duplicates
 from tidegate.llm.quality_rules import keep_good_documents
-from tidegate.llm.queries import standard_piece_model
+from tidegate.llm.queries import standard_piece_model, vetted_ids
 from tidegate.llm.secret_scan import redact_secrets
 from tidegate.llm.tables import read_table
 from tidegate.session import freeing_shuffles
@@ -22,8 +24,8 @@ from tidegate.storage import passing_tables, scratch_path, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return keep_good_documents(docs)
+    """Drop the documents that the quality rules reject. Those labelled as good set the standard."""
+    return keep_good_documents(docs, vetted_ids=vetted_ids(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
