@@ -1,12 +1,17 @@
 """The five stages together, each on what the one before it kept."""
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import prose, with_junk, write_tables
 from tests.support.spark import rows_of
-from tidegate.llm import pieces
+from tidegate.llm import pieces, queries
 from tidegate.llm.queries import standard_piece_model
 from tidegate.llm.tables import read_table
-from tidegate.storage import store
+from tidegate.storage import materialize, store
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -39,6 +44,45 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert decoded == {(n, text, len(text)): 1 for n, text in expected.items()}
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name):
+    texts = [(0, None), (1, ""), (2, prose(2, 80_000)), *[(3, prose(3))] * 2, (None, prose(4))]
+    rows = [(*text, None, None, None) for text in texts]
+    folder = write_tables(tmp_path, documents=rows, benchmark=[(None, None), (1, prose(9))])
+    docs = with_junk(read_table(spark, folder, "documents"), "id", "words", "fit", "seed", "_0")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    dropped = {"quality_rules": [(0,), (1,)], "near_duplicates": [(3,)]}.get(name, [])
+    result = stage(spark, docs, folder)
+    assert rows_of(result, "doc_id") == rows_of(docs, "doc_id") - Counter(dropped)
+    assert result.columns == docs.columns or name == "sentencepiece"
+
+
+def test_a_byte_that_is_not_utf8_stops_no_query(spark, tmp_path):
+    rows = [(n, f"{prose(n)} @ {prose(100 + n)}", "en", "web", 0) for n in range(1, 7)]
+    labels = [(n, n % 2, n // 6) for n in range(1, 7)]
+    folder = write_tables(tmp_path, documents=rows, labels=labels, benchmark=[(1, prose(9))])
+    # The damage and the password are made up for the test.
+    damage = F.lit(b"\xff password=made-up-42").cast("string")
+    docs = read_table(spark, folder, "documents")
+    damaged = docs.withColumn("text", F.replace("text", F.lit("@"), damage))
+    materialize(damaged, "damaged").write.parquet(f"{folder}/documents.parquet", mode="overwrite")
+
+    on_texts = [
+        queries.benchmark_contamination,
+        queries.document_licenses,
+        queries.document_secrets,
+        queries.document_tokens,
+        queries.document_grades,
+        queries.quality_verdicts,
+        queries.document_personal_data,
+        queries.simhash_classes,
+    ]
+    assert [len(query(spark, folder).collect()) for query in on_texts] == [6] * len(on_texts)
+    decoded = pieces.decode(corpus_pipeline.run(spark, folder), standard_piece_model())
+    expected = {(n, text.replace("@", "\ufffd [REDACTED]")) for n, text, *_ in rows}
+    assert set(rows_of(decoded, "doc_id", "text")) == expected
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert result.columns[:4] == ["doc_id", "ids", "n_tokens", "round_trip"]

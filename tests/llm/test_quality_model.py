@@ -1,17 +1,23 @@
 """The ordinal model recovers known parameters and grades texts that it has not seen."""
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, documents, prose, with_junk, words
+from tests.llm.support import by_id, documents, prose, with_junk, words, write_tables
 from tests.support.spark import frame, mapping, rows_of
 from tidegate.llm import ordinal
-from tidegate.llm.quality_model import Training, fit_quality_model, grade_documents
+from tidegate.llm.quality_model import QualityModel, Training, fit_quality_model, grade_documents
 from tidegate.llm.queries import document_grades
 from tidegate.llm.tables import read_table
+from tidegate.llm.words import BASE, mix
 
 RATINGS = "doc_id long, grade int"
 
@@ -36,6 +42,35 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert found_thresholds == pytest.approx(thresholds, abs=0.06)
 
 
+def plain_features(text):
+    """The value in each column, by hashing one word at a time."""
+
+    def hashed(characters):
+        codes = (xxhash.xxh64_intdigest(character.encode()) for character in characters)
+        total = sum(code * BASE**n for n, code in enumerate(codes, 2)) % 2**64
+        return int(mix(np.array([total], np.uint64))[0])
+
+    found = re.findall("[a-z0-9]+", text.lower())
+    shapes = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text))).split()
+    present = {*map(hashed, found), *(hashed(word[:4]) ^ (2**64 - 1) for word in found)}
+    counts = Counter(hashed(shape[-3:]) >> 45 << 1 | 1 for shape in shapes)
+    counts[1] += sum(word == before for before, word in pairwise(found))
+    shares = {column: 8 * math.sqrt(count / len(shapes)) for column, count in counts.items()}
+    return {value >> 45 << 1: 1 for value in present} | shares
+
+
+def test_grades_and_probabilities_equal_a_plain_version(spark):
+    weights = np.random.default_rng(2).normal(0, 0.1, 2**20)
+    model = QualityModel(weights, thresholds=np.array([-0.5, 0.7]), grades=np.array([1, 3, 4]))
+    texts = [*(rated_text(seed)[0] for seed in range(20)), "No, no no! 42 x"]
+    found = by_id(grade_documents(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        score = sum(weights[column] * value for column, value in plain_features(text).items())
+        fair, best = (1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds)
+        assert found[doc_id][1:3] == pytest.approx((1 + 2 * fair + best, best), abs=1e-6)
+        assert found[doc_id]["kept"] == (best >= 0.5)
+
+
 def test_texts_that_were_held_out_get_their_grades(spark):
     texts, grades = zip(*map(rated_text, range(900)))
     docs = documents(spark, texts)
@@ -94,3 +129,13 @@ def test_the_query_grades_every_sample_document(spark, sample_dir, sample_texts,
     assert kept.keys() == sample_texts.keys()
     clean = [row["doc_id"] for row in sample_labels if row["quality"] and not row["toxic"]]
     assert np.mean([kept[doc_id] for doc_id in clean]) > 0.95
+
+
+def test_the_query_rejects_poor_and_toxic_documents_that_have_no_label(spark, tmp_path):
+    texts, grades = zip(*map(rated_text, range(900)))
+    rows = [(n, text, "en", None, len(text)) for n, text in enumerate(texts)]
+    labels = [(n, int(grades[n] > 1), int(grades[n] == 3)) for n in range(600)]
+    result = document_grades(spark, write_tables(tmp_path, documents=rows, labels=labels))
+    kept = mapping(result.where("doc_id >= 600"), "doc_id", "kept")
+    poor, toxic, good = (np.mean([kept[n] for n in kept if grades[n] == g]) for g in (1, 3, 5))
+    assert max(poor, toxic) < 0.05 and good > 0.95

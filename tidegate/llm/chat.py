@@ -5,7 +5,8 @@ backslash is put after every ``<`` that ``|`` or a backslash follows, and taken
 Roles are URL-encoded, which leaves the usual ones as they are.
 
 Odd rows: a null role or text is empty. A conversation is one value, so a task holds one whole path
-at a time, but never a whole tree. See :mod:`tidegate.llm.reply_trees` for broken trees.
+at a time, but never a whole tree. See :mod:`tidegate.llm.reply_trees` for broken trees. An empty
+table gives no rows, and other columns are not read.
 """
 
 from __future__ import annotations

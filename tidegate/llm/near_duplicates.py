@@ -9,7 +9,8 @@ space, in any case) reach the threshold. A *class* is what links connect, direct
 
 Odd rows: a text of fewer words than ``width`` is a single shingle. A null or blank text has none
 and links to nothing. Rows that share a ``doc_id`` are one document, for which the text with the
-greatest hash stands. Rows without an id take no part. Other columns are not read.
+greatest hash stands. Rows without an id take no part. A text of any length is shingled whole, and
+an empty table gives no rows. Other columns are not read.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Web pages as WARC records, in which a repeated payload is a short ``revisit`` of its original.
 
 Odd rows: null HTML is an empty payload and a null URL is ``about:blank``. White space in a URL is
-percent-encoded, so it cannot break a header. Every row gets a record with an id of its own, repeated
-rows too. Rows that tie for a payload's largest ``page_id`` are all responses, so no page revisits
-itself. A null ``page_id`` ranks lowest. Other columns are not read.
+percent-encoded, so it cannot break a header. Every row gets a record with an id of its own,
+repeated rows too. Rows that tie for a payload's largest ``page_id`` are all responses, so no page
+revisits itself. A null ``page_id`` ranks lowest. A page of any length is one record, and an empty
+table gives an empty archive. Other columns are not read.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ and words that announce an identifier. At each, small parsers read left and righ
 boundaries of their kind, and then validate what they read. Each kind resumes where its last reading
 ended, valid or not, so its finds are the leftmost ones and never overlap.
 
-Odd rows: a null text has no spans, and every row is scanned by itself, in linear time.
+Odd rows: a null text has no spans, and every row is scanned by itself, in linear time. An empty
+table gives no rows, and bytes that are not UTF-8 count as U+FFFD.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 The ids are those of the SentencePiece library; see :mod:`tidegate.llm.piece_transducer` for how.
 
 Odd rows: a null text has null ids and an empty text none, and the same holds in reverse. Every row
-is handled by itself. Other columns pass through, unless they have the name of a result.
+is handled by itself and whole, however long, and an empty table gives no rows. Bytes that are not
+UTF-8 are encoded as U+FFFD. Other columns pass through, unless they have the name of a result.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ which texts are selected.
 Odd rows: a null or blank text has no features, and is never selected. Ratings without an id, a
 grade or a document are ignored; of several for one document, the lowest counts. With fewer than
 two different grades there is nothing to learn, and every text gets the one grade, or 0. Every row
-is scored by itself. Other columns are not read.
+is scored by itself and whole, however long. An empty table gives no rows. Other columns are not
+read.
 """
 
 from __future__ import annotations
