@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.log_fields import stamp_of
 from tidegate.operators import summary
+from tidegate.operators.bloom import sieve_of
 from tidegate.operators.checks import Evidence, check_items
 from tidegate.operators.classify import UNPROTECTED, candidates, classify, set_sizes
 from tidegate.operators.gates import HELD, attempts, check_gates
 from tidegate.operators.legacy import verify_entries
 from tidegate.operators.protection import protected_items
-from tidegate.operators.sizing import fits_broadcast, measured
+from tidegate.operators.sizing import measured
 from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import incomplete_rows, item_usage
 from tidegate.plans.inputs import RunInputs
@@ -124,6 +125,11 @@ def gather_evidence(inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
     )
 
 
+def evidence_on(items: DataFrame, inputs: RunInputs, policy: Policy = STANDARD) -> Evidence:
+    """The tables that the checks consult, cut down to what concerns the stored ``items``."""
+    return gather_evidence(_concerning(items, inputs), policy)
+
+
 def check_all_candidates(inputs: RunInputs, policy: Policy = STANDARD) -> DataFrame:
     """The outcome of every candidate, whatever the gates and the cap. It needs no sort or count."""
     found = candidates(classify_inputs(inputs, policy))
@@ -163,7 +169,7 @@ def _attempt(queue: DataFrame, inputs: RunInputs, policy: Policy) -> DataFrame:
     attempted, evidence = run_together(
         queue.sparkSession,
         lambda: attempts(queue, policy),
-        lambda: gather_evidence(_concerning(queue, inputs), policy),
+        lambda: evidence_on(queue, inputs, policy),
     )
     return check_items(attempted, evidence, policy)
 
@@ -174,24 +180,22 @@ def _protected(inputs: RunInputs, policy: Policy) -> DataFrame:
 
 
 def _concerning(items: DataFrame, inputs: RunInputs) -> RunInputs:
-    """Cut the tables of the checks down to ``items``, if these are few enough to broadcast.
+    """Cut the tables of the checks down to ``items`` as they are read, before any shuffle.
 
-    Behind a gate they always are. The large tables are then filtered as they are read instead of
-    shuffled, and only the candidates' own subscriber responses are parsed.
+    Behind a gate, the items are few enough to broadcast. Beyond that, a Bloom filter of them drops
+    nearly all other rows. Either way, few subscriber responses of other items are parsed.
     """
-    qids = measured(items.select("qid"))
-    if not fits_broadcast(qids):
-        return inputs
+    sieve = sieve_of(measured(items.select("qid")), "qid")
 
     def of_items(table: DataFrame | None) -> DataFrame | None:
-        return None if table is None else table.join(qids, "qid", "left_semi")
+        return None if table is None else sieve(table)
 
     pages = measured(of_items(inputs.item_pages))
-    on_their_pages = F.col("pr_page") == F.col("page_id")
+    page_ids = pages.select(F.col("page_id").alias("pr_page"))
     return replace(
         inputs,
         item_pages=pages,
-        restrictions=inputs.restrictions.join(pages, on_their_pages, "left_semi"),
+        restrictions=sieve_of(page_ids, "pr_page")(inputs.restrictions),
         subscriber_responses=of_items(inputs.subscriber_responses),
         failures=of_items(inputs.failures),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.operators import checks, classify, events, gates, legacy, protection, summary, usage
+from tidegate.operators.bloom import sieve_of
 from tidegate.operators.joins import flag_listed
 from tidegate.operators.ordering import number_rows
 from tidegate.operators.queries import TWO_SITES, classified_in, lookup_item_state
@@ -20,6 +21,7 @@ from tidegate.plans.reconcile import check_all_candidates, reconcile
 from tidegate.policy import ADD, DEFAULT_RUN_TIME, LIFT, STANDARD, Policy
 from tidegate.sources.payloads import blacklist_entries, site_totals
 from tidegate.sources.tables import Tables
+from tidegate.storage import materialize
 
 
 def decode_log_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +131,9 @@ def flag_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_low_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each add candidate would fall short of a minimum of two sites."""
-    subscribers = count_subscribers(Tables(spark, tables_dir).subscriber_responses)
-    return checks.flag_few_subscribers(to_add(spark, tables_dir), subscribers, TWO_SITES)
+    items = materialize(to_add(spark, tables_dir), "to-add")
+    responses = sieve_of(items.select("qid"), "qid")(Tables(spark, tables_dir).subscriber_responses)
+    return checks.flag_few_subscribers(items, count_subscribers(responses), TWO_SITES)
 
 
 def compare_restriction_state(spark: SparkSession, tables_dir: str) -> DataFrame:
