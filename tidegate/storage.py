@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables that were materialized in the current ``passing_tables`` block, if there is one.
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
+_CLAIM = "claim.json"
+
+
+class StoredFile(NamedTuple):
+    """A file's ``size`` in bytes, and when it was ``modified``, in milliseconds since 1970."""
+
+    size: int
+    modified: int
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new location in the folder that the cluster shares through ``spark.checkpoint.dir``."""
@@ -102,21 +111,63 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted({status.getPath().getParent().getName() for status in found})
 
 
+def files_in(spark: SparkSession, folder: str) -> dict[str, StoredFile]:
+    """The files that Spark would read at ``folder``, by name. It may be missing, or be a file."""
+    file_system, location = locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return {
+        name: StoredFile(status.getLen(), status.getModificationTime())
+        for status in found
+        if not (name := status.getPath().getName()).startswith(("_", "."))
+    }
+
+
 def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Record that a step is complete, in a JSON file that appears whole or not at all."""
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
+    write_json(spark, draft.toString(), content)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}; is another job using the same output?")
+
+
+def claim(spark: SparkSession, path: str, content: dict[str, Any]) -> bool:
+    """Put ``content`` at ``path`` unless something is there. Of rival claims, just one succeeds.
+
+    A claim is a folder with one file, renamed into place. A file could replace that of a rival,
+    while a folder lands inside the rival's or not at all. This needs a file system that renames
+    folders atomically, as HDFS and POSIX ones do.
+    """
+    file_system, location = locate(spark, path)
+    mark = uuid.uuid4().hex
+    draft = location.suffix(f".{mark}")
+    write_json(spark, f"{draft.toString()}/{_CLAIM}", {"mark": mark, "content": content})
+    if not file_system.exists(location):
+        file_system.rename(draft, location)
+    if read_marker(spark, f"{path}/{_CLAIM}")["mark"] == mark:
+        return True
+    for own_draft in (draft, location.suffix(f"/{draft.getName()}")):
+        file_system.delete(own_draft, True)
+    return False
+
+
+def read_claim(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The content of the :func:`claim` that succeeded at ``path``."""
+    return read_marker(spark, f"{path}/{_CLAIM}")["content"]
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON file in place."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise OSError(f"Could not write {path}; is another job using the same output?")
 
 
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The content of a file that :func:`write_marker` wrote."""
+    """The content of a file that :func:`write_marker` or :func:`write_json` wrote."""
     return json.loads(read_bytes(spark, path))
 
 
