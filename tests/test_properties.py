@@ -11,6 +11,7 @@ from tidegate.operators.changes import change_commands
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import check_all_candidates, reconcile
 from tidegate.policy import UNGATED
+from tidegate.sinks.ledger import Ledger
 from tidegate.sinks.state import LogAuthor, StateStore
 from tidegate.sources.tables import Tables
 from tidegate.storage import materialize
@@ -50,8 +51,10 @@ def test_a_run_is_right_and_leaves_nothing_for_a_second(spark, tmp_path_factory,
     assert len(first) == sizes["n_to_add"] + sizes["n_to_lift"]
     assert sizes["n_managed"] + sizes["n_other"] == len(PlainSite(site).owners())
 
-    state = StateStore(spark, str(folder / "state"))
+    state = StateStore(Ledger(spark, str(folder / "state")))
     author = LogAuthor.find(inputs.audit_log, inputs.actors, UNGATED.account)
-    state.commit("1", inputs.restrictions, change_commands(decisions, RUN_TS), author, RUN_TS)
+    with state.ledger.lease() as lease:
+        commands = change_commands(decisions, RUN_TS)
+        state.commit(lease, "1", inputs.restrictions, commands, author, RUN_TS)
     second = mapping(check_all_candidates(inputs.carried_over(state)), "qid", verdict)
     assert second == {qid: row for qid, row in first.items() if row.outcome != "successful"}

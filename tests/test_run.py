@@ -8,28 +8,22 @@ from pathlib import Path
 import pytest
 
 from tests.support.plain_run import PlainSite
+from tests.support.runs import dying_before, new_run
 from tests.support.site import LIST_DATE, SEMI, Site, files_in, policy_cases
 from tests.support.spark import mapping, rows_of
-from tidegate import storage
 from tidegate.operators.changes import apply_commands
 from tidegate.plans import queries
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import classify_inputs
 from tidegate.plans.run import Run, RunConflict
 from tidegate.plans.validation import InvalidInput
-from tidegate.policy import ADD, DEFAULT_RUN_TIME, LIFT, STANDARD, Policy
-from tidegate.sinks.outputs import Outputs
+from tidegate.policy import ADD, DEFAULT_RUN_TIME, LIFT, Policy
 from tidegate.sources.tables import Tables
 
 ADDED, LIFTED = {1, 4}, {13, 14, 17, 20}
 A_WEEK_LATER = DEFAULT_RUN_TIME + timedelta(weeks=1)
 
 
-def new_run(spark, site, folder, policy=STANDARD):
-    inputs = RunInputs.from_tables(Tables(spark, site.write(folder / "tables")))
-    return Run(inputs, Outputs(spark, str(folder / "out")), DEFAULT_RUN_TIME, policy)
-
-
 def logged(run):
     return rows_of(run.outputs.state.log_events(), "log_action", "log_page")
 
@@ -75,8 +69,9 @@ def test_applying_the_same_commands_again_changes_nothing(finished):
     assert rows_of(apply_commands(after, finished.outputs.changes.read())) == rows_of(after)
 
 
-def test_writing_a_run_again_replaces_only_that_run(spark, finished, tmp_path):
-    commands, table = finished.outputs.changes.read(), Outputs(spark, str(tmp_path)).changes
+def test_writing_a_run_again_replaces_only_that_run(finished, tmp_path):
+    commands = finished.outputs.changes.read()
+    table = finished.outputs.changes.export(str(tmp_path))
     for run_ts, rows in [(1, commands), (2, commands), (3, commands), (2, commands.where("false"))]:
         table.replace(run_ts, rows)
     assert rows_of(table.read(), "run_ts") == {(1,): 6, (3,): 6}
@@ -160,7 +155,7 @@ def test_a_strict_run_stops_at_an_unreadable_blacklist(spark, tmp_path):
 
 
 def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
-    spark, tmp_path, empty_dir, monkeypatch
+    spark, tmp_path, empty_dir
 ):
     run = new_run(spark, policy_cases(), tmp_path)
     run.decide()
@@ -168,11 +163,7 @@ def test_a_run_that_dies_before_a_commit_is_finished_from_what_it_stored(
         run.apply(ADD)
     run.apply(LIFT)
 
-    def die(*_):
-        raise OSError("lost")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
-        patch.setattr(storage, "write_marker", die)
+    with dying_before("state"):
         run.execute()
     assert logged(run) == expected_events((), LIFTED)
     assert run.outputs.summaries.read().isEmpty()
@@ -198,7 +189,8 @@ def test_a_first_ever_run_owns_its_adds_and_a_later_one_lifts_them(spark, tmp_pa
     ids = mapping(second.outputs.state.log_events(), "log_action", "log_id")
     assert ids["protect"] < ids["unprotect"]
     without_adds = second.outputs.state.versions()[-1]
-    assert not Path(second.outputs.state.folder, without_adds, "restrictions").exists()
+    (stored,) = Path(second.outputs.folder, "state", "restrictions").glob("4-*")
+    assert spark.read.parquet(str(stored)).isEmpty()
     assert second.outputs.state.restrictions(without_adds).isEmpty()
 
 

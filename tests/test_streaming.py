@@ -17,7 +17,6 @@ from tidegate import schemas
 from tidegate.functions.log_fields import stamp_of
 from tidegate.operators.classify import ITEM_SETS
 from tidegate.policy import UNGATED, Policy
-from tidegate.sinks.item_sets import read_item_sets
 from tidegate.sources.tables import Tables
 from tidegate.sql_statements import statement
 from tidegate.streaming import event_log
@@ -291,7 +290,7 @@ def test_announced_runs_equal_one_plain_run_after_another(spark, places, messy,
         incomplete = sum(row[0] == day and None in row for row in messy.usage_snapshots)
         set_aside = f"{job.outputs.quarantine('usage_incomplete')}/snapshot_date={day}"
         assert report.quarantined_rows == incomplete == spark.read.parquet(set_aside).count()
-        sizes = rows_of(read_item_sets(spark, job.item_sets(day)), "set_name")
+        sizes = rows_of(job.outputs.view(day).item_sets(), "set_name")
         assert all(report[f"n_{name}"] == sizes[name,] for name in ITEM_SETS)
     newest = [report for report in reports if report.published][-1]
     assert job.outputs.published().first().add_stats == newest.add_stats
@@ -318,7 +317,8 @@ def test_strict_announced_runs_stop_at_an_unreadable_blacklist(spark, places, tm
     write_rows(f"{job.inbox}/m.parquet", [(DAYS[0], EPOCH)], schemas.SNAPSHOT_MANIFESTS)
     with pytest.raises(StreamingQueryException, match="InvalidInput: The blacklist document 8"):
         job.catch_up()
-    assert job.outputs.decisions.stored_values() == job.state.versions() == []
+    assert job.state.versions() == []
+    assert not (tmp_path / "out" / "runs").exists()
 
 
 def test_announced_runs_respect_size_limits(spark, places, tmp_path):

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidegate import schemas
 from tidegate.catalog import ready_made_queries
+from tidegate.functions.log_fields import time_of
 from tidegate.plans import loads
 from tidegate.plans.inputs import DeliveredFiles, RunInputs
+from tidegate.plans.revert import revert
 from tidegate.plans.run import Run, RunConflict, release, unfinished_run
 from tidegate.plans.validation import InvalidInput, validate
 from tidegate.policy import STANDARD, Policy
 from tidegate.session import start_session
-from tidegate.sinks.outputs import Outputs
+from tidegate.sinks.compact_log import CompactLog
+from tidegate.sinks.ledger import Ledger, NotStored, WriterConflict
+from tidegate.sinks.outputs import Outputs, View
+from tidegate.sinks.versions import COMPACTION_SHARE
 from tidegate.sources.database import Database
 from tidegate.sources.tables import Tables
 from tidegate.sources.usage_files import read_usage_files
@@ -52,6 +59,15 @@ _STREAMS = {
     "subscriptions": Subscriptions,
 }
 
+_SHOWN = {
+    "report": View.report,
+    "changes": View.changes,
+    "decisions": View.decisions,
+    "decision-log": View.decision_log,
+    "item-sets": View.item_sets,
+    "restrictions": View.restrictions,
+}
+
 
 class _UsageError(Exception):
     """The arguments do not go together."""
@@ -67,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.command(options)
     except _UsageError as error:
         parser.error(str(error))
-    except (InvalidInput, RunConflict) as error:
+    except (InvalidInput, RunConflict, WriterConflict, NotStored) as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -87,17 +103,68 @@ def _release(options: Namespace) -> None:
     release(options.run_ts, *_inputs_and_outputs(options), run_time, policy)
 
 
+def _revert(options: Namespace) -> None:
+    """Undo what a run changed on the site, unless someone has touched it since."""
+    policy, run_time = _policy(options), options.run_time or datetime.now(timezone.utc)
+    spark, ended = _session(), options.until and time_of(options.until)
+    inputs = RunInputs.from_tables(Tables(spark, options.tables))
+    outputs = Outputs(spark, options.output)
+    inputs = inputs.carried_over(outputs.state) if options.carry_state else inputs
+    revert(time_of(options.run_ts), inputs, outputs, run_time, policy, ended=ended)
+
+
 def _inputs_and_outputs(options: Namespace) -> tuple[RunInputs, Outputs]:
     files, spark = _delivered_files(options), _session()
-    tables, outputs = Tables(spark, options.tables), Outputs(spark, options.output)
+    tables = Tables(spark, options.tables)
+    outputs = Outputs(spark, options.output, keep_item_sets=options.keep_item_sets)
     database = options.database and Database(spark, **json.loads(options.database.read_text()))
     if files:
         inputs = RunInputs.from_files(tables, files, database)
     else:
         inputs = RunInputs.from_tables(tables, database)
+    if options.compact_log:
+        log = CompactLog(spark, options.compact_log)
+        log.catch_up(inputs.audit_log, inputs.actors)
+        inputs = replace(inputs, audit_log=log.as_log())
     return inputs.carried_over(outputs.state) if options.carry_state else inputs, outputs
 
 
+def _show(options: Namespace) -> None:
+    """Show or export a table of one finished run."""
+    view = Outputs.found_in(_session(), options.runs).view(options.run)
+    _deliver(_SHOWN[options.table](view), options.output)
+
+
+def _versions(options: Namespace) -> None:
+    """Show or export the stored restrictions: their whole history, or one version."""
+    table = Outputs(_session(), options.runs).state.table
+    rows = table.history() if options.as_of is None else table.read(options.as_of)
+    _deliver(rows, options.output)
+
+
+def _take_in_log(options: Namespace) -> None:
+    """Add a delivery of the log to the stored table of the events that can decide a run."""
+    spark = _session()
+    delivery = spark.read.schema(schemas.AUDIT_LOG).parquet(options.delivery)
+    actors = Tables(spark, options.tables).actors
+    if not CompactLog(spark, options.output).take_in(delivery, actors):
+        _log.info("The delivery has no new row")
+
+
+def _compact(options: Namespace) -> None:
+    """Store the restrictions, or a compact log, whole again once many changes are pending."""
+    spark, folder = _session(), options.output
+    for table in (Outputs(spark, folder).state.table, CompactLog(spark, folder).table):
+        if table.compact(options.share):
+            _log.info("Stored version %d of %s whole", table.latest(), table.name)
+
+
+def _unlock(options: Namespace) -> None:
+    """Fence off the writer of a folder, so that another need not wait for its lease to end."""
+    was_held = Ledger(_session(), options.output).break_lease()
+    _log.info("The lease is broken" if was_held else "Nobody holds the folder")
+
+
 def _validate(options: Namespace) -> None:
     """Count the defects in the tables and quarantine the offending rows."""
     tables = Tables(_session(), options.tables)
@@ -140,9 +207,16 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Show the first rows of a ready-made query, or store all of them."""
-    result = ready_made_queries()[options.name](_session(), options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    query = ready_made_queries()[options.name]
+    copies = {"copies_dir": options.copies} if options.copies else {}
+    if not copies.keys() <= inspect.signature(query).parameters.keys():
+        raise _UsageError(f"{options.name} has no use for --copies")
+    _deliver(query(_session(), options.tables, **copies), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=60)
 
@@ -181,6 +255,10 @@ def _number_or_off(text: str) -> int | None:
     return None if text == "off" else int(text)
 
 
+def _run_name(text: str) -> int | date:
+    return int(text) if text.isdigit() else date.fromisoformat(text)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tidegate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -194,13 +272,37 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, tables=True, output=True)
     _add_run_arguments(run)
+    _add_deciding_arguments(run)
     _add_policy_arguments(run)
 
     held = command("release", _release, tables=True, output=True)
     held.add_argument("run_ts", type=int, help="the run that held the batch, as yyyyMMddHHmmss")
     _add_run_arguments(held)
+    _add_deciding_arguments(held)
     _add_policy_arguments(held)
 
+    wrong = command("revert", _revert, tables=True, output=True)
+    wrong.add_argument("run_ts", type=int, help="the start of the run to undo, as yyyyMMddHHmmss")
+    wrong.add_argument("--until", type=int, metavar="STAMP", help="spare the job's later changes")
+    _add_run_arguments(wrong)
+    _add_policy_arguments(wrong)
+
+    show = command("show", _show, runs=True, output=False)
+    show.add_argument("table", choices=_SHOWN)
+    show.add_argument("--run", type=_run_name, help="its stamp or date (default: the newest real)")
+
+    versions = command("versions", _versions, runs=True, output=False)
+    versions.add_argument("--as-of", type=int, metavar="N", help="0 is the table at the start")
+
+    command("take-in-log", _take_in_log, delivery=True, tables=True, output=True)
+
+    compact = command("compact", _compact, output=True)
+    compact.add_argument(
+        "--share", type=float, default=COMPACTION_SHARE, help="of the table that may be pending"
+    )
+
+    command("unlock", _unlock, output=True)
+
     checks = command("validate", _validate, tables=True, output=True)
     checks.add_argument("--strict", action="store_true", help="fail on defects in the usage lists")
 
@@ -218,7 +320,7 @@ def _parser() -> ArgumentParser:
     )
     _add_policy_arguments(stream)
 
-    query = command("query", _query, tables=True, output=False)
+    query = command("query", _query, tables=True, output=False, copies=False)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
 
     command("list", _list)
@@ -236,6 +338,17 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
         action="store_true",
         help="start from the state that earlier runs left in the output folder",
     )
+
+
+def _add_deciding_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--compact-log",
+        metavar="FOLDER",
+        help="keep the log's deciding events here, and read only the log rows that are new",
+    )
+    parser.add_argument(
+        "--keep-item-sets", action="store_true", help="do not overwrite those of the last run"
+    )
     parser.add_argument(
         "--database",
         type=Path,

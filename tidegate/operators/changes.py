@@ -33,14 +33,23 @@ def change_commands(decisions: DataFrame, run_ts: int, policy: Policy = STANDARD
     )
 
 
+def command_changes(commands: DataFrame) -> DataFrame:
+    """The row of the restriction table that each command sets, or that it has ``removed``."""
+    is_add = F.col("direction") == ADD
+    return commands.select(
+        F.col("page_id").alias("pr_page"),
+        F.col("kind").alias("pr_type"),
+        F.when(is_add, F.col("level")).alias("pr_level"),
+        F.when(is_add, F.col("expiry")).alias("pr_expiry"),
+        (~is_add).alias("removed"),
+    )
+
+
 def apply_commands(restrictions: DataFrame, commands: DataFrame) -> DataFrame:
     """The restriction table after ``commands``. Applying them twice gives the same table."""
-    key = [F.col("page_id").alias("pr_page"), F.col("kind").alias("pr_type")]
-    untouched = restrictions.join(commands.select(*key), ["pr_page", "pr_type"], "left_anti")
-    added = commands.where(F.col("direction") == ADD).select(
-        *key, F.col("level").alias("pr_level"), F.col("expiry").alias("pr_expiry")
-    )
-    return untouched.unionByName(added)
+    changes, key = command_changes(commands), ["pr_page", "pr_type"]
+    untouched = restrictions.join(changes.select(*key), key, "left_anti")
+    return untouched.unionByName(changes.where(~F.col("removed")).drop("removed"))
 
 
 def command_events(commands: DataFrame, first_id: int, log_ts: int, actor_id: int) -> DataFrame:

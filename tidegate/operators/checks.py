@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,19 +62,22 @@ class Evidence:
     subscribers: DataFrame | None = None
 
 
-def check_items(items: DataFrame, evidence: Evidence, policy: Policy = STANDARD) -> DataFrame:
+def check_items(
+    items: DataFrame, evidence: Evidence, policy: Policy = STANDARD, waived: Collection[str] = ()
+) -> DataFrame:
     """Add each item's ``page_id`` and its ``outcome``: the first check that stops it, if any.
 
     ``items`` has one row per ``qid``, with its ``direction`` and ``usage_count``, the ``username``
     behind its protection and whether its legacy entry is ``verified``. The last three may be null.
-    Where the page's restrictions stop the item, ``found_restrictions`` names them.
+    Where the page's restrictions stop the item, ``found_restrictions`` names them. The checks
+    whose outcome codes are ``waived`` stop nothing.
     """
     known = flag_listed(items, evidence.blacklist, "blacklisted")
     known = flag_listed(known, None if policy.dry_run else evidence.failures, "refused")
     known = flag_few_subscribers(known, evidence.subscribers, policy)
     known = _with_page_state(known, evidence)
-    obstacles = _obstacles(policy)
-    for_add, for_lift = (_first_obstacle(way, obstacles[way]) for way in (ADD, LIFT))
+    obstacles, never = _obstacles(policy), dict.fromkeys(waived, F.lit(False))
+    for_add, for_lift = (_first_obstacle(way, obstacles[way] | never) for way in (ADD, LIFT))
     outcome = F.when(F.col("direction") == ADD, for_add).otherwise(for_lift)
     restricted = F.col("outcome").isin("itemhassomeprotection", "itemisnotsemiprotected")
     found = F.when(restricted, restriction_state.as_text(F.col("restrictions")))

@@ -10,14 +10,13 @@ from tidegate.operators.events import (
     EVENT_ORDER,
     MODIFY,
     PROTECT,
-    is_protection_event,
     protection_events,
     with_username,
 )
 from tidegate.operators.joins import Skew, lookup
 from tidegate.operators.legacy import latest_entries, names_event
 from tidegate.operators.ordering import greatest_per
-from tidegate.policy import STANDARD, Policy, Restriction
+from tidegate.policy import ADD, LIFT, STANDARD, Policy, Restriction
 
 # The actions after which the acting account answers for a protection.
 TOUCHES = (PROTECT, MODIFY)
@@ -102,20 +101,24 @@ def _target_pages(restrictions: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def decisive_log(audit_log: DataFrame, actors: DataFrame) -> DataFrame:
-    """The few raw log rows that can still decide who owns a protection, without their comments.
+def deciding_events(touches: DataFrame) -> DataFrame:
+    """Those of some stored protect and modify events that can still decide who owns a protection.
 
-    These are the newest protect and the newest modify by a known actor per title and page. A run
-    decides the same on them as on the whole log, whatever the restrictions are by then.
+    These are the ``newest_on_page`` of each item and page, and each item's ``newest_protect``. A
+    run decides the same on them as on all, whatever the restrictions are by then. Reducing in
+    steps gives the same events as reducing at once.
     """
-    known = actors.select(F.col("actor_id").alias("log_actor"))
-    touches = audit_log.where(is_protection_event(TOUCHES)).drop("log_comment")
-    newest = greatest_per(
-        lookup(touches, known, "log_actor", "left_semi"),
-        ["log_title", "log_page", "log_action"],
-        ["log_timestamp", "log_id"],
+    on_pages = touches.where(F.col("page_id").isNotNull())
+    protects = touches.where(F.col("log_action") == PROTECT)
+    per_page = greatest_per(on_pages, ["qid", "page_id"], EVENT_ORDER)
+    per_item = greatest_per(protects, ["qid"], EVENT_ORDER)
+    return (
+        per_page.withColumn("on_page", F.lit(True))
+        .unionByName(per_item.withColumn("on_page", F.lit(False)))
+        .groupBy(*touches.columns)
+        .agg(F.bool_or("on_page"), ~F.bool_and("on_page"))
+        .toDF(*touches.columns, "newest_on_page", "newest_protect")
     )
-    return newest.withColumn("log_comment", F.lit(None).cast("string")).select(*audit_log.columns)
 
 
 def page_states(restrictions: DataFrame) -> DataFrame:
@@ -141,3 +144,27 @@ def item_states(
         as_text(restriction_state.including(state, target)).alias("after_add"),
         as_text(restriction_state.without(state, target.kind)).alias("after_lift"),
     )
+
+
+def state_drift(
+    item_pages: DataFrame, before: DataFrame, after: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """The items whose restrictions differ between two copies of the table, with both as text.
+
+    ``open_to_before`` and ``open_to_after`` name the direction, if any, whose check of the page's
+    restrictions the item passes. So they show which planned changes the drift has overtaken.
+    """
+
+    def described(side: str) -> list[Column]:
+        state = F.ifnull(side, restriction_state.no_restrictions())
+        is_free, target = restriction_state.is_unrestricted(state), policy.target
+        open_to = F.when(is_free, ADD).when(restriction_state.is_exactly(state, target), LIFT)
+        text = restriction_state.as_text(state)
+        return [text.alias(f"restrictions_{side}"), open_to.alias(f"open_to_{side}")]
+
+    return (
+        item_pages.join(page_states(before).toDF("page_id", "before"), "page_id", "left")
+        .join(page_states(after).toDF("page_id", "after"), "page_id", "left")
+        .select("qid", "page_id", *described("before"), *described("after"))
+        .where(F.col("restrictions_before") != F.col("restrictions_after"))
+    )

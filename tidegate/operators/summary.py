@@ -13,6 +13,7 @@ from tidegate.operators.checks import OUTCOMES, SAVE_FAILED, SUCCESSFUL
 from tidegate.operators.classify import ITEM_SETS, most_used_first
 from tidegate.operators.gates import HELD
 from tidegate.operators.ordering import number_rows
+from tidegate.operators.reversals import SUPERSEDED
 from tidegate.policy import ADD, LIFT
 
 # How a report page shows a time and links to an item, and what stands between two links.
@@ -23,20 +24,25 @@ _LINK_SEPARATOR = ", "
 PAGE_SIZE = 1000
 
 
-def decision_log(decisions: DataFrame) -> DataFrame:
+def decision_log(decisions: DataFrame, cause: Column | None = None) -> DataFrame:
     """One line per decision, in order, with a severity and a message.
 
     ``line_no`` counts the attempts, lifts first. A held candidate was not attempted and has none.
+    A message names the ``cause`` for which the item was a candidate, by default its usage.
     """
     direction, outcome = F.col("direction"), F.col("outcome")
     lifts = decisions.where(direction == LIFT).select(F.count("position")).scalar()
     severity = F.when(outcome == SUCCESSFUL, "INFO").when(outcome == SAVE_FAILED, "ERROR")
-    label = F.when(outcome == HELD, "the batch is over its size limit").otherwise(F.col("label"))
+    label = (
+        F.when(outcome == HELD, "the batch is over its size limit")
+        .when(outcome == SUPERSEDED, "someone has touched the protection since")
+        .otherwise(F.col("label"))
+    )
     usage = F.concat(F.lit("used by "), F.col("usage_count").cast("string"), F.lit(" pages"))
     found = F.col("found_restrictions")
     details = F.concat_ws(
         "; ",
-        F.ifnull(usage, F.lit("not in the usage list")),
+        F.ifnull(usage, F.lit("not in the usage list")) if cause is None else cause,
         F.concat(F.lit("last touched by "), "username"),
         F.concat(F.lit("restrictions found: "), F.when(found == "", "none").otherwise(found)),
     )

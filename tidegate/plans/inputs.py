@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate import schemas
-from tidegate.operators import legacy, usage
+from tidegate.operators import legacy
+from tidegate.operators.usage import incomplete_rows, latest_list, repeated_items
 from tidegate.policy import Policy
 from tidegate.sinks.state import StateStore
 from tidegate.sources import payloads, usage_files
@@ -42,7 +43,10 @@ class DeliveredFiles:
 
 @dataclass(frozen=True)
 class RunInputs:
-    """The inputs of a run, in the forms of :mod:`tidegate.schemas`. ``usage`` is a single list."""
+    """The inputs of a run, in the forms of :mod:`tidegate.schemas`. ``usage`` is a single list.
+
+    ``carried_from`` is the number of the stored version that they show, if they show one.
+    """
 
     audit_log: DataFrame
     restrictions: DataFrame
@@ -58,16 +62,19 @@ class RunInputs:
     bad_legacy_lines: DataFrame | None = None
     usage_source: str = ""
     blacklist_source: str = ""
+    carried_from: int | None = None
 
     @classmethod
-    def from_tables(cls, tables: Tables, database: Database | None = None) -> RunInputs:
-        """Take the newest usage list and all else from ``tables``.
+    def from_tables(
+        cls, tables: Tables, database: Database | None = None, usage: DataFrame | None = None
+    ) -> RunInputs:
+        """Take the newest usage list, unless a ``usage`` is given, and all else from ``tables``.
 
         With a ``database``, the log, the restrictions and the accounts come from there.
         """
         return cls(
             **_site_tables(tables, database),
-            usage=usage.latest_list(tables.usage_snapshots),
+            usage=latest_list(tables.usage_snapshots) if usage is None else usage,
             legacy=tables.legacy_protections,
             blacklist_docs=tables.blacklist_docs,
             subscriber_responses=tables.optional("subscriber_responses"),
@@ -119,16 +126,19 @@ class RunInputs:
         """
         versions = state.versions()
         if not versions:
-            return self
+            begun = state.table.latest() is not None
+            restrictions = state.restrictions(0) if begun else self.restrictions
+            return replace(self, restrictions=restrictions, carried_from=0)
         author = state.author(versions[-1])
-        own_account = state.spark.range(0, 1, numPartitions=1).select(
+        own_account = state.ledger.spark.range(0, 1, numPartitions=1).select(
             F.lit(author.actor_id).cast("long").alias("actor_id"),
             F.lit(author.account.encode()).alias("actor_name"),
         )
         return replace(
             self,
+            carried_from=len(versions),
             restrictions=state.restrictions(versions[-1]),
-            audit_log=self.audit_log.unionByName(state.log_events()),
+            audit_log=self.audit_log.unionByName(state.log_events(len(versions))),
             actors=self.actors.where(F.col("actor_id") != author.actor_id).unionByName(own_account),
         )
 
@@ -143,8 +153,8 @@ class RunInputs:
     def defects(self, policy: Policy) -> dict[str, DataFrame]:
         """The rows that a run under ``policy`` cannot take as they are, by problem."""
         found = {
-            "usage_incomplete": usage.incomplete_rows(self.usage),
-            "usage_repeated": usage.repeated_items(self.usage),
+            "usage_incomplete": incomplete_rows(self.usage),
+            "usage_repeated": repeated_items(self.usage),
             "legacy_incomplete": legacy.incomplete_entries(self.legacy),
             "blacklist_unreadable": payloads.unreadable_blacklists(self.blacklist_docs),
         }

@@ -6,28 +6,36 @@ Unless told otherwise, they write to a new folder below ``spark.checkpoint.dir``
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.functions.literals import literal_table
 from tidegate.functions.log_fields import stamp_of
+from tidegate.functions.restriction_state import as_text
 from tidegate.operators import summary
 from tidegate.operators.changes import change_commands
 from tidegate.operators.classify import candidates
 from tidegate.operators.events import newest_event_time, protection_events, with_username
 from tidegate.operators.history import Calendar
+from tidegate.operators.joins import lookup
+from tidegate.operators.protection import page_states
 from tidegate.operators.queries import classified_in
 from tidegate.operators.usage import latest_list, list_of
 from tidegate.plans import loads, validation
 from tidegate.plans.inputs import RunInputs
+from tidegate.plans.list_runs import ListRuns
 from tidegate.plans.reconcile import check_all_candidates, classify_inputs, recheck, reconcile
+from tidegate.plans.revert import revert
 from tidegate.plans.run import Run, release
-from tidegate.policy import DEFAULT_RUN_TIME, LIFT, STANDARD, UNGATED, Policy
+from tidegate.policy import DEFAULT_RUN_TIME, DIRECTIONS, LIFT, STANDARD, UNGATED, Policy
 from tidegate.reports.follow_up import confirm_commands
 from tidegate.session import run_together
+from tidegate.sinks.compact_log import CompactLog
 from tidegate.sinks.item_sets import read_item_sets, write_item_sets
-from tidegate.sinks.outputs import Outputs
+from tidegate.sinks.outputs import Outputs, RunTable, View
 from tidegate.sinks.state import LogAuthor
 from tidegate.sources.tables import Tables
 from tidegate.sources.usage_files import parse_numbered_lines
@@ -38,6 +46,10 @@ DECISION_VIEW = ("direction", "qid", "position", "usage_count", "outcome")
 _RUN_TS = stamp_of(DEFAULT_RUN_TIME)
 _A_WEEK_LATER = DEFAULT_RUN_TIME + timedelta(weeks=1)
 _REHEARSAL = replace(UNGATED, dry_run=True)
+_DRILL_COLUMNS = (
+    "snapshot_date date, moment string, visible_date date, restriction_rows long, commands long, "
+    "set_rows long, report_date date, added long, lifted long"
+)
 
 
 def weekly_run(
@@ -108,12 +120,13 @@ def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly run's report record: settings, set sizes, cooldown list and outcomes."""
     found, outputs = reconcile(_inputs(spark, tables_dir)), _new_outputs(spark)
-    run_together(
+    parts = run_together(
         spark,
-        lambda: outputs.summaries.replace(_RUN_TS, found.figures(DEFAULT_RUN_TIME)),
-        lambda: outputs.cooldown_pages.replace(_RUN_TS, found.cooldown_pages()),
+        lambda: _exported(outputs.summaries, found.figures(DEFAULT_RUN_TIME)),
+        lambda: _exported(outputs.cooldown_pages, found.cooldown_pages()),
     )
-    return outputs.summary(_RUN_TS).drop("quarantined_rows", "legacy_items", "dry_run", "run_ts")
+    record = summary.with_cooldown_list(*parts)
+    return record.drop("quarantined_rows", "legacy_items", "dry_run", "run_ts")
 
 
 def write_audit_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +146,8 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs, outputs = _inputs(spark, tables_dir), _new_outputs(spark)
     commands, version = _store_commands(inputs, outputs), str(_RUN_TS)
     author = LogAuthor.find(inputs.audit_log, inputs.actors, STANDARD.account)
-    outputs.state.commit(version, inputs.restrictions, commands, author, _RUN_TS)
+    with outputs.ledger.lease() as lease:
+        outputs.state.commit(lease, version, inputs.restrictions, commands, author, _RUN_TS)
     return outputs.state.restrictions(version)
 
 
@@ -145,7 +159,7 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decision_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decision log of a run without size limits: one numbered line per candidate."""
     decisions = materialize(reconcile(_inputs(spark, tables_dir), UNGATED).decisions, "decisions")
-    stored = _new_outputs(spark).decision_log.replace(_RUN_TS, summary.decision_log(decisions))
+    stored = _exported(_new_outputs(spark).decision_log, summary.decision_log(decisions))
     return stored.drop("run_ts")
 
 
@@ -169,15 +183,69 @@ def release_held_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recurring_fresh_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two weekly runs without size limits, of which the second takes in the new deliveries."""
-    outputs = _new_outputs(spark)
-    Run(_inputs(spark, tables_dir), outputs, DEFAULT_RUN_TIME, UNGATED).execute()
-    Run(_later_inputs(spark, tables_dir), outputs, _A_WEEK_LATER, UNGATED).execute()
+    """Two weekly runs without size limits, of which the second reads only the new log rows."""
+    tables, outputs = Tables(spark, tables_dir), _new_outputs(spark)
+    log = CompactLog(spark, f"{outputs.folder}/compact_log")
+    first = _inputs(spark, tables_dir)
+    later = {"restrictions": tables.later_restrictions, "usage": _later_usage(spark, tables_dir)}
+    for run_time, inputs, delivery in [
+        (DEFAULT_RUN_TIME, first, tables.audit_log),
+        (_A_WEEK_LATER, replace(first, **later), tables.later_log),
+    ]:
+        log.take_in(delivery, inputs.actors)
+        Run(replace(inputs, audit_log=log.as_log()), outputs, run_time, UNGATED).execute()
     decided = outputs.decisions.read().withColumnRenamed("direction", "action")
     items = decided.unionByName(outputs.left_alone.read(), allowMissingColumns=True)
     return items.select("run_ts", "qid", "action", "usage_count", "username", "outcome")
 
 
+def compact_protection_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log events that can decide a run, after the log and its next delivery."""
+    tables, log = Tables(spark, tables_dir), CompactLog(spark, scratch_path(spark, "compact-log"))
+    for delivery in (tables.audit_log, tables.later_log):
+        log.take_in(delivery, tables.actors)
+    return log.events().drop("actor_id")
+
+
+def restriction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every announced list, and show in which stored versions each restriction stood."""
+    runs = _list_runs(spark, tables_dir, scratch_path(spark, "runs"))
+    runs.work_off(runs.tables.snapshot_manifests)
+    return runs.outputs.state.table.history()
+
+
+def publish_run_atomically(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A drill: cut each announced run off before its last step, and note what new readers find."""
+    restarted = partial(_list_runs, spark, tables_dir, scratch_path(spark, "runs"))
+    runs, seen = restarted(), []
+
+    def look(day: date, moment: str) -> None:
+        view = restarted().outputs.view()
+        seen.append((day, moment, view.run, *_what_readers_find(view)))
+
+    for due in runs.announcements(runs.tables.snapshot_manifests):
+        if due.reason is None:
+            interrupted = restarted().run_of(due)
+            interrupted.decide()
+            for direction in DIRECTIONS:
+                interrupted.apply(direction)
+            look(due.snapshot_date, "interrupted")
+            restarted().run_of(due).execute()
+            look(due.snapshot_date, "finished")
+    return literal_table(spark, seen, _DRILL_COLUMNS)
+
+
+def revert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week after the run, undo its changes, and show what then restricts each of their items."""
+    tables, outputs = Tables(spark, tables_dir), _new_outputs(spark)
+    before = RunInputs.from_tables(tables, usage=list_of(tables.usage_snapshots, None))
+    inputs = before.refreshed(tables.later_log, tables.later_restrictions, before.usage)
+    reversals = revert(DEFAULT_RUN_TIME, inputs, outputs, _A_WEEK_LATER, log=tables.later_log)
+    after = lookup(reversals, page_states(outputs.view().restrictions()), "page_id", "left")
+    found = F.ifnull(as_text(F.col("state")), F.lit("")).alias("restrictions_after")
+    return after.select("qid", "log_id", "direction", "outcome", found)
+
+
 def confirm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each command of the run holds a week later, was undone or was never carried out."""
     tables, commands = Tables(spark, tables_dir), emit_changes(spark, tables_dir)
@@ -210,14 +278,35 @@ def _inputs(spark: SparkSession, tables_dir: str) -> RunInputs:
 
 
 def _later_inputs(spark: SparkSession, tables_dir: str) -> RunInputs:
-    tables = Tables(spark, tables_dir)
-    usage = latest_list(merge_usage_delivery(spark, tables_dir)).drop("origin")
+    tables, usage = Tables(spark, tables_dir), _later_usage(spark, tables_dir)
     return _inputs(spark, tables_dir).refreshed(tables.later_log, tables.later_restrictions, usage)
 
 
+def _later_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_list(merge_usage_delivery(spark, tables_dir)).drop("origin")
+
+
 def _new_outputs(spark: SparkSession) -> Outputs:
     return Outputs(spark, scratch_path(spark, "run"))
 
 
 def _store_commands(inputs: RunInputs, outputs: Outputs) -> DataFrame:
-    return outputs.changes.replace(_RUN_TS, change_commands(check_all_candidates(inputs), _RUN_TS))
+    return _exported(outputs.changes, change_commands(check_all_candidates(inputs), _RUN_TS))
+
+
+def _exported(table: RunTable, rows: DataFrame) -> DataFrame:
+    """Write one table of a run on its own, in a folder per run, and return it as stored."""
+    return table.export(f"{table.outputs.folder}/{table.name}").replace(_RUN_TS, rows)
+
+
+def _list_runs(spark: SparkSession, tables_dir: str, folder: str) -> ListRuns:
+    return ListRuns(Tables(spark, tables_dir), folder, UNGATED)
+
+
+def _what_readers_find(view: View) -> Row:
+    def count(rows: DataFrame) -> Column:
+        return rows.select(F.count("*")).scalar()
+
+    sizes = map(count, (view.restrictions(), view.changes(), view.item_sets()))
+    report = view.report().agg(*map(F.max, ("snapshot_date", "added", "lifted")))
+    return report.select(*sizes, "*").first()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date, datetime
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.log_fields import stamp_of
@@ -18,13 +18,12 @@ from tidegate.plans.reconcile import Reconciliation
 from tidegate.policy import Policy
 from tidegate.session import run_together
 from tidegate.sinks.item_sets import write_item_sets
-from tidegate.sinks.outputs import Outputs
+from tidegate.sinks.ledger import Record
+from tidegate.sinks.outputs import Outputs, RunName, RunTable
 from tidegate.sinks.quarantine import set_aside
 
 
-def quarantine_defects(
-    inputs: RunInputs, policy: Policy, outputs: Outputs, run: int | date
-) -> None:
+def quarantine_defects(inputs: RunInputs, policy: Policy, outputs: Outputs, run: RunName) -> None:
     """Set aside, under the key ``run``, the input rows that cannot be taken as they are."""
     writes = [
         partial(set_aside, rows, f"{outputs.quarantine(problem)}/{outputs.key}={run}")
@@ -33,31 +32,67 @@ def quarantine_defects(
     run_together(outputs.spark, *writes)
 
 
-def store_findings(
-    found: Reconciliation, outputs: Outputs, run: int | date, run_time: datetime, item_sets: str
-) -> None:
-    """Store a run's decisions, commands, log, cooldown list and draft summary under ``run``.
+@dataclass
+class Draft:
+    """The tables of one attempt at a run, in a folder that is named after its lease."""
 
-    Its item sets go to the folder ``item_sets``.
-    """
+    outputs: Outputs
+    run: RunName
+    run_time: datetime
+    token: int
+    _tables: list[str] = field(default_factory=list, init=False)
+    _notes: Record = field(default_factory=dict, init=False)
 
-    def store_decisions() -> None:
-        decisions = outputs.decisions.replace(run, found.decisions)
-        commands = change_commands(decisions, stamp_of(run_time), found.policy)
+    @property
+    def path(self) -> str:
+        """The draft's folder within that of the outputs."""
+        return f"runs/{self.run}/{self.token}"
+
+    def contents(self) -> Record:
+        """What a record of the ledger needs to name everything that was stored."""
+        return {"draft": self.path, "tables": sorted(self._tables), **self._notes}
+
+    def store(self, table: RunTable, rows: DataFrame) -> DataFrame:
+        """Store the run's ``rows`` of ``table``, and return them as stored."""
+        self._tables.append(table.name)
+        return table.store(self.path, self.run, rows)
+
+    def store_findings(self, found: Reconciliation) -> None:
+        """Store a run's decisions, commands, log, item sets, cooldown list and summary."""
+        outputs = self.outputs
+
+        def store_decisions() -> None:
+            decisions = self.store(outputs.decisions, found.decisions)
+            decided = replace(found, decisions=decisions)
+            run_together(
+                outputs.spark,
+                lambda: self.store(outputs.summaries, decided.figures(self.run_time)),
+                lambda: self.store_orders(decisions, found.policy),
+            )
+
+        run_together(
+            outputs.spark,
+            store_decisions,
+            lambda: self._store_item_sets(found),
+            lambda: self.store(outputs.cooldown_pages, found.cooldown_pages()),
+            lambda: self.store(outputs.left_alone, _only_reported(found.classified)),
+        )
+
+    def store_orders(
+        self, decisions: DataFrame, policy: Policy, cause: Column | None = None
+    ) -> None:
+        """Store the commands that follow from stored ``decisions``, and the decision log."""
+        outputs, run_ts = self.outputs, stamp_of(self.run_time)
         run_together(
             outputs.spark,
-            lambda: outputs.draft(run, replace(found, decisions=decisions).figures(run_time)),
-            lambda: outputs.changes.replace(run, commands),
-            lambda: outputs.decision_log.replace(run, decision_log(decisions)),
+            lambda: self.store(outputs.changes, change_commands(decisions, run_ts, policy)),
+            lambda: self.store(outputs.decision_log, decision_log(decisions, cause)),
         )
 
-    run_together(
-        outputs.spark,
-        store_decisions,
-        lambda: write_item_sets(found.classified, item_sets),
-        lambda: outputs.cooldown_pages.replace(run, found.cooldown_pages()),
-        lambda: outputs.left_alone.replace(run, _only_reported(found.classified)),
-    )
+    def _store_item_sets(self, found: Reconciliation) -> None:
+        path = f"{self.path}/item_sets" if self.outputs.keep_item_sets else "item_sets"
+        edition = write_item_sets(found.classified, self.outputs.ledger.path(path), found.sizes)
+        self._notes["item_sets"] = [path, edition]
 
 
 def _only_reported(classified: DataFrame) -> DataFrame:

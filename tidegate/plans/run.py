@@ -3,41 +3,49 @@
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate import storage
 from tidegate.functions.log_fields import stamp_of, time_of
 from tidegate.operators.gates import HELD
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import recheck, reconcile
-from tidegate.plans.records import quarantine_defects, store_findings
+from tidegate.plans.records import Draft, quarantine_defects
 from tidegate.plans.validation import require_sound_inputs
 from tidegate.policy import DIRECTIONS, STANDARD, Policy
 from tidegate.session import run_together
-from tidegate.sinks.outputs import Outputs
+from tidegate.sinks.ledger import Lease, Record
+from tidegate.sinks.outputs import FINISHED, Outputs, RunName, name_in
 from tidegate.sinks.state import LogAuthor
 
-_DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
+DECIDED = "decided"
+
+# What a run may be asked to do about an earlier one, and no second run may repeat.
+_ONCE = ("releases", "reverts")
+
+_log = logging.getLogger(__name__)
 
 
 class RunConflict(ValueError):
     """A run does not fit what its output folder already holds."""
 
 
+def real_runs(outputs: Outputs) -> list[Record]:
+    """The record of each run that has decided and is not dry."""
+    return [run for run in outputs.ledger.records(DECIDED) if not run["task"]["policy"]["dry_run"]]
+
+
 def unfinished_run(outputs: Outputs) -> datetime | None:
     """The time of the real run that has decided but not finished, if there is one."""
-    spark, runs = outputs.spark, outputs.runs
-    finished = storage.marked_folders(spark, runs, _FINISHED)
-    for name in set(storage.marked_folders(spark, runs, _DECIDED)).difference(finished):
-        if not storage.read_marker(spark, f"{runs}/{name}/{_DECIDED}")["policy"]["dry_run"]:
-            return time_of(int(name))
-    return None
+    finished = outputs.finished_runs()
+    waiting = [run for run in real_runs(outputs) if name_in(run) not in finished]
+    return time_of(waiting[0]["run_ts"]) if waiting else None
 
 
 def release(
@@ -49,14 +57,11 @@ def release(
     released once: a second call only finishes the first one, if that stopped. Returns the stored
     decisions, with the ``planned_usage`` at which each item was held.
     """
-    spark, runs = outputs.spark, outputs.runs
-    decided = storage.marked_folders(spark, runs, _DECIDED)
-    if str(held_ts) not in decided or stamp_of(run_time) <= held_ts:
+    if held_ts not in outputs.finished_runs() or stamp_of(run_time) <= held_ts:
         raise RunConflict(f"There is no earlier run {held_ts} whose batch could be released")
-    for name in decided[decided.index(str(held_ts)) + 1 :]:
-        marker = storage.read_marker(spark, f"{runs}/{name}/{_DECIDED}")
-        if marker.get("releases") == held_ts and not marker["policy"]["dry_run"]:
-            run_time = time_of(int(name))
+    for earlier in real_runs(outputs):
+        if earlier["task"].get("releases") == held_ts:
+            run_time = time_of(earlier["run_ts"])
     decisions = Run(inputs, outputs, run_time, policy.ungated(), releases=held_ts).execute()
     planned = _held_by(held_ts, outputs).selectExpr("qid", "usage_count AS planned_usage")
     return decisions.join(planned, "qid")
@@ -70,9 +75,13 @@ def _held_by(run_ts: int, outputs: Outputs) -> DataFrame:
 class Run:
     """A run, identified by its ``run_time``, in four steps: decide, lift, add, report.
 
-    Each step marks its end in the output folder and is skipped from then on. A run that stopped is
-    finished by executing it again: it goes on with the decisions that it stored, even if the inputs
-    have changed since, so every change is applied and logged exactly once.
+    Each step ends with a record in the ledger of the outputs and is skipped from then on. A run
+    that stopped is finished by executing it again: it goes on with the decisions that it stored,
+    even if the inputs have changed since, so every change is applied and logged exactly once.
+    Readers see nothing of a run until the last record, and then all of it.
+
+    A run holds the folder's lease while it writes. A second one is refused before it stores
+    anything, and so is one whose inputs were carried over from a state that has moved on.
 
     A run that ``releases`` an earlier one takes that run's held candidates instead of today's.
     """
@@ -85,84 +94,130 @@ class Run:
 
     @property
     def run_ts(self) -> int:
-        """The run time as a stamp, which names the run's folders."""
+        """The run time as a stamp."""
         return stamp_of(self.run_time)
 
+    @property
+    def name(self) -> RunName:
+        """What tells the run from the others in its outputs."""
+        return self.run_ts
+
     def execute(self) -> DataFrame:
         """Take all steps that are left, and return the stored decisions."""
-        self.decide()
-        for direction in DIRECTIONS:
-            self.apply(direction)
-        self.report()
-        return self.outputs.decisions.read(self.run_ts)
+        self._take(self._decide, *(partial(self._apply, way) for way in DIRECTIONS), self._report)
+        return self.outputs.decisions.read(self.name)
 
     def decide(self) -> None:
-        """Store the quarantine, item sets, decisions, commands and decision log."""
-        if self._has(_DECIDED):
-            marker = self._marker(_DECIDED)
-            if (marker["policy"], marker.get("releases")) != (self._settings(), self.releases):
-                raise RunConflict(f"Run {self.run_ts} was started with a different policy or batch")
-            return
-        inputs, policy = self.inputs, self.policy
-        if not policy.dry_run:
-            self._require_turn()
-        if policy.strict:
-            require_sound_inputs(inputs)
-        author, *_ = run_together(
-            self.outputs.spark,
-            partial(LogAuthor.find, inputs.audit_log, inputs.actors, policy.account),
-            self._store_findings,
-            partial(quarantine_defects, inputs, policy, self.outputs, self.run_ts),
-        )
-        notes = {"policy": self._settings(), "author": astuple(author), "releases": self.releases}
-        self._mark(_DECIDED, **notes)
+        """Store the quarantine, item sets, decisions, commands, decision log and summary."""
+        self._take(self._decide)
 
     def apply(self, direction: str) -> None:
         """Store the state after the changes of one direction. A dry run stores none."""
-        state, step = self.outputs.state, DIRECTIONS.index(direction)
-        stored = state.versions()
-        if self.policy.dry_run or self._version(step) in stored:
-            return
-        if step and self._version(step - 1) not in stored:
-            raise RunConflict("A run's lifts must be stored before its adds")
-        before = None if step else self.inputs.restrictions
-        commands = self.outputs.changes.read(self.run_ts).where(F.col("direction") == direction)
-        author = LogAuthor(*self._marker(_DECIDED)["author"])
-        state.commit(self._version(step), before, commands, author, self.run_ts)
+        self._take(partial(self._apply, direction))
 
     def report(self) -> None:
-        """Add the summary to the history, and publish it if the run really changed something."""
-        if not self._has(_FINISHED):
-            self._mark(_FINISHED, published=self.outputs.report(self.run_ts))
+        """Show the run to readers, and publish its summary if it really changed something."""
+        self._take(self._report)
+
+    def _take(self, *steps: Callable[[Lease], None]) -> None:
+        if not self._is_due():
+            return
+        if self.policy.strict and not self._record(DECIDED):
+            require_sound_inputs(self.inputs)
+        with self.outputs.ledger.lease() as lease:
+            # Another writer may have come and gone since the first look.
+            for step in steps if self._is_due() else ():
+                step(lease)
+
+    def _is_due(self) -> bool:
+        """Whether steps are left. Refuses a run that does not fit the ledger."""
+        names = map(name_in, self.outputs.ledger.records(DECIDED))
+        if not all(isinstance(name, type(self.name)) for name in names):
+            raise RunConflict("Runs by time and runs by usage list cannot share a folder")
+        if decided := self._record(DECIDED):
+            if decided["task"] != json.loads(json.dumps(self._task())):
+                raise RunConflict(f"Run {self.name} was started with a different policy or batch")
+        elif not self.policy.dry_run:
+            self._require_turn()
+        return not self._record(FINISHED)
 
     def _require_turn(self) -> None:
         """A real run must follow all others, or it would order their changes a second time."""
         if waiting := unfinished_run(self.outputs):
             raise RunConflict(f"The run of {waiting.isoformat()} must be finished first")
-        if any(version > self._version(0) for version in self.outputs.state.versions()):
-            raise RunConflict(f"Run {self.run_ts} is older than the stored state")
-
-    def _store_findings(self) -> None:
-        if self.releases is None:
-            found = reconcile(self.inputs, self.policy)
-        else:
-            found = recheck(_held_by(self.releases, self.outputs), self.inputs, self.policy)
-        store_findings(found, self.outputs, self.run_ts, self.run_time, self.outputs.item_sets)
-
-    def _settings(self) -> dict[str, Any]:
-        return json.loads(json.dumps(asdict(self.policy)))
-
-    def _version(self, step: int) -> str:
-        return f"{self.run_ts}-{step + 1}-{DIRECTIONS[step]}"
-
-    def _path(self, name: str) -> str:
-        return f"{self.outputs.runs}/{self.run_ts}/{name}"
-
-    def _has(self, marker: str) -> bool:
-        return storage.exists(self.outputs.spark, self._path(marker))
-
-    def _marker(self, marker: str) -> dict[str, Any]:
-        return storage.read_marker(self.outputs.spark, self._path(marker))
-
-    def _mark(self, marker: str, **content: Any) -> None:
-        storage.write_marker(self.outputs.spark, self._path(marker), content)
+        stored = self.outputs.state.versions()
+        if any(version > min(self._versions()) for version in stored):
+            raise RunConflict(f"Run {self.name} is older than the stored state")
+        if self.inputs.carried_from not in (None, len(stored)):
+            raise RunConflict(f"The state has changed since run {self.name} read it")
+        once = {name: run_ts for name, run_ts in self._task().items() if name in _ONCE and run_ts}
+        if once and any(once.items() <= run["task"].items() for run in real_runs(self.outputs)):
+            raise RunConflict(f"Another run has done the work of run {self.name} meanwhile")
+
+    def _decide(self, lease: Lease) -> None:
+        if self._record(DECIDED):
+            return
+        inputs, draft = self.inputs, Draft(self.outputs, self.name, self.run_time, lease.token)
+        author, _ = run_together(
+            self.outputs.spark,
+            partial(LogAuthor.find, inputs.audit_log, inputs.actors, self.policy.account),
+            partial(self._fill, draft),
+        )
+        notes = {"run_ts": self.run_ts, "task": self._task(), "author": astuple(author)}
+        lease.append(DECIDED, run=str(self.name), contents=draft.contents(), **notes)
+
+    def _apply(self, direction: str, lease: Lease) -> None:
+        state, versions, decided = self.outputs.state, self._versions(), self._decided()
+        version = next(name for name, directions in versions.items() if direction in directions)
+        waiting = [name for name in versions if name not in state.versions()]
+        if self.policy.dry_run or version not in waiting:
+            return
+        if version != waiting[0]:
+            raise RunConflict("A run's lifts must be stored before its adds")
+        is_carried = self.inputs.carried_from is not None and state.table.latest() is not None
+        site = None if is_carried or version != min(versions) else self.inputs.restrictions
+        commands = self.outputs.changes.of(decided["contents"])
+        commands = commands.where(F.col("direction").isin(*versions[version]))
+        author = LogAuthor(*decided["author"])
+        state.commit(lease, version, site, commands, author, decided["run_ts"])
+
+    def _report(self, lease: Lease) -> None:
+        contents, stored = self._decided()["contents"], self.outputs.state.versions()
+        dry_run, published = self.policy.dry_run, False
+        if not dry_run and max(self._versions()) not in stored:
+            raise RunConflict("A run's changes must be stored before its report")
+        if figures := self.outputs.summaries.of(contents).first():
+            _log.info("Run finished: %s", figures.asDict())
+            published = not dry_run and figures["added"] + figures["lifted"] > 0
+        notes = {"version": len(stored), "dry_run": dry_run, "published": published}
+        lease.append(FINISHED, run=str(self.name), **contents, **notes)
+
+    def _task(self) -> Record:
+        """What the run was asked to do, which must be the same when it is taken up again."""
+        return {"policy": asdict(self.policy), "releases": self.releases}
+
+    def _versions(self) -> dict[str, tuple[str, ...]]:
+        """The versions of the state that the run stores, in order, each with its directions."""
+        return {f"{self.name}-{step}-{way}": (way,) for step, way in enumerate(DIRECTIONS, 1)}
+
+    def _fill(self, draft: Draft) -> None:
+        """Decide, and store in ``draft`` what was found."""
+        inputs, outputs, policy = self.inputs, self.outputs, self.policy
+
+        def store_findings() -> None:
+            if self.releases is None:
+                draft.store_findings(reconcile(inputs, policy))
+            else:
+                draft.store_findings(recheck(_held_by(self.releases, outputs), inputs, policy))
+
+        set_aside = partial(quarantine_defects, inputs, policy, outputs, self.name)
+        run_together(outputs.spark, store_findings, set_aside)
+
+    def _decided(self) -> Record:
+        if decided := self._record(DECIDED):
+            return decided
+        raise RunConflict(f"Run {self.name} has not decided yet")
+
+    def _record(self, kind: str) -> Record | None:
+        records = self.outputs.ledger.records(kind)
+        return next((record for record in records if record["run"] == str(self.name)), None)

@@ -1 +1 @@
-"""Writers for a job's outputs. Each replaces only its own folders, so a repeat is harmless."""
+"""Writers for a job's outputs. A write that dies or is repeated does no harm."""

@@ -1,36 +1,104 @@
-"""A run's seven item sets as TSV, for people to audit."""
+"""A run's seven item sets as TSV, for people to audit.
+
+The sets are written side by side, and then a manifest of their files and row counts. A reader takes
+only what the manifest lists, so it never meets sets of two runs, or a part of one.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.operators.classify import ITEM_SETS
+from tidegate import storage
+from tidegate.operators.classify import ITEM_SETS, set_sizes
 from tidegate.session import run_together
+from tidegate.sinks.ledger import NotStored
 from tidegate.sources.tsv import read_tsv, write_tsv
 
 _COLUMN_TYPES = {"qid": "string", "log_ts": "long", "username": "string", "usage_count": "long"}
+_MANIFEST = "_MANIFEST.json"
+
 
+class IncompleteSets(NotStored):
+    """A folder does not hold the whole item sets of the one run that is asked for."""
 
-def write_item_sets(classified: DataFrame, folder: str) -> None:
-    """Overwrite ``<folder>/<set>`` for every set. An empty set gets a file with just the header.
 
-    ``classified`` is read once per set, so it should be a stored table.
+def write_item_sets(
+    classified: DataFrame, folder: str, sizes: Mapping[str, int] | None = None
+) -> str:
+    """Overwrite ``<folder>/<set>`` for every set, and return the id of this *edition* of them.
+
+    An empty set gets a file with just the header. ``classified`` is read once per set, so it should
+    be a stored table. Its set ``sizes`` are counted unless they are given.
     """
+    spark = classified.sparkSession
     writes = [
         partial(write_tsv, items.of(classified), f"{folder}/{name}")
         for name, items in ITEM_SETS.items()
     ]
-    run_together(classified.sparkSession, *writes)
+    counts, *_ = run_together(spark, lambda: sizes or set_sizes(classified).first(), *writes)
+    sets = {
+        name: {"rows": counts[f"n_{name}"], "files": _sizes_of_files(spark, f"{folder}/{name}")}
+        for name in ITEM_SETS
+    }
+    edition = uuid.uuid4().hex
+    storage.write_json(spark, f"{folder}/{_MANIFEST}", {"edition": edition, "sets": sets})
+    return edition
+
+
+def read_item_sets(
+    spark: SparkSession, folder: str, edition: str | None = None, *, count_rows: bool = False
+) -> DataFrame:
+    """All sets in one table, told apart by ``set_name``. A column that a set lacks is null.
+
+    Raises :class:`IncompleteSets` unless the names and sizes of the files are those of the
+    manifest, and the manifest is that of ``edition``, if given. ``count_rows`` also reads the sets
+    at once and compares their numbers of rows.
+    """
+    manifest = _manifest(spark, folder)
+    if edition not in (None, manifest["edition"]):
+        raise IncompleteSets(f"Another run has replaced the item sets in {folder}")
+    paths = {}
+    for name, listed in manifest["sets"].items():
+        if _sizes_of_files(spark, f"{folder}/{name}") != listed["files"]:
+            raise IncompleteSets(f"The files of {folder}/{name} are not those of the manifest")
+        paths[name] = [f"{folder}/{name}/{file}" for file in sorted(listed["files"])]
+    sets = _as_one_table(spark, paths)
+    if count_rows:
+        counted = dict(sets.groupBy("set_name").count().collect())
+        for name, listed in manifest["sets"].items():
+            if counted.get(name, 0) != listed["rows"]:
+                raise IncompleteSets(f"{folder}/{name} should have {listed['rows']} rows")
+    return sets
 
 
-def read_item_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """All sets in one table, told apart by ``set_name``. A column that a set lacks is null."""
+def no_item_sets(spark: SparkSession) -> DataFrame:
+    """An empty table with the columns of :func:`read_item_sets`."""
+    return _as_one_table(spark, {name: [] for name in ITEM_SETS})
+
+
+def _as_one_table(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
     sets = []
     for name, items in ITEM_SETS.items():
         schema = ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in items.shown)
-        rows = read_tsv(spark, f"{folder}/{name}", schema)
-        sets.append(rows.select(F.lit(name).alias("set_name"), "*"))
+        sets.append(read_tsv(spark, paths[name], schema).select(F.lit(name).alias("set_name"), "*"))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sets)
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
+    path = f"{folder}/{_MANIFEST}"
+    if not storage.exists(spark, path):
+        raise IncompleteSets(f"{folder} has no manifest, so no write of it has ended")
+    try:
+        return storage.read_marker(spark, path)
+    except ValueError as error:
+        raise IncompleteSets(f"The manifest of {folder} is cut off") from error
+
+
+def _sizes_of_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    return {name: file.size for name, file in storage.files_in(spark, folder).items()}

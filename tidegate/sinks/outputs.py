@@ -1,21 +1,26 @@
-"""The layout of the folder that the job writes to."""
+"""The folder that the job writes to, and how readers find the finished runs in it."""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegate import storage
 from tidegate.operators.summary import with_cooldown_list
-from tidegate.session import run_together
+from tidegate.sinks.item_sets import no_item_sets, read_item_sets
+from tidegate.sinks.ledger import Ledger, NotStored, Record
 from tidegate.sinks.partitions import PartitionedTable
 from tidegate.sinks.state import StateStore
 
-_log = logging.getLogger(__name__)
+RunName = int | date
+
+# The kind of the one record with which all tables of a run become visible.
+FINISHED = "finished"
 
 _KEY_TYPES = {"run_ts": "long", "snapshot_date": "date"}
 _DECISION_COLUMNS = (
@@ -38,97 +43,196 @@ _SUMMARY_COLUMNS = (
     "n_in_cooldown long, added long, lifted long, add_stats string, lift_stats string, "
     "dry_run boolean, run_ts long"
 )
+_TABLES = {
+    "decisions": _DECISION_COLUMNS,
+    "changes": _CHANGE_COLUMNS,
+    "decision_log": _LOG_COLUMNS,
+    "summaries": _SUMMARY_COLUMNS,
+    "cooldown_pages": "page_no long, items long, cooldown_list string",
+    "left_alone": "qid string, action string, usage_count long, username string",
+    "reversals": f"{_DECISION_COLUMNS}, log_id long, superseded_by long",
+}
+
+
+def name_in(record: Record) -> RunName:
+    """The run that a record of the ledger belongs to."""
+    return int(record["run"]) if record["run"].isdigit() else date.fromisoformat(record["run"])
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """Everything that runs have written to ``folder``. One job at a time may use it.
+    """Everything that runs have written to ``folder``. Its tables show only finished runs.
 
-    Runs are told apart by ``key``: their ``run_ts``, or the ``snapshot_date`` of their usage list.
+    Attributes:
+        spark: The session.
+        folder: Where the tables and their ledger lie.
+        key: What names a run: its ``run_ts``, or the ``snapshot_date`` of its usage list.
+        keep_item_sets: Each run keeps its own item sets, instead of overwriting the last run's.
     """
 
     spark: SparkSession
     folder: str
     key: str = "run_ts"
+    keep_item_sets: bool = False
+
+    @classmethod
+    def found_in(cls, spark: SparkSession, folder: str) -> Outputs:
+        """The outputs in ``folder``, whichever way its runs are named."""
+        finished = Ledger(spark, folder).records(FINISHED)
+        by_date = finished and isinstance(name_in(finished[0]), date)
+        return cls(spark, folder, "snapshot_date" if by_date else "run_ts")
+
+    @cached_property
+    def ledger(self) -> Ledger:
+        """The record of all steps that have taken effect."""
+        return Ledger(self.spark, self.folder)
 
     @property
-    def decisions(self) -> PartitionedTable:
+    def state(self) -> StateStore:
+        """The restrictions and log events that all stored changes lead to, for the next step."""
+        return StateStore(self.ledger)
+
+    @property
+    def decisions(self) -> RunTable:
         """Every run's candidates and their outcomes."""
-        return self._per_run("decisions", _DECISION_COLUMNS)
+        return RunTable(self, "decisions")
 
     @property
-    def left_alone(self) -> PartitionedTable:
+    def left_alone(self) -> RunTable:
         """The items that each run only reported: those in cooldown and those already set."""
-        columns = "qid string, action string, usage_count long, username string"
-        return self._per_run("left_alone", columns)
+        return RunTable(self, "left_alone")
 
     @property
-    def changes(self) -> PartitionedTable:
+    def changes(self) -> RunTable:
         """Every run's commands, for the client that carries them out."""
-        return self._per_run("changes", _CHANGE_COLUMNS)
+        return RunTable(self, "changes")
 
     @property
-    def decision_log(self) -> PartitionedTable:
+    def decision_log(self) -> RunTable:
         """Every run's decisions in words."""
-        return self._per_run("decision_log", _LOG_COLUMNS)
+        return RunTable(self, "decision_log")
 
     @property
-    def summaries(self) -> PartitionedTable:
-        """The history: one row of figures per finished run, dry runs included."""
-        return self._per_run("summaries", _SUMMARY_COLUMNS)
+    def summaries(self) -> RunTable:
+        """The history: one row of figures per run, dry runs included."""
+        return RunTable(self, "summaries")
 
     @property
-    def cooldown_pages(self) -> PartitionedTable:
+    def cooldown_pages(self) -> RunTable:
         """The other part of each summary: the run's whole cooldown list, in pages."""
-        return self._per_run("cooldown_pages", "page_no long, items long, cooldown_list string")
+        return RunTable(self, "cooldown_pages")
 
     @property
-    def state(self) -> StateStore:
-        """The restrictions and log events that the runs' changes lead to."""
-        return StateStore(self.spark, f"{self.folder}/state")
+    def reversals(self) -> RunTable:
+        """The decisions of every revert, with the log events that they concern."""
+        return RunTable(self, "reversals")
 
     @property
     def item_sets(self) -> str:
-        """The folder with the newest run's item sets as TSV."""
+        """The folder whose item sets each run overwrites, unless runs keep their own."""
         return f"{self.folder}/item_sets"
 
-    @property
-    def runs(self) -> str:
-        """The folder in which each run marks how far it has come."""
-        return f"{self.folder}/runs"
-
     def quarantine(self, problem: str) -> str:
         """The folder for input rows that were set aside because of ``problem``."""
         return f"{self.folder}/quarantine/{problem}"
 
-    def draft(self, run: int | date, figures: DataFrame) -> None:
-        """Keep a run's figures until it reports."""
-        storage.store(figures, f"{self.runs}/{run}/summary")
-
-    def report(self, run: int | date) -> bool:
-        """Add a run's draft to the history. Publishes it, and says so, after a real change."""
-        draft = self.spark.read.schema(_SUMMARY_COLUMNS).parquet(f"{self.runs}/{run}/summary")
-        figures = draft.first()
-        _log.info("Run finished: %s", figures.asDict())
-        publish = not figures["dry_run"] and figures["added"] + figures["lifted"] > 0
-        publishing = [partial(storage.store, draft, self._published)] if publish else []
-        run_together(self.spark, partial(self.summaries.replace, run, draft), *publishing)
-        return publish
-
-    def summary(self, run: int | date) -> DataFrame:
+    def finished_runs(self) -> list[RunName]:
+        """The names of the finished runs, in the order in which they finished."""
+        return [name_in(record) for record in self.ledger.records(FINISHED)]
+
+    def view(self, run: RunName | None = None) -> View:
+        """What readers found once ``run`` had finished; by default the newest that is not dry."""
+        records = self.ledger.records(FINISHED)
+        for count, record in reversed(list(enumerate(records, 1))):
+            if record["run"] == str(run) or (run is None and not record["dry_run"]):
+                return View(self, tuple(records[:count]))
+        if run is not None:
+            raise NotStored(f"{self.folder} has no finished run {run}")
+        return View(self, ())
+
+    def summary(self, run: RunName) -> DataFrame:
         """A finished run's whole record as one row: its figures and its ``cooldown_list``."""
         return with_cooldown_list(self.summaries.read(run), self.cooldown_pages.read(run))
 
     def published(self) -> DataFrame:
         """The figures of the last real run that changed something, if any. Its pages stay too."""
-        paths = [self._published] if storage.exists(self.spark, self._published) else []
-        return self.spark.read.schema(_SUMMARY_COLUMNS).parquet(*paths)
+        return self.view().report()
+
+
+@dataclass(frozen=True)
+class RunTable:
+    """The table ``name`` of all runs. Each attempt at a run stores its rows in a *draft* folder."""
+
+    outputs: Outputs
+    name: str
 
     @property
-    def _published(self) -> str:
-        return f"{self.folder}/published"
+    def schema(self) -> StructType:
+        """The table's columns, among them the name of the run."""
+        key, columns = f"{self.outputs.key} {_KEY_TYPES[self.outputs.key]}", _TABLES[self.name]
+        return StructType.fromDDL(columns if key in columns else f"{columns}, {key}")
+
+    def read(self, run: RunName | None = None) -> DataFrame:
+        """The rows of one finished run, or of all."""
+        if run is None:
+            return self.of(*self.outputs.ledger.records(FINISHED))
+        return self.of(self.outputs.view(run).records[-1])
+
+    def of(self, *records: Record) -> DataFrame:
+        """The rows in the drafts that these records of the ledger name."""
+        drafts = [record["draft"] for record in records if self.name in record["tables"]]
+        return self.outputs.spark.read.schema(self.schema).parquet(*map(self._path, drafts))
+
+    def store(self, draft: str, run: RunName, rows: DataFrame) -> DataFrame:
+        """Write the ``rows`` of ``run`` into its ``draft``, and return them as stored."""
+        key = self.outputs.key
+        named = rows.withColumn(key, F.lit(str(run)).cast(_KEY_TYPES[key]))
+        return storage.store(named.select(*self.schema.names), self._path(draft))
+
+    def export(self, folder: str) -> PartitionedTable:
+        """A plain table of this form in ``folder``, by run, for readers without this library."""
+        return PartitionedTable(self.outputs.spark, folder, self.outputs.key, self.schema)
 
-    def _per_run(self, name: str, columns: str) -> PartitionedTable:
-        key = f"{self.key} {_KEY_TYPES[self.key]}"
-        schema = columns if key in columns else f"{columns}, {key}"
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", self.key, schema)
+    def _path(self, draft: str) -> str:
+        return self.outputs.ledger.path(f"{draft}/{self.name}")
+
+
+@dataclass(frozen=True)
+class View:
+    """The outputs as of the last of some finished runs. Later runs do not alter what it returns."""
+
+    outputs: Outputs
+    records: tuple[Record, ...]
+
+    @property
+    def run(self) -> RunName | None:
+        """The run that is shown; ``None`` before any has finished."""
+        return name_in(self.records[-1]) if self.records else None
+
+    def restrictions(self) -> DataFrame:
+        """The whole restriction table as the run left it; before any, as stored at the start."""
+        return self.outputs.state.restrictions(self.records[-1]["version"] if self.records else 0)
+
+    def decisions(self) -> DataFrame:
+        """The run's candidates and their outcomes."""
+        return self.outputs.decisions.of(*self.records[-1:])
+
+    def changes(self) -> DataFrame:
+        """The run's commands."""
+        return self.outputs.changes.of(*self.records[-1:])
+
+    def decision_log(self) -> DataFrame:
+        """The run's decisions in words."""
+        return self.outputs.decision_log.of(*self.records[-1:])
+
+    def item_sets(self) -> DataFrame:
+        """The run's seven item sets. They are refused once another run is replacing them."""
+        if not self.records or "item_sets" not in self.records[-1]:
+            return no_item_sets(self.outputs.spark)
+        path, edition = self.records[-1]["item_sets"]
+        return read_item_sets(self.outputs.spark, self.outputs.ledger.path(path), edition)
+
+    def report(self) -> DataFrame:
+        """The published figures: those of the last run up to this one that changed something."""
+        published = [record for record in self.records if record["published"]]
+        return self.outputs.summaries.of(*published[-1:])

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas, storage
-from tidegate.operators.changes import apply_commands, command_events
+from tidegate.operators.changes import apply_commands, command_changes, command_events
 from tidegate.operators.events import account_ids
 from tidegate.session import run_together
+from tidegate.sinks.ledger import Lease, Ledger, Record
+from tidegate.sinks.versions import VersionedTable
 
-_COMMITTED = "_COMMITTED"
+_STATE = "state"
 
 
 @dataclass(frozen=True)
@@ -39,76 +41,86 @@ class LogAuthor:
 class StateStore:
     """Versions of the restriction table, each with the log events that led to it.
 
-    A version is a folder whose name sorts after all earlier ones. It exists for readers only once
-    its marker is written and never changes after that, so a job that dies in between leaves no
-    half-applied change. The log is not copied: its stored form is the original plus these events.
+    The table is stored whole once, as number 0. Each commit then adds a version with the next
+    number and a name that sorts after all earlier ones, and stores only what changed. The log is
+    not copied either: its stored form is the original plus these events.
     """
 
-    spark: SparkSession
-    folder: str
+    ledger: Ledger
+
+    @property
+    def table(self) -> VersionedTable:
+        """The restrictions by the number of their version, with their history and compaction."""
+        key = ("pr_page", "pr_type")
+        return VersionedTable(self.ledger, "state/restrictions", schemas.PAGE_RESTRICTIONS, key)
 
     def versions(self) -> list[str]:
-        """The committed versions, oldest first."""
-        return storage.marked_folders(self.spark, self.folder, _COMMITTED)
+        """The names of the committed versions, from number 1 on."""
+        return [record["version"] for record in self.ledger.records(_STATE)]
+
+    def begin(self, restrictions: DataFrame) -> None:
+        """Store ``restrictions`` as number 0, unless there is one."""
+        if self.table.latest() is None:
+            with self.ledger.lease() as lease:
+                if self.table.latest() is None:
+                    lease.append("start", parts=[self.table.write_whole(lease, 0, restrictions)])
 
     def commit(
         self,
+        lease: Lease,
         version: str,
         restrictions: DataFrame | None,
         commands: DataFrame,
         author: LogAuthor,
         log_ts: int,
-        **notes: Any,
     ) -> None:
-        """Store ``restrictions`` after the stored ``commands`` as a new version, and log them.
+        """Add the version in which the stored ``commands`` are applied, and log them.
 
-        Without ``restrictions``, those of the last version are meant. If no command changes them,
-        the new version refers to them instead of holding a copy.
+        They apply to the last version, or to ``restrictions`` as the site has them by now. In that
+        case the new version also stores how these differ from the last one.
         """
-        last_id = author.last_log_id
+        table, last_id = self.table, author.last_log_id
         if earlier := self.versions():
             if version <= earlier[-1]:
                 raise ValueError(f"Cannot store version {version} after {earlier[-1]}")
             last_id = max(last_id, self.author(earlier[-1]).last_log_id)
+        number, events_path = len(earlier) + 1, f"state/log_events/{version}-{lease.token}"
 
         def log_events() -> int:
             events = command_events(commands, last_id + 1, log_ts, author.actor_id)
-            stored = storage.store(events, self._path(version, "log_events"))
+            stored = storage.store(events, self.ledger.path(events_path))
             return stored.select(F.ifnull(F.max("log_id"), F.lit(last_id))).first()[0]
 
-        def store_restrictions() -> str:
-            if restrictions is None and commands.isEmpty():
-                return self._holder(earlier[-1])
-            before = self.restrictions(earlier[-1]) if restrictions is None else restrictions
-            storage.store(apply_commands(before, commands), self._path(version, "restrictions"))
-            return version
+        changes, writes = command_changes(commands), []
+        if table.latest() is None:
+            writes.append(partial(table.write_whole, lease, 0, restrictions))
+        elif restrictions is not None:
+            changes = table.difference(table.read(), apply_commands(restrictions, commands))
+        writes.append(partial(table.write_changes, lease, number, changes))
 
-        new_last_id, holder = run_together(self.spark, log_events, store_restrictions)
+        new_last_id, *parts = run_together(self.ledger.spark, log_events, *writes)
         signed = [author.account, author.actor_id, new_last_id]
-        record = {"author": signed, "log_ts": log_ts, "restrictions": holder}
-        storage.write_marker(self.spark, self._path(version, _COMMITTED), {**notes, **record})
-
-    def notes(self, version: str) -> dict[str, Any]:
-        """What was noted when ``version`` was committed, and the ``log_ts`` of its events."""
-        return storage.read_marker(self.spark, self._path(version, _COMMITTED))
+        notes = {"version": version, "author": signed, "log_ts": log_ts}
+        lease.append(_STATE, **notes, events=events_path, parts=parts)
 
     def author(self, version: str) -> LogAuthor:
         """Who signed the events of ``version``, and the highest id that was taken after them."""
-        return LogAuthor(*self.notes(version)["author"])
+        return LogAuthor(*self._record(version)["author"])
 
-    def restrictions(self, version: str) -> DataFrame:
-        """The whole restriction table in ``version``."""
-        reader = self.spark.read.schema(schemas.PAGE_RESTRICTIONS)
-        return reader.parquet(self._path(self._holder(version), "restrictions"))
+    def log_ts(self, version: str) -> int:
+        """The stamp of the events of ``version``."""
+        return self._record(version)["log_ts"]
 
-    def log_events(self) -> DataFrame:
-        """The raw log rows that all versions have added."""
-        paths = [self._path(version, "log_events") for version in self.versions()]
-        return self.spark.read.schema(schemas.AUDIT_LOG).parquet(*paths)
+    def restrictions(self, version: str | int) -> DataFrame:
+        """The whole restriction table as of the version with this name or number."""
+        number = self.versions().index(version) + 1 if isinstance(version, str) else version
+        return self.table.read(number)
 
-    def _holder(self, version: str) -> str:
-        """The version in whose folder the restrictions of ``version`` lie."""
-        return self.notes(version).get("restrictions", version)
+    def log_events(self, up_to: int | None = None) -> DataFrame:
+        """The raw log rows that the versions ``up_to`` a number have added; by default all."""
+        records = self.ledger.records(_STATE)[:up_to]
+        paths = [self.ledger.path(record["events"]) for record in records]
+        return self.ledger.spark.read.schema(schemas.AUDIT_LOG).parquet(*paths)
 
-    def _path(self, version: str, name: str) -> str:
-        return f"{self.folder}/{version}/{name}"
+    def _record(self, version: str) -> Record:
+        return self.ledger.records(_STATE)[self.versions().index(version)]

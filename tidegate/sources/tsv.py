@@ -27,7 +27,7 @@ def write_tsv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").csv(path, header=True, **_DIALECT)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_tsv` wrote. One task wrote each file, and one task reads it."""
     # Spark turns every value equal to nullValue into null, so it must be one that no file holds.
     never_written = uuid.uuid4().hex

@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
-from datetime import date, datetime, timezone
-from functools import cache, partial
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidegate import schemas, storage
+from tidegate import schemas
 from tidegate.functions.literals import literal_table
-from tidegate.functions.log_fields import stamp_of, time_of, utc_date
 from tidegate.operators.classify import ITEM_SETS
-from tidegate.operators.events import newest_event_time
-from tidegate.operators.history import Calendar
-from tidegate.operators.protection import decisive_log
-from tidegate.operators.usage import list_of
-from tidegate.plans.inputs import RunInputs
-from tidegate.plans.reconcile import reconcile
-from tidegate.plans.records import quarantine_defects, store_findings
-from tidegate.plans.validation import require_sound_inputs
-from tidegate.session import run_together
+from tidegate.plans.list_runs import REPEATED, Announcement, ListRuns
 from tidegate.sinks.outputs import Outputs
-from tidegate.sinks.state import LogAuthor, StateStore
+from tidegate.sinks.state import StateStore
 from tidegate.sources.tables import Tables
 from tidegate.streaming.job import StreamJob
 from tidegate.streaming.tables import AppendTable
 
-REPEATED, LATE, EMPTY = "repeated", "late", "empty"
-
 _REPORTED = (
     *("listed_items", "qualifying_items", "total_items", "qualifying_percent"),
     *("quarantined_rows", "legacy_items", "blacklist_entries"),
@@ -63,36 +52,29 @@ class AnnouncedRuns(StreamJob):
     """Decides, applies and reports one run per announced list.
 
     The inbox receives manifests; the lists and the starting state are in ``tables``. A manifest
-    starts a run if its list has rows and is newer than all that were run. The state's version for
-    a list is written last, so a list with a version is done, and one without is done over.
-
-    By default each run goes on from the state that the last one left, so after the first, the
-    restrictions and the log change only by the job's own hand. With ``fresh_state``, each reads
-    them from ``tables`` as they are by then. It sees what people did in between, and sees its own
-    earlier changes as far as the site has carried them out.
+    starts a run if its list has rows and is newer than all that were run. One record makes a run's
+    state, changes, item sets and report visible, and a run that stopped before it is finished when
+    its batch is repeated. For ``fresh_state``, see :class:`~tidegate.plans.list_runs.ListRuns`.
     """
 
     tables: Tables
     fresh_state: bool = False
 
-    def __post_init__(self) -> None:
-        if self.policy.dry_run:
-            raise ValueError("Each run needs the state that the last one left, so none can be dry")
+    @cached_property
+    def runs(self) -> ListRuns:
+        """The runs that this stream starts."""
+        return ListRuns(self.tables, self.folder, self.policy, self.fresh_state)
 
     @property
     def outputs(self) -> Outputs:
-        """Each list's decisions, commands, decision log, quarantine and summary."""
-        return Outputs(self.spark, self.folder, "snapshot_date")
+        """Each list's decisions, commands, decision log, item sets, quarantine and summary."""
+        return self.runs.outputs
 
     @property
     def state(self) -> StateStore:
         """The restrictions and log events after each list, with its date as the version."""
         return self.outputs.state
 
-    def item_sets(self, day: date) -> str:
-        """The folder with the item sets of one list's run."""
-        return f"{self.outputs.item_sets}/snapshot_date={day}"
-
     @property
     def skipped(self) -> AppendTable:
         """The manifests that started no run, with the ``reason`` and their number of ``copies``."""
@@ -102,85 +84,23 @@ class AnnouncedRuns(StreamJob):
     def source(self) -> DataFrame:
         return self._parquet_files(schemas.SNAPSHOT_MANIFESTS)
 
+    def start(self, **trigger: Any) -> StreamingQuery:
+        self.runs.begin()
+        return super().start(**trigger)
+
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        state, snapshots = self.state, self.tables.usage_snapshots
-        # Only a date's first manifest can start a run, so one row per date is all that is needed.
-        firsts = batch.groupBy("snapshot_date").agg(F.min(F.unix_micros("announced_at"))).collect()
-        announced = snapshots.where(F.col("snapshot_date").isin([day for day, _ in firsts]))
-        loaded = Calendar.of(announced).dates
-        stored = state.versions()
-        done = list(stored)
-        # A batch that is repeated after a failure must not take its own runs for earlier ones.
-        while done and state.notes(done[-1])["batch"] == batch_id:
-            done.pop()
-        verdicts, baseline = [], cache(self._baseline)
-        for micros, day in sorted((micros, day) for day, micros in firsts):
-            reason = _reason_to_skip(day, done, loaded)
-            verdicts.append((day, micros, reason))
-            if reason is None:
-                done.append(str(day))
-            if reason is None and str(day) not in stored:
-                run_time = datetime.fromtimestamp(micros // 10**6, timezone.utc)
-                self._run(baseline(), day, list_of(snapshots, day), run_time, batch_id)
-        self.skipped.write(batch_id, self._skipped_in(batch, verdicts))
+        self.skipped.write(batch_id, self._skipped_in(batch, self.runs.work_off(batch, batch_id)))
 
     def result(self) -> DataFrame:
-        decisions = self._of_finished_runs(self.outputs.decisions.read())
+        decisions = self.outputs.decisions.read()
         return decisions.select("snapshot_date", "qid", "direction", "usage_count", "outcome")
 
     def reports(self) -> DataFrame:
         """The history of reports: each list's figures, and whether they were ``published``."""
-        history = self._of_finished_runs(self.outputs.summaries.read())
         published = (F.col("added") + F.col("lifted") > 0).alias("published")
-        return history.select("snapshot_date", *_REPORTED, published)
-
-    def _of_finished_runs(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("snapshot_date").cast("string").isin(self.state.versions()))
-
-    def _run(
-        self, baseline: _Baseline, day: date, usage: DataFrame, run_time: datetime, batch_id: int
-    ) -> None:
-        outputs, state, policy = self.outputs, self.state, self.policy
-        goes_on = bool(state.versions()) and not self.fresh_state
-        inputs = baseline.inputs.carried_over(state) if goes_on else baseline.inputs
-        statistics = inputs.site_stats
-        if statistics is not None:
-            statistics = statistics.where(utc_date(F.col("fetched_at")) <= day)
-        inputs = replace(inputs, usage=usage, site_stats=statistics)
-        if policy.strict:
-            require_sound_inputs(inputs)
-        # The run's events must be the log's newest, even if its manifest is older than the log.
-        stamps = [state.notes(version)["log_ts"] for version in state.versions()[-1:]]
-        log_ts = max(stamp_of(run_time), baseline.log_ts, *stamps)
-
-        def decide() -> None:
-            found = reconcile(inputs, policy)
-            store_findings(found, outputs, day, time_of(log_ts), self.item_sets(day))
-
-        run_together(self.spark, decide, partial(quarantine_defects, inputs, policy, outputs, day))
-        outputs.report(day)
-        before, commands = None if goes_on else inputs.restrictions, outputs.changes.read(day)
-        state.commit(str(day), before, commands, baseline.author, log_ts, batch=batch_id)
-
-    def _baseline(self) -> _Baseline:
-        """The starting state. Unless it must be fresh, the whole log is read for it only once."""
-        inputs = RunInputs.from_tables(self.tables)
-        if self.fresh_state:
-            return _Baseline.of(inputs, self.policy.account)
-        path, marker = f"{self.folder}/baseline/audit_log", f"{self.folder}/baseline/_COMPLETE"
-        if not storage.exists(self.spark, marker):
-            first, _ = run_together(
-                self.spark,
-                partial(_Baseline.of, inputs, self.policy.account),
-                partial(storage.store, decisive_log(inputs.audit_log, inputs.actors), path),
-            )
-            notes = {"author": astuple(first.author), "log_ts": first.log_ts}
-            storage.write_marker(self.spark, marker, notes)
-        notes = storage.read_marker(self.spark, marker)
-        inputs = replace(inputs, audit_log=self.spark.read.schema(schemas.AUDIT_LOG).parquet(path))
-        return _Baseline(inputs, LogAuthor(*notes["author"]), notes["log_ts"])
+        return self.outputs.summaries.read().select("snapshot_date", *_REPORTED, published)
 
-    def _skipped_in(self, batch: DataFrame, verdicts: list[tuple]) -> DataFrame:
+    def _skipped_in(self, batch: DataFrame, verdicts: list[Announcement]) -> DataFrame:
         """All manifests of the batch except the one copy that started each run."""
         per_date = literal_table(self.spark, verdicts, "snapshot_date date, at long, reason string")
         started = F.col("reason").isNull() & (F.unix_micros("announced_at") == F.col("at"))
@@ -196,11 +116,3 @@ class AnnouncedRuns(StreamJob):
             )
             .where(F.col("copies") > 0)
         )
-
-
-def _reason_to_skip(day: date, done: Sequence[str], loaded: Sequence[date]) -> str | None:
-    if str(day) in done:
-        return REPEATED
-    if done and str(day) < done[-1]:
-        return LATE
-    return None if day in loaded else EMPTY
