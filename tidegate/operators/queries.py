@@ -12,8 +12,10 @@ from tidegate.operators import chains, checks, classify, gates, history, legacy,
 from tidegate.operators.subscribers import count_subscribers
 from tidegate.operators.usage import current_usage
 from tidegate.policy import ADD, LIFT, Policy
+from tidegate.sinks.page_copies import PageCopies
 from tidegate.sources.payloads import blacklist_entries
 from tidegate.sources.tables import Tables
+from tidegate.storage import scratch_path
 
 TWO_SITES = Policy(min_subscribers=2)
 
@@ -45,10 +47,24 @@ def verify_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy.verify_entries(tables.legacy_protections, tables.audit_log, tables.actors)
 
 
-def lookup_item_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_item_state(
+    spark: SparkSession, tables_dir: str, copies_dir: str | None = None
+) -> DataFrame:
     """Every item's restrictions, now and after an add or a lift."""
     tables = Tables(spark, tables_dir)
-    return protection.item_states(tables.item_pages, tables.page_restrictions)
+    if copies_dir is None:
+        return protection.item_states(tables.item_pages, tables.page_restrictions)
+    copies = PageCopies(tables, copies_dir)
+    return protection.item_states(copies.read("item_pages"), copies.read("page_restrictions"))
+
+
+def item_state_drift(
+    spark: SparkSession, tables_dir: str, copies_dir: str | None = None
+) -> DataFrame:
+    """The items whose restrictions have changed a week later, joined over copies by page."""
+    copies = PageCopies(Tables(spark, tables_dir), copies_dir or scratch_path(spark, "page-copies"))
+    names = "item_pages", "page_restrictions", "later_restrictions"
+    return protection.state_drift(*map(copies.read, names))
 
 
 def subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
