@@ -126,12 +126,13 @@ class Layer:
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """All that one more decoding of escapes or of base64 reveals."""
-    if len(layer.under) >= _DEEP and {"url", "unicode"}.issuperset(layer.under[-_DEEP:]):
-        yield _without_escapes(layer)
-        return
-    if "%" in layer.text:
-        yield from _unescaped(layer, "url", PERCENT, _percent_decoded)
-    yield from _unescaped(layer, "unicode", UNICODE, _unicode_decoded)
+    is_deep = len(layer.under) >= _DEEP and {"url", "unicode"}.issuperset(layer.under[-_DEEP:])
+    if is_deep and (plain := _without_escapes(layer)).text != layer.text:
+        yield plain
+    else:
+        if "%" in layer.text:
+            yield from _unescaped(layer, "url", PERCENT, _percent_decoded)
+        yield from _unescaped(layer, "unicode", UNICODE, _unicode_decoded)
     yield from _base64_decoded(layer)
 
 

@@ -8,7 +8,8 @@ A find is reported at the place of the original text that encodes it.
 Odd rows: a null text has no spans, every row is scanned by itself, and an empty table gives no
 rows. A text of any length is scanned whole, and so is the content of its streams, piece by piece.
 Nothing is passed over: a compression bomb that unpacks to more than ``max_unpacked`` bytes fails
-the job with its ``doc_id``. Bytes that are not UTF-8 count as U+FFFD.
+the job with its ``doc_id``, as does a stream within a stream that takes over 16 MB while packed.
+Bytes that are not UTF-8 count as U+FFFD.
 """
 
 from __future__ import annotations
