@@ -161,8 +161,10 @@ def _written(value: Column) -> Column:
 def _ranked(rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The leaves with their ranks, and the groups. A group's first position names its ``tree``."""
     hashed = rows.select(layout.group, layout.key, layout.leaf()).toDF("group", "key", "digest")
-    in_order = _numbered(storage.materialize(hashed, "leaves"), "group", "key", "digest")
-    in_order = in_order.withColumn("name", _written(F.col("group")))
+    # Equal rows can stand in any order. Telling them apart lets the sort spread very many of them.
+    told_apart = hashed.withColumn("copy", F.monotonically_increasing_id())
+    hashed = storage.materialize(told_apart, "leaves")
+    in_order = _numbered(hashed, *hashed.columns).withColumn("name", _written(F.col("group")))
     groups = in_order.groupBy("name", "group").agg(
         F.min("position").alias("tree"),
         F.count("*").alias("size"),
