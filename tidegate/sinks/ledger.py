@@ -17,7 +17,7 @@ import socket
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any
@@ -28,8 +28,9 @@ from tidegate import storage
 
 Record = dict[str, Any]
 
-# How long a writer may stay silent before another can take over.
-LEASE_TERM = timedelta(hours=6)
+# How long a writer may stay silent, as after it was killed, before another can take over.
+LEASE_TERM = timedelta(minutes=15)
+_RENEWALS_PER_TERM = 3
 
 _log = logging.getLogger(__name__)
 
@@ -60,15 +61,20 @@ class Ledger:
 
     @contextmanager
     def lease(self, term: timedelta = LEASE_TERM) -> Iterator[Lease]:
-        """Be the only writer for the length of a block. Every record renews the ``term``."""
+        """Be the only writer for the length of a block, during which the ``term`` is renewed."""
         records = self.records()
         if records and records[-1]["held_until"] > time.time():
             raise WriterConflict(f"{records[-1]['writer']} is writing to {self.folder}")
         lease = Lease(self, token=len(records), term=term, next_number=len(records))
         lease.append("lease")
+        ended = threading.Event()
+        renewing = threading.Thread(target=lease.renew_until, args=[ended], daemon=True)
+        renewing.start()
         try:
             yield lease
         finally:
+            ended.set()
+            renewing.join()
             if not self.claim(lease.next_number, "release"):
                 _log.warning("Another writer has taken over %s", self.folder)
 
@@ -101,10 +107,18 @@ class Lease:
     token: int
     term: timedelta
     next_number: int
+    _lock: Any = field(default_factory=threading.Lock, init=False, repr=False)
 
     def append(self, kind: str, **content: Any) -> None:
         """Let a record take effect, unless another writer has taken over."""
-        held_until = time.time() + self.term.total_seconds()
-        if not self.ledger.claim(self.next_number, kind, held_until, **content):
-            raise WriterConflict(f"Another writer has taken over {self.ledger.folder}")
-        self.next_number += 1
+        with self._lock:
+            held_until = time.time() + self.term.total_seconds()
+            if not self.ledger.claim(self.next_number, kind, held_until, **content):
+                raise WriterConflict(f"Another writer has taken over {self.ledger.folder}")
+            self.next_number += 1
+
+    def renew_until(self, ended: threading.Event) -> None:
+        """Show that the writer is alive. Of a takeover, it learns with its own next record."""
+        with suppress(WriterConflict):
+            while self.term and not ended.wait(self.term.total_seconds() / _RENEWALS_PER_TERM):
+                self.append("renewal")
