@@ -1,6 +1,7 @@
 """Leases, fencing, and what readers see of runs that stop or collide."""
 
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
@@ -60,9 +61,20 @@ def test_a_lease_excludes_others_until_it_ends(spark, tmp_path):
     assert not first.break_lease()
 
 
+def test_a_writer_that_is_alive_renews_its_lease_in_a_long_step(spark, tmp_path):
+    ledger, deadline = Ledger(spark, str(tmp_path)), time.monotonic() + 60
+    with ledger.lease(timedelta(seconds=0.1)) as lease:
+        while len(ledger.records("renewal")) < 3 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        lease.append("step")
+    first, *renewals = (record["held_until"] for record in ledger.records()[:4])
+    assert first < renewals[0] < renewals[1] < renewals[2]
+    assert ledger.records()[-1]["kind"] == "release"
+
+
 def test_a_writer_whose_term_ran_out_goes_on_only_until_it_is_replaced(spark, tmp_path):
     first, second = (Ledger(spark, str(tmp_path)) for _ in range(2))
-    with first.lease(timedelta(seconds=-1)) as slow:
+    with first.lease(timedelta(0)) as slow:
         slow.append("step", by="slow")
         with second.lease() as successor:
             with pytest.raises(WriterConflict, match="taken over"):
@@ -123,8 +135,12 @@ def test_readers_keep_the_last_run_wherever_the_next_one_dies(spark, tmp_path):
         if kind == "state":
             with pytest.raises(RunConflict, match="before its report"):
                 second.report()
-    with pytest.raises(NotStored):
+    with pytest.raises(NotStored, match="no finished run"):
         outputs.changes.read(second.run_ts)
+    with pytest.raises(NotStored, match="only to version 2"):
+        outputs.view().restrictions(3)
+    assert rows_of(outputs.view().restriction_history(), "to_version") == {(None,): 1}
+    assert rows_of(outputs.view().log_events(), "log_action") == {("protect",): 1}
 
     second.execute()
     replace(first, run_time=A_WEEK_LATER + timedelta(1), policy=Policy(dry_run=True)).execute()

@@ -7,14 +7,16 @@ from random import Random
 import pytest
 
 from tests.support.plain_run import PlainSite
-from tests.support.site import MOVE, SEMI, files_in
+from tests.support.site import EPOCH, LIST_DATE, MOVE, SEMI, Site, files_in
 from tests.support.spark import frame, plan_of, rows_of
 from tidegate import schemas
 from tidegate.cli import main
 from tidegate.operators.changes import change_commands
 from tidegate.plans import queries
+from tidegate.plans.list_runs import ListRuns
 from tidegate.sinks.ledger import Ledger, NotStored
 from tidegate.sinks.state import LogAuthor, StateStore
+from tidegate.sources.tables import Tables
 from tidegate.storage import materialize
 
 AUTHOR = LogAuthor("policy_bot", 1, 0)
@@ -108,9 +110,6 @@ def test_every_version_reads_the_same_after_later_ones_and_compactions(spark, st
             assert files_in(state.ledger.folder) == stored
     assert [rows_of(state.restrictions(n)) for n in range(7)] == list(map(Counter, versions))
     assert rows_of(state.table.history()) == plain_history(versions)
-    export = ["--as-of", "2", "--output", str(tmp_path / "export")]
-    assert main(["versions", "--runs", state.ledger.folder, *export]) == 0
-    assert rows_of(spark.read.parquet(export[-1])) == Counter(versions[2])
 
 
 def test_the_versions_of_announced_runs_equal_those_of_plain_runs(spark, messy, messy_dir):
@@ -119,3 +118,18 @@ def test_the_versions_of_announced_runs_equal_those_of_plain_runs(spark, messy,
         plain.apply(plain.decide(day))
         versions.append(set(plain.site.page_restrictions))
     assert rows_of(queries.restriction_versions(spark, messy_dir)) == plain_history(versions)
+
+
+def test_working_off_the_same_manifests_again_stores_nothing(spark, tmp_path):
+    site = Site(snapshot_manifests=[(LIST_DATE, EPOCH)]).item(1, 600)
+    tables = Tables(spark, site.write(tmp_path / "tables"))
+    runs = ListRuns(tables, str(tmp_path / "out"))
+    assert [due.reason for due in runs.work_off(tables.snapshot_manifests)] == [None]
+    stored = files_in(tmp_path / "out")
+    assert [due.reason for due in runs.work_off(tables.snapshot_manifests)] == ["repeated"]
+    assert files_in(tmp_path / "out") == stored
+    assert [stored_rows(runs.outputs.state, number) for number in (0, 1)] == [0, 1]
+    for as_of, expected in [([], {(1, "edit", 1, None, *SEMI[1:]): 1}), (["--as-of", "0"], {})]:
+        export = str(tmp_path / f"export-{len(as_of)}")
+        assert main(["versions", "--runs", runs.outputs.folder, *as_of, "--output", export]) == 0
+        assert rows_of(spark.read.parquet(export)) == expected

@@ -45,7 +45,7 @@ class DeliveredFiles:
 class RunInputs:
     """The inputs of a run, in the forms of :mod:`tidegate.schemas`. ``usage`` is a single list.
 
-    ``carried_from`` is the number of the stored version that they show, if they show one.
+    ``carried_from`` is the number of the stored version that ``restrictions`` is, if it is one.
     """
 
     audit_log: DataFrame
@@ -116,8 +116,8 @@ class RunInputs:
         # Only the end of the old log can come again, so the scan skips the rest of it.
         recent = self.audit_log.where(F.col("log_id") >= log.select(F.min("log_id")).first()[0])
         unseen = materialize(log.join(recent.select("log_id"), "log_id", "left_anti"), "new-log")
-        audit_log = self.audit_log.unionByName(unseen)
-        return replace(self, audit_log=audit_log, restrictions=restrictions, usage=usage)
+        site = {"audit_log": self.audit_log.unionByName(unseen), "restrictions": restrictions}
+        return replace(self, **site, usage=usage, carried_from=None)
 
     def carried_over(self, state: StateStore) -> RunInputs:
         """These inputs as the changes in ``state`` have left them.

@@ -39,7 +39,7 @@ class ListRun(Run):
 
     _: KW_ONLY
     snapshot_date: date
-    batch_id: int
+    batch_id: int | None
 
     @property
     def name(self) -> date:
@@ -79,26 +79,29 @@ class ListRuns:
             steps.append(lambda: self.log.catch_up(tables.audit_log, tables.actors))
         run_together(tables.spark, *steps)
 
-    def announcements(self, manifests: DataFrame, batch_id: int = 0) -> list[Announcement]:
+    def announcements(
+        self, manifests: DataFrame, batch_id: int | None = None
+    ) -> list[Announcement]:
         """The lists that a batch of ``manifests`` announces, in order.
 
         One is due if it has rows and is newer than all that were run. A batch that is repeated
-        after a failure does not take its own runs for earlier ones, and so gets the same answer.
+        under its ``batch_id`` does not take its own runs for earlier ones, so it gets one answer.
         """
         # Only a date's first manifest can start a run, so one row per date is all that is needed.
         first = F.min(F.unix_micros("announced_at"))
         firsts = dict(manifests.groupBy("snapshot_date").agg(first).collect())
         announced = self.tables.usage_snapshots.where(F.col("snapshot_date").isin(list(firsts)))
-        loaded, earlier = Calendar.of(announced).dates, real_runs(self.outputs)
-        done = [name_in(run) for run in earlier if run["task"]["batch"] != batch_id]
-        found = []
+        runs = [] if batch_id is None else real_runs(self.outputs)
+        own = [name_in(run) for run in runs if run["task"].get("batch") == batch_id]
+        done = [day for day in self.outputs.finished_runs() if day not in own]
+        loaded, found = Calendar.of(announced).dates, []
         for day in sorted(firsts, key=lambda day: (firsts[day], day)):
             found.append(Announcement(day, firsts[day], _reason_to_skip(day, done, loaded)))
             if found[-1].reason is None:
                 done.append(day)
         return found
 
-    def run_of(self, announcement: Announcement, batch_id: int = 0) -> ListRun:
+    def run_of(self, announcement: Announcement, batch_id: int | None = None) -> ListRun:
         """The run of a list that is due, on the state as it is stored now."""
         self.begin()
         day, state = announcement.snapshot_date, self.outputs.state
@@ -116,7 +119,7 @@ class ListRuns:
         run = inputs, self.outputs, time_of(log_ts), self.policy
         return ListRun(*run, snapshot_date=day, batch_id=batch_id)
 
-    def work_off(self, manifests: DataFrame, batch_id: int = 0) -> list[Announcement]:
+    def work_off(self, manifests: DataFrame, batch_id: int | None = None) -> list[Announcement]:
         """Run every list that is due in a batch of ``manifests``, and return its announcements."""
         self.begin()
         announcements = self.announcements(manifests, batch_id)

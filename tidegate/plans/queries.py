@@ -211,7 +211,7 @@ def restriction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every announced list, and show in which stored versions each restriction stood."""
     runs = _list_runs(spark, tables_dir, scratch_path(spark, "runs"))
     runs.work_off(runs.tables.snapshot_manifests)
-    return runs.outputs.state.table.history()
+    return runs.outputs.view().restriction_history()
 
 
 def publish_run_atomically(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,9 +209,24 @@ class View:
         """The run that is shown; ``None`` before any has finished."""
         return name_in(self.records[-1]) if self.records else None
 
-    def restrictions(self) -> DataFrame:
-        """The whole restriction table as the run left it; before any, as stored at the start."""
-        return self.outputs.state.restrictions(self.records[-1]["version"] if self.records else 0)
+    @property
+    def version(self) -> int:
+        """The number of the version that the run left; 0 is the table as stored at the start."""
+        return self.records[-1]["version"] if self.records else 0
+
+    def restrictions(self, as_of: int | None = None) -> DataFrame:
+        """The whole restriction table as the run left it, or ``as_of`` an earlier version."""
+        if as_of is not None and as_of > self.version:
+            raise NotStored(f"The finished runs reach only to version {self.version}")
+        return self.outputs.state.restrictions(self.version if as_of is None else as_of)
+
+    def restriction_history(self) -> DataFrame:
+        """The stretches of versions, up to the run's, in which each restriction stood."""
+        return self.outputs.state.table.history(self.version)
+
+    def log_events(self) -> DataFrame:
+        """The raw log rows that all runs up to this one have added."""
+        return self.outputs.state.log_events(self.version)
 
     def decisions(self) -> DataFrame:
         """The run's candidates and their outcomes."""

@@ -52,15 +52,15 @@ class VersionedTable:
         standing = newest.where(~F.col("removed")).select(*self.schema.names)
         return untouched.select(*self.schema.names).unionByName(standing)
 
-    def history(self) -> DataFrame:
-        """One row per row of the table and unbroken stretch of versions that hold it.
+    def history(self, up_to: int | None = None) -> DataFrame:
+        """Each row once for every unbroken stretch of versions, ``up_to`` one, that hold it.
 
         A stretch runs from ``from_version`` to just before ``to_version``, which is null while the
         row stands. Only keys that ever changed are shuffled, each with at most a row per version.
         """
         key, values = list(self.key), self._values()
         first = self._whole(self._needed_for(0)[0]).withColumn("version", F.lit(0))
-        changes = self._changes([part for part in self._parts() if part["form"] == _CHANGES])
+        changes = self._changes([part for part in self._parts(up_to) if part["form"] == _CHANGES])
         changed = changes.select(*key)
         touched = first.join(changed, key, "left_semi").withColumn("removed", F.lit(False))
 
@@ -115,13 +115,14 @@ class VersionedTable:
         storage.store(rows, self.ledger.path(path))
         return {"table": self.name, "version": version, "form": form, "path": path}
 
-    def _parts(self) -> list[Record]:
+    def _parts(self, up_to: int | None = None) -> list[Record]:
         listed = (part for record in self.ledger.records() for part in record.get("parts", ()))
-        return [part for part in listed if part["table"] == self.name]
+        own = (part for part in listed if part["table"] == self.name)
+        return [part for part in own if up_to is None or part["version"] <= up_to]
 
     def _needed_for(self, version: int | None) -> tuple[Record, list[Record]]:
         """The last whole copy up to ``version``, and the changes from there."""
-        parts = [part for part in self._parts() if version is None or part["version"] <= version]
+        parts = self._parts(version)
         if not parts or version not in (None, parts[-1]["version"]):
             raise NotStored(f"{self.ledger.path(self.name)} has no version {version or 0}")
         whole = [part for part in parts if part["form"] == _WHOLE][-1]
