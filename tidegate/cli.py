@@ -66,6 +66,7 @@ _SHOWN = {
     "decision-log": View.decision_log,
     "item-sets": View.item_sets,
     "restrictions": View.restrictions,
+    "log-events": View.log_events,
 }
 
 
@@ -118,12 +119,14 @@ def _inputs_and_outputs(options: Namespace) -> tuple[RunInputs, Outputs]:
     tables = Tables(spark, options.tables)
     outputs = Outputs(spark, options.output, keep_item_sets=options.keep_item_sets)
     database = options.database and Database(spark, **json.loads(options.database.read_text()))
+    log = options.compact_log and CompactLog(spark, options.compact_log)
+    if database and log:
+        database = replace(database, after_log_id=log.mark())
     if files:
         inputs = RunInputs.from_files(tables, files, database)
     else:
         inputs = RunInputs.from_tables(tables, database)
-    if options.compact_log:
-        log = CompactLog(spark, options.compact_log)
+    if log:
         log.catch_up(inputs.audit_log, inputs.actors)
         inputs = replace(inputs, audit_log=log.as_log())
     return inputs.carried_over(outputs.state) if options.carry_state else inputs, outputs
@@ -137,8 +140,8 @@ def _show(options: Namespace) -> None:
 
 def _versions(options: Namespace) -> None:
     """Show or export the stored restrictions: their whole history, or one version."""
-    table = Outputs(_session(), options.runs).state.table
-    rows = table.history() if options.as_of is None else table.read(options.as_of)
+    view = Outputs.found_in(_session(), options.runs).view()
+    rows = view.restriction_history() if options.as_of is None else view.restrictions(options.as_of)
     _deliver(rows, options.output)
 
 

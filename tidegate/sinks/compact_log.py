@@ -67,14 +67,17 @@ class CompactLog:
         return self.table.read()
 
     def extent(self) -> Extent:
-        """How far the log has come. Its ``log_id`` is the high-water mark."""
-        extents = [record["extent"] for record in self._deliveries() if record["extent"]]
-        return Extent(*map(max, zip(*extents)))
+        """How far the log has come."""
+        return Extent(*map(max, zip(*(record["extent"] for record in self._filled()))))
+
+    def mark(self) -> int | None:
+        """The highest ``log_id`` that was taken in, if any."""
+        return self.extent().log_id if self._filled() else None
 
     def catch_up(self, audit_log: DataFrame, actors: DataFrame) -> bool:
         """Take in what a log whose ids only grow has gained. The scan skips all its other rows."""
-        if any(record["extent"] for record in self._deliveries()):
-            audit_log = audit_log.where(F.col("log_id") > self.extent().log_id)
+        if (mark := self.mark()) is not None:
+            audit_log = audit_log.where(F.col("log_id") > mark)
         return self.take_in(audit_log, actors)
 
     def take_in(self, delivery: DataFrame, actors: DataFrame) -> bool:
@@ -102,7 +105,7 @@ class CompactLog:
         One more row, of a type that no run looks at, stands for all that were left out. It carries
         the log's extent, above which a run must number and date its own events.
         """
-        waiting = self._stored("unattributed", _EVENT)
+        waiting = self._stored("unattributed", _EVENT, self._filled())
         events = self.events().select(*waiting.columns).unionByName(waiting)
         raw = events.select(
             "log_id",
@@ -128,7 +131,8 @@ class CompactLog:
     def _unseen(self, delivery: DataFrame) -> DataFrame:
         """Only the few bitmaps from the delivery's lowest id on are read."""
         lowest = delivery.select(F.min("log_id")).first()[0] or 0
-        blocks = self._stored("ids", "block long, ids long")
+        reaching = [one for one in self._filled() if Extent(*one["extent"]).log_id >= lowest]
+        blocks = self._stored("ids", "block long, ids long", reaching)
         recent = blocks.where(F.col("block") >= lowest >> _BLOCK_BITS)
         seen = recent.groupBy("block").agg(F.bit_or("ids").alias("ids"))
         known = delivery.withColumn("block", _block()).join(seen, "block", "left")
@@ -173,8 +177,12 @@ class CompactLog:
     def _deliveries(self) -> list[Record]:
         return self.table.ledger.records(_DELIVERY)
 
-    def _stored(self, name: str, schema: str) -> DataFrame:
-        folders = (self.table.ledger.path(record["folder"]) for record in self._deliveries())
+    def _filled(self) -> list[Record]:
+        """The deliveries that had rows."""
+        return [record for record in self._deliveries() if record["extent"]]
+
+    def _stored(self, name: str, schema: str, deliveries: list[Record]) -> DataFrame:
+        folders = (self.table.ledger.path(record["folder"]) for record in deliveries)
         return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
 
 

@@ -40,6 +40,7 @@ class Database:
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: The number of key ranges in which each table is read side by side.
         table_names: The database's own name for each table that it calls differently.
+        after_log_id: A run asks only for log rows above this id, since a compact log has the rest.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
+    after_log_id: int | None = None
 
     def protection_history(self, policy: Policy = STANDARD) -> DataFrame:
         """The protect and modify events of all pages that have the target restriction."""
@@ -60,6 +62,8 @@ class Database:
         """
         _, last_id = self._key_range("audit_log")
         needed = is_protection_event(TOUCHES) | (F.col("log_id") >= last_id)
+        if self.after_log_id is not None:
+            needed &= F.col("log_id") > self.after_log_id
         return self._read_all(needed, F.lit(True))
 
     def _read_all(self, log_rows: Column, restriction_rows: Column) -> list[DataFrame]:
@@ -72,6 +76,8 @@ class Database:
 
     def _read(self, name: str, wanted: Column, skip: str | None = None) -> DataFrame:
         (schema, key), (lowest, highest) = _TABLES[name], self._key_range(name)
+        if name == "audit_log" and self.after_log_id is not None:
+            lowest = min(max(lowest, self.after_log_id), highest)
         table = self._reader().option("dbtable", self.table_names.get(name, name))
         spelling = {column.lower(): column for column in table.load().columns}
         # The outer ranges are open-ended, so rows that arrive after the bounds are still read.
