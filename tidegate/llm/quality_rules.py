@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.frames import among, computed_once, given, without
+from tidegate.operators.bloom import BloomFilter
 from tidegate.operators.joins import lookup
 from tidegate.storage import materialize
 
@@ -102,7 +103,9 @@ def judge_quality(
     if profiles is None and vetted_ids is None:
         profiles = _profiles(measured, rules)
     elif profiles is None:
-        vetted = _profiles(among(measured, vetted_ids), rules)
+        ids = vetted_ids.select(F.col("doc_id").cast(measured.schema["doc_id"].dataType))
+        chosen = among(BloomFilter.of(ids, "doc_id").sift(measured), ids)
+        vetted = _profiles(materialize(chosen, "vetted-figures"), rules)
         profiles = vetted.union(_profiles(lookup(measured, vetted, "lang", "left_anti"), rules))
     judged = _with_fit(lookup(measured, profiles, "lang", "left"), rules)
     if vetted is not None:
@@ -171,10 +174,11 @@ def _with_second_opinion(judged: DataFrame, profiles: DataFrame, rules: Rules) -
     in_doubt = judged.where("case IS NOT NULL")
 
     cases = in_doubt.select("case", *figures).dropDuplicates(["case"])
-    probes = cases.withColumn("word", F.explode(F.array_distinct("short_words")))
-    pairs = lookup(probes, profiles.withColumn("word", F.explode("words")), "word")
-    once_each = pairs.where(F.col("word") == F.array_min(F.array_intersect("short_words", "words")))
-    fitting = _with_fit(once_each, rules).where(~F.col("fit.far"))
+    cases = materialize(cases, "doubtful-figures")
+    by_word = profiles.select("lang", F.explode("words").alias("word"))
+    related = lookup(cases.select("case", _each_short_word()), by_word, "word")
+    pairs = lookup(cases.join(related.select("case", "lang").distinct(), "case"), profiles, "lang")
+    fitting = _with_fit(pairs, rules).where(~F.col("fit.far"))
     better = materialize(fitting.groupBy("case").agg(F.min("fit").alias("better")), "better-fits")
     revised = lookup(in_doubt, better, "case", "left").withColumn("fit", F.ifnull("better", "fit"))
     return judged.where("case IS NULL").unionByName(revised.drop("better"))
@@ -188,12 +192,16 @@ def _with_words(docs: DataFrame) -> DataFrame:
 
 
 def _measure(docs: DataFrame, rules: Rules) -> DataFrame:
-    """Read the texts once, and store each one's base figures, class counts and short words."""
+    """Read the texts once, and store each one's base figures, class counts and short words.
+
+    ``short_words`` is one string with a space on both sides of each. That takes a fraction of the
+    room of an array, and a word is counted in it by a plain search.
+    """
     words = F.col("words")
     parts = computed_once(
         _with_words(docs),
         windows=_suspect_windows(words),
-        short_words=F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LENGTH),
+        short=F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LENGTH),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
         marks=F.regexp_replace("text", _PLAIN_OR_SPACE, ""),
         n_chars=F.length("text"),
@@ -222,7 +230,7 @@ def _measure(docs: DataFrame, rules: Rules) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _sum(covered).alias("n_repeat_words"),
         F.concat("in_class", others).alias("class_counts"),
-        "short_words",
+        F.concat(F.lit(" "), F.array_join("short", "  "), F.lit(" ")).alias("short_words"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -298,7 +306,7 @@ def _common_words(measured: DataFrame, rules: Rules) -> DataFrame:
     """Per ``lang``, the short ``words`` in lower case that the most texts use."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = (
-        measured.select("lang", F.explode(F.array_distinct("short_words")).alias("word"))
+        measured.select("lang", _each_short_word())
         .where(F.col("word").rlike(rf"\A{_PLAIN_OR_SPACE}\z"))
         .groupBy("lang", "word")
         .count()
@@ -309,10 +317,20 @@ def _common_words(measured: DataFrame, rules: Rules) -> DataFrame:
     return materialize(leading.groupBy("lang").agg(listed), "common-words")
 
 
+def _each_short_word() -> Column:
+    distinct = F.array_distinct(F.regexp_extract_all("short_words", F.lit(_WORD), 0))
+    return F.explode(distinct).alias("word")
+
+
 def _word_histogram() -> Column:
     """A measured text's count of each of a profile's ``words``, and last that of all others."""
-    short = F.col("short_words")
-    counts = F.transform("words", lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+
+    def count(word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        taken = F.octet_length("short_words") - F.octet_length(F.replace("short_words", spaced))
+        return (taken / F.octet_length(spaced)).cast("long")
+
+    counts = F.transform("words", count)
     return given(counts, lambda found: F.concat(found, F.array(F.col("n_words") - _sum(found))))
 
 
