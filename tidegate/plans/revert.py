@@ -9,14 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.log_fields import in_utc, stamp_of, time_of
+from tidegate.functions.log_fields import in_utc, stamp_of
 from tidegate.operators.checks import SUCCESSFUL
 from tidegate.operators.ordering import number_rows
 from tidegate.operators.reversals import check_reversals, own_changes
 from tidegate.plans.inputs import RunInputs
 from tidegate.plans.reconcile import evidence_on
 from tidegate.plans.records import Draft
-from tidegate.plans.run import Run, RunConflict, real_runs
+from tidegate.plans.run import Run, RunConflict
 from tidegate.policy import STANDARD, Policy
 from tidegate.session import run_together
 from tidegate.sinks.ledger import Record
@@ -49,13 +49,11 @@ def revert(
     """
     if in_utc(run_time) <= in_utc(started):
         raise RunConflict("A run can be taken back only after it has started")
-    for earlier in real_runs(outputs):
-        if earlier["task"].get("reverts") == stamp_of(started):
-            run_time = time_of(earlier["run_ts"])
     reason = f"Taking back the run of {in_utc(started):%Y-%m-%d %H:%M} UTC"
     policy = replace(policy, min_subscribers=None, add_reason=reason, lift_reason=reason)
     log = inputs.audit_log if log is None else log
     run = Revert(inputs, outputs, run_time, policy, started=started, ended=ended, log=log)
+    run = run.or_earlier_one()
     run.execute()
     return outputs.reversals.read(run.name)
 
@@ -69,9 +67,12 @@ class Revert(Run):
     ended: datetime | None
     log: DataFrame
 
+    @property
+    def purpose(self) -> str:
+        return f"revert {stamp_of(self.started)}"
+
     def _task(self) -> Record:
-        until = self.ended and stamp_of(self.ended)
-        return {**super()._task(), "reverts": stamp_of(self.started), "until": until}
+        return {**super()._task(), "until": self.ended and stamp_of(self.ended)}
 
     def _fill(self, draft: Draft) -> None:
         inputs, outputs, policy = self.inputs, self.outputs, self.policy

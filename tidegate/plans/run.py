@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,6 @@ from tidegate.sinks.state import LogAuthor
 
 DECIDED = "decided"
 
-# What a run may be asked to do about an earlier one, and no second run may repeat.
-_ONCE = ("releases", "reverts")
-
 _log = logging.getLogger(__name__)
 
 
@@ -48,6 +46,12 @@ def unfinished_run(outputs: Outputs) -> datetime | None:
     return time_of(waiting[0]["run_ts"]) if waiting else None
 
 
+def _time_of_purpose(outputs: Outputs, purpose: str | None) -> datetime | None:
+    """The time of the real run that has taken on a job to be done only once, if there is one."""
+    taken = [run for run in real_runs(outputs) if purpose and run["task"]["purpose"] == purpose]
+    return time_of(taken[0]["run_ts"]) if taken else None
+
+
 def release(
     held_ts: int, inputs: RunInputs, outputs: Outputs, run_time: datetime, policy: Policy = STANDARD
 ) -> DataFrame:
@@ -59,10 +63,8 @@ def release(
     """
     if held_ts not in outputs.finished_runs() or stamp_of(run_time) <= held_ts:
         raise RunConflict(f"There is no earlier run {held_ts} whose batch could be released")
-    for earlier in real_runs(outputs):
-        if earlier["task"].get("releases") == held_ts:
-            run_time = time_of(earlier["run_ts"])
-    decisions = Run(inputs, outputs, run_time, policy.ungated(), releases=held_ts).execute()
+    run = Run(inputs, outputs, run_time, policy.ungated(), releases=held_ts)
+    decisions = run.or_earlier_one().execute()
     planned = _held_by(held_ts, outputs).selectExpr("qid", "usage_count AS planned_usage")
     return decisions.join(planned, "qid")
 
@@ -102,6 +104,15 @@ class Run:
         """What tells the run from the others in its outputs."""
         return self.run_ts
 
+    @property
+    def purpose(self) -> str | None:
+        """What the run does about an earlier one, which no second run may repeat."""
+        return self.releases and f"release {self.releases}"
+
+    def or_earlier_one(self) -> Self:
+        """This run, at the time of an earlier one with the same purpose if there is one."""
+        return replace(self, run_time=_time_of_purpose(self.outputs, self.purpose) or self.run_time)
+
     def execute(self) -> DataFrame:
         """Take all steps that are left, and return the stored decisions."""
         self._take(self._decide, *(partial(self._apply, way) for way in DIRECTIONS), self._report)
@@ -150,8 +161,7 @@ class Run:
             raise RunConflict(f"Run {self.name} is older than the stored state")
         if self.inputs.carried_from not in (None, len(stored)):
             raise RunConflict(f"The state has changed since run {self.name} read it")
-        once = {name: run_ts for name, run_ts in self._task().items() if name in _ONCE and run_ts}
-        if once and any(once.items() <= run["task"].items() for run in real_runs(self.outputs)):
+        if _time_of_purpose(self.outputs, self.purpose):
             raise RunConflict(f"Another run has done the work of run {self.name} meanwhile")
 
     def _decide(self, lease: Lease) -> None:
@@ -194,7 +204,7 @@ class Run:
 
     def _task(self) -> Record:
         """What the run was asked to do, which must be the same when it is taken up again."""
-        return {"policy": asdict(self.policy), "releases": self.releases}
+        return {"policy": asdict(self.policy), "purpose": self.purpose}
 
     def _versions(self) -> dict[str, tuple[str, ...]]:
         """The versions of the state that the run stores, in order, each with its directions."""

@@ -28,25 +28,6 @@ _REPORTED = (
 )
 
 
-@dataclass(frozen=True)
-class _Baseline:
-    """The site that runs start from: its inputs, who signs new events, and its newest stamp."""
-
-    inputs: RunInputs
-    author: LogAuthor
-    log_ts: int
-
-    @classmethod
-    def of(cls, inputs: RunInputs, account: str) -> _Baseline:
-        log = inputs.audit_log
-        author, newest = run_together(
-            log.sparkSession,
-            partial(LogAuthor.find, log, inputs.actors, account),
-            partial(newest_event_time, log),
-        )
-        return cls(inputs, author, stamp_of(newest) if newest else 0)
-
-
 @dataclass(frozen=True)
 class AnnouncedRuns(StreamJob):
     """Decides, applies and reports one run per announced list.
