@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,6 +32,7 @@ from tidegate.llm.license_templates import PHRASES, TEMPLATES, Template
 from tidegate.storage import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BLOCKS = "array<struct<block: int, first_word: int, tokens: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Notices:
     def token_sets(self) -> list[set[str]]:
         """The distinct tokens of each template, each led by the stride of the blocks it is for."""
         return [
-            {f"{stride} {first} {second}" for first, second in pairwise(_words(template))}
+            {f"{stride} {pair}" for pair in _pairs(template)}
             for template, stride in zip(self.templates, self.strides())
         ]
 
@@ -67,6 +68,10 @@ def _words(template: Template) -> list[str]:
     return re.findall(_WORD, template.text.encode().lower().decode())
 
 
+def _pairs(template: Template) -> set[str]:
+    return set(map(" ".join, pairwise(_words(template))))
+
+
 STANDARD_NOTICES = Notices()
 
 
@@ -112,42 +117,46 @@ def scan_licenses(docs: DataFrame, notices: Notices = STANDARD_NOTICES) -> DataF
 def _parse(docs: DataFrame, notices: Notices) -> DataFrame:
     """Read the texts once, and store each one's names and the templates' tokens in its blocks."""
     lower = F.translate(F.ifnull("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words, tokens = F.col("words"), [each.split() for each in set().union(*notices.token_sets())]
-    firsts, seconds = (sorted({token[n] for token in tokens}) for n in (1, 2))
+    words, split = F.col("words"), F.regexp_extract_all(lower, F.lit(_WORD), 0)
+    by_stride = defaultdict(list)
+    for template, stride in zip(notices.templates, notices.strides()):
+        by_stride[stride].append(_pairs(template))
+    vocabulary = sorted({word for template in notices.templates for word in _words(template)})
 
     def pair_at(word: Column, n: Column) -> Column:
         second = F.get(words, n + 1)
-        return F.when(word.isin(firsts) & second.isin(seconds), F.concat_ws(" ", word, second))
-
-    def blocks(stride: int) -> Column:
-        wanted = sorted(" ".join(pair) for own, *pair in tokens if own == str(stride))
-
-        def block(start: Column, number: Column) -> Column:
-            passage = F.slice("pairs", start + 1, 2 * stride - 1)
-            found = F.array_distinct(F.filter(passage, lambda pair: pair.isin(wanted)))
-            held = F.transform(found, lambda pair: F.concat(F.lit(f"{stride} "), pair))
-            return F.struct(number.alias("block"), start.alias("first_word"), held.alias("tokens"))
-
-        last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
-        cut = F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
-        # The length filter applies to a whole text too, and spares most texts the cutting.
-        sizes = (len(own) for own, its in zip(notices.token_sets(), strides) if its == stride)
-        held = F.size(F.filter("occurring", lambda pair: pair.isin(wanted)))
-        return F.when(held >= int(notices.threshold * min(sizes)), cut).otherwise(F.array())
-
-    texts = docs.select("doc_id", "text")
-    split = computed_once(texts, words=F.regexp_extract_all(lower, F.lit(_WORD), 0))
-    paired, strides = computed_once(split, pairs=F.transform(words, pair_at)), notices.strides()
-    no_blocks = F.array().cast("array<struct<block: int, first_word: int, tokens: array<string>>>")
+        are_known = word.isin(vocabulary) & second.isin(vocabulary)
+        return F.when(are_known, F.concat_ws(" ", word, second))
+
+    texts = computed_once(docs.select("doc_id", "text"), words=split)
+    paired = computed_once(texts, pairs=F.transform(words, pair_at))
+    blocks = (_blocks(stride, by_stride[stride], notices.threshold) for stride in by_stride)
     parsed = computed_once(paired, occurring=F.array_distinct(F.array_compact("pairs"))).select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
         F.concat(*(_places(words, *phrase) for phrase in PHRASES.items())).alias("names"),
-        F.concat(no_blocks, *map(blocks, sorted(set(strides)))).alias("blocks"),
+        F.concat(F.array().cast(_BLOCKS), *blocks).alias("blocks"),
     )
     return materialize(parsed, "licence-blocks")
 
 
+def _blocks(stride: int, templates: Sequence[set[str]], threshold: float) -> Column:
+    """A text's ``pairs`` cut into blocks, each with the tokens of these ``templates`` in it."""
+    wanted = sorted(set().union(*templates))
+
+    def block(start: Column, number: Column) -> Column:
+        passage = F.slice("pairs", start + 1, 2 * stride - 1)
+        found = F.array_distinct(F.filter(passage, lambda pair: pair.isin(wanted)))
+        tokens = F.transform(found, lambda pair: F.concat(F.lit(f"{stride} "), pair))
+        return F.struct(number.alias("block"), start.alias("first_word"), tokens.alias("tokens"))
+
+    last_start = F.greatest(F.size("pairs") - stride - 1, F.lit(0))
+    cut = F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
+    # The length filter applies to a whole text too, and spares most texts the cutting.
+    held = F.size(F.filter("occurring", lambda pair: pair.isin(wanted)))
+    return F.when(held >= int(threshold * min(map(len, templates))), cut).otherwise(F.array())
+
+
 def _places(words: Column, phrase: str, label: str) -> Column:
     """The ``start`` and ``label`` of each place where the words of ``phrase`` stand in a row."""
     wanted = phrase.split()
