@@ -62,7 +62,10 @@ def test_any_changed_field_fails_and_so_does_an_unknown_row(spark, tmp_path):
     # The altered rows are made up for the test.
     altered = [doc(1, text="text"), doc(2, ""), (3, None, "en", 4, "Text"), doc(7, "de"), doc(99)]
     shown = with_junk(frame(spark, rows + rows[:1] + altered, SCHEMA), "shown", "proof", "root")
-    checked = build(spark, tmp_path, rows).verify(shown)
+    manifest = build(spark, tmp_path, rows)
+    assert manifest.missing_from(shown).isEmpty()
+    assert rows_of(manifest.missing_from(shown.where("text <> 'Twin'")), "doc_id") == {(7,): 1}
+    checked = manifest.verify(shown)
     expected = [(row[0], True) for row in rows + rows[:1]] + [(row[0], False) for row in altered]
     assert rows_of(checked, "doc_id", "verified") == Counter(expected)
     assert rows_of(checked.where("doc_id = 99"), "leaf", "folded_root") == {(None, None): 1}

@@ -130,6 +130,11 @@ class Manifest:
         checked = self._with_proofs(matched, "shown").withColumn("folded_root", folded)
         return checked.withColumn("verified", verified).drop("shown")
 
+    def missing_from(self, rows: DataFrame) -> DataFrame:
+        """The key and ``leaf`` of each entry that ``rows`` lacks, or holds only in altered form."""
+        entries = self._table("leaves").select("key", "digest").toDF(self.layout.key, "leaf")
+        return entries.exceptAll(rows.select(self.layout.key, self.layout.leaf()))
+
     def _with_proofs(self, leaves: DataFrame, *kept: str) -> DataFrame:
         crowns = self.of_groups.with_paths(self._table("subroots"))
         crowns = crowns.select("row_tree", "digest", "path").toDF("tree", "subroot", "crown")
