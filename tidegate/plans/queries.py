@@ -144,11 +144,15 @@ def emit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restriction table that the next run reads, once all accepted changes are made."""
     inputs, outputs = _inputs(spark, tables_dir), _new_outputs(spark)
-    commands, version = _store_commands(inputs, outputs), str(_RUN_TS)
-    author = LogAuthor.find(inputs.audit_log, inputs.actors, STANDARD.account)
+    commands, author, _ = run_together(
+        spark,
+        partial(_store_commands, inputs, outputs),
+        partial(LogAuthor.find, inputs.audit_log, inputs.actors, STANDARD.account),
+        partial(outputs.state.begin, inputs.restrictions),
+    )
     with outputs.ledger.lease() as lease:
-        outputs.state.commit(lease, version, inputs.restrictions, commands, author, _RUN_TS)
-    return outputs.state.restrictions(version)
+        outputs.state.commit(lease, str(_RUN_TS), None, commands, author, _RUN_TS)
+    return outputs.state.restrictions(1)
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
