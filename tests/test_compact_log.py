@@ -15,8 +15,6 @@ from tidegate.cli import main
 from tidegate.operators.events import newest_event_time
 from tidegate.operators.legacy import verify_entries
 from tidegate.operators.protection import protected_items
-from tidegate.plans import queries
-from tidegate.plans.run import Run
 from tidegate.session import configured
 from tidegate.sinks.compact_log import CompactLog
 from tidegate.sinks.outputs import Outputs
@@ -105,21 +103,6 @@ def test_overlapping_deliveries_in_any_order_decide_as_the_whole_log(spark, log,
     assert log.as_log().count() < len(rows) / 3
 
 
-def test_the_second_recurring_run_does_not_open_the_first_log(
-    spark, messy, messy_dir, tmp_path, monkeypatch
-):
-    expected, execute = rows_of(queries.recurring_fresh_state(spark, messy_dir)), Run.execute
-
-    def execute_and_spoil_the_log(run):
-        decisions = execute(run)
-        # The damaged file is made up for the test.
-        (tmp_path / "audit_log.parquet").write_text("no longer Parquet")
-        return decisions
-
-    monkeypatch.setattr(Run, "execute", execute_and_spoil_the_log)
-    assert rows_of(queries.recurring_fresh_state(spark, messy.write(tmp_path))) == expected
-
-
 def test_a_weekly_run_asks_the_log_only_for_rows_above_the_mark(spark, tmp_path, stored_plans):
     site = Site().item(1, 100, [SEMI], "1:protect:policy_bot 3:modify:ann")
     site.item(2, 100, [SEMI], "2:protect:policy_bot")

@@ -11,10 +11,11 @@ from threading import Barrier
 import pytest
 
 from tests.support.runs import dying_before, just_before, new_run
-from tests.support.site import EPOCH, LIST_DATE, SEMI, Site, files_in, write_rows
+from tests.support.site import EPOCH, LIST_DATE, MOVE, SEMI, Site, files_in, write_rows
 from tests.support.spark import rows_of
 from tidegate import schemas, storage
 from tidegate.cli import main
+from tidegate.plans import queries
 from tidegate.plans.run import RunConflict
 from tidegate.policy import DEFAULT_RUN_TIME, Policy
 from tidegate.sinks.ledger import Ledger, NotStored, WriterConflict
@@ -178,3 +179,15 @@ def test_a_stream_that_stops_before_its_last_record_shows_no_report(spark, tmp_p
     assert "autoconfirmed" in capsys.readouterr().out
     assert main(["show", "changes", "--runs", job.folder, "--run", "2026-01-01"]) == 1
     assert main(["run", "--tables", tables.folder, "--output", job.folder]) == 1
+
+
+def test_the_drill_keeps_the_last_report_through_a_run_without_changes(spark, tmp_path):
+    first, second = LIST_DATE, LIST_DATE + timedelta(weeks=1)
+    site = Site(usage_snapshots=[(second, "Q1", 400)]).item(1, 600).item(2, None, [MOVE])
+    site.snapshot_manifests = [(first, EPOCH), (second, EPOCH)]
+    assert queries.publish_run_atomically(spark, site.write(tmp_path)).collect() == [
+        (first, "interrupted", None, 1, 0, 0, None, None, None),
+        (first, "finished", first, 2, 1, 1, first, 1, 0),
+        (second, "interrupted", first, 2, 1, 1, first, 1, 0),
+        (second, "finished", second, 2, 0, 3, first, 1, 0),
+    ]

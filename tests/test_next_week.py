@@ -67,13 +67,22 @@ def weeks(messy, messy_dir):
     return [(PlainSite(s), max(row[0] for row in s.usage_snapshots)) for s in (messy, later)]
 
 
-def test_the_second_run_decides_on_the_new_deliveries(spark, messy_dir, weeks):
+def test_the_second_run_decides_on_the_new_deliveries_without_opening_the_first_log(
+    spark, messy, messy_dir, weeks, tmp_path, monkeypatch
+):
+    def execute_and_spoil_the_log(run, execute=Run.execute):
+        decisions = execute(run)
+        # The damaged file is made up for the test.
+        (tmp_path / "audit_log.parquet").write_text("no longer Parquet")
+        return decisions
+
+    monkeypatch.setattr(Run, "execute", execute_and_spoil_the_log)
     expected = [
         (run_ts, qid, action, usage, plain.owners().get(qid), outcome)
         for run_ts, (plain, day) in zip([HELD_TS, LATER_TS], weeks)
         for qid, (action, usage, outcome) in plain.decide(day).items()
     ]
-    result = queries.recurring_fresh_state(spark, messy_dir)
+    result = queries.recurring_fresh_state(spark, messy.write(tmp_path))
     assert rows_of(result.where("outcome IS NOT NULL")) == Counter(expected)
     classified = sql_rows(statement("classify_items"), messy_dir)
     actions = {qid: action for qid, *_, action in classified if action != "none"}
