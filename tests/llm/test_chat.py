@@ -5,9 +5,11 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, shuffled_columns, with_junk
 from tests.support.spark import frame, mapping, rows_of
+from tidegate.llm import chat
 from tidegate.llm.chat import format_trees, format_turns, masked_text, parse_turns, read_back
 from tidegate.llm.reply_trees import best_paths
 from tidegate.llm.tables import SCHEMAS
@@ -46,6 +48,26 @@ def test_the_paths_of_bushy_deep_and_wide_trees_equal_walking_them(spark):
     assert rows_of(found) == Counter(walk_all_paths(links))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_best_paths_through_long_threads_and_many_forks_equal_walking_them(spark):
+    random = Random(3)
+    shapes = [
+        [None, *(n if random.random() < 0.85 else random.randrange(n + 1) for n in range(150))],
+        [None, *(n - n % 2 for n in range(24))],
+        [999, 999, 0, 1, None, None, 4],
+    ]
+    links = []
+    for tree, shape in enumerate(shapes):
+        names = dict(enumerate(random.sample(range(500), len(shape))))
+        links += [
+            (tree, names[node], names.get(parent, parent), float(random.randrange(9)))
+            for node, parent in enumerate(shape)
+        ]
+    ring = [(9, node, (node + 1) % 3, 1.0) for node in range(3)]
+    found = best_paths(frame(spark, links + ring, LINKS), per_tree=3)
+    assert rows_of(found) == Counter(row for row in walk_all_paths(links) if row[2] <= 3)
+
+
 def test_the_best_branches_of_a_tree_with_odd_rows_are_formatted(spark, assert_native):
     messages = [
         (1, 1, None, None, "user", "Hi"),
@@ -102,6 +124,23 @@ def test_flat_rows_with_ties_repeats_and_nulls_all_become_turns(spark):
     assert mapping(result, "conv_id", parse_turns(result["formatted"])) == {1: expected}
 
 
+def test_flat_turns_are_linked_across_gaps_and_scored(spark):
+    rows = [(1, 40, "user", "ccc"), (1, -2, "user", "a"), (1, 7, "user", ""), (1, 7, "user", "bbbb")]
+    turns = frame(spark, [*rows, (2, 7, "user", None)], SCHEMAS["conversations"])
+    links = [(1, -2, None, 1.0), (1, 7, -2, 2.0), (1, 40, 7, 3.0), (2, 7, None, None)]
+    assert rows_of(chat.link_turns(turns, F.length("text"))) == Counter(links)
+    result = read_back(format_turns(turns, F.length("text")))
+    assert rows_of(result, "conv_id", "rank", "score") == Counter([(1, 1, 2.0), (2, 1, 0.0)])
+
+
+def test_the_links_alone_decide_the_order_of_flat_turns(spark, monkeypatch):
+    links = frame(spark, [(1, 2, None, 0.0), (1, 0, 2, 0.0), (1, 1, 0, 0.0)], LINKS)
+    monkeypatch.setattr(chat, "link_turns", lambda *_: links)
+    rows = [(1, turn, "user", text) for turn, text in enumerate("abc")]
+    result = format_turns(frame(spark, rows, SCHEMAS["conversations"]))
+    assert mapping(result, "conv_id", parse_turns(result["formatted"])["text"]) == {1: list("cab")}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_flat_texts_are_shuffled_once(spark):
     rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]

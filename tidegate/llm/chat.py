@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.frames import computed_once, given
-from tidegate.llm.reply_trees import MESSAGE, best_paths
+from tidegate.llm.reply_trees import MESSAGE, PATH, best_paths
 from tidegate.operators.joins import lookup
-from tidegate.operators.ordering import greatest_per
+from tidegate.operators.ordering import Timelines, greatest_per
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
 
-_PATH = ("conv_id", "leaf_id", "rank", "score")
+_LAST_TURN = 2**63 - 1
 
 
 def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -39,39 +39,43 @@ def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     return _format_paths(lookup(best_paths(messages, per_tree), texts, MESSAGE))
 
 
-def format_turns(turns: DataFrame) -> DataFrame:
+def format_turns(turns: DataFrame, score: Column | None = None) -> DataFrame:
     """Format flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as format_trees does.
 
-    Each row replies to the one before it by ``turn``. A null turn comes last, and rows of the same
+    The tree is that of :func:`link_turns`, and its path gives each turn its place. Rows of the same
     turn are ordered by role and text. Only rows without a ``conv_id`` are left out.
     """
-    spoken = turns.select("conv_id", "turn", "role", "text").dropna(subset=["conv_id"])
-    order = map(F.asc_nulls_last, ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    # The shape of a chain follows from its length, so its texts need not be sorted twice.
-    chains = (
-        spoken.groupBy("conv_id")
-        .count()
-        .select("conv_id", F.explode(F.sequence(F.lit(1), "count")).alias("message_id"))
-        .withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0)})
-    )
-    # A chain is one path. As a single row, that joins the texts where they were numbered.
-    by_message = F.sort_array(F.collect_list(F.struct("message_id", "position")))
-    paths = best_paths(chains).groupBy(*_PATH).agg(by_message["position"].alias("positions"))
-    position = F.element_at("positions", F.col("message_id")).alias("position")
-    placed = spoken.withColumn("message_id", number).join(paths.hint("merge"), "conv_id")
-    return _format_paths(placed.select(*_PATH, position, "role", "text"))
+    place = F.struct(*PATH[1:], "position").alias("place")
+    places = best_paths(link_turns(turns, score)).select(*MESSAGE, place)
+    spoken = turns.select("conv_id", _turn_id(), "role", "text").dropna(subset=["conv_id"])
+    # Texts meet their places in the task that formats them. A join would shuffle them once more.
+    together = spoken.unionByName(places, allowMissingColumns=True).repartition("conv_id")
+    placed = together.withColumn("found", F.max("place").over(Window.partitionBy(*MESSAGE)))
+    texts = placed.where(F.col("place").isNull())
+    return _format_paths(texts.select("conv_id", "found.*", "role", "text"))
+
+
+def link_turns(turns: DataFrame, score: Column | None = None) -> DataFrame:
+    """The reply trees of flat conversations: each turn is a message that answers the one before.
+
+    A null turn comes last. A message has the mean ``score`` of its rows, or none.
+    """
+    rated = turns.select("conv_id", _turn_id(), F.lit(score).cast("double").alias("score"))
+    messages = rated.dropna(subset=["conv_id"]).groupBy(*MESSAGE).agg(F.avg("score").alias("score"))
+    linked = Timelines.of(messages, "conv_id", ["message_id"]).with_previous("message_id").rows()
+    return linked.select(*MESSAGE, F.col("previous.message_id").alias("parent_id"), "score")
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
     """Figures and digests of what a trainer would find in each formatted conversation.
 
-    They rest on ``formatted`` and ``loss_mask`` alone, which are returned too. ``turns_sha256``
-    covers each turn's role and text, each followed by a line end; ``loss_sha256`` the masked text.
+    They rest on ``formatted`` and ``loss_mask`` alone, which are returned too, as are the path's
+    ``rank`` and ``score``. ``turns_sha256`` covers each turn's role and text, each followed by a
+    line end; ``loss_sha256`` the masked text.
     """
     formatted, line_end = F.col("formatted"), F.lit("\n")
     parsed = computed_once(
-        conversations.select("conv_id", formatted, "loss_mask"),
+        conversations.select("conv_id", "rank", "score", formatted, "loss_mask"),
         turns=parse_turns(formatted),
         learned=masked_text(formatted, F.col("loss_mask")),
     )
@@ -83,6 +87,8 @@ def read_back(conversations: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length(formatted).cast("long").alias("formatted_chars"),
+        "rank",
+        "score",
         formatted,
         "loss_mask",
     )
@@ -125,19 +131,25 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _turn_id() -> Column:
+    return F.ifnull(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id")
+
+
 def _format_paths(messages: DataFrame) -> DataFrame:
     """One conversation per path, from the ``position``, ``role`` and ``text`` of its messages."""
     role, text = F.ifnull("role", F.lit("")), F.ifnull("text", F.lit(""))
     turns = messages.withColumns(
         {"head": F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")), "body": escape(text)}
     )
-    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("position")
+    order = map(F.asc_nulls_last, ("position", "role", "text"))
+    path = Window.partitionBy("conv_id", "leaf_id").orderBy(*order)
+    so_far = path.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far) - len(TURN_END)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("written"))
+    turn = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("written"))
     return (
         turns.withColumn("end", end)
-        .groupBy(*_PATH)
+        .groupBy(*PATH)
         .agg(
             F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(role == LEARNED_ROLE, span))).alias("loss_mask"),

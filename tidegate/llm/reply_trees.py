@@ -1,17 +1,20 @@
 """The paths from root to leaf in trees of replies, ranked by score.
 
 Every self-join doubles how far each message sees towards its root, so paths of n messages take
-log2(n) passes. The passes hold ids and sums only. Once the leaves are ranked, the same jumps are
-taken in reverse order to list the messages of the chosen paths, and of no others.
+log2(n) passes. The passes hold ids and sums only. They first place each message in its *thread*: a
+stretch of the tree without a fork. The same passes then climb the smaller tree of threads. Once the
+leaves are ranked, those jumps are taken in reverse order to list the threads of the chosen paths,
+and of no others.
 
 Odd rows: a message without a ``conv_id`` or ``message_id`` is left out. Of rows that repeat both,
 the one with the greatest parent and score counts. A message whose parent is missing starts a path.
 Messages that reply to each other in a ring have no root and lie on no path, nor do their replies.
-A null or NaN score counts as 0. Other columns are not read.
+A null or NaN score counts as 0. An empty table gives no rows, and other columns are not read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +26,9 @@ from tidegate.session import freeing_shuffles
 from tidegate.storage import materialize
 
 MESSAGE = ("conv_id", "message_id")
+PATH = ("conv_id", "leaf_id", "rank", "score")
+
+_THREAD = ("conv_id", "top")
 
 
 def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -33,59 +39,58 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     the smaller leaf. There is a row per path and ``message_id``, with its ``position`` from 0.
     """
     score = F.nanvl(F.ifnull("score", F.lit(0)).cast("double"), F.lit(0.0)).alias("score")
-    placed = messages.select(*MESSAGE, "parent_id", score).dropna(subset=list(MESSAGE))
-    links = greatest_per(placed, MESSAGE, ["parent_id", "score"]).select(
-        *MESSAGE, F.col("parent_id").alias("above"), "score", F.lit(1).cast("long").alias("length")
-    )
+    known = messages.select(*MESSAGE, "parent_id", score).dropna(subset=list(MESSAGE))
     with freeing_shuffles(messages.sparkSession):
-        levels = _climb(materialize(links, "replies"))
+        links = materialize(greatest_per(known, MESSAGE, ["parent_id", "score"]), "replies")
+        # No two messages of a thread have the same ancestor, so these joins have no hot keys.
+        members = _rooted(_climb(_cut_at_forks(links), DataFrame.join))
+        # A thread goes by its last message, which is the one that later threads reply to.
+        threads = greatest_per(members, _THREAD, ["length"]).withColumn("above", F.col("top.fork"))
+        levels = _climb(threads, lookup)
         paths = _ranked_leaves(levels)
         if per_tree is not None:
             paths = paths.where(F.col("rank") <= per_tree)
-        for level in reversed(range(len(levels) - 1)):
-            paths = _with_ancestors(materialize(paths, "paths"), levels[level], 2**level)
-        return materialize(paths, "paths")
-
-
-def _ranked_leaves(levels: list[DataFrame]) -> DataFrame:
-    """The last message of every path, with the path's rank in its tree."""
-    parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
-    leaves = (
-        reduce(DataFrame.unionByName, levels)
-        .where(F.col("above").isNull())
-        .join(parents, list(MESSAGE), "left_anti")
-        .withColumn("score", F.col("score") / F.col("length"))
-    )
-    ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
-    return leaves.select(
-        "conv_id",
-        F.col("message_id").alias("leaf_id"),
-        F.row_number().over(ranking).alias("rank"),
+        paths = materialize(paths, "paths")
+        for level in reversed(levels[:-1]):
+            paths = materialize(_with_ancestors(paths, level), "paths")
+        return materialize(_with_members(paths, levels[0], members, per_tree), "paths")
+
+
+def _cut_at_forks(links: DataFrame) -> DataFrame:
+    """The first level of the climb in threads: a message with siblings has nothing ``above``."""
+    parent = ["conv_id", "parent_id"]
+    forks = links.groupBy(*parent).count().where(F.col("count") > 1)
+    fork = F.when(F.col("count").isNotNull(), F.col("parent_id"))
+    return lookup(links, forks, parent, "left").select(
+        *MESSAGE,
+        F.when(fork.isNull(), F.col("parent_id")).alias("above"),
+        F.struct("message_id", fork.alias("fork")).alias("top"),
         "score",
-        (F.col("length") - 1).alias("position"),
-        "message_id",
+        F.lit(1).cast("long").alias("length"),
     )
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
-    """Per level k, the messages that had not reached a root before, with their 2^k-th ancestor.
+def _climb(links: DataFrame, join: Callable[..., DataFrame]) -> list[DataFrame]:
+    """Per level k, the nodes that had not reached a root before, with their 2^k-th ancestor.
 
-    That one is ``above``, or null beyond the root; ``length`` and ``score`` sum what lies below it.
-    While any message can still reach a root, one does so in each pass.
+    That one is ``above``, or null beyond the root. Of what lies below it, ``length`` and ``score``
+    are the sums and ``top`` is the highest. While any node can still reach a root, one does so in
+    each pass.
     """
     is_open = F.col("above").isNotNull()
-    levels = [links]
-    remaining, before = links.where(is_open).count(), None
+    levels = [materialize(links, "replies")]
+    remaining, before = levels[0].where(is_open).count(), None
     while remaining not in (0, before):
         rooted = (level.where(~is_open) for level in levels[:-1])
         upper = reduce(DataFrame.unionByName, rooted, levels[-1]).select(
             "conv_id",
             F.col("message_id").alias("above"),
-            F.struct("above", "score", "length").alias("upper"),
+            F.struct("above", "top", "score", "length").alias("upper"),
         )
-        doubled = lookup(levels[-1].where(is_open), upper, ["conv_id", "above"], "left").select(
+        doubled = join(levels[-1].where(is_open), upper, ["conv_id", "above"], "left").select(
             *MESSAGE,
             "upper.above",
+            F.coalesce("upper.top", "top").alias("top"),
             *((F.col(n) + F.ifnull(f"upper.{n}", F.lit(0))).alias(n) for n in ("score", "length")),
         )
         levels.append(materialize(doubled, "replies"))
@@ -93,15 +98,49 @@ def _climb(links: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _with_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFrame:
-    """Add to each listed message of a path the one that lies ``distance`` nearer to the root."""
-    position = F.col("position")
-    both = F.array(
-        F.struct(position, "message_id"),
-        F.struct((position - distance).alias("position"), F.col("above").alias("message_id")),
+def _rooted(levels: list[DataFrame]) -> DataFrame:
+    """Every node that has a root, with the sums up to it."""
+    return reduce(DataFrame.unionByName, levels).where(F.col("above").isNull())
+
+
+def _ranked_leaves(levels: list[DataFrame]) -> DataFrame:
+    """The last message of every path, with the path's rank in its tree."""
+    parents = levels[0].select("conv_id", F.col("above").alias("message_id")).dropna().distinct()
+    leaves = (
+        _rooted(levels)
+        .join(parents, list(MESSAGE), "left_anti")
+        .withColumn("score", F.col("score") / F.col("length"))
     )
+    ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
+    return leaves.select(
+        "conv_id",
+        F.col("message_id").alias("leaf_id"),
+        F.row_number().over(ranking).alias("rank"),
+        "score",
+        (F.col("length") - 1).alias("position"),
+        "message_id",
+    )
+
+
+def _with_ancestors(paths: DataFrame, level: DataFrame) -> DataFrame:
+    """Add to each listed thread of a path the one that its jump on this ``level`` leads to."""
+    position = F.col("position")
+    higher = (position - F.col("length")).alias("position"), F.col("above").alias("message_id")
     return (
-        lookup(paths, level.select(*MESSAGE, "above"), MESSAGE, "left")
-        .select("conv_id", "leaf_id", "rank", "score", F.inline(both))
+        lookup(paths, level.select(*MESSAGE, "above", "length"), MESSAGE, "left")
+        .select(*PATH, F.inline(F.array(F.struct(position, "message_id"), F.struct(*higher))))
         .where(position >= 0)
     )
+
+
+def _with_members(
+    paths: DataFrame, threads: DataFrame, members: DataFrame, per_tree: int | None
+) -> DataFrame:
+    """Replace the last message of each listed thread by all of its messages."""
+    before = (F.col("position") - F.col("length")).alias("before")
+    listed = lookup(paths, threads.select(*MESSAGE, "top", "length"), MESSAGE)
+    sides = [members.select(*MESSAGE, "top", "length"), listed.select(*PATH, "top", before)]
+    # With a few paths per tree, a long thread is the hot key. With all, it is one near the root.
+    facts, dimension = reversed(sides) if per_tree is None else sides
+    position = (F.col("before") + F.col("length")).alias("position")
+    return lookup(facts, dimension, _THREAD).select(*PATH, position, "message_id")
