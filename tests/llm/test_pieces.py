@@ -2,6 +2,7 @@
 
 import os
 import struct
+import tracemalloc
 from itertools import product
 from pathlib import Path
 from random import Random
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.support import by_id, documents, prose
 from tests.support.spark import frame, mapping, rows_of
-from tidegate.llm import piece_model, piece_transducer, pieces
+from tidegate.llm import piece_lattice, piece_model, pieces, transducers
 from tidegate.llm.piece_model import PieceModel
 from tidegate.llm.piece_transducer import Decoder, Encoder
 from tidegate.llm.queries import PIECE_MODEL, document_tokens, standard_piece_model
@@ -28,10 +29,17 @@ class Both:
         model = PieceModel.parse(data)
         self.encoder, self.decoder = Encoder(model), Decoder(model)
 
-    def assert_agree(self, text):
-        ids = self.library.encode(text)
-        assert np.frombuffer(self.encoder.encode(text), np.int32).tolist() == ids, repr(text)
-        assert self.decoder.decode(np.array(ids, int)) == self.library.decode(ids), repr(text)
+    def assert_agree(self, *texts):
+        found, bounds = self.encoder.encode(texts)
+        for text, own in zip(texts, np.split(found, bounds[1:-1]), strict=True):
+            ids = self.library.encode(text)
+            assert own.tolist() == ids, repr(text)
+            assert self.decoder.decode(own) == self.library.decode(ids), repr(text)
+
+    def assert_agree_alone_and_together(self, texts):
+        for text in texts:
+            self.assert_agree(text)
+        self.assert_agree(*texts)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +59,7 @@ def proto_field(number, value):
     return varint(number * 8 + 2) + varint(len(value)) + value
 
 
-def invented_model(seed, algorithm, with_bytes, squeezes, normaliser=b""):
+def invented_model(seed, algorithm, with_bytes, squeezes, normaliser=b"", leading_space=1):
     """A model file with a random vocabulary, in which some pieces are out of BPE's reach."""
     random = Random(seed)
     longer = ["".join(each) for size in (2, 3, 4) for each in product("abc▁", repeat=size)]
@@ -67,10 +75,20 @@ def invented_model(seed, algorithm, with_bytes, squeezes, normaliser=b""):
         for piece, value, kind in entries
     )
     trainer = proto_field(3, algorithm) + proto_field(35, with_bytes)
-    rules = proto_field(2, normaliser) + proto_field(4, squeezes)
+    rules = proto_field(2, normaliser) + proto_field(3, leading_space) + proto_field(4, squeezes)
     return b"".join(listed) + proto_field(2, trainer) + proto_field(3, rules)
 
 
+def compiled_rules():
+    spec = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    return dict(piece_model._fields(dict(piece_model._fields(spec))[3]))[2]
+
+
+def random_texts(seed, parts, count, below):
+    random = Random(seed)
+    return ["".join(random.choices(parts, k=size % below)) for size in range(count)]
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.text() | st.text("the ringa▁\n\t0é梦😀<s>"))
 def test_any_text_with_the_standard_model(standard, text):
@@ -87,26 +105,48 @@ def test_any_ids_with_the_standard_model(standard, ids):
 @pytest.mark.parametrize("seed", range(8))
 def test_invented_models(algorithm, seed):
     both = Both(invented_model(seed, algorithm, with_bytes=seed // 2 % 2, squeezes=seed // 4))
-    random = Random(seed)
-    for size in range(600):
-        both.assert_agree("".join(random.choices([*"aaabbbccc  zé", "<x>"], k=size % 20)))
+    both.assert_agree_alone_and_together(random_texts(seed, [*"aaabbbccc  zé", "<x>"], 600, 20))
 
 
-def test_a_compiled_normaliser():
-    spec = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
-    table = dict(piece_model._fields(dict(piece_model._fields(spec))[3]))[2]
-    both = Both(invented_model(0, piece_model.BPE, with_bytes=1, squeezes=1, normaliser=table))
-    random = Random(1)
+@pytest.mark.parametrize("squeezes", [0, 1])
+def test_a_compiled_normaliser(monkeypatch, squeezes):
+    both = Both(invented_model(0, piece_model.BPE, 1, squeezes, normaliser=compiled_rules()))
     characters = "abce \t\n ​\x01̣́̂ａﬁ㍿ｶﾞ각¨é"
-    for size in range(2000):
-        both.assert_agree("".join(random.choices(characters, k=size % 9)))
+    texts = random_texts(1, characters, 2000, 9)
+    both.assert_agree_alone_and_together(texts)
+    monkeypatch.setattr(transducers, "_BLOCK", 3)
+    both.assert_agree(*texts[:500])
 
 
-def test_forgetting_states_and_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(piece_transducer, "_REMEMBERED", 20)
+@pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
+@pytest.mark.parametrize(("squeezes", "leading_space"), list(product([0, 1], repeat=2)))
+def test_the_size_of_blocks_changes_nothing(monkeypatch, algorithm, squeezes, leading_space):
+    both = Both(invented_model(1, algorithm, 0, squeezes, leading_space=leading_space))
+    for size in (1, 2, 7, 500):
+        monkeypatch.setattr(transducers, "_BLOCK", size)
+        texts = random_texts(size, [*"aabbcc   ▁zz", "<x>"], 80, 40)
+        ids, bounds = both.encoder.encode(texts)
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == both.library.encode(texts)
+
+
+def test_forgetting_weights_changes_nothing(monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_MEMORY_BITS", 4)
     both = Both((Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL).read_bytes())
     both.assert_agree(prose(1, 500))
-    assert len(both.encoder) <= 40
+
+
+def test_a_long_text_needs_little_more_memory_than_its_code_points(standard):
+    text = prose(2, 1000) * 1000
+    tracemalloc.start()
+    standard.encoder.encode([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+
+
+def test_no_texts_and_texts_without_a_break(standard):
+    assert [part.tolist() for part in standard.encoder.encode([])] == [[], [0]]
+    standard.assert_agree(*("a" * size for size in range(100)), "=" * 5001, "梦想" * 3000, " " * 999)
 
 
 def test_odd_rows_make_the_round_trip(spark):

@@ -1,33 +1,22 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to piece ids.
 
-It is the composition of three parts:
+The model is compiled to machines, which are composed with each input in this order:
 
-- the *normaliser*, which rewrites characters and marks spaces;
-- the *lexicon*, a trie that reads a piece and writes its id, or falls back to a character's bytes;
-- the *grammar*, which weighs each piece after the one before it.
+- the *normaliser*, which rewrites characters, drops spare spaces and marks the others;
+- the *lexicon* with its grammar, of whose weighted paths the shortest is taken;
+- the *byte fallback*, for the characters on that path that the vocabulary lacks.
 
-Weights lie in the tropical semiring: they add up along a path, and the least sum wins. A unigram
-model weighs a piece by its negative log probability. The scores of a BPE model are merge ranks,
-whose sum means nothing; but a sequence is what BPE makes of its text exactly if each pair of
-neighbours is. So its grammar gives such pairs the weight 0 and forbids all others.
-
-The composition with an input is determinised on the fly. A state is the set of open paths with
-their weights relative to the best finished one, and states and arcs are kept for later inputs.
+Each input has just one path through the normaliser, so only the lexicon's weights decide.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from array import array
-from collections.abc import Mapping
-from functools import cache
-from itertools import accumulate, pairwise
-from operator import getitem
-from sys import intern
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tidegate.llm.piece_lattice import Lexicon, MergeGrammar, UnigramGrammar
 from tidegate.llm.piece_model import (
     BPE,
     BYTE,
@@ -38,189 +27,87 @@ from tidegate.llm.piece_model import (
     USER_DEFINED,
     PieceModel,
 )
+from tidegate.llm.transducers import (
+    BEGIN,
+    END,
+    FREE,
+    Eraser,
+    Machine,
+    Rewriter,
+    cascade,
+    symbols_of,
+)
 
-# The open paths: what each has read of its next piece, the piece before that, and its weight.
-_Paths = tuple[tuple[str, str, float], ...]
-_START: _Paths = (("", "", 0.0),)
-
-# A unigram model rates an unknown character this much below its worst piece.
-_UNKNOWN_PENALTY = 10.0
-
-# What is remembered is dropped at this many entries, which bounds a task's memory.
-_REMEMBERED, _REMEMBERED_LENGTH = 200_000, 64
+_SPACE, _MARK = ord(" "), ord(SPACE_MARK)
+_END_ID = -1
 
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 
-class Normaliser:
-    """Rewrites the longest match of a rule at each place, and turns spaces into marks."""
 
-    def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        kept = {piece: piece for piece in model.ids_of(USER_DEFINED)} if model.rewrites else {}
-        self._rules = {**model.rewrites, **kept}
-        self._longest = max(map(len, self._rules), default=0)
-        # Only stretches with a character that a rule changes, or continues with, are looked at.
-        triggers = {character for source in self._rules for character in source[1:] or source}
-        trigger = f"[{re.escape(''.join(sorted(triggers)))}]"
-        self._stretches = re.compile(f"(?s:.?){trigger}+") if triggers else None
-
-    def __call__(self, text: str) -> str:
-        if not text:
-            return ""
-        if self._stretches:
-            text = self._stretches.sub(self._rewrite, text)
-        if self._model.squeezes_spaces:
-            text = re.sub("  +", " ", text).lstrip(" ")
-        marked = (SPACE_MARK * self._model.adds_leading_space) + text.replace(" ", SPACE_MARK)
-        return marked.rstrip(SPACE_MARK) if self._model.squeezes_spaces else marked
-
-    def _rewrite(self, stretch: re.Match[str]) -> str:
-        text, start, written = stretch[0], 0, []
-        while start < len(text):
-            sources = (text[start : start + size] for size in range(self._longest, 1, -1))
-            source = next((source for source in sources if source in self._rules), text[start])
-            written.append(self._rules.get(source, source))
-            start += len(source)
-        return "".join(written)
-
-
-class _MergeGrammar:
-    """Allows a piece after another if BPE, run on their joint text, gives just these two."""
-
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
-        self._history = cache(self._merges)
-
-    def weight(self, before: str, piece: str) -> float:
-        """Replay the merges of both in order of score, and see if one across them comes first."""
-        right = self._history(piece)
-        if right[-1][1] != piece:
-            return math.inf
-        left, n, m = self._history(before), 0, 0
-        while before:
-            (in_left, _, left_edge), (in_right, right_edge, _) = left[n], right[m]
-            across = self._scores.get(left_edge + right_edge, -math.inf)
-            if across > in_left and across >= in_right:
-                return math.inf
-            if in_left == in_right == -math.inf:
-                break
-            n, m = (n + 1, m) if in_left >= in_right else (n, m + 1)
-        return 0.0
-
-    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
-        """Per step of BPE on ``piece``: the next merge's score, the first and the last part."""
-        parts, steps = list(piece) or [""], []
-        while True:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            best = max(scores, default=-math.inf)
-            steps.append((best, parts[0], parts[-1]))
-            if best == -math.inf:
-                return steps
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-
-class _UnigramGrammar:
-    """Weighs a piece by its negative log probability, whatever precedes it."""
-
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores, self._unknown = scores, min(scores.values(), default=0) - _UNKNOWN_PENALTY
-
-    def weight(self, before: str, piece: str) -> float:
-        """The weight of ``piece``, which may be a character that the vocabulary lacks."""
-        return -self._scores.get(piece, self._unknown)
-
-
-class _State(dict):
-    """Maps a character to the next state.
-
-    The shortest path to this one ends in an arc that reads ``size`` characters and writes ``ids``.
-    """
-
-    __slots__ = ("encoder", "ids", "paths", "size")
-
-    def __init__(self, encoder: Encoder, paths: _Paths, size: int, ids: bytes) -> None:
-        self.encoder, self.paths, self.size, self.ids = encoder, paths, size, ids
-
-    def __missing__(self, character: str) -> _State:
-        self[character] = following = self.encoder.advance(self.paths, character)
-        return following
-
-
-class Encoder(dict):
-    """The transducer of a model. As a dictionary, it remembers the ids of normalised words."""
+class Encoder:
+    """The transducer of a model."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._normalise = Normaliser(model)
-        self._ids, self._symbols, byte_ids, unknown = (
-            {piece: array("i", [n]).tobytes() for piece, n in model.ids_of(kind).items()}
-            for kind in (NORMAL, USER_DEFINED, BYTE, UNKNOWN)
-        )
-        self._byte_ids = {int(piece[1:-1], 16): ids for piece, ids in byte_ids.items()}
-        (self._unknown_id,) = unknown.values()
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
-        scores = {piece: model.scores[n] for piece, n in model.ids_of(NORMAL).items()}
-        self._weight = (_MergeGrammar if model.algorithm == BPE else _UnigramGrammar)(scores).weight
-        self._states: dict[_Paths, _State] = {}
-
-        # User-defined pieces are taken whole. Words are encoded apart unless a piece spans two.
-        symbols = "|".join(map(re.escape, sorted(self._symbols, key=len, reverse=True)))
-        spanning = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        free = f"(?!{symbols})" if symbols else ""
-        mark, other = f"(?:{free}{SPACE_MARK})", f"(?:{free}[^{SPACE_MARK}])"
-        word = f"(?:{mark}|{other})++" if spanning else f"{mark}*+{other}++|{mark}++"
-        self._words = re.compile(f"{symbols}|{word}" if symbols else word)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, as 32-bit integers."""
-        return b"".join(map(self.__getitem__, self._words.findall(self._normalise(text))))
-
-    def advance(self, paths: _Paths, character: str) -> _State:
-        """The state that reading ``character`` leads to from the one with the open ``paths``."""
-        best, last, still_open = math.inf, character, []
-        for prefix, before, weight in paths:
-            read = intern(prefix + character)
-            if read in self._prefixes:
-                still_open.append((read, before, weight))
-            if (read in self._ids or not prefix) and (
-                total := weight + self._weight(before, read)
-            ) < best:
-                best, last = total, read
-        if best:
-            still_open = [(read, before, weight - best) for read, before, weight in still_open]
-        return self._state((*still_open, ("", last, 0.0)))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._symbols.get(word) or self._shortest_path(word)
-        if len(self) >= 2 * _REMEMBERED:
-            self.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
+        (self._unknown_id,) = model.ids_of(UNKNOWN).values()
+        self._machines = [*_normaliser(model), _PieceWriter(model, self._unknown_id)]
+
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and bounds: text n has ``ids[bounds[n]:bounds[n + 1]]``."""
+        ids = cascade(texts, self._machines)
+        # Unknown characters in a row share one id.
+        unknown = ids == self._unknown_id
+        ids = ids[~(unknown & np.roll(unknown, 1))]
+        ends = np.flatnonzero(ids == _END_ID)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _normaliser(model: PieceModel) -> Iterator[Machine]:
+    """The machines that lead from raw texts to what the lexicon reads."""
+    whole = {symbols_of(piece): (FREE + n,) for n, piece in enumerate(model.ids_of(USER_DEFINED))}
+    rules = {symbols_of(source): symbols_of(text) for source, text in model.rewrites.items()}
+    # An empty text loses its beginning here, and so gets no leading mark.
+    yield Rewriter({**rules, **{piece: piece for piece in whole}, (BEGIN, END): (END,)})
+    if model.squeezes_spaces:
+        yield Eraser(_SPACE, triggers=(BEGIN, _SPACE))
+    yield Rewriter({(_SPACE,): (_MARK,), (BEGIN,): (_MARK,) * model.adds_leading_space})
+    if model.squeezes_spaces:
+        yield Eraser(_MARK, triggers=(END,), backwards=True)
+    # A user-defined piece becomes a single symbol, which no other piece can cut into.
+    if whole:
+        yield Rewriter(whole)
+
+
+class _PieceWriter:
+    """Writes the ids along the lexicon's shortest path, and bytes for pieces that have none."""
+
+    def __init__(self, model: PieceModel, unknown_id: int) -> None:
+        known = model.ids_of(NORMAL)
+        texts = ["", *known, *sorted(set("".join(known)) - known.keys())]
+        special = {END: _END_ID, **dict(enumerate(model.ids_of(USER_DEFINED).values(), FREE))}
+        sources = [*map(symbols_of, texts), *((symbol,) for symbol in special)]
+        scores = {piece: model.scores[n] for piece, n in known.items()}
+        grammar = MergeGrammar if model.algorithm == BPE else UnigramGrammar
+        self._lexicon = Lexicon(sources, grammar(texts + [""] * len(special), scores))
+        ids = [*(known.get(text, unknown_id) for text in texts), *special.values()]
+        self._ids, self._unknown_id = np.array(ids, np.int32), unknown_id
+        self._byte_ids = np.array([n for _, n in sorted(model.ids_of(BYTE).items())], np.int32)
+
+    def __call__(self, symbols: np.ndarray) -> np.ndarray:
+        ends, pieces = self._lexicon.shortest_path(symbols)
+        ids = self._ids[pieces]
+        if not len(self._byte_ids):
+            return ids
+        lacking, sizes = np.flatnonzero(ids == self._unknown_id), np.ones(len(ids), int)
+        points = symbols[ends[lacking] - 1].astype("<i4")
+        sizes[lacking] += np.searchsorted(_UTF8_STEPS, points, "right")
+        ids, data = np.repeat(ids, sizes), points.tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown_id] = self._byte_ids[np.frombuffer(data, np.uint8)]
         return ids
 
-    def _shortest_path(self, word: str) -> bytes:
-        states = list(accumulate(word, getitem, initial=self._state(_START)))
-        backwards, end = [b""], len(word)
-        while end:
-            state = states[end]
-            end -= state.size
-            # Unknown characters in a row share one id.
-            if not backwards[-1] is state.ids is self._unknown_id:
-                backwards.append(state.ids)
-        return b"".join(backwards[::-1])
-
-    def _state(self, paths: _Paths) -> _State:
-        if (state := self._states.get(paths)) is None:
-            if len(self._states) >= _REMEMBERED:
-                while self._states:
-                    self._states.popitem()[1].clear()
-            piece = paths[-1][1]
-            state = self._states[paths] = _State(self, paths, len(piece), self._written(piece))
-        return state
-
-    def _written(self, piece: str) -> bytes:
-        if piece in self._ids or not self._byte_ids:
-            return self._ids.get(piece, self._unknown_id)
-        return b"".join(self._byte_ids[byte] for byte in piece.encode())
+    def joins(self, left: int, right: int) -> bool:
+        """Whether a piece reads these neighbours."""
+        return (left, right) in self._lexicon.trie.neighbours
 
 
 class Decoder:

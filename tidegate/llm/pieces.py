@@ -32,13 +32,11 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def encode_batch(texts: pa.Array) -> list:
         encoder, decoder = tools()
         strings = texts.fill_null("").to_pylist()
-        encoded = [np.frombuffer(encoder.encode(text), np.int32) for text in strings]
-        counts = np.fromiter(map(len, encoded), np.int64)
-        bounds = pa.array(np.cumsum([0, *counts]), pa.int32())
+        ids, bounds = encoder.encode(strings)
         return [
-            pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=texts.is_null()),
-            counts,
-            [decoder.decode(ids) == text for ids, text in zip(encoded, strings)],
+            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=texts.is_null()),
+            np.diff(bounds),
+            [decoder.decode(own) == text for own, text in zip(np.split(ids, bounds[1:]), strings)],
         ]
 
     results = "ids array<int>, n_tokens long, round_trip boolean"
@@ -60,7 +58,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 def _compiled_per_worker(spark: SparkSession, model_path: str, *kinds: type) -> Callable[[], list]:
     """A function that gives a task the model, compiled to each of ``kinds``.
 
-    A Python worker keeps a broadcast's value from task to task, and with it the states built so
+    A Python worker keeps a broadcast's value from task to task, and with it the weights found so
     far. Only the model file is broadcast. It is parsed here first, so that a bad one fails early.
     """
     data = read_bytes(spark, model_path)
