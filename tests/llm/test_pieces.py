@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.support import by_id, documents, prose
 from tests.support.spark import frame, mapping, rows_of
-from tidegate.llm import piece_lattice, piece_model, pieces, transducers
+from tidegate.llm import piece_lattice, piece_model, piece_transducer, pieces, transducers
 from tidegate.llm.piece_model import PieceModel
 from tidegate.llm.piece_transducer import Decoder, Encoder
 from tidegate.llm.queries import PIECE_MODEL, document_tokens, standard_piece_model
@@ -129,10 +129,13 @@ def test_the_size_of_blocks_changes_nothing(monkeypatch, algorithm, squeezes, le
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == both.library.encode(texts)
 
 
-def test_forgetting_weights_changes_nothing(monkeypatch):
+def test_forgetting_weights_and_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(piece_lattice, "_MEMORY_BITS", 4)
+    monkeypatch.setattr(piece_transducer, "_REMEMBERED", 40)
+    monkeypatch.setattr(transducers, "_BLOCK", 500)
     both = Both((Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL).read_bytes())
-    both.assert_agree(prose(1, 500))
+    both.assert_agree(prose(1, 500), "", prose(2, 500))
+    assert len(both.encoder._machines[-1]._known) <= 40
 
 
 def test_a_long_text_needs_little_more_memory_than_its_code_points(standard):

@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from tidegate.llm.piece_lattice import Lexicon, MergeGrammar, UnigramGrammar
 from tidegate.llm.piece_model import (
@@ -44,13 +45,18 @@ _END_ID = -1
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
+# Remembered words are dropped at this many, and longer ones at once, which bounds a task's memory.
+_REMEMBERED, _REMEMBERED_LENGTH = 600_000, 32
+
 
 class Encoder:
     """The transducer of a model."""
 
     def __init__(self, model: PieceModel) -> None:
         (self._unknown_id,) = model.ids_of(UNKNOWN).values()
-        self._machines = [*_normaliser(model), _PieceWriter(model, self._unknown_id)]
+        writer = _PieceWriter(model, self._unknown_id)
+        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids_of(NORMAL))
+        self._machines = [*_normaliser(model), writer if spans_words else _WordMemory(writer)]
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and bounds: text n has ``ids[bounds[n]:bounds[n + 1]]``."""
@@ -110,6 +116,39 @@ class _PieceWriter:
         return (left, right) in self._lexicon.trie.neighbours
 
 
+class _WordMemory:
+    """Gives a ``writer`` that rests between words only those which it has not read before."""
+
+    _END_WORD, _END_IDS = (np.array(value, "<i4").tobytes() for value in (END, _END_ID))
+
+    def __init__(self, writer: _PieceWriter) -> None:
+        self._writer, self.joins = writer, writer.joins
+        self._known = {self._END_WORD: self._END_IDS}
+
+    def __call__(self, symbols: np.ndarray) -> np.ndarray:
+        words, known = _words(symbols), self._known
+        if new := list(set(words).difference(known)):
+            written = self._writer(np.frombuffer(self._END_WORD.join(new), "<i4")).astype("<i4")
+            known.update(zip(new, written.tobytes().split(self._END_IDS), strict=True))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
+        for word in new:
+            if len(word) > 4 * _REMEMBERED_LENGTH:
+                del known[word]
+        if len(known) > _REMEMBERED:
+            self._known = {self._END_WORD: self._END_IDS}
+        return ids
+
+
+def _words(symbols: np.ndarray) -> list[bytes]:
+    """The symbols of each word with the marks before it. The end of a text is a word of its own."""
+    is_mark, is_end = symbols == _MARK, symbols == END
+    is_break = is_mark[1:] & ~is_mark[:-1] | is_end[1:] | is_end[:-1]
+    bounds = 4 * np.flatnonzero(np.concatenate([[True], is_break, [True]]))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(symbols.astype("<i4"))]
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class Decoder:
     """The transducer read backwards, from ids to text."""
 

@@ -58,7 +58,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 def _compiled_per_worker(spark: SparkSession, model_path: str, *kinds: type) -> Callable[[], list]:
     """A function that gives a task the model, compiled to each of ``kinds``.
 
-    A Python worker keeps a broadcast's value from task to task, and with it the weights found so
+    A Python worker keeps a broadcast's value from task to task, and with it the words read so
     far. Only the model file is broadcast. It is parsed here first, so that a bad one fails early.
     """
     data = read_bytes(spark, model_path)

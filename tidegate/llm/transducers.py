@@ -24,8 +24,8 @@ Symbols = tuple[int, ...]
 BEGIN, END, FREE = range(0x110000, 0x110003)
 _ALPHABET = 1 << 21
 
-# The working arrays of a block of this many symbols stay in the processor's cache.
-_BLOCK = 1 << 16
+# The working arrays of a block of this many symbols take some tens of megabytes.
+_BLOCK = 1 << 19
 
 
 class Machine(Protocol):
@@ -116,7 +116,10 @@ class Rewriter:
         taken = np.full(len(symbols), -1)
         for size, (ends, rules) in enumerate(self._trie.compose(symbols), start=1):
             taken[ends - size] = rules
-        for start in np.flatnonzero(self._read[taken] > 1).tolist():
+        matches = np.flatnonzero(taken >= 0)
+        if not len(matches):
+            return symbols
+        for start in matches[self._read[taken[matches]] > 1].tolist():
             taken[start + 1 : start + self._read[taken[start]]] = self._silent
         sizes, changed = self._sizes[taken], np.flatnonzero(taken >= 0)
         written = np.repeat(symbols, sizes)
