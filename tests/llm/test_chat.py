@@ -125,7 +125,7 @@ def test_flat_rows_with_ties_repeats_and_nulls_all_become_turns(spark):
 
 
 def test_flat_turns_are_linked_across_gaps_and_scored(spark):
-    rows = [(1, 40, "user", "ccc"), (1, -2, "user", "a"), (1, 7, "user", ""), (1, 7, "user", "bbbb")]
+    rows = [(1, turn, "user", text) for turn, text in zip((40, -2, 7, 7), ("ccc", "a", "", "bbbb"))]
     turns = frame(spark, [*rows, (2, 7, "user", None)], SCHEMAS["conversations"])
     links = [(1, -2, None, 1.0), (1, 7, -2, 2.0), (1, 40, 7, 3.0), (2, 7, None, None)]
     assert rows_of(chat.link_turns(turns, F.length("text"))) == Counter(links)
