@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import prose, with_junk, write_tables
-from tests.support.spark import rows_of
+from tests.llm.support import documents, prose, with_junk, write_tables
+from tests.support.spark import broadcast_steps, rows_of
 from tidegate.llm import pieces, queries
 from tidegate.llm.queries import standard_piece_model
 from tidegate.llm.tables import read_table
@@ -87,3 +87,11 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert result.columns[:4] == ["doc_id", "ids", "n_tokens", "round_trip"]
     assert result.count() == 0
+
+
+def test_deduplicating_does_not_broadcast_the_paths_of_its_search(spark, stored_plans):
+    texts = [prose(n // 2) + " More." * (n % 2) for n in range(200)]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, texts), "")
+    assert rows_of(kept, "doc_id") == {(n,): 1 for n in range(0, 200, 2)}
+    generators = [step for step in broadcast_steps(stored_plans) if step.startswith("Generate")]
+    assert [step for step in generators if "path#" in step] == []

@@ -30,3 +30,16 @@ def mapping(result, key, value):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def broadcast_steps(plans):
+    """The lines of the ``plans`` that lie below a broadcast."""
+    steps, outermost = [], None
+    for line in "\n".join(plans).splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        if outermost is not None and depth > outermost:
+            steps.append(step)
+        else:
+            outermost = depth if step.startswith("BroadcastExchange") else None
+    return steps

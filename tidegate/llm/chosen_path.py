@@ -147,7 +147,7 @@ def _shared_buckets(paths: DataFrame, sets: DataFrame) -> DataFrame:
     Most are alone, so samples are attached only afterwards.
     """
     buckets = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    shared = lookup(paths, materialize(buckets.where("size > 1"), "buckets"), "path")
+    shared = lookup(paths, materialize(buckets.where("size > 1"), "buckets"), "path", exploded=True)
     return materialize(shared.join(sets.select("id", "sample"), "id"), "members")
 
 

@@ -54,7 +54,13 @@ class Skew:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "inner", skew: Skew | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    skew: Skew | None = None,
+    *,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
 
@@ -62,19 +68,24 @@ def lookup(
     it, the facts of each hot key are split into parts, and its dimension rows copied to each; the
     other keys are joined as usual. If the facts are costly to compute, or are joined several
     times, pass the ``skew`` of a cheaper table that is at least as skewed.
+
+    Spark's estimate leaves out the rows that a generator adds. Facts that are ``exploded`` are
+    therefore never broadcast, however small they seem.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = _names(on)
     if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
-    if fits_broadcast(facts):
+        return facts.join(F.broadcast(dimension) if exploded else dimension, keys, how)
+    if not exploded and fits_broadcast(facts):
         # Spark broadcasts the left side of inner joins only. In the others, the keys of the facts
         # filter the dimension while it is read.
         if how != "inner":
             dimension = dimension.join(facts.select(*keys).distinct(), keys, "left_semi")
         return facts.join(dimension, keys, how)
 
+    if exploded:
+        dimension = dimension.hint("merge")
     salts = (skew or Skew(facts, keys)).salts(keys)
     if salts is None:
         return facts.join(dimension, keys, how)
