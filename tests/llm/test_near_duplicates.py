@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_columns_match_sql, documents, prose, shuffled_columns, words
-from tests.support.spark import frame, mapping, rows_of
+from tests.support.spark import broadcast_steps, frame, mapping, rows_of
 from tidegate.llm import exact_links
 from tidegate.llm.chosen_path import Search, candidate_edges, sample_tokens
 from tidegate.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from tidegate.llm.queries import near_duplicate_classes
+from tidegate.session import configured
 from tidegate.sql_statements import statement
 
 
@@ -151,3 +152,11 @@ def test_kept_texts_are_not_shuffled_to_look_for_repeated_rows(spark):
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
     assert not any("text" in columns for columns in shuffled_columns(kept))
     assert sorted(kept.collect()) == [rows[0], rows[2]]
+
+
+def test_samples_beyond_the_threshold_are_not_broadcast(spark, stored_plans):
+    texts = [prose(n // 2) + " More." * (n % 2) for n in range(2000)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        found = classes_of(jaccard_join(documents(spark, texts)))
+    assert found == {n: (n - n % 2, 1) for n in range(2000)}
+    assert [step for step in broadcast_steps(stored_plans) if "sample#" in step] == []

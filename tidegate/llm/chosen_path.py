@@ -148,7 +148,9 @@ def _shared_buckets(paths: DataFrame, sets: DataFrame) -> DataFrame:
     """
     buckets = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     shared = lookup(paths, materialize(buckets.where("size > 1"), "buckets"), "path", exploded=True)
-    return materialize(shared.join(sets.select("id", "sample"), "id"), "members")
+    # Spark takes an array for one element, and would broadcast samples far beyond its threshold.
+    samples = sets.select("id", "sample").hint("merge")
+    return materialize(shared.join(samples, "id"), "members")
 
 
 def _brute_force(members: DataFrame, search: Search) -> DataFrame:
