@@ -52,9 +52,9 @@ class BloomFilter:
 def sieve_of(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps all rows whose ``column`` is among the stored ``keys``, and few others.
 
-    Keys that are within the broadcast threshold are used as they are, and more as a Bloom filter.
+    Keys few enough to broadcast in every run are used as they are, and more as a Bloom filter.
     """
-    if fits_broadcast(keys):
+    if fits_broadcast(keys, recurring=True):
         return lambda rows: rows.join(keys, column, "left_semi")
     return BloomFilter.of(keys, column).sift
 

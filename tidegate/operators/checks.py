@@ -12,6 +12,7 @@ from tidegate.functions import restriction_state
 from tidegate.operators.classify import reaches
 from tidegate.operators.joins import flag_listed
 from tidegate.operators.protection import is_trusted, page_states
+from tidegate.operators.sizing import recurring_side
 from tidegate.policy import ADD, LIFT, STANDARD, Policy
 
 SUCCESSFUL, SAVE_FAILED = "successful", "savefailed"
@@ -93,15 +94,15 @@ def flag_few_subscribers(
         return items.withColumn("few_subscribers", F.lit(False))
     if subscribers is None:
         raise ValueError("A policy with min_subscribers needs subscriber responses")
-    counted = items.join(subscribers.select("qid", "subscribers"), "qid", "left")
+    counted = items.join(recurring_side(subscribers.select("qid", "subscribers")), "qid", "left")
     counted = counted.fillna(0, "subscribers")
     return counted.withColumn("few_subscribers", F.col("subscribers") < policy.min_subscribers)
 
 
 def _with_page_state(items: DataFrame, evidence: Evidence) -> DataFrame:
     """Add the item's page and all of its ``restrictions``."""
-    restricted = page_states(evidence.restrictions).toDF("pr_page", "restrictions")
-    pages = evidence.item_pages.select("qid", "page_id", "is_redirect")
+    restricted = recurring_side(page_states(evidence.restrictions).toDF("pr_page", "restrictions"))
+    pages = recurring_side(evidence.item_pages.select("qid", "page_id", "is_redirect"))
     # Missing items would all meet at the null key. Any other will do, as they fail a check before.
     page = F.ifnull("page_id", F.xxhash64("qid"))
     known = items.join(pages, "qid", "left").join(restricted, page == F.col("pr_page"), "left")

@@ -66,11 +66,16 @@ def newest_event_time(audit_log: DataFrame) -> datetime | None:
 
 
 def with_username(
-    events: DataFrame, actors: DataFrame, how: str = "inner", skew: Skew | None = None
+    events: DataFrame,
+    actors: DataFrame,
+    how: str = "inner",
+    skew: Skew | None = None,
+    *,
+    recurring: bool = False,
 ) -> DataFrame:
     """Add ``username``, null if hidden. Unless ``how`` is "left", unknown actors' rows go."""
     names = actors.select("actor_id", decode_text(F.col("actor_name")).alias("username"))
-    return lookup(events, names, "actor_id", how, skew)
+    return lookup(events, names, "actor_id", how, skew, recurring=recurring)
 
 
 def account_ids(actors: DataFrame, account: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidegate.operators.sizing import fits_broadcast, shuffle_partitions
+from tidegate.operators.sizing import fits_broadcast, recurring_side, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -61,6 +61,7 @@ def lookup(
     skew: Skew | None = None,
     *,
     exploded: bool = False,
+    recurring: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
 
@@ -70,21 +71,22 @@ def lookup(
     times, pass the ``skew`` of a cheaper table that is at least as skewed.
 
     Spark's estimate leaves out the rows that a generator adds. Facts that are ``exploded`` are
-    therefore never broadcast, however small they seem.
+    therefore never broadcast, however small they seem. A ``recurring`` join, which every run
+    repeats, broadcasts only a very small side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = _names(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, recurring=recurring):
         return facts.join(F.broadcast(dimension) if exploded else dimension, keys, how)
-    if not exploded and fits_broadcast(facts):
+    if not exploded and fits_broadcast(facts, recurring=recurring):
         # Spark broadcasts the left side of inner joins only. In the others, the keys of the facts
         # filter the dimension while it is read.
         if how != "inner":
             dimension = dimension.join(facts.select(*keys).distinct(), keys, "left_semi")
         return facts.join(dimension, keys, how)
 
-    if exploded:
+    if exploded or recurring:
         dimension = dimension.hint("merge")
     salts = (skew or Skew(facts, keys)).salts(keys)
     if salts is None:
@@ -101,7 +103,8 @@ def flag_listed(items: DataFrame, listed: DataFrame | None, name: str) -> DataFr
     if listed is None:
         return items.withColumn(name, F.lit(False))
     marks = listed.select("qid").distinct().withColumn(name, F.lit(True))
-    return items.join(marks, "qid", "left").withColumn(name, F.col(name).isNotNull())
+    marked = items.join(recurring_side(marks), "qid", "left")
+    return marked.withColumn(name, F.col(name).isNotNull())
 
 
 def _names(key: Keys) -> list[str]:

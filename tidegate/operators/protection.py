@@ -72,13 +72,13 @@ def protected_items(
     # Of an actor's like events on a page, only the newest can decide anything.
     reduced = greatest_per(touches, ["qid", "page_id", "actor_id", "log_action"], EVENT_ORDER)
     pages = _target_pages(restrictions, policy)
-    marked = lookup(reduced, pages, "page_id", "left" if verify else "inner", skew)
-    relevant = lookup(marked, entries, "qid", "left", skew).where(
+    marked = lookup(reduced, pages, "page_id", "left" if verify else "inner", skew, recurring=True)
+    relevant = lookup(marked, entries, "qid", "left", skew, recurring=True).where(
         on_target | (is_protect & F.col("entry").isNotNull())
     )
     event = F.struct(*EVENT_ORDER, "username")
     newest = (
-        with_username(relevant, actors, skew=skew)
+        with_username(relevant, actors, skew=skew, recurring=True)
         .groupBy("qid")
         .agg(
             F.max(F.when(on_target, event)).alias("touch"),

@@ -7,15 +7,30 @@ from pyspark.sql import DataFrame
 
 from tidegate.storage import materialize
 
+# A run has about a dozen joins, and each run of a series would collect and send their sides anew.
+# The limit goes by compressed files, whose rows take several times as much.
+_RECURRING_BYTES = 512 * 1024
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate for ``frame`` is within the session's broadcast threshold."""
-    return _estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
+def fits_broadcast(frame: DataFrame, *, recurring: bool = False) -> bool:
+    """Whether Spark's estimate for ``frame`` is within the session's broadcast threshold.
 
-def measured(frame: DataFrame) -> DataFrame:
+    A ``recurring`` join, which every run repeats, also needs the tables behind ``frame`` to be very
+    small. They count whole, since the estimate for a parsed or exploded column can be far too low.
+    """
+    if _estimated_bytes(frame) > _settings(frame).autoBroadcastJoinThreshold():
+        return False
+    return not recurring or _source_bytes(frame) <= _RECURRING_BYTES
+
+
+def recurring_side(frame: DataFrame) -> DataFrame:
+    """``frame`` as a side of a join that every run repeats: shuffled, unless it is very small."""
+    return frame if fits_broadcast(frame, recurring=True) else frame.hint("merge")
+
+
+def measured(frame: DataFrame, *, recurring: bool = False) -> DataFrame:
     """A few rows picked from a large table, stored if need be so that their real size is known."""
-    return frame if fits_broadcast(frame) else materialize(frame, "measured")
+    return frame if fits_broadcast(frame, recurring=recurring) else materialize(frame, "measured")
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:
@@ -38,5 +53,10 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _source_bytes(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
 def _settings(frame: DataFrame) -> JavaObject:
     return frame.sparkSession._jsparkSession.sessionState().conf()

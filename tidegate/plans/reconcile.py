@@ -185,12 +185,12 @@ def _concerning(items: DataFrame, inputs: RunInputs) -> RunInputs:
     Behind a gate, the items are few enough to broadcast. Beyond that, a Bloom filter of them drops
     nearly all other rows. Either way, few subscriber responses of other items are parsed.
     """
-    sieve = sieve_of(measured(items.select("qid")), "qid")
+    sieve = sieve_of(measured(items.select("qid"), recurring=True), "qid")
 
     def of_items(table: DataFrame | None) -> DataFrame | None:
         return None if table is None else sieve(table)
 
-    pages = measured(of_items(inputs.item_pages))
+    pages = measured(of_items(inputs.item_pages), recurring=True)
     page_ids = pages.select(F.col("page_id").alias("pr_page"))
     return replace(
         inputs,

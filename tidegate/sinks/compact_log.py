@@ -160,8 +160,9 @@ class CompactLog:
         touches = greatest_per(protection_events(delivery, TOUCHES), alike, EVENT_ORDER)
         touches = storage.materialize(touches, "touches")
         skew = Skew(touches, "actor_id")
-        unattributed = lookup(touches, actors.select("actor_id"), "actor_id", "left_anti", skew)
-        named = with_username(touches, actors, skew=skew)
+        known = actors.select("actor_id")
+        unattributed = lookup(touches, known, "actor_id", "left_anti", skew, recurring=True)
+        named = with_username(touches, actors, skew=skew, recurring=True)
 
         def store_events() -> Record:
             if not version:
