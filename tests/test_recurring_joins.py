@@ -7,8 +7,10 @@ from random import Random
 import pytest
 
 from tests.support.site import LIST_DATE, SEMI, Site, log_row
-from tests.support.spark import broadcast_steps, rows_of
+from tests.support.spark import broadcast_steps, plan_of, rows_of
 from tidegate.plans import queries
+from tidegate.sinks.ledger import Ledger
+from tidegate.sinks.versions import VersionedTable
 
 ANNOUNCED = datetime(2026, 7, 3, tzinfo=timezone.utc)
 BYSTANDERS = 300_000
@@ -45,3 +47,14 @@ def test_a_run_is_published_without_broadcasting_the_site(spark, wide_site, stor
         ("finished", BYSTANDERS + 1, 2, 1, 1): 1,
     }
     assert broadcast_columns(stored_plans) == []
+
+
+def test_many_changed_keys_are_not_broadcast_for_each_read_of_a_version(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr("xxhash64(id) AS key", "id AS value")
+    table = VersionedTable(Ledger(spark, str(tmp_path)), "table", rows.schema, ("key",))
+    removals = rows.where("value >= 3").selectExpr("*", "true AS removed")
+    with table.ledger.lease() as lease:
+        parts = [table.write_whole(lease, 0, rows), table.write_changes(lease, 1, removals)]
+        lease.append("start", parts=parts)
+    assert rows_of(table.read(), "value") == {(0,): 1, (1,): 1, (2,): 1}
+    assert broadcast_steps([plan_of(table.read())]) == []

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tidegate import storage
 from tidegate.operators.ordering import greatest_per
+from tidegate.operators.sizing import recurring_side
 from tidegate.sinks.ledger import Lease, Ledger, NotStored, Record
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -39,15 +40,16 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The whole table as of ``version``, by default the newest.
 
-        The last whole copy is only filtered by the keys that changed since. While these are within
-        the broadcast threshold, it is not shuffled.
+        The last whole copy is only filtered by the keys that changed since. While these are few
+        enough to broadcast in every run, it is not shuffled.
         """
         whole, pending = self._needed_for(version)
         rows = self._whole(whole)
         if not pending:
             return rows
         changes = self._changes(pending)
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+        changed = recurring_side(changes.select(*self.key))
+        untouched = rows.join(changed, list(self.key), "left_anti")
         newest = changes if len(pending) == 1 else greatest_per(changes, self.key, ["version"])
         standing = newest.where(~F.col("removed")).select(*self.schema.names)
         return untouched.select(*self.schema.names).unionByName(standing)
