@@ -1,16 +1,23 @@
 """A series of runs does not broadcast the site's tables again for each list."""
 
 import json
+import re
 from datetime import datetime, timezone
 from random import Random
 
 import pytest
 
-from tests.support.site import LIST_DATE, SEMI, Site, log_row
+from tests.support.site import LIST_DATE, SEMI, Site, log_row, write_rows
 from tests.support.spark import broadcast_steps, plan_of, rows_of
+from tidegate import schemas
+from tidegate.operators.gates import attempts
 from tidegate.plans import queries
+from tidegate.policy import UNGATED
+from tidegate.session import configured
 from tidegate.sinks.ledger import Ledger
 from tidegate.sinks.versions import VersionedTable
+from tidegate.sources.tables import Tables
+from tidegate.streaming.announced_runs import AnnouncedRuns
 
 ANNOUNCED = datetime(2026, 7, 3, tzinfo=timezone.utc)
 BYSTANDERS = 300_000
@@ -58,3 +65,36 @@ def test_many_changed_keys_are_not_broadcast_for_each_read_of_a_version(spark, t
         lease.append("start", parts=parts)
     assert rows_of(table.read(), "value") == {(0,): 1, (1,): 1, (2,): 1}
     assert broadcast_steps([plan_of(table.read())]) == []
+
+
+def announced(spark, tables_dir, folder):
+    write_rows(folder / "inbox/list.parquet", [(LIST_DATE, ANNOUNCED)], schemas.SNAPSHOT_MANIFESTS)
+    places = str(folder / "inbox"), str(folder / "out")
+    job = AnnouncedRuns(spark, *places, Tables(spark, tables_dir), policy=UNGATED)
+    job.catch_up()
+    return job
+
+
+def test_a_stream_decides_without_broadcasting_the_site(spark, wide_site, stored_plans, tmp_path):
+    assert rows_of(announced(spark, wide_site, tmp_path).result(), "qid", "outcome") == {
+        ("Q1", "successful"): 1,
+        ("Q2", "successful"): 1,
+        ("Q3", "blacklisted"): 1,
+    }
+    assert broadcast_columns(stored_plans) == []
+
+
+def many_candidates(spark):
+    columns = "concat('Q', id) AS qid", "100000 - id AS usage_count"
+    return spark.range(100_000).selectExpr(*columns, "'add' AS action", "'add' AS direction")
+
+
+def sampled_ranges(plan):
+    return [int(count) for count in re.findall(r"rangepartitioning\(.*, (\d+)\)", plan)]
+
+
+def test_candidates_are_numbered_in_as_few_slices_as_their_size_asks_for(spark, stored_plans):
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        numbered = attempts(many_candidates(spark), UNGATED)
+    assert numbered.where("position + usage_count = 100001").count() == 100_000
+    assert sampled_ranges(*stored_plans) == [spark.sparkContext.defaultParallelism]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.functions.literals import literal_table
 from tidegate.operators.classify import most_used_first
 from tidegate.operators.ordering import first_rows, number_rows
+from tidegate.operators.sizing import ranges_for
 from tidegate.policy import DIRECTIONS, STANDARD, Policy
 
 HELD = "held"
@@ -69,5 +70,6 @@ def attempts(candidates: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     The cap counts attempts and not successes, so it applies before the checks.
     """
     if policy.hard_limit is None:
-        return number_rows(candidates, ["direction"], most_used_first()).drop("group_size")
+        slices = ranges_for(candidates)
+        return number_rows(candidates, ["direction"], most_used_first(), slices).drop("group_size")
     return first_rows(candidates, ["direction"], most_used_first(), max(policy.hard_limit, 1))

@@ -32,13 +32,15 @@ def greatest_per(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
     return frame.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None
+) -> DataFrame:
     """Add ``position``, counting from 1 in ``order`` within each group, and ``group_size``.
 
     ``keys`` must be non-null and few, such as the two directions or the snapshot dates. The
-    offsets that are broadcast then number at most the slices plus the groups.
+    offsets that are broadcast then number at most the ``slices`` plus the groups.
     """
-    rows = _slice(frame, [*keys, *order])
+    rows = _slice(frame, [*keys, *order], slices)
     group = Window.partitionBy(*keys)
     rows_so_far = F.sum("rows").over(group.orderBy(_SLICE))
     offsets = (
@@ -133,7 +135,7 @@ class Timelines:
         return Timelines(self.key, extended(self.sliced), spanning, self.chained)
 
 
-def _slice(frame: DataFrame, order: Order) -> DataFrame:
+def _slice(frame: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Sort ``frame`` and give each row its slice and its index from 0 within the slice.
 
     Spark picks the range bounds anew in every execution. The result is stored so that all readers,
@@ -141,7 +143,8 @@ def _slice(frame: DataFrame, order: Order) -> DataFrame:
     """
     # The generated id counts a partition's rows in its lower 33 bits.
     index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    count = [slices] if slices else []
+    in_order = frame.repartitionByRange(*count, *order).sortWithinPartitions(*order)
     sliced = in_order.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index})
     return materialize(sliced, "sorted")
 

@@ -11,6 +11,8 @@ from tidegate.storage import materialize
 # The limit goes by compressed files, whose rows take several times as much.
 _RECURRING_BYTES = 512 * 1024
 
+_RANGE_BYTES = 4 * 1024 * 1024
+
 
 def fits_broadcast(frame: DataFrame, *, recurring: bool = False) -> bool:
     """Whether Spark's estimate for ``frame`` is within the session's broadcast threshold.
@@ -49,6 +51,18 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ranges_for(frame: DataFrame) -> int | None:
+    """Into how many ranges to sort rows of a stored table; ``None`` leaves a tiny one to Spark.
+
+    Spark collects some 300 rows per range to find the bounds, and merges needless ranges only
+    afterwards. So there is one per core, and more only as the table's size asks for them.
+    """
+    if (size := _source_bytes(frame)) <= _RECURRING_BYTES:
+        return None
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, size // _RANGE_BYTES), shuffle_partitions(frame))
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
