@@ -10,6 +10,7 @@ import pytest
 from tests.support.site import LIST_DATE, SEMI, Site, log_row, write_rows
 from tests.support.spark import broadcast_steps, plan_of, rows_of
 from tidegate import schemas
+from tidegate.operators.classify import ITEM_SETS
 from tidegate.operators.gates import attempts
 from tidegate.plans import queries
 from tidegate.policy import UNGATED
@@ -98,3 +99,18 @@ def test_candidates_are_numbered_in_as_few_slices_as_their_size_asks_for(spark,
         numbered = attempts(many_candidates(spark), UNGATED)
     assert numbered.where("position + usage_count = 100001").count() == 100_000
     assert sampled_ranges(*stored_plans) == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_stream_reports_without_broadcasting_the_site(spark, wide_site, stored_plans, tmp_path):
+    reports = announced(spark, wide_site, tmp_path).reports()
+    figures = "legacy_items", "blacklist_entries", "add_stats", "lift_stats", "published"
+    expected = 20_000, 20_001, "blacklisted=1,successful=1", "successful=1", True
+    assert rows_of(reports, *figures) == {expected: 1}
+    assert broadcast_columns(stored_plans) == []
+
+
+def test_an_item_set_is_sorted_in_as_few_ranges_as_its_size_asks_for(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        items = ITEM_SETS["to_add"].of(many_candidates(spark))
+        assert sampled_ranges(plan_of(items)) == [spark.sparkContext.defaultParallelism]
+        assert items.toArrow()["usage_count"].to_pylist() == list(range(100_000, 0, -1))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.operators.ordering import sort_stored
 from tidegate.policy import ADD, DIRECTIONS, LIFT, STANDARD, Policy
 
 MANAGED, OTHER, UNPROTECTED = "managed", "other", "unprotected"
@@ -76,7 +77,7 @@ class ItemSet:
     def of(self, classified: DataFrame) -> DataFrame:
         """The set's rows, most used first if it shows usage."""
         rows = classified.where(self.contains()).select(*self.shown)
-        return rows.orderBy(*most_used_first()) if "usage_count" in self.shown else rows
+        return sort_stored(rows, most_used_first()) if "usage_count" in self.shown else rows
 
 
 _PROTECTION = ("qid", "log_ts", "username")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegate.operators.sizing import shuffle_partitions
+from tidegate.operators.sizing import ranges_for, shuffle_partitions
 from tidegate.storage import materialize
 
 Order = Sequence[Column | str]
@@ -32,6 +32,13 @@ def greatest_per(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
     return frame.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
+def sort_stored(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort rows of a stored table, in no more ranges than its size asks for."""
+    if (ranges := ranges_for(frame)) is None:
+        return frame.orderBy(*order)
+    return frame.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+
+
 def number_rows(
     frame: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from tidegate.functions.log_fields import in_utc, quotient
 from tidegate.operators.checks import OUTCOMES, SAVE_FAILED, SUCCESSFUL
 from tidegate.operators.classify import ITEM_SETS, most_used_first
 from tidegate.operators.gates import HELD
-from tidegate.operators.ordering import number_rows
+from tidegate.operators.ordering import number_rows, sort_stored
+from tidegate.operators.sizing import ranges_for
 from tidegate.operators.reversals import SUPERSEDED
 from tidegate.policy import ADD, LIFT
 
@@ -55,7 +56,7 @@ def decision_log(decisions: DataFrame, cause: Column | None = None) -> DataFrame
         severity.otherwise("WARNING").alias("severity"),
         F.format_string("%s %s: %s (%s)", direction, "qid", label, details).alias("message"),
     )
-    return lines.orderBy(F.asc_nulls_last("line_no"), "qid")
+    return sort_stored(lines, [F.asc_nulls_last("line_no"), "qid"])
 
 
 def count_outcomes(decisions: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def cooldown_pages(
     in_cooldown = classified.where(ITEM_SETS["in_cooldown"].contains())
     listed, page_no = in_cooldown.select("action", "qid", "usage_count"), F.lit(1).cast("long")
     if items is None or items > page_size:
-        listed = number_rows(listed, ["action"], most_used_first())
+        listed = number_rows(listed, ["action"], most_used_first(), ranges_for(listed))
         page_no = quotient(F.col("position") - 1, page_size) + 1
     pages = listed.withColumn("page_no", page_no).groupBy("page_no")
     return pages.agg(F.count("*").alias("items"), _links())
