@@ -7,9 +7,10 @@ text exactly, where a database may ignore case and trailing spaces.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,9 @@ class Database:
         spark: The session that reads.
         url: The JDBC URL.
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
-        connections: The number of key ranges in which each table is read side by side.
-        table_names: The database's own name for each table that it calls differently.
+        connections: The number of key ranges or parts of each table that are read side by side.
+        table_names: The database's own name for each table that it calls differently, or a list of
+            names for a table whose rows it keeps in several parts, such as partitions.
         after_log_id: A run asks only for log rows above this id, since a compact log has the rest.
     """
 
@@ -47,7 +49,7 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    table_names: Mapping[str, str] = field(default_factory=dict)
+    table_names: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     after_log_id: int | None = None
 
     def protection_history(self, policy: Policy = STANDARD) -> DataFrame:
@@ -75,29 +77,49 @@ class Database:
         )
 
     def _read(self, name: str, wanted: Column, skip: str | None = None) -> DataFrame:
-        (schema, key), (lowest, highest) = _TABLES[name], self._key_range(name)
-        if name == "audit_log" and self.after_log_id is not None:
-            lowest = min(max(lowest, self.after_log_id), highest)
-        table = self._reader().option("dbtable", self.table_names.get(name, name))
-        spelling = {column.lower(): column for column in table.load().columns}
-        # The outer ranges are open-ended, so rows that arrive after the bounds are still read.
-        rows = table.load(
-            partitionColumn=spelling[key],
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
-        rows = rows.toDF(*spelling).where(wanted)
+        rows = reduce(DataFrame.unionByName, self._scans(name)).where(wanted)
         if skip:
             rows = rows.withColumn(skip, F.lit(None))
-        as_declared = [F.col(column.name).cast(column.dataType) for column in schema]
-        return materialize(rows.select(*as_declared), name)
+        as_declared = [F.col(column.name).cast(column.dataType) for column in _TABLES[name][0]]
+        return materialize(rows.select(*as_declared).coalesce(self.connections), name)
+
+    def _scans(self, name: str) -> list[DataFrame]:
+        """The rows of each part, in key ranges only if there are fewer parts than connections.
+
+        Without an index on the key, the bounds and every range each cost a pass over a whole part.
+        """
+        key, parts = _TABLES[name][1], self._parts(name)
+        ranges = {}
+        if len(parts) < self.connections:
+            lowest, highest = self._key_range(name)
+            if name == "audit_log" and self.after_log_id is not None:
+                lowest = min(max(lowest, self.after_log_id), highest)
+            # The outer ranges are open-ended, so rows that arrive after the bounds are still read.
+            per_part = math.ceil(self.connections / len(parts))
+            ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": per_part}
+
+        def scan(part: str) -> DataFrame:
+            table = self._reader().option("dbtable", part)
+            rows = table.load()
+            spelling = {column.lower(): column for column in rows.columns}
+            if ranges:
+                rows = table.load(partitionColumn=spelling[key], **ranges)
+            return rows.toDF(*spelling)
+
+        return [scan(part) for part in parts]
 
     def _key_range(self, name: str) -> tuple[int, int]:
-        table, key = self.table_names.get(name, name), _TABLES[name][1]
-        bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
-        lowest, highest = self._reader().load(query=bounds).first()
-        return int(lowest or 0), int(highest or 0)
+        key, ends = _TABLES[name][1], []
+        for part in self._parts(name):
+            bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {part}"
+            ends += [end for end in self._reader().load(query=bounds).first() if end is not None]
+        return int(min(ends, default=0)), int(max(ends, default=0))
+
+    def _parts(self, name: str) -> Sequence[str]:
+        names = self.table_names.get(name, name)
+        if not names:
+            raise ValueError(f"table_names gives no table for {name}")
+        return [names] if isinstance(names, str) else names
 
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url}
